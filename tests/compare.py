@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.plain_sql import plain_sql
+from tillhouse.plain_sql import plain_sql, with_shop_views
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
@@ -32,6 +32,12 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def exact(statement: str, folder: str | Path) -> list[tuple]:
+    """The rows of a statement over the shop's shared views."""
+    table = run_sql(with_shop_views(statement), folder)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if value is not None and not isinstance(value, float)]
     nulls = [value is None for value in row.values()]

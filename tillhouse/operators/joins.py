@@ -13,6 +13,10 @@ _BUCKETS = 16384
 # A bucket is split until no piece holds more than this share of all rows.
 _MAX_SHARE = 1 / 4096
 
+# Session setting: input below this many bytes is joined without looking for hot keys.
+MIN_SALTED_BYTES = "spark.tillhouse.minSaltedBytes"
+_DEFAULT_MIN_SALTED_BYTES = 16 << 20
+
 
 def lookup_join(
     rows: DataFrame,
@@ -71,16 +75,13 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(F.try_element_at(hot_buckets, bucket), F.lit(1))
 
 
-def _settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
-
-
 def _fits_broadcast(lookup: DataFrame) -> bool:
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _settings(lookup).autoBroadcastJoinThreshold()
+    return int(estimate) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
-    return largest <= _settings(rows).filesMaxPartitionBytes() // 8
+    """Judged by the largest table that the rows come from, since Spark's estimate of a join is the product of its sides."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+    return largest < int(rows.sparkSession.conf.get(MIN_SALTED_BYTES, str(_DEFAULT_MIN_SALTED_BYTES)))

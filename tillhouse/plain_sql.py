@@ -10,10 +10,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_shop_views(statement: str) -> str:
+    """Make a statement self-contained by putting the shared views, such as ``current_orders``, before it."""
+    views = (files("tillhouse.sources") / "shop_views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{statement})"
+
+
 def plain_sql(job: Callable) -> str | None:
     """A self-contained statement for a job, or None if SQL cannot say what the job returns."""
     statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    views = files("tillhouse.sources") / "shop_views.sql"
-    return f"{views.read_text(encoding='utf-8')}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_shop_views(statement.read_text(encoding="utf-8")) if statement.is_file() else None

@@ -33,12 +33,14 @@ def merge_history_with_new_lines(spark: SparkSession, source: Source, *, work_di
     shop = Shop(spark, source)
     merged = AppendTable(work_folder(spark, work_dir) / "silver_with_history", partition_by=["order_day"])
 
+    def migrate(history: DataFrame) -> DataFrame:
+        return with_order_time(history).drop("order_date").withColumn("origin", F.lit("legacy"))
+
     def refine(bronze: DataFrame) -> DataFrame:
         records = with_order_time(bronze.select("batch_id", "parsed_value.*")).drop("order_date")
         return explode_items(with_usd(records, shop.rates())).withColumn("origin", F.lit("bronze"))
 
-    history = with_order_time(shop.table("legacy_lines")).drop("order_date")
-    merged.append(history.withColumn("origin", F.lit("legacy")), "history")
+    append_new_batches(shop.table("legacy_lines"), migrate, merged, feed="history")
     append_new_batches(shop.table("bronze_orders"), refine, merged)
     return merged.read().select(
         "origin",

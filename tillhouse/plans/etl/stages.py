@@ -73,19 +73,24 @@ class RunReport:
 
 
 def append_new_batches(
-    rows: DataFrame, refine: Callable[[DataFrame], DataFrame], target: AppendTable, skip: DataFrame | None = None
+    rows: DataFrame,
+    refine: Callable[[DataFrame], DataFrame],
+    target: AppendTable,
+    skip: DataFrame | None = None,
+    feed: str = "main",
 ) -> RunReport:
     """Refine the batches of ``rows`` that are neither in ``target`` yet nor named in ``skip``, and append them."""
     report = RunReport()
 
     def write(load: Load) -> None:
-        if target.append(refine(load.rows), load.number):
+        name = f"{feed}-{load.number}"
+        if target.append(refine(load.rows), name):
             report.batches += load.batch_count
             report.rows_read += load.row_count
-            report.rows_written += target.read_load(load.number).count()
+            report.rows_written += target.read_load(name).count()
 
-    BatchLedger(target.folder).process(rows, write, skip)
-    if target.schema() is None:
+    BatchLedger(target.folder, feed).process(rows, write, skip)
+    if not report.batches:
         target.declare(refine(rows).schema)
     log.info("%s: %s", target.folder.path, report)
     return report

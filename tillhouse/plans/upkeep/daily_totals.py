@@ -28,7 +28,8 @@ def refresh_daily_totals_for_late_rows(
     """
     shop = Shop(spark, source)
     totals = VersionedTable(work_folder(spark, work_dir) / "daily_totals", keys=["order_day"])
-    records = with_membership(shop.records(), shop.finished_batches(GOLD_STAGE), "is_old")
+    old_batches = shop.finished_batches(GOLD_STAGE)
+    records = with_membership(shop.records(), old_batches, "is_old")
 
     def day_totals(rows: DataFrame) -> DataFrame:
         lines = with_usd(rows.where(F.col("line_count") > 0), shop.rates())
@@ -42,7 +43,7 @@ def refresh_daily_totals_for_late_rows(
         totals.upsert(_add_to_stored(day_totals(load.rows), totals.read_before(load.number)), load.number)
 
     ledger = BatchLedger(totals.folder)
-    ledger.process(records.where("is_old"), add)
+    ledger.process(records, add, only=old_batches)
     ledger.process(records, add)
 
     change_kind = F.when(F.col("new_lines") == 0, "kept").when(F.col("old_lines") == 0, "added").otherwise("updated")

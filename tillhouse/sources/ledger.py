@@ -31,17 +31,23 @@ class BatchLedger:
 
     A load's batches are first claimed, then written by the job under the load's number, and only then logged as
     processed. Wherever a run stops, the next finds the open claim and completes it. Batches must be whole once they
-    are visible in the input.
+    are visible in the input. A table with several inputs has one ledger for each ``feed``.
     """
 
-    def __init__(self, table_folder: Folder):
-        self.claims = AppendTable(table_folder / "_ledger" / "claimed")
-        self.processed = AppendTable(table_folder / "_ledger" / "processed")
+    def __init__(self, table_folder: Folder, feed: str = "main"):
+        self.claims = AppendTable(table_folder / "_ledger" / feed / "claimed")
+        self.processed = AppendTable(table_folder / "_ledger" / feed / "processed")
 
-    def process(self, rows: DataFrame, write: Callable[[Load], object], skip: DataFrame | None = None) -> None:
+    def process(
+        self,
+        rows: DataFrame,
+        write: Callable[[Load], object],
+        skip: DataFrame | None = None,
+        only: DataFrame | None = None,
+    ) -> None:
         """Call ``write`` for an interrupted load, if there is one, and then for a load of all new batches, if any.
 
-        ``skip`` holds further batch ids that count as processed.
+        A new load takes no batch id that ``skip`` holds, and with ``only`` no others than it holds.
         """
         number = len(self.processed.loads())
         if self.claims.has_load(number):
@@ -52,6 +58,8 @@ class BatchLedger:
             pending = pending.join(self.processed.read(), "batch_id", "left_anti")
         if skip is not None:
             pending = pending.join(skip, "batch_id", "left_anti")
+        if only is not None:
+            pending = pending.join(only, "batch_id", "left_semi")
         with persisted(pending):
             self._complete(pending, number, rows, write)
 
