@@ -18,7 +18,10 @@ from tillhouse.sources.tables import LOAD_ID, AppendTable
 # A folder that holds each table as ``<name>.parquet``, or a mapping from table names to paths or DataFrames.
 Source = str | Mapping[str, str | DataFrame]
 
-# Tables whose layout is fixed. The order tables, bronze_orders and legacy_lines, may gain columns over time.
+# Tables that may gain columns over time.
+EVOLVING_TABLES = ("bronze_orders", "legacy_lines")
+
+# Tables whose layout is fixed.
 FIXED_SCHEMAS = {
     "order_frames": (
         "record_key binary, frame binary, topic string, kafka_partition int, kafka_offset bigint, "
@@ -45,17 +48,20 @@ _DERIVED_FROM = {
 }
 
 
+def table_paths(folder: str) -> dict[str, str]:
+    """Where each table lies in a folder that holds them all."""
+    return {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in (*EVOLVING_TABLES, *FIXED_SCHEMAS)}
+
+
 class Shop:
     """Reads the tables of one shop. Every call looks at the files anew, so long-running jobs see updated lookups."""
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.source = source
+        self.tables = source if isinstance(source, Mapping) else table_paths(source)
 
     def _locate(self, name: str) -> Folder | DataFrame:
-        if not isinstance(self.source, Mapping):
-            return Folder(self.spark, str(self.source)) / f"{name}.parquet"
-        given = self.source[name]
+        given = self.tables[name]
         return given if isinstance(given, DataFrame) else Folder(self.spark, str(given))
 
     def table(self, name: str) -> DataFrame:
