@@ -20,9 +20,7 @@ ORDER_TIME_SHAPE = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 def order_time(column: str = "order_date") -> Column:
     """The instant that a ``yyyy-MM-dd HH:mm:ss`` text in UTC names; null for any other text."""
     text = F.col(column)
-    wall_clock = F.when(text.rlike(ORDER_TIME_SHAPE), text.try_cast("timestamp_ntz"))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, wall_clock))
+    return F.when(text.rlike(ORDER_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp_ltz"))
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

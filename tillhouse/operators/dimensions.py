@@ -12,7 +12,7 @@ from tillhouse.operators.orders import first_per_key, having, last_per_key
 def product_lookup(products: DataFrame) -> DataFrame:
     """``product_id``, name, price and category. Of catalog numbers that give the same id, the least counts."""
     keyed = products.withColumn("product_id", product_key())
-    return first_per_key(keyed, ["product_id"], ["product_no"], ["product_name", "unit_price", "category"])
+    return first_per_key(keyed, ["product_id"], "product_no", ["product_name", "unit_price", "category"])
 
 
 def place_lookup(geocoder_replies: DataFrame) -> DataFrame:

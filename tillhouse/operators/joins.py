@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import Folder
+
 # Keys are counted in this many hash buckets, which bounds the skew statistics whatever the number of keys.
 _BUCKETS = 16384
 
@@ -26,6 +28,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     condition: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one or a few rows per key. The keys appear once, from ``rows``.
 
@@ -34,26 +37,25 @@ def lookup_join(
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise the rows of hot keys are salted
     over many tasks, and only those keys' lookup rows are copied. Adaptive execution would not do this when the lookup
     is itself an aggregate on the key. Input that one task could read is not worth salting.
+
+    Hot keys are found by a counting pass over ``rows``, or over ``skewed_like`` if that has the same keys for less.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif not rows.isStreaming and not _fits_one_task(rows):
-        pieces = _pieces_per_key(rows, keys)
+        pieces = _pieces_per_key(rows if skewed_like is None else skewed_like, keys)
         # The partition number, unlike a random salt, is the same when a lost task is run again.
         rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
         lookup = lookup.withColumn("_salt", pieces)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
         keys.append("_salt")
+    return _join(rows, lookup, keys, how, nulls_match, condition).drop("_salt")
 
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    if condition is not None:
-        matches.append(condition)
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
+
+def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A plain join in which null keys match. The keys appear once, from ``rows``."""
+    return _join(rows, other, keys, how, nulls_match=True)
 
 
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
@@ -62,6 +64,41 @@ def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str, folder: Folder) -> DataFrame:
+    """Cut a lookup that is too large to broadcast down to the keys that ``rows`` hold, looking each up once.
+
+    For a day's load or a micro-batch the part left can often be broadcast, and neither side is shuffled.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    return folder.stage(lookup.join(folder.stage(rows.select(key).distinct()), key, "left_semi"))
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's estimate of a lookup's size is within the session's broadcast threshold."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Judged by the largest table that the rows come from, since Spark estimates a join as the product of its sides."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+    return largest < int(rows.sparkSession.conf.get(MIN_SALTED_BYTES, str(_DEFAULT_MIN_SALTED_BYTES)))
+
+
+def _join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, condition: Column | None = None
+) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = [
+        F.col(key).eqNullSafe(F.col(name)) if nulls_match else F.col(key) == F.col(name) for key, name in renamed.items()
+    ]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces a key's rows are to be split, from one narrow counting pass over ``rows``."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
@@ -73,15 +110,3 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     pieces = F.transform_values("sizes", lambda _, size: F.ceil(size / fair_size).cast("int"))
     hot_buckets = census.select(F.map_filter(pieces, lambda _, count: count > 1)).scalar()
     return F.coalesce(F.try_element_at(hot_buckets, bucket), F.lit(1))
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Judged by the largest table that the rows come from, since Spark's estimate of a join is the product of its sides."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
-    return largest < int(rows.sparkSession.conf.get(MIN_SALTED_BYTES, str(_DEFAULT_MIN_SALTED_BYTES)))

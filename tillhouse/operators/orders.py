@@ -15,6 +15,9 @@ from tillhouse.domain import POSITION, RECENCY
 from tillhouse.functions.times import order_time, utc_day
 from tillhouse.functions.values import item_count
 
+# Keeping one row per key sorts by the key, which is much faster when its first column tells the rows apart.
+_OFFSET_FIRST = list(reversed(POSITION))
+
 
 def flatten(bronze: DataFrame) -> DataFrame:
     """Replace the nested order by its fields, and add ``line_count``, the length of its item list."""
@@ -30,6 +33,14 @@ def with_arrival_day(records: DataFrame) -> DataFrame:
     return records.withColumn("arrival_day", utc_day("kafka_ts"))
 
 
+def gathered_by(rows: DataFrame, day: str) -> DataFrame:
+    """Bring each day's rows together for a partitioned write, so that the number of files follows the data's size.
+
+    Quiet days share a task, and a busy day is split over as many as it needs.
+    """
+    return rows.hint("rebalance", day)
+
+
 def explode_items(records: DataFrame, keep_itemless: bool = False) -> DataFrame:
     """One row per line, with ``line_no`` from 1, ``product_id`` and ``quantity`` in place of the item list.
 
@@ -42,24 +53,28 @@ def explode_items(records: DataFrame, keep_itemless: bool = False) -> DataFrame:
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, ``columns`` of the row that is greatest by ``order``. Each task reduces its rows before the shuffle."""
-    chosen = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*")
+    chosen = F.max(F.struct(*dict.fromkeys((*order, *columns)))).alias("_row")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, *(f"_row.{column}" for column in columns))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Per key, ``columns`` of the row that is least by ``order``. Each task reduces its rows before the shuffle."""
-    chosen = F.min_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), order).alias("_row")).select(*keys, "_row.*")
 
 
 def current_orders(records: DataFrame, *columns: str) -> DataFrame:
     """``order_id`` and the named columns of each order's latest record. Records without an id are left out."""
-    return last_per_key(records.where(F.col("order_id").isNotNull()), ["order_id"], RECENCY, columns)
+    return last_per_key(having(records, "order_id"), ["order_id"], RECENCY, columns)
 
 
 def without_replays(records: DataFrame, *columns: str) -> DataFrame:
     """Each topic position once, with the named columns of its copy in the least batch id."""
-    return first_per_key(records, POSITION, ["batch_id"], columns)
+    return first_per_key(records, _OFFSET_FIRST, "batch_id", columns)
+
+
+def without_redeliveries(frames: DataFrame) -> DataFrame:
+    """Each topic position once, given that its deliveries are copies of each other."""
+    return frames.dropDuplicates(_OFFSET_FIRST)
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

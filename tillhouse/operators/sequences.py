@@ -11,7 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import null_safe_join
+
 _CUTS_PER_PARTITION = 4
+
+# Bounds both tables that are broadcast here: the cuts, and the at most two slices for each of them.
 _MAX_CUTS = 8191
 
 
@@ -21,32 +25,27 @@ def along_sequence(
     order: Sequence[str],
     *,
     totals: Mapping[str, Column] | None = None,
-    peaks: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns computed over the rows of each ``by`` key, sorted by ``order``, which must leave no ties.
 
-    Each mapping goes from a new column's name to the value it is made of: ``totals`` are sums and ``peaks`` maxima
-    from the key's first row through this one; ``previous`` and ``following`` are the value in the neighbouring row.
-    Without ``by`` all rows form one sequence.
+    Each mapping goes from a new column's name to the value it is made of: ``totals`` are sums from the key's first row
+    through this one; ``previous`` and ``following`` are the value in the neighbouring row.
     """
-    totals, peaks, previous, following = totals or {}, peaks or {}, previous or {}, following or {}
     sliced = _with_slices(rows, by, order)
-    inside = Window.partitionBy(*by, "_slice").orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    across = Window.partitionBy("_sequence").orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_slice_hash", *by, "_slice").orderBy(*order)
+    across = Window.partitionBy(*by).orderBy("_slice")
 
     local, summary, carry, result = {}, {}, {}, {}
-    for values, aggregate, combine in ((totals, F.sum, _add), (peaks, F.max, F.greatest)):
-        for name, value in values.items():
-            local[name] = aggregate(value).over(so_far)
-            summary[name] = aggregate(value)
-            carry[name] = aggregate(name).over(earlier)
-            result[name] = combine(F.col(name), F.col(f"_carried.{name}"))
+    for name, value in (totals or {}).items():
+        own, carried = F.col(name), F.col(f"_carried.{name}")
+        local[name] = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        summary[name] = F.sum(value)
+        carry[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        result[name] = F.coalesce(own + carried, own, carried)
     for values, neighbour, edge in ((previous, F.lag, F.max_by), (following, F.lead, F.min_by)):
-        for name, value in values.items():
+        for name, value in (values or {}).items():
             # The struct tells a neighbour whose value is null from the end of a slice.
             boxed = F.struct(value.alias("value"))
             local[name] = neighbour(boxed).over(inside)
@@ -54,55 +53,42 @@ def along_sequence(
             carry[name] = neighbour(name).over(across)
             result[name] = F.coalesce(name, f"_carried.{name}")["value"]
 
-    # There are at most two slices per cut, which bounds this broadcast.
-    carried = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(_sequence_key(by).alias("_sequence"), "_slice")
+    slices = (
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy("_slice_hash", *by, "_slice")
         .agg(*_named(summary))
-        .select("_sequence", "_slice", F.struct(*_named(carry)).alias("_carried"))
-    )
-    return (
-        sliced.withColumns(local)
-        .withColumn("_sequence", _sequence_key(by))
-        .join(F.broadcast(carried), ["_sequence", "_slice"], "left")
-        .withColumns(result)
-        .drop("_sequence", "_slice", "_carried")
+        .select(*by, "_slice", F.struct(*_named(carry)).alias("_carried"))
     )
+    joined = null_safe_join(sliced.withColumns(local), F.broadcast(slices), [*by, "_slice"])
+    return joined.withColumns(result).drop("_cuts", "_slice_hash", "_slice", "_carried")
 
 
 def _with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises along a sequence that is cut and is null in one that is not.
+    """Add a key's ``_cuts`` and the row's ``_slice``, which rises along the sequence. Both are null if it is not cut.
 
     The cuts are the rows with the least hashes. They are spread evenly over all rows, so a key gets cuts in proportion
     to its size; their number is fixed; and they come out the same when a lost task is run again.
+
+    Also adds ``_slice_hash``. Spark sorts fastest when the first column tells rows apart, which a hot key does not.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut_count = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
     cuts = (
-        rows.select(_sequence_key(by).alias("_sequence"), F.struct(*order).alias("cut"))
-        .withColumn("draw", F.xxhash64("_sequence", "cut"))
-        .orderBy("draw", "_sequence", "cut")
+        rows.select(F.xxhash64(*by, *order).alias("_draw"), *by, *order)
+        .orderBy("_draw", *by, *order)
         .limit(cut_count)
-        .groupBy("_sequence")
-        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
-    sliced = rows.withColumn("_sequence", _sequence_key(by)).join(F.broadcast(cuts), "_sequence", "left")
-    sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    place, found = F.struct(*order), F.col("_slice")
-    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        passed = F.get("_cuts", found + (step - 1)) <= place
-        sliced = sliced.withColumn("_slice", found + F.when(passed, step).otherwise(0))
-    return sliced.drop("_sequence", "_cuts")
-
-
-def _sequence_key(by: Sequence[str]) -> Column:
-    """The key as one value that is never null, so that null keys join like any other."""
-    return F.struct(*by) if by else F.lit(0)
 
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+    # A binary search for the number of cuts at or before the row.
+    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
+    number = F.when(F.col("_cuts").isNotNull(), F.aggregate(steps, F.lit(0), advance))
+    sliced = null_safe_join(rows, F.broadcast(cuts), by).withColumn("_slice", number)
+    return sliced.withColumn("_slice_hash", F.xxhash64(*by, "_slice"))
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import REGULAR_LIMIT, VIP_LIMIT
 from tillhouse.functions.values import finite_or_zero, segment
+from tillhouse.operators.joins import lookup_join, null_safe_join
 from tillhouse.operators.orders import having
 from tillhouse.operators.sequences import along_sequence
+from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
 
 
@@ -29,21 +31,26 @@ def running_orders_per_customer(spark: SparkSession, source: Source) -> DataFram
 def customer_segments_by_order(
     spark: SparkSession, source: Source, *, regular_limit: int = REGULAR_LIMIT, vip_limit: int = VIP_LIMIT
 ) -> DataFrame:
-    """Each customer's segment by their true number of orders, with the times at which they moved up."""
-    orders = Shop(spark, source).orders("customer_id", "order_ts").withColumn("is_undated", F.col("order_ts").isNull())
-    numbered = along_sequence(
-        orders, by=["customer_id"], order=["is_undated", "order_ts", "order_id"], totals={"order_no": F.lit(1)}
+    """Each customer's segment by their true number of orders, with the times at which they moved up.
+
+    Only the customers above a limit are put in order, and of those only the number of orders in each second.
+    """
+    orders = work_folder(spark).stage(Shop(spark, source).orders("customer_id", "order_ts").drop("order_id"))
+    counts = orders.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"), F.min("order_ts").alias("first_order_ts")
     )
+    risen = counts.where(F.col("order_count") > min(regular_limit, vip_limit)).select("customer_id")
+    their_orders = lookup_join(having(orders, "order_ts"), risen, "customer_id", "left_semi", nulls_match=True)
+    seconds = their_orders.groupBy("customer_id", "order_ts").count()
+    running = along_sequence(seconds, ["customer_id"], ["order_ts"], totals={"orders_so_far": F.col("count")})
 
-    def time_of_order(number: int) -> Column:
-        return F.max(F.when(F.col("order_no") == number, F.col("order_ts")))
+    def time_of_passing(limit: int) -> Column:
+        return F.min(F.when(F.col("orders_so_far") > limit, F.col("order_ts")))
 
-    customers = numbered.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
-        F.min("order_ts").alias("first_order_ts"),
-        time_of_order(regular_limit + 1).alias("regular_since"),
-        time_of_order(vip_limit + 1).alias("vip_since"),
+    rises = running.groupBy("customer_id").agg(
+        time_of_passing(regular_limit).alias("regular_since"), time_of_passing(vip_limit).alias("vip_since")
     )
+    customers = null_safe_join(counts, rises, ["customer_id"])
     return customers.select(
         "customer_id",
         "order_count",

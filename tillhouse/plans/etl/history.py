@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import order_time, utc_day
-from tillhouse.operators.enrichment import with_usd
-from tillhouse.operators.orders import explode_items, with_order_time
-from tillhouse.plans.etl.stages import append_new_batches
+from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
+from tillhouse.plans.etl.stages import append_new_batches, priced_records
 from tillhouse.sources.folders import work_folder
+from tillhouse.sources.ledger import Load
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable, VersionedTable
 
@@ -20,7 +20,8 @@ def migrate_history_by_date(spark: SparkSession, source: Source, *, work_dir: st
     Lines whose date is not valid stay, with a null date. The source is not touched.
     """
     migrated = VersionedTable(work_folder(spark, work_dir) / "history_by_date", partition_by=["order_date"])
-    migrated.replace(Shop(spark, source).table("legacy_lines").withColumn("order_date", utc_day(order_time())))
+    dated = Shop(spark, source).table("legacy_lines").withColumn("order_date", utc_day(order_time()))
+    migrated.replace(gathered_by(dated, "order_date"))
     return migrated.read()
 
 
@@ -33,12 +34,13 @@ def merge_history_with_new_lines(spark: SparkSession, source: Source, *, work_di
     shop = Shop(spark, source)
     merged = AppendTable(work_folder(spark, work_dir) / "silver_with_history", partition_by=["order_day"])
 
-    def migrate(history: DataFrame) -> DataFrame:
-        return with_order_time(history).drop("order_date").withColumn("origin", F.lit("legacy"))
+    def migrate(load: Load) -> DataFrame:
+        lines = with_order_time(load.rows).drop("order_date")
+        return gathered_by(lines, "order_day").withColumn("origin", F.lit("legacy"))
 
-    def refine(bronze: DataFrame) -> DataFrame:
-        records = with_order_time(bronze.select("batch_id", "parsed_value.*")).drop("order_date")
-        return explode_items(with_usd(records, shop.rates())).withColumn("origin", F.lit("bronze"))
+    def refine(load: Load) -> DataFrame:
+        records = gathered_by(priced_records(load.rows, shop.rates()), "order_day")
+        return explode_items(records).withColumn("origin", F.lit("bronze"))
 
     append_new_batches(shop.table("legacy_lines"), migrate, merged, feed="history")
     append_new_batches(shop.table("bronze_orders"), refine, merged)

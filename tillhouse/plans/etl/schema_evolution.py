@@ -16,7 +16,7 @@ from tillhouse.functions.avro import AvroType
 from tillhouse.functions.values import holds
 from tillhouse.operators.frames import decode_frames, has_marker, header_schema_id
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.orders import having, with_arrival_day, without_replays
+from tillhouse.operators.orders import having, with_arrival_day, without_redeliveries, without_replays
 from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import VersionedTable
@@ -54,7 +54,7 @@ def upgrade_orders_to_latest_schema(spark: SparkSession, source: Source, *, work
     """
     shop = Shop(spark, source)
     stored = without_replays(shop.table("bronze_orders"), "parsed_value")
-    framed = decode_frames(shop.table("order_frames").dropDuplicates(list(POSITION)), shop.registry())
+    framed = decode_frames(without_redeliveries(shop.table("order_frames")), shop.registry())
     old, new = (
         rows.select(F.lit(origin).alias("origin"), *POSITION, "parsed_value.*")
         for origin, rows in (("bronze", stored), ("frame", having(framed, "parsed_value")))
@@ -71,7 +71,7 @@ def forward_compatibility_check(spark: SparkSession, source: Source) -> DataFram
     """
     shop = Shop(spark, source)
     registry = shop.registry()
-    decoded = decode_frames(shop.table("order_frames").dropDuplicates(list(POSITION)), registry)
+    decoded = decode_frames(without_redeliveries(shop.table("order_frames")), registry)
     record = F.col("parsed_value")
 
     outcomes = F.lit(None).cast("array<struct<reader_schema_id:bigint,unreadable:boolean,lossy:boolean>>")

@@ -9,15 +9,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import GOLD_STAGE, PLACE, ROW_KEY, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_products, with_usd
-from tillhouse.operators.orders import explode_items, with_order_time
-from tillhouse.sources.folders import work_folder
+from tillhouse.operators.joins import fits_broadcast, narrowed_to
+from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
+from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.ledger import BatchLedger, Load
 from tillhouse.sources.shop import Shop, Source
@@ -48,19 +48,32 @@ SILVER_COLUMNS = (
 )
 
 
-def silver_lines(bronze: DataFrame, products: DataFrame, rates: DataFrame, keep_itemless: bool = False) -> DataFrame:
-    """One row per order item, with the product's details and the whole order's total in USD.
+def priced_records(bronze: DataFrame, rates: DataFrame) -> DataFrame:
+    """Bronze rows with the order's fields as columns, a real time in place of its text, and the total in USD.
 
-    Every field of the nested order is carried along, so fields of later schema versions reach the table.
+    Every field of the nested order is carried along, so fields of later schema versions reach the tables.
     """
-    records = with_order_time(bronze.select(*ROW_KEY, "parsed_value.*")).drop("order_date")
-    return with_products(explode_items(with_usd(records, rates), keep_itemless), products)
+    return with_usd(with_order_time(bronze.select(*ROW_KEY, "parsed_value.*")).drop("order_date"), rates)
 
 
-def gold_lines(silver: DataFrame, places: DataFrame) -> DataFrame:
-    """Silver lines with their places. Lines of the old layout, whose date is still text, gain ``order_day``."""
+def silver_lines(records: DataFrame, products: DataFrame, keep_itemless: bool = False) -> DataFrame:
+    """One row per item of the priced records, with the product's details, gathered by order day.
+
+    Lines repeat their order's fields, so it is the records that are shuffled, unless the product join would undo that.
+    """
+    if fits_broadcast(products):
+        return with_products(explode_items(gathered_by(records, "order_day"), keep_itemless), products)
+    return gathered_by(with_products(explode_items(records, keep_itemless), products), "order_day")
+
+
+def gold_lines(silver: DataFrame, places: DataFrame, is_gathered: bool = False) -> DataFrame:
+    """Silver lines with their places, gathered by order day. Lines whose date is still text gain ``order_day``.
+
+    Lines that are gathered already are not shuffled at all if the places can be broadcast.
+    """
     dated = silver if "order_day" in silver.columns else with_order_time(silver).drop("order_ts")
-    return with_places(dated, places)
+    lines = with_places(dated, places)
+    return lines if is_gathered and fits_broadcast(places) else gathered_by(lines, "order_day")
 
 
 @dataclass
@@ -74,7 +87,7 @@ class RunReport:
 
 def append_new_batches(
     rows: DataFrame,
-    refine: Callable[[DataFrame], DataFrame],
+    refine: Callable[[Load], DataFrame],
     target: AppendTable,
     skip: DataFrame | None = None,
     feed: str = "main",
@@ -84,40 +97,60 @@ def append_new_batches(
 
     def write(load: Load) -> None:
         name = f"{feed}-{load.number}"
-        if target.append(refine(load.rows), name):
+        if not target.has_load(name):
+            target.append(refine(load), name)
             report.batches += load.batch_count
             report.rows_read += load.row_count
             report.rows_written += target.read_load(name).count()
 
     BatchLedger(target.folder, feed).process(rows, write, skip)
     if not report.batches:
-        target.declare(refine(rows).schema)
+        target.declare(refine(Load(rows.limit(0))).schema)
     log.info("%s: %s", target.folder.path, report)
     return report
 
 
-def run_stage(
-    stage_no: int, shop: Shop, lake: Lakehouse, rows: DataFrame | None = None, skip: DataFrame | None = None
+def write_silver(
+    shop: Shop,
+    lake: Lakehouse,
+    bronze: DataFrame | None = None,
+    skip: DataFrame | None = None,
+    keep_itemless: bool = False,
 ) -> RunReport:
-    """Run stage 1 (silver) or 2 (gold) on the batches that it has not finished.
+    """Stage 1: append the lines of the unfinished batches of ``bronze``, by default the shop's table, to silver.
+
+    ``skip`` holds further batch ids that count as finished, such as those that another log names.
+    """
+
+    def refine(load: Load) -> DataFrame:
+        return silver_lines(priced_records(load.rows, shop.rates()), shop.products(), keep_itemless)
+
+    return append_new_batches(shop.table("bronze_orders") if bronze is None else bronze, refine, lake.silver, skip)
+
+
+def write_gold(shop: Shop, lake: Lakehouse, silver: DataFrame | None = None) -> RunReport:
+    """Stage 2: append the unfinished batches of ``silver``, by default the lakehouse's table, to gold with places."""
+    with scratch_folder(shop.spark) as scratch:
+
+        def refine(load: Load) -> DataFrame:
+            places = narrowed_to(shop.places(), load.rows, "shipping_address", scratch)
+            return gold_lines(load.rows, places, is_gathered=silver is None and not load.is_shuffled)
+
+        return append_new_batches(lake.silver.read() if silver is None else silver, refine, lake.gold)
+
+
+STAGES = {SILVER_STAGE: write_silver, GOLD_STAGE: write_gold}
+
+
+def refine_bronze_to_silver(
+    spark: SparkSession, source: Source, *, keep_itemless: bool = False, work_dir: str | None = None
+) -> DataFrame:
+    """Append the lines of new bronze batches to the silver table, and return that table.
 
-    ``rows`` replaces the stage's usual input: the shop's bronze table for stage 1, the lakehouse's silver table for
-    stage 2. ``skip`` holds further batch ids that count as finished, such as those that another log names.
+    A record without items gives no line, or with ``keep_itemless`` one without a product.
     """
-    if stage_no == SILVER_STAGE:
-        bronze = shop.table("bronze_orders") if rows is None else rows
-        refine = partial(silver_lines, products=shop.products(), rates=shop.rates())
-        return append_new_batches(bronze, refine, lake.silver, skip)
-    if stage_no == GOLD_STAGE:
-        silver = lake.silver.read() if rows is None else rows
-        return append_new_batches(silver, partial(gold_lines, places=shop.places()), lake.gold, skip)
-    raise ValueError(f"unknown stage {stage_no!r}: {SILVER_STAGE} writes silver and {GOLD_STAGE} writes gold")
-
-
-def refine_bronze_to_silver(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
-    """Append the lines of new bronze batches to the silver table, and return that table."""
     lake = Lakehouse(work_folder(spark, work_dir))
-    run_stage(SILVER_STAGE, Shop(spark, source), lake)
+    write_silver(Shop(spark, source), lake, keep_itemless=keep_itemless)
     return lake.silver.read().select(*SILVER_COLUMNS)
 
 
@@ -125,7 +158,7 @@ def enrich_silver_to_gold(spark: SparkSession, source: Source, *, work_dir: str
     """Append the silver lines stored in ``legacy_lines`` to the gold table, with places, and return that table."""
     shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
     silver = shop.table("legacy_lines")
-    run_stage(GOLD_STAGE, shop, lake, silver)
+    write_gold(shop, lake, silver)
     columns = [*silver.columns, *PLACE]
     columns.insert(columns.index("order_date") + 1, "order_day")
     return lake.gold.read().select(*columns)
@@ -142,9 +175,11 @@ def run_etl_stages(
 
     Each stage logs the rows it has read and written.
     """
+    if unknown := sorted(set(stages) - STAGES.keys()):
+        raise ValueError(f"unknown stage {unknown[0]!r}: {SILVER_STAGE} writes silver and {GOLD_STAGE} writes gold")
     shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
     for stage_no in stages:
-        run_stage(stage_no, shop, lake)
+        STAGES[stage_no](shop, lake)
     if lake.gold.schema() is None:
         lake.gold.declare(gold_lines(lake.silver.read(), shop.places()).schema)
     return _line_summary(lake.gold.read(), "order_day", "country")
@@ -155,7 +190,7 @@ def resume_silver_after_stop(spark: SparkSession, source: Source, *, work_dir: s
     shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
     finished = shop.finished_batches(SILVER_STAGE)
     bronze = shop.table("bronze_orders")
-    run_stage(SILVER_STAGE, shop, lake, bronze, finished)
+    write_silver(shop, lake, bronze, skip=finished)
     resumed = bronze.groupBy("batch_id").agg(F.count("*").alias("record_count")).join(finished, "batch_id", "left_anti")
     written = _line_summary(lake.silver.read(), "batch_id")
     return resumed.join(written, "batch_id", "left").fillna(0, ["line_count", "matched_lines"])

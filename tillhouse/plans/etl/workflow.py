@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.domain import GOLD_STAGE, HOURLY_LIMIT, SILVER_STAGE
+from tillhouse.domain import HOURLY_LIMIT
 from tillhouse.functions.times import clock_hour
 from tillhouse.operators.orders import having
-from tillhouse.plans.etl.stages import run_stage
+from tillhouse.plans.etl.stages import write_gold, write_silver
 from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable
@@ -30,8 +30,8 @@ def topic_to_fraud_alerts(
     """
     shop = Shop(spark, source)
     lake = ingest(shop, work_dir)
-    run_stage(SILVER_STAGE, shop, lake, lake.bronze.read())
-    run_stage(GOLD_STAGE, shop, lake)
+    write_silver(shop, lake, lake.bronze.read())
+    write_gold(shop, lake)
 
     bursts = (
         having(lake.gold.read(), "order_ts")

@@ -118,24 +118,16 @@ def dq_total_mismatch(spark: SparkSession, source: Source, *, tolerance: float =
 def dq_lookup_misses(spark: SparkSession, source: Source) -> DataFrame:
     """The products, customers and addresses that their lookups do not know, with the records that each affects."""
     shop = Shop(spark, source)
+    records, resolved = shop.records(), having(shop.table("geocoder_replies"), "display_name")
 
-    def key(lookup_name: str, value: Column) -> Column:
-        return F.struct(F.lit(lookup_name).alias("lookup_name"), value.alias("missed_value"))
+    def misses(lookup_name: str, value: Column, known: DataFrame) -> DataFrame:
+        values = having(records.select(value.alias("missed_value"), "kafka_ts"), "missed_value")
+        used = values.groupBy("missed_value").agg(F.count("*").alias("record_count"), *_seen_span())
+        unknown = used.join(known.toDF("missed_value"), "missed_value", "left_anti")
+        return unknown.select(F.lit(lookup_name).alias("lookup_name"), "*")
 
-    product_ids = F.coalesce(F.array_distinct("order_items.product_id"), F.array())
-    keys = F.concat(
-        F.array(key("customer", F.col("customer_id")), key("address", F.col("shipping_address"))),
-        F.transform(product_ids, lambda product_id: key("product", product_id)),
-    )
-    used = (
-        having(shop.records().select("kafka_ts", F.inline(keys)), "missed_value")
-        .groupBy("lookup_name", "missed_value")
-        .agg(F.count("*").alias("record_count"), *_seen_span())
-    )
-    known = (
-        shop.products()
-        .select(key("product", F.col("product_id")).alias("key"))
-        .union(shop.profiles().select(key("customer", F.col("customer_id"))))
-        .union(having(shop.table("geocoder_replies"), "display_name").select(key("address", F.col("address"))))
+    return (
+        misses("product", F.explode(F.array_distinct("order_items.product_id")), shop.products().select("product_id"))
+        .union(misses("customer", F.col("customer_id"), shop.profiles().select("customer_id")))
+        .union(misses("address", F.col("shipping_address"), resolved.select("address")))
     )
-    return used.join(known.select("key.*"), ["lookup_name", "missed_value"], "left_anti")

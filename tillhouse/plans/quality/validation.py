@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, ROW_KEY
 from tillhouse.functions.times import order_time
-from tillhouse.functions.values import holds, is_blank, is_finite, item_count
+from tillhouse.functions.values import holds, is_blank, is_finite
 from tillhouse.sources.folders import work_folder
 from tillhouse.sources.ledger import BatchLedger, Load
 from tillhouse.sources.shop import Shop, Source
@@ -16,21 +16,25 @@ from tillhouse.sources.tables import AppendTable
 
 def order_rules(order: str = "parsed_value") -> dict[str, Column]:
     """What must hold for each field of the nested order. A rule that comes out null is broken."""
-    items = f"{order}.order_items"
     return {
         "order_id": ~is_blank(f"{order}.order_id"),
         "customer_id": ~is_blank(f"{order}.customer_id"),
         "shipping_address": ~is_blank(f"{order}.shipping_address"),
         "order_date": order_time(f"{order}.order_date").isNotNull(),
         "total_amount": is_finite(f"{order}.total_amount") & (F.col(f"{order}.total_amount") > 0),
-        "order_items": (item_count(items) > 0)
-        & F.forall(items, lambda item: (item.product_id != "") & (item.quantity >= 1)),
+        "order_items": _has_valid_items(f"{order}.order_items"),
         "payment_method": F.col(f"{order}.payment_method").isin(*PAYMENT_METHODS),
         "payment_status": F.col(f"{order}.payment_status").isin(*PAYMENT_STATUSES),
         "order_status": F.col(f"{order}.order_status").isin(*ORDER_STATUSES),
     }
 
 
+def _has_valid_items(items: str) -> Column:
+    """Unlike ``forall`` this stays in generated code. Not finding a value in a list with nulls comes out null."""
+    product_ids, quantities = f"{items}.product_id", f"{items}.quantity"
+    return ~F.array_contains(product_ids, "") & ~F.array_contains(quantities, 0) & (F.array_min(quantities) > 0)
+
+
 def with_reasons(bronze: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of the rules that a row breaks, joined by commas; empty for a clean row."""
     broken = (F.when(~holds(rule), name) for name, rule in order_rules().items())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.domain import GOLD_STAGE, ORDER_FIELDS, PLACE, POSITION, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_usd
 from tillhouse.operators.joins import lookup_join, with_membership
-from tillhouse.operators.orders import explode_items, flatten, with_arrival_day, without_replays
+from tillhouse.operators.orders import explode_items, flatten, gathered_by, with_arrival_day, without_replays
 from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import VersionedTable
@@ -80,7 +80,7 @@ def compact_bronze(spark: SparkSession, source: Source, *, work_dir: str | None
     bronze = Shop(spark, source).table("bronze_orders")
     records = without_replays(bronze, *(column for column in bronze.columns if column not in POSITION))
     compacted = VersionedTable(work_folder(spark, work_dir) / "bronze_compacted", partition_by=["arrival_day"])
-    compacted.replace(with_arrival_day(records))
+    compacted.replace(gathered_by(with_arrival_day(records), "arrival_day"))
     return flatten(compacted.read()).select(
         "batch_id", *POSITION, "kafka_ts", "arrival_day", "timestamp_type", "record_key", *ORDER_FIELDS
     )

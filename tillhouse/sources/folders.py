@@ -82,14 +82,9 @@ class Folder:
         return self.spark.read.schema(schema).parquet((self / name).path).select(*schema.names)
 
     def write_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add a Parquet folder that appears whole or not at all.
-
-        Partitioned rows are rebalanced first: small partitions get one file each and large ones are split over
-        many tasks, so the number of files follows the size of the data.
-        """
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+        """Add a Parquet folder that appears whole or not at all. Each task writes a file for each partition it has."""
         with self.adding(name) as draft:
-            balanced.write.partitionBy(*partition_by).parquet(draft.path)
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
             draft.write_text(_SCHEMA_FILE, rows.schema.json())
 
     def stage(self, rows: DataFrame) -> DataFrame:

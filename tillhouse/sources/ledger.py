@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import fits_broadcast, lookup_join
 from tillhouse.sources.folders import Folder, persisted
 from tillhouse.sources.tables import AppendTable
 
@@ -18,25 +19,32 @@ _MAX_LISTED_BATCHES = 256
 
 @dataclass(frozen=True)
 class Load:
-    """The batches that a job takes in one go. A load that was interrupted comes again with the same number and rows."""
+    """The batches that a job takes in one go. A load that was interrupted comes again with the same number and rows.
+
+    Unless ``is_shuffled``, the rows still lie together as they do in the input's files.
+    """
 
-    number: int
     rows: DataFrame
-    batch_count: int
-    row_count: int
+    number: int = 0
+    batch_count: int = 0
+    row_count: int = 0
+    is_shuffled: bool = False
 
 
 class BatchLedger:
     """The record of which batches have gone into a table, kept inside that table's folder.
 
-    A load's batches are first claimed, then written by the job under the load's number, and only then logged as
-    processed. Wherever a run stops, the next finds the open claim and completes it. Batches must be whole once they
+    A load's batches are first claimed, then written by the job under the load's number, and only then marked as
+    finished. Wherever a run stops, the next finds the open claim and completes it. Batches must be whole once they
     are visible in the input. A table with several inputs has one ledger for each ``feed``.
     """
 
     def __init__(self, table_folder: Folder, feed: str = "main"):
-        self.claims = AppendTable(table_folder / "_ledger" / feed / "claimed")
-        self.processed = AppendTable(table_folder / "_ledger" / feed / "processed")
+        self._claims = AppendTable(table_folder / "_ledger" / feed / "claimed")
+        self._finished = table_folder / "_ledger" / feed / "finished"
+
+    def _finished_count(self) -> int:
+        return sum(name.isdigit() for name in self._finished.names())
 
     def process(
         self,
@@ -49,29 +57,33 @@ class BatchLedger:
 
         A new load takes no batch id that ``skip`` holds, and with ``only`` no others than it holds.
         """
-        number = len(self.processed.loads())
-        if self.claims.has_load(number):
-            self._complete(self.claims.read_load(number), number, rows, write)
+        number = self._finished_count()
+        if self._claims.has_load(number):
+            self._complete(self._claims.read_load(number), number, rows, write)
             number += 1
-        pending = rows.groupBy("batch_id").agg(F.count("*").alias("row_count"))
+        pending = everything = rows.groupBy("batch_id").agg(F.count("*").alias("row_count"))
         if number:
-            pending = pending.join(self.processed.read(), "batch_id", "left_anti")
+            pending = pending.join(self._claims.read(), "batch_id", "left_anti")
         if skip is not None:
             pending = pending.join(skip, "batch_id", "left_anti")
         if only is not None:
             pending = pending.join(only, "batch_id", "left_semi")
         with persisted(pending):
-            self._complete(pending, number, rows, write)
+            self._complete(pending, number, rows, write, takes_all=pending is everything)
 
-    def _complete(self, claim: DataFrame, number: int, rows: DataFrame, write: Callable[[Load], object]) -> None:
+    def _complete(
+        self, claim: DataFrame, number: int, rows: DataFrame, write: Callable[[Load], object], takes_all: bool = False
+    ) -> None:
         batch_count, row_count = claim.agg(F.count("*"), F.sum("row_count")).first()
         if not batch_count:
             return
-        self.claims.append(claim.hint("rebalance"), number)
-        batches = self.claims.read_load(number).select("batch_id")
-        if batch_count <= _MAX_LISTED_BATCHES:
-            claimed_rows = rows.where(F.col("batch_id").isin([row.batch_id for row in batches.collect()]))
-        else:
-            claimed_rows = lookup_join(rows, batches, "batch_id", "left_semi")
-        write(Load(number, claimed_rows, batch_count, row_count))
-        self.processed.append(batches.withColumn("finished_at", F.current_timestamp()), number)
+        self._claims.append(claim.hint("rebalance"), number)
+        is_shuffled = False
+        if not takes_all:
+            batches = self._claims.read_load(number).select("batch_id")
+            if batch_count <= _MAX_LISTED_BATCHES:
+                rows = rows.where(F.col("batch_id").isin([row.batch_id for row in batches.collect()]))
+            else:
+                rows, is_shuffled = lookup_join(rows, batches, "batch_id", "left_semi"), not fits_broadcast(batches)
+        write(Load(rows, number, batch_count, row_count, is_shuffled))
+        self._finished.write_text(str(number), datetime.now(UTC).isoformat())

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.domain import COINS, PLACE, ROW_KEY
 from tillhouse.functions.times import HOUR
 from tillhouse.operators.dimensions import with_quoted_rate
-from tillhouse.operators.enrichment import with_quote
+from tillhouse.operators.enrichment import with_places, with_quote
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.orders import having
-from tillhouse.plans.etl.stages import gold_lines, silver_lines
-from tillhouse.sources.folders import work_folder
+from tillhouse.plans.etl.stages import priced_records, silver_lines
+from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
 from tillhouse.sources.tables import AppendTable, TimedTable, VersionedTable
@@ -23,13 +24,17 @@ def stream_bronze_to_gold(
 ) -> DataFrame:
     """Do the work of both ETL stages on each micro-batch, and append the lines to ``live_gold`` by order day.
 
-    The lookups are read anew for every micro-batch, so new products, rates and places need no restart.
+    The lookups are read anew for every micro-batch, so new products, rates and places need no restart. Places are
+    joined to whole records, before these are multiplied into lines.
     """
     shop = Shop(spark, source)
     gold = AppendTable(work_folder(spark, work_dir) / "live_gold", partition_by=["order_day"])
 
     def write_batch(bronze: DataFrame, epoch: int) -> None:
-        gold.append(gold_lines(silver_lines(bronze, shop.products(), shop.rates()), shop.places()), epoch)
+        with scratch_folder(spark) as scratch:
+            records = priced_records(bronze, shop.rates())
+            places = narrowed_to(shop.places(), records, "shipping_address", scratch)
+            gold.append(silver_lines(with_places(records, places), shop.products()), epoch)
 
     wait_for(for_each_batch(shop.stream("bronze_orders", pace), write_batch, gold.folder, pace))
     return gold.read().select(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.domain import ENVELOPE, POSITION
 from tillhouse.operators.frames import decode_frames, split_frames
-from tillhouse.operators.orders import with_arrival_day
+from tillhouse.operators.orders import gathered_by, with_arrival_day, without_redeliveries
 from tillhouse.sources.folders import persisted, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.registry import Registry
@@ -54,7 +54,7 @@ def start_ingestion(
             # Quarantine goes first: if a schema is registered before a retry, its frames are then not lost between
             # a bronze load that is already stored and a quarantine that no longer wants them.
             lake.quarantine.append(bad.hint("rebalance"), load)
-            lake.bronze.append(good, load)
+            lake.bronze.append(gathered_by(good, "arrival_day"), load)
 
     for table, rows in zip((lake.bronze, lake.quarantine), split(decode_frames(frames, registry()), name)):
         table.declare(rows.schema)
@@ -67,7 +67,7 @@ def _unseen(batch: DataFrame, lake: Lakehouse) -> DataFrame:
     A redelivered frame keeps its timestamp, so only rows stored for the batch's own time span can match. That catches
     copies however late they come, without state that grows with the topic.
     """
-    distinct = batch.dropDuplicates(list(POSITION))
+    distinct = without_redeliveries(batch)
     if not lake.quarantine.loads():
         return distinct
     first, last = batch.agg(F.unix_micros(F.min("kafka_ts")), F.unix_micros(F.max("kafka_ts"))).first()
