@@ -6,6 +6,7 @@ equal size. The window runs inside each slice, and a small table carries totals
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,25 +26,27 @@ def along_sequence(
     order: Sequence[str],
     *,
     totals: Mapping[str, Column] | None = None,
+    peaks: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns computed over the rows of each ``by`` key, sorted by ``order``, which must leave no ties.
 
-    Each mapping goes from a new column's name to the value it is made of: ``totals`` are sums from the key's first row
-    through this one; ``previous`` and ``following`` are the value in the neighbouring row.
+    Each mapping goes from a new column's name to the value it is made of: ``totals`` and ``peaks`` are the sum and the
+    maximum from the key's first row through this one; ``previous`` and ``following`` are the neighbouring row's value.
     """
     sliced = _with_slices(rows, by, order)
     inside = Window.partitionBy("_slice_hash", *by, "_slice").orderBy(*order)
     across = Window.partitionBy(*by).orderBy("_slice")
 
     local, summary, carry, result = {}, {}, {}, {}
-    for name, value in (totals or {}).items():
-        own, carried = F.col(name), F.col(f"_carried.{name}")
-        local[name] = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        summary[name] = F.sum(value)
-        carry[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
-        result[name] = F.coalesce(own + carried, own, carried)
+    for values, aggregate, combine in ((totals, F.sum, operator.add), (peaks, F.max, F.greatest)):
+        for name, value in (values or {}).items():
+            own, carried = F.col(name), F.col(f"_carried.{name}")
+            local[name] = aggregate(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            summary[name] = aggregate(value)
+            carry[name] = aggregate(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
+            result[name] = F.coalesce(combine(own, carried), own, carried)
     for values, neighbour, edge in ((previous, F.lag, F.max_by), (following, F.lead, F.min_by)):
         for name, value in (values or {}).items():
             # The struct tells a neighbour whose value is null from the end of a slice.
@@ -87,8 +90,8 @@ def _with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Da
     # A binary search for the number of cuts at or before the row.
     steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
     number = F.when(F.col("_cuts").isNotNull(), F.aggregate(steps, F.lit(0), advance))
-    sliced = null_safe_join(rows, F.broadcast(cuts), by).withColumn("_slice", number)
-    return sliced.withColumn("_slice_hash", F.xxhash64(*by, "_slice"))
+    with_cuts = null_safe_join(rows, F.broadcast(cuts), by) if by else rows.withColumn("_cuts", cuts.scalar())
+    return with_cuts.withColumn("_slice", number).withColumn("_slice_hash", F.xxhash64(*by, "_slice"))
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:
