@@ -35,8 +35,8 @@ def is_blank(column: str) -> Column:
 
 
 def item_count(column: str = "order_items") -> Column:
-    """The number of lines that an order's item list gives; 0 for a null list."""
-    return F.coalesce(F.array_size(column), F.lit(0)).cast("long")
+    """The number of lines that an order's item list gives; 0 for a null list. Only the quantities are read for it."""
+    return F.coalesce(F.array_size(f"{column}.quantity"), F.lit(0)).cast("long")
 
 
 def sum_if(condition: Column, amount: Column | str) -> Column:

@@ -142,7 +142,11 @@ def propagate(uses: DataFrame, damping: float, tolerance: float, folder: Folder)
     and 1, so a Chebyshev polynomial in A comes as close as plain iteration with about half the steps. It is evaluated
     by Horner's rule.
     """
-    *lower_weights, top_weight = _inverse_polynomial(damping, tolerance / math.sqrt(max(uses.count(), 1)))
+    use_count = uses.count()
+    if not use_count:
+        # Adaptive execution can overflow the stack on a long chain of joins that all turn out empty.
+        return uses.select("customer_id", F.col("seed").alias("score"))
+    *lower_weights, top_weight = _inverse_polynomial(damping, tolerance / math.sqrt(use_count))
     scores = uses.groupBy("customer_id").agg((F.max("seed") * top_weight).alias("score"))
     for step, weight in enumerate(reversed(lower_weights), start=1):
         addresses = lookup_join(uses, scores, "customer_id").groupBy("address").agg(F.avg("score").alias("score"))

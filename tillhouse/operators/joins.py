@@ -91,9 +91,8 @@ def _join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, condition: Column | None = None
 ) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(name)) if nulls_match else F.col(key) == F.col(name) for key, name in renamed.items()
-    ]
+    pairs = [(F.col(key), F.col(name)) for key, name in renamed.items()]
+    matches = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]
     if condition is not None:
         matches.append(condition)
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.domain import HOURLY_LIMIT, REGULAR_LIMIT, TOP_COUNT, VIP_LIMIT
 from tillhouse.functions.times import HOUR, clock_hour, shifted
 from tillhouse.functions.values import segment
-from tillhouse.operators.orders import having
 from tillhouse.operators.series import top_ranked
 
 
@@ -28,13 +27,16 @@ def total_line_usd() -> Column:
 
 def line_bursts(lines: DataFrame, limit: int = HOURLY_LIMIT) -> DataFrame:
     """The clock hours in which a customer has more than ``limit`` lines. Null ids count as one customer."""
-    return (
-        having(lines, "order_ts")
-        .groupBy("customer_id", clock_hour("order_ts").alias("window_start"))
-        .agg(total_lines())
-        .where(F.col("line_count") > limit)
-        .select("customer_id", "window_start", shifted("window_start", HOUR).alias("window_end"), "line_count")
-    )
+    hours = lines.groupBy("customer_id", clock_hour("order_ts").alias("window_start")).agg(total_lines())
+    return flag_bursts(hours, limit)
+
+
+def flag_bursts(hours: DataFrame, limit: int = HOURLY_LIMIT) -> DataFrame:
+    """Of the line counts per customer and ``window_start``, those above ``limit`` that have a time."""
+    # As a filter of its own, the test for a time would move below the aggregate and parse every date a second time.
+    is_burst = F.when(F.col("window_start").isNotNull(), F.col("line_count")) > limit
+    window_end = shifted("window_start", HOUR).alias("window_end")
+    return hours.where(is_burst).select("customer_id", "window_start", window_end, "line_count")
 
 
 def suspects_per_hour(bursts: DataFrame) -> DataFrame:
@@ -44,8 +46,12 @@ def suspects_per_hour(bursts: DataFrame) -> DataFrame:
 
 def segment_customers(lines: DataFrame, regular_limit: int = REGULAR_LIMIT, vip_limit: int = VIP_LIMIT) -> DataFrame:
     """Each customer's number of lines and the segment that it puts them in."""
-    counts = lines.groupBy("customer_id").agg(total_lines())
-    return counts.withColumn("segment", segment("line_count", regular_limit, vip_limit))
+    return with_segment(lines.groupBy("customer_id").agg(total_lines()), regular_limit, vip_limit)
+
+
+def with_segment(customers: DataFrame, regular_limit: int = REGULAR_LIMIT, vip_limit: int = VIP_LIMIT) -> DataFrame:
+    """Add the ``segment`` that each customer's ``line_count`` puts them in."""
+    return customers.withColumn("segment", segment("line_count", regular_limit, vip_limit))
 
 
 def segment_sizes(customers: DataFrame) -> DataFrame:

@@ -10,16 +10,26 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having
 
 
-def orders_per_clock_hour(orders: DataFrame) -> DataFrame:
-    """``pace``: the number of orders per ``customer_id`` and clock ``hour``. Orders lacking either are left out."""
-    timed = having(orders, "customer_id", "order_ts")
-    return timed.groupBy("customer_id", clock_hour("order_ts").alias("hour")).agg(F.count("*").alias("pace"))
+def with_clock_hour(orders: DataFrame) -> DataFrame:
+    """Add ``hour``, the start of the clock hour in which an order was placed."""
+    return orders.withColumn("hour", clock_hour("order_ts"))
 
 
-def with_pace(orders: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add the ``pace`` that ``hours`` gives an order's customer and clock hour, 0 if it has none."""
-    joined = lookup_join(orders.withColumn("hour", clock_hour("order_ts")), hours, ["customer_id", "hour"])
-    return joined.drop("hour").fillna(0, "pace")
+def busy_hours(orders: DataFrame, limit: int) -> DataFrame:
+    """Each ``customer_id`` and clock ``hour`` with more than ``limit`` orders, and their number as ``pace``."""
+    timed = with_clock_hour(having(orders, "customer_id", "order_ts"))
+    return timed.groupBy("customer_id", "hour").agg(F.count("*").alias("pace")).where(F.col("pace") > limit)
+
+
+def with_pace(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """Add ``pace``: how many of ``all_orders`` share an order's customer and clock hour, 0 if it lacks either.
+
+    Most orders are alone in their hour, so only the other hours are joined.
+    """
+    keys, hours = ["customer_id", "hour"], busy_hours(all_orders, 1)
+    joined = lookup_join(with_clock_hour(orders), hours, keys, skewed_like=with_clock_hour(all_orders))
+    own_count = (F.col("customer_id").isNotNull() & F.col("hour").isNotNull()).cast("long")
+    return joined.withColumn("pace", F.coalesce("pace", own_count)).drop("hour")
 
 
 def orders_in_trailing_hour(orders: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_start
+from tillhouse.domain import HOURLY_LIMIT
+from tillhouse.functions.times import clock_hour, day_start
 from tillhouse.operators import line_reports
 from tillhouse.operators.enrichment import with_places, with_usd
 from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
@@ -15,13 +17,19 @@ from tillhouse.sources.folders import Folder, work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable
 
-_LINE_COLUMNS = ("customer_id", "order_ts", "order_day", "payment_method", "city", "country", "total_amount_usd")
 
+def analyze_orders(
+    spark: SparkSession,
+    source: Source,
+    *,
+    gold_dir: str | None = None,
+    namespace: str = ANALYSIS_NAMESPACE,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole analysis over order lines: those of the gold table at ``gold_dir``, or else of the bronze records.
 
-def analyze_lines(lines: DataFrame, folder: Folder, namespace: str = ANALYSIS_NAMESPACE) -> DataFrame:
-    """Replace the fraud table under ``folder``, and return five reports over the same enriched lines.
-
-    Each row is (``report``, ``label``, ``period_start``, ``figure``):
+    Replaces the table ``fraud_bursts``, and returns five reports as rows of (``report``, ``label``, ``period_start``,
+    ``figure``):
 
     - 'fraud': suspected customers in the hour from ``period_start``;
     - 'segment': lines of a customer segment;
@@ -29,40 +37,64 @@ def analyze_lines(lines: DataFrame, folder: Folder, namespace: str = ANALYSIS_NA
     - 'country': lines of one of the top countries;
     - 'method': USD of a payment method on the day from ``period_start``.
     """
-    bursts = replace_and_publish(line_reports.line_bursts(lines), folder / "fraud_bursts", namespace)
-    segments = line_reports.segment_sizes(line_reports.segment_customers(lines))
-    cities = line_reports.top_cities(lines.groupBy("city").agg(line_reports.total_line_usd()))
-    methods = line_reports.usd_per_method_and_day(lines)
+    fraud_table = work_folder(spark, work_dir) / "fraud_bursts"
+    if gold_dir:
+        gold = AppendTable(Folder(spark, gold_dir)).read()
+        return analyze_lines(gold.withColumn("line_count", F.lit(1)), fraud_table, namespace)
+    shop = Shop(spark, source)
+    return analyze_lines(with_usd(shop.lines(), shop.rates()), fraud_table, namespace, shop.places())
+
+
+def analyze_current_orders(
+    spark: SparkSession, source: Source, *, namespace: str = ANALYSIS_NAMESPACE, work_dir: str | None = None
+) -> DataFrame:
+    """The five reports of ``analyze_orders`` with each order counted once, in its latest state.
+
+    Over lines, an order's total counts once per item and again each time it is sent. These are the figures without
+    that inflation. The flagged hours replace the table ``current_order_bursts``.
+    """
+    shop = Shop(spark, source)
+    fields = ("customer_id", "order_ts", "order_day", "payment_method", "shipping_address", "total_amount_usd")
+    orders = shop.orders(*fields).withColumn("line_count", F.lit(1))
+    return analyze_lines(orders, work_folder(spark, work_dir) / "current_order_bursts", namespace, shop.places())
+
+
+def analyze_lines(lines: DataFrame, fraud_table: Folder, namespace: str, places: DataFrame | None = None) -> DataFrame:
+    """Replace the fraud table and return the five reports, reading ``lines`` once.
+
+    Lines that have no city and country yet need ``places``, which are joined to the totals of each address.
+    """
+    place = ("city", "country") if places is None else ("shipping_address",)
+    hours, customers, located, methods = _totals(lines, place)
+    if places is not None:
+        located = with_places(located, places, distinct_addresses=True)
+    bursts = replace_and_publish(line_reports.flag_bursts(hours), fraud_table, namespace)
+    segments = line_reports.segment_sizes(line_reports.with_segment(customers))
     reports = (
         _report("fraud", line_reports.suspects_per_hour(bursts), "number_of_customers", period=F.col("window_start")),
         _report("segment", segments, "line_count", label="segment"),
-        _report("city", cities, "total_usd", label="city"),
-        _report("country", line_reports.top_countries(lines), "line_count", label="country"),
+        _report("city", line_reports.top_cities(located), "total_usd", label="city"),
+        _report("country", line_reports.top_countries(located), "line_count", label="country"),
         _report("method", methods, "total_usd", label="payment_method", period=day_start("order_day")),
     )
     return reduce(DataFrame.union, reports)
 
 
-def analyze_orders(
-    spark: SparkSession,
-    source: Source,
-    *,
-    gold_dir: str | None = None,
-    namespace: str = ANALYSIS_NAMESPACE,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Run the whole analysis, on the gold table at ``gold_dir`` or else on the shop's bronze records.
-
-    Bronze is enriched once into a narrow table that all five reports read. See ``analyze_lines`` for the result.
-    """
-    folder = work_folder(spark, work_dir)
-    if gold_dir:
-        lines = AppendTable(Folder(spark, gold_dir)).read().withColumn("line_count", F.lit(1))
-    else:
-        shop = Shop(spark, source)
-        enriched = with_usd(with_places(shop.lines(), shop.places()), shop.rates())
-        lines = work_folder(spark).stage(enriched.select(*_LINE_COLUMNS, "line_count"))
-    return analyze_lines(lines, folder, namespace)
+def _totals(lines: DataFrame, place: Sequence[str]) -> list[DataFrame]:
+    """Lines and USD per busy customer hour, per customer, per place, and per method and day, from one aggregation."""
+    groupings = [["customer_id", "window_start"], ["customer_id"], list(place), ["payment_method", "order_day"]]
+    keys = dict.fromkeys(key for grouping in groupings for key in grouping)
+    number = F.coalesce(*(F.when(F.grouping(grouping[-1]) == 0, at) for at, grouping in enumerate(groupings)))
+    totals = work_folder(lines.sparkSession).stage(
+        lines.withColumn("window_start", clock_hour("order_ts"))
+        .groupingSets(groupings, *keys)
+        .agg(number.alias("grouping_no"), line_reports.total_lines(), line_reports.total_line_usd())
+        .where((F.col("grouping_no") > 0) | (F.col("line_count") > HOURLY_LIMIT))
+    )
+    return [
+        totals.where(F.col("grouping_no") == at).select(*grouping, "line_count", "total_usd")
+        for at, grouping in enumerate(groupings)
+    ]
 
 
 def _report(

@@ -16,7 +16,8 @@ def enrich_orders_with_customers(spark: SparkSession, source: Source) -> DataFra
     """Each order with its customer's contact details, their age in the order's year, and whether it ships home."""
     shop = Shop(spark, source)
     orders = shop.orders("customer_id", "order_day", "shipping_address")
-    return lookup_join(orders, shop.profiles().withColumn("has_profile", F.lit(True)), "customer_id").select(
+    profiles = shop.profiles().withColumn("has_profile", F.lit(True))
+    return lookup_join(orders, profiles, "customer_id", skewed_like=shop.records()).select(
         "order_id",
         "customer_id",
         F.col("has_profile").isNotNull().alias("is_registered"),

@@ -9,7 +9,6 @@ from tillhouse.functions.times import order_time, utc_day
 from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
 from tillhouse.plans.etl.stages import append_new_batches, priced_records
 from tillhouse.sources.folders import work_folder
-from tillhouse.sources.ledger import Load
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable, VersionedTable
 
@@ -34,12 +33,12 @@ def merge_history_with_new_lines(spark: SparkSession, source: Source, *, work_di
     shop = Shop(spark, source)
     merged = AppendTable(work_folder(spark, work_dir) / "silver_with_history", partition_by=["order_day"])
 
-    def migrate(load: Load) -> DataFrame:
-        lines = with_order_time(load.rows).drop("order_date")
+    def migrate(history: DataFrame) -> DataFrame:
+        lines = with_order_time(history).drop("order_date")
         return gathered_by(lines, "order_day").withColumn("origin", F.lit("legacy"))
 
-    def refine(load: Load) -> DataFrame:
-        records = gathered_by(priced_records(load.rows, shop.rates()), "order_day")
+    def refine(bronze: DataFrame) -> DataFrame:
+        records = gathered_by(priced_records(bronze, shop.rates()), "order_day")
         return explode_items(records).withColumn("origin", F.lit("bronze"))
 
     append_new_batches(shop.table("legacy_lines"), migrate, merged, feed="history")

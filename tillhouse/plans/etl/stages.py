@@ -17,6 +17,7 @@ from tillhouse.domain import GOLD_STAGE, PLACE, ROW_KEY, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_products, with_usd
 from tillhouse.operators.joins import fits_broadcast, narrowed_to
 from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
+from tillhouse.sources.catalog import publish_loads
 from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.ledger import BatchLedger, Load
@@ -25,6 +26,8 @@ from tillhouse.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
+Refinement = Callable[[DataFrame], DataFrame]
+
 SILVER_COLUMNS = (
     "batch_id",
     "order_id",
@@ -80,17 +83,12 @@ def gold_lines(silver: DataFrame, places: DataFrame, is_gathered: bool = False)
 class RunReport:
     """What one run added to a table."""
 
-    batches: int = 0
     rows_read: int = 0
     rows_written: int = 0
 
 
 def append_new_batches(
-    rows: DataFrame,
-    refine: Callable[[Load], DataFrame],
-    target: AppendTable,
-    skip: DataFrame | None = None,
-    feed: str = "main",
+    rows: DataFrame, refine: Refinement, target: AppendTable, skip: DataFrame | None = None, feed: str = "main"
 ) -> RunReport:
     """Refine the batches of ``rows`` that are neither in ``target`` yet nor named in ``skip``, and append them."""
     report = RunReport()
@@ -98,14 +96,28 @@ def append_new_batches(
     def write(load: Load) -> None:
         name = f"{feed}-{load.number}"
         if not target.has_load(name):
-            target.append(refine(load), name)
-            report.batches += load.batch_count
+            target.append(refine(load.rows), name)
             report.rows_read += load.row_count
-            report.rows_written += target.read_load(name).count()
+            report.rows_written += target.row_count(name)
 
     BatchLedger(target.folder, feed).process(rows, write, skip)
-    if not report.batches:
-        target.declare(refine(Load(rows.limit(0))).schema)
+    return _conclude(report, rows, refine, target)
+
+
+def append_new_loads(origin: AppendTable, refine: Refinement, target: AppendTable) -> RunReport:
+    """Refine each load of ``origin`` that ``target`` lacks into a load of the same name. No other load is read."""
+    report = RunReport()
+    for name in sorted(set(origin.loads()) - set(target.loads())):
+        target.append(refine(origin.read([name])), name)
+        report.rows_read += origin.row_count(name)
+        report.rows_written += target.row_count(name)
+    return _conclude(report, origin.read([]), refine, target)
+
+
+def _conclude(report: RunReport, rows: DataFrame, refine: Refinement, target: AppendTable) -> RunReport:
+    """Log a run. One that had nothing to write still declares its columns, so that readers find them."""
+    if not report.rows_read:
+        target.declare(refine(rows.limit(0)).schema)
     log.info("%s: %s", target.folder.path, report)
     return report
 
@@ -122,8 +134,8 @@ def write_silver(
     ``skip`` holds further batch ids that count as finished, such as those that another log names.
     """
 
-    def refine(load: Load) -> DataFrame:
-        return silver_lines(priced_records(load.rows, shop.rates()), shop.products(), keep_itemless)
+    def refine(records: DataFrame) -> DataFrame:
+        return silver_lines(priced_records(records, shop.rates()), shop.products(), keep_itemless)
 
     return append_new_batches(shop.table("bronze_orders") if bronze is None else bronze, refine, lake.silver, skip)
 
@@ -132,11 +144,13 @@ def write_gold(shop: Shop, lake: Lakehouse, silver: DataFrame | None = None) ->
     """Stage 2: append the unfinished batches of ``silver``, by default the lakehouse's table, to gold with places."""
     with scratch_folder(shop.spark) as scratch:
 
-        def refine(load: Load) -> DataFrame:
-            places = narrowed_to(shop.places(), load.rows, "shipping_address", scratch)
-            return gold_lines(load.rows, places, is_gathered=silver is None and not load.is_shuffled)
+        def refine(lines: DataFrame) -> DataFrame:
+            places = narrowed_to(shop.places(), lines, "shipping_address", scratch)
+            return gold_lines(lines, places, is_gathered=silver is None)
 
-        return append_new_batches(lake.silver.read() if silver is None else silver, refine, lake.gold)
+        if silver is None:
+            return append_new_loads(lake.silver, refine, lake.gold)
+        return append_new_batches(silver, refine, lake.gold, feed="history")
 
 
 STAGES = {SILVER_STAGE: write_silver, GOLD_STAGE: write_gold}
@@ -169,11 +183,13 @@ def run_etl_stages(
     source: Source,
     *,
     stages: Sequence[int] = (SILVER_STAGE, GOLD_STAGE),
+    namespace: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Run the numbered ETL stages in turn, and sum up the gold table by day and country.
 
-    Each stage logs the rows it has read and written.
+    Each stage logs the rows it has read and written. With a ``namespace``, SQL finds the tables there afterwards as
+    ``silver`` and ``gold``.
     """
     if unknown := sorted(set(stages) - STAGES.keys()):
         raise ValueError(f"unknown stage {unknown[0]!r}: {SILVER_STAGE} writes silver and {GOLD_STAGE} writes gold")
@@ -181,7 +197,10 @@ def run_etl_stages(
     for stage_no in stages:
         STAGES[stage_no](shop, lake)
     if lake.gold.schema() is None:
-        lake.gold.declare(gold_lines(lake.silver.read(), shop.places()).schema)
+        lake.gold.declare(gold_lines(lake.silver.read([]), shop.places()).schema)
+    if namespace:
+        publish_loads(lake.silver, namespace)
+        publish_loads(lake.gold, namespace)
     return _line_summary(lake.gold.read(), "order_day", "country")
 
 

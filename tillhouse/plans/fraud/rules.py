@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.domain import HIGH_VALUE_LIMIT, HOURLY_LIMIT
+from tillhouse.domain import HIGH_VALUE_LIMIT, HOURLY_LIMIT, UNKNOWN_PLACE
+from tillhouse.functions.times import HOUR
 from tillhouse.functions.values import holds
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.enrichment import with_places
+from tillhouse.operators.joins import lookup_join, with_membership
 from tillhouse.operators.orders import having
-from tillhouse.operators.pace import orders_per_clock_hour, with_pace
+from tillhouse.operators.pace import busy_hours, with_clock_hour, with_pace
 from tillhouse.operators.sequences import along_sequence
 from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
 from tillhouse.sources.folders import work_folder
@@ -31,16 +33,16 @@ def fraud_rule_flags(
     """
     shop = Shop(spark, source)
     orders = shop.orders("customer_id", "order_ts", "total_amount_usd", "shipping_address")
-    busy_hours = orders_per_clock_hour(orders).where(F.col("pace") > hourly_limit)
+    paced = with_membership(with_clock_hour(orders), busy_hours(orders, hourly_limit).drop("pace"), "frequent")
     homes = shop.profiles().select("customer_id", "home_address")
     usd = F.col("total_amount_usd")
-    flags = lookup_join(with_pace(orders, busy_hours), homes, "customer_id").select(
+    flags = lookup_join(paced, homes, "customer_id", skewed_like=shop.records()).select(
         "order_id",
         "customer_id",
         "order_ts",
         usd.alias("order_usd"),
         holds((usd > high_value_limit) & ~F.isnan(usd)).alias("high_value"),
-        (F.col("pace") > hourly_limit).alias("frequent"),
+        "frequent",
         holds(F.col("shipping_address") != F.col("home_address")).alias("away_from_home"),
     )
     flagged = flags.where("high_value OR frequent OR away_from_home")
@@ -70,6 +72,25 @@ def shipping_to_other_customers(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def fraud_country_hops(spark: SparkSession, source: Source, *, within_seconds: int = HOUR) -> DataFrame:
+    """The orders that go to another country than their customer's previous one, at most ``within_seconds`` after it.
+
+    Such a hop is a sign that someone else is using the account. Only orders whose country is known take part.
+    """
+    shop = Shop(spark, source)
+    orders = having(shop.orders("customer_id", "order_ts", "shipping_address"), "customer_id", "order_ts")
+    located = with_places(orders, shop.places()).where(F.col("country") != UNKNOWN_PLACE)
+    compared = along_sequence(
+        work_folder(spark).stage(located.select("order_id", "customer_id", "order_ts", "country")),
+        by=["customer_id"],
+        order=["order_ts", "order_id"],
+        previous={f"previous_{name}": F.col(name) for name in ("order_id", "country", "order_ts")},
+    )
+    hops = compared.withColumn("seconds_apart", F.unix_seconds("order_ts") - F.unix_seconds("previous_order_ts"))
+    is_hop = (F.col("country") != F.col("previous_country")) & (F.col("seconds_apart") <= within_seconds)
+    return hops.where(is_hop).drop("previous_order_ts")
+
+
 def failed_payment_runs(spark: SparkSession, source: Source, *, min_length: int = 3) -> DataFrame:
     """Stretches of at least ``min_length`` failed payments in a row by one customer, as when stolen cards are tried.
 
@@ -102,7 +123,7 @@ def fraud_threshold_backtest(spark: SparkSession, source: Source, *, highest_lim
     """Precision and recall of the orders-per-hour rule against the analysts' verdicts, for each limit from 1 up."""
     shop = Shop(spark, source)
     orders = shop.orders("customer_id", "order_ts")
-    judged = with_pace(orders.join(shop.verdicts(), "order_id"), orders_per_clock_hour(orders))
+    judged = with_pace(orders.join(shop.verdicts(), "order_id"), orders)
     pace, is_fraud = F.col("pace"), F.col("is_fraud")
     outcomes = [
         F.struct(

@@ -17,7 +17,7 @@ from tillhouse.domain import HIGH_VALUE_LIMIT, HOURLY_LIMIT
 from tillhouse.functions.times import DAY, shifted
 from tillhouse.functions.values import holds
 from tillhouse.plans.models.features import order_facts, with_habits
-from tillhouse.sources.folders import Folder, work_folder
+from tillhouse.sources.folders import Folder, persisted, work_folder
 from tillhouse.sources.shop import Shop, Source
 
 log = logging.getLogger(__name__)
@@ -63,10 +63,10 @@ def order_features(shop: Shop, folder: Folder) -> DataFrame:
 def fit(train: DataFrame) -> PipelineModel:
     """Fit a logistic regression to features with a ``label``. Without both outcomes the model has no such stage."""
     assembler = VectorAssembler(inputCols=list(feature_columns()), outputCol="features")
-    if train.select("label").distinct().count() < 2:
-        return PipelineModel([assembler])
-    regression = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
-    return PipelineModel([assembler, regression.fit(assembler.transform(train))])
+    with persisted(assembler.transform(train).select("features", "label")) as examples:
+        if examples.select("label").distinct().count() < 2:
+            return PipelineModel([assembler])
+        return PipelineModel([assembler, LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)])
 
 
 def with_scores(features: DataFrame, model: PipelineModel) -> DataFrame:
@@ -89,35 +89,45 @@ def _model_names(models: Folder) -> list[str]:
     return [name for name in models.names() if name.isdigit()]
 
 
-def load_model(spark: SparkSession, work_dir: str) -> PipelineModel:
+def save_model(model: PipelineModel, quality: dict[str, float | None], folder: Folder) -> None:
+    """Store a model with its ``quality.json`` in the next numbered folder under ``fraud_models``."""
+    models = folder / _MODELS
+    with models.adding(f"{len(_model_names(models)):06d}") as release:
+        model.save((release / "model").path)
+        release.write_text("quality.json", json.dumps(quality))
+
+
+def load_model(spark: SparkSession, work_dir: str | None) -> PipelineModel:
     """The model that ``fraud_classifier_scores`` last stored under ``work_dir``, to score later orders with."""
-    models = Folder(spark, str(work_dir)) / _MODELS
-    return PipelineModel.load((models / _model_names(models)[-1] / "model").path)
+    models = work_folder(spark, work_dir) / _MODELS
+    if not (names := _model_names(models)):
+        raise FileNotFoundError(f"no model at {models.path}")
+    return PipelineModel.load((models / names[-1] / "model").path)
+
+
+def split_verdicts(shop: Shop, test_days: int) -> DataFrame:
+    """``order_id``, ``label`` and ``data_split``: 'test' for a verdict of the last ``test_days``, else 'train'."""
+    cutoff = shop.table("fraud_reviews").agg(shifted(F.max("reviewed_at"), -test_days * DAY)).scalar()
+    split = F.when(F.col("reviewed_at") > cutoff, "test").otherwise("train")
+    return shop.verdicts().select("order_id", split.alias("data_split"), F.col("is_fraud").cast("int").alias("label"))
 
 
 def fraud_classifier_scores(
-    spark: SparkSession, source: Source, *, test_days: int = 14, work_dir: str | None = None
+    spark: SparkSession, source: Source, *, test_days: int = 14, retrain: bool = True, work_dir: str | None = None
 ) -> DataFrame:
     """Train on the verdicts given before the last ``test_days`` of reviews, and score every order.
 
-    ``data_split`` is 'train', 'test' or 'unlabelled'. Test verdicts only measure the model. Each run stores its model
-    and that measurement, ``quality.json``, in a numbered folder under ``fraud_models``.
+    ``data_split`` is 'train', 'test' or 'unlabelled'. Test verdicts only measure the model, and each run stores its
+    model with that measurement. With ``retrain`` off, the model last stored under ``work_dir`` gives the scores.
     """
     shop, staging = Shop(spark, source), work_folder(spark)
-    cutoff = shop.table("fraud_reviews").agg(shifted(F.max("reviewed_at"), -test_days * DAY)).scalar()
-    split = F.when(F.col("reviewed_at") > cutoff, "test").otherwise("train")
-    verdicts = shop.verdicts().select("order_id", split.alias("data_split"), F.col("is_fraud").cast("int").alias("label"))
-    orders = staging.stage(
-        order_features(shop, staging).join(verdicts, "order_id", "left").fillna("unlabelled", "data_split")
-    )
+    labelled = order_features(shop, staging).join(split_verdicts(shop, test_days), "order_id", "left")
+    orders = staging.stage(labelled.fillna("unlabelled", "data_split"))
 
-    model = fit(orders.where("data_split = 'train'"))
+    model = fit(orders.where("data_split = 'train'")) if retrain else load_model(spark, work_dir)
     scored = with_scores(orders, model)
-    quality = measure_quality(scored.where("data_split = 'test'"))
-    log.info("fraud model quality: %s", quality)
-
-    models = work_folder(spark, work_dir) / _MODELS
-    with models.adding(f"{len(_model_names(models)):06d}") as release:
-        model.save((release / "model").path)
-        release.write_text("quality.json", json.dumps(quality))
+    if retrain:
+        quality = measure_quality(scored.where("data_split = 'test'"))
+        log.info("fraud model quality: %s", quality)
+        save_model(model, quality, work_folder(spark, work_dir))
     return scored.select("order_id", "data_split", "fraud_score")

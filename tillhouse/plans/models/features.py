@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import finite_or_zero, holds
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.pace import orders_per_clock_hour, with_pace
+from tillhouse.operators.orders import having
+from tillhouse.operators.pace import with_pace
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.shop import Shop
 
 
 def order_facts(shop: Shop, folder: Folder) -> DataFrame:
     """The current orders with ``log_usd`` and ``is_failed``, staged in ``folder`` because many aggregates read them."""
-    orders = shop.orders(
-        "customer_id", "order_ts", "shipping_address", "payment_status", "order_status", "line_count", "total_amount_usd"
-    )
+    statuses = ("payment_status", "order_status")
+    orders = shop.orders("customer_id", "order_ts", "shipping_address", *statuses, "line_count", "total_amount_usd")
     facts = orders.withColumns(
         {
             "log_usd": F.log1p(F.greatest(finite_or_zero("total_amount_usd"), F.lit(0.0))),
@@ -44,16 +44,18 @@ def with_habits(facts: DataFrame, profiles: DataFrame) -> DataFrame:
         "log_usd_sum": log_usd,
         "log_usd_squares": log_usd * log_usd,
     }
-    customers = facts.groupBy("customer_id").agg(*(F.sum(value).alias(name) for name, value in own_share.items()))
-    customers = customers.join(profiles.select("customer_id", "home_address"), "customer_id", "left")
     route = ["customer_id", "shipping_address"]
-    routes = facts.groupBy(*route).agg(F.count("*").alias("address_orders"))
+    known = having(facts, "customer_id")
+    customers = known.groupBy("customer_id").agg(*(F.sum(value).alias(name) for name, value in own_share.items()))
+    customers = customers.join(profiles.select("customer_id", "home_address"), "customer_id", "left")
+    routes = known.groupBy(*route).agg(F.count("shipping_address").alias("address_orders"))
+    # The two aggregates are joined to each other first, which saves one shuffle of all orders.
+    habits = lookup_join(routes, customers, "customer_id", skewed_like=known)
 
-    joined = lookup_join(lookup_join(facts, customers, "customer_id"), routes, route)
     return (
-        with_pace(joined, orders_per_clock_hour(facts))
+        with_pace(lookup_join(facts, habits, route, nulls_match=True), facts)
         .withColumns({name: F.coalesce(name, value) for name, value in own_share.items()})
-        .fillna(1, "address_orders")
+        .withColumn("address_orders", F.greatest("address_orders", F.lit(1)))
         .withColumn("ships_home", F.col("shipping_address") == F.col("home_address"))
         .drop("home_address")
     )

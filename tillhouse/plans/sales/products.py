@@ -25,7 +25,8 @@ def running_quantity_per_category(spark: SparkSession, source: Source) -> DataFr
         .groupBy("category", "order_day")
         .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("day_units"))
     )
-    return days.withColumn("running_units", F.sum("day_units").over(Window.partitionBy("category").orderBy("order_day")))
+    so_far = Window.partitionBy("category").orderBy("order_day")
+    return days.withColumn("running_units", F.sum("day_units").over(so_far))
 
 
 def top_products_per_country(spark: SparkSession, source: Source, *, count: int = TOP_COUNT) -> DataFrame:
@@ -51,27 +52,33 @@ def products_bought_together(spark: SparkSession, source: Source, *, min_baskets
     """
     products = F.sort_array(F.array_distinct(F.array_compact("order_items.product_id"))).alias("products")
     orders = Shop(spark, source).orders("order_items")
-    baskets = work_folder(spark).stage(orders.select(products).where(F.array_size("products") > 0))
-    frequent = (
-        baskets.select(F.explode("products").alias("product")).groupBy("product").count().where(f"count >= {min_baskets}")
-    )
-    pairs = pair_counts(baskets).where(F.col("pair_count") >= min_baskets)
+    baskets = work_folder(spark).stage(orders.select("order_id", products)).where(F.array_size("products") > 0)
+    counts = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
+    frequent = work_folder(spark).stage(counts.where(F.col("count") >= min_baskets))
+    pairs = pair_counts(baskets, frequent.select("product")).where(F.col("pair_count") >= min_baskets)
     for side in "ab":
         pairs = lookup_join(pairs, frequent.toDF(f"product_{side}", f"count_{side}"), f"product_{side}", "inner")
     basket_count = baskets.agg(F.count("*").cast("double")).scalar()
     return pairs.withColumn("lift", F.col("pair_count") * basket_count / F.col("count_a") / F.col("count_b"))
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
-    """How many of the sorted ``products`` lists hold each ``product_a`` before ``product_b``."""
+def pair_counts(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """How many of the sorted ``products`` lists hold each ``product_a`` before ``product_b``, if both are ``frequent``.
+
+    A pair is no more frequent than either of its products, so a long basket first loses all others. What is left of it
+    is cut into tiles that are spread over the tasks. Pairs are counted as they are formed, before any shuffle.
+    """
     size = F.array_size("products")
     short = baskets.where(size <= _TILE).select(F.col("products").alias("left"), F.col("products").alias("right"))
+    in_long = baskets.where(size > _TILE).select("order_id", F.explode("products").alias("product"))
     tiles = (
-        baskets.where(size > _TILE)
+        lookup_join(in_long, frequent, "product", "left_semi")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
         .withColumn("row", F.explode(F.sequence(F.lit(1), size, F.lit(_TILE))))
         .withColumn("column", F.explode(F.sequence("row", size, F.lit(_TILE))))
         .select(F.slice("products", "row", _TILE).alias("left"), F.slice("products", "column", _TILE).alias("right"))
-        .repartition("left", "right")
+        .hint("rebalance")
     )
     return (
         short.union(tiles)

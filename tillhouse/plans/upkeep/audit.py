@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.domain import POSITION
+from tillhouse.functions.values import holds
 from tillhouse.operators.orders import current_orders, with_arrival_day, without_replays
 from tillhouse.operators.sequences import along_sequence
+from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
 
+# Offsets are sorted in blocks of this length, since one topic partition can hold most of the table.
+_BLOCK_OFFSETS = 1 << 14
+
 
 def offset_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The ranges of offsets that never reached bronze, with the arrival times on either side.
@@ -18,23 +23,34 @@ def offset_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     offsets = Shop(spark, source).table("bronze_orders").groupBy(*POSITION).agg(F.min("kafka_ts").alias("kafka_ts"))
     neighbours = along_sequence(
-        offsets,
+        work_folder(spark).stage(_run_ends(offsets)),
         by=["topic", "kafka_partition"],
         order=["kafka_offset"],
-        previous={"before": F.struct("kafka_offset", "kafka_ts")},
+        previous={"lower": F.col("kafka_offset"), "before_ts": F.col("kafka_ts")},
     )
-    lower, upper = F.col("before.kafka_offset"), F.col("kafka_offset")
-    return neighbours.where(upper - lower > 1).select(
+    lower, upper = F.col("lower"), F.col("kafka_offset")
+    return neighbours.where(F.col("starts_run") & (upper - lower > 1)).select(
         "topic",
         "kafka_partition",
         (lower + 1).alias("first_missing"),
         (upper - 1).alias("last_missing"),
         (upper - lower - 1).alias("missing_count"),
-        F.col("before.kafka_ts").alias("before_ts"),
+        "before_ts",
         F.col("kafka_ts").alias("after_ts"),
     )
 
 
+def _run_ends(offsets: DataFrame) -> DataFrame:
+    """The first and the last of each run of consecutive offsets in a block. Gaps lie between runs only."""
+    offset, block = F.col("kafka_offset"), F.expr(f"kafka_offset div {_BLOCK_OFFSETS}")
+    in_block = Window.partitionBy(block, "topic", "kafka_partition").orderBy(offset)
+    ends = {
+        "starts_run": ~holds(offset - F.lag(offset).over(in_block) == 1),
+        "ends_run": ~holds(F.lead(offset).over(in_block) - offset == 1),
+    }
+    return offsets.withColumns(ends).where("starts_run OR ends_run")
+
+
 def reconcile_records_to_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Per arrival day, how the stored rows divide into replays, rows without an id, older versions and orders.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import zlib
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import REMOVED, VersionedTable
+from tillhouse.sources.tables import LOAD_ID, REMOVED, AppendTable, VersionedTable
 
 ANALYSIS_NAMESPACE = "order_analysis"
 COUNTER_NAMESPACE = "order_counters"
@@ -19,6 +21,13 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _name_in(namespace: str, name: str, spark: SparkSession) -> str:
+    """A qualified name for SQL. Creates the namespace if it is absent."""
+    database = ".".join(map(_quoted, namespace.split(".")))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {database}")
+    return f"{database}.{_quoted(name)}"
+
+
 def publish(table: VersionedTable, namespace: str) -> None:
     """Point ``namespace.<folder name>`` at the table's current version, creating the namespace if it is absent.
 
@@ -26,11 +35,9 @@ def publish(table: VersionedTable, namespace: str) -> None:
     Either way the name moves from one complete version to the next, and no data is rewritten.
     """
     spark = table.folder.spark
-    database = ".".join(map(_quoted, namespace.split(".")))
-    name = f"{database}.{_quoted(table.folder.name)}"
-    folders = [table.folder / part.name for part in table.parts()]
+    name = _name_in(namespace, table.folder.name, spark)
+    folders = [table.folder.absolute() / part.name for part in table.parts()]
     schema = folders[0].read_schema().toNullable()
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {database}")
     if table.keys:
         rows = _current_rows_sql([folder.path for folder in folders], schema.names, table.keys)
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
@@ -40,6 +47,21 @@ def publish(table: VersionedTable, namespace: str) -> None:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 
+def publish_loads(table: AppendTable, namespace: str) -> None:
+    """Make ``namespace.<folder name>`` show all loads stored so far, with partition pruning.
+
+    The catalog cannot widen a column. So the name is a view, and each schema gets an external table behind it.
+    """
+    spark, schema, path = table.folder.spark, table.schema(), table.folder.absolute().path
+    stored = _name_in(namespace, f"{table.folder.name}_{zlib.crc32((path + schema.json()).encode()):08x}", spark)
+    partitions = ", ".join(map(_quoted, (LOAD_ID, *table.partition_by)))
+    layout = f"USING parquet PARTITIONED BY ({partitions}) LOCATION {_literal(path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({schema.toDDL()}) {layout}")
+    spark.catalog.recoverPartitions(stored)
+    name = _name_in(namespace, table.folder.name, spark)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({LOAD_ID}) FROM {stored}")
+
+
 def replace_and_publish(rows: DataFrame, folder: Folder, namespace: str) -> DataFrame:
     """Make rows, even none, the whole content of a published table, and return them as stored."""
     table = VersionedTable(folder)

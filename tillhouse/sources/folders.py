@@ -18,7 +18,7 @@ _SCHEMA_FILE = "_schema.json"
 
 @dataclass(frozen=True)
 class Folder:
-    """A location on HDFS, an object store or the local disk."""
+    """A location on one of Hadoop's file systems. Writes are atomic where renaming a folder is, as on HDFS."""
 
     spark: SparkSession
     path: str
@@ -32,11 +32,18 @@ class Folder:
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
+        return Folder(self.spark, self.absolute()._hadoop_path.getParent().toString())
+
+    def absolute(self) -> Folder:
+        """The same location by its full path, which means the same to every session."""
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -55,7 +62,10 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        # Fetched as one text, "{path,path}": each call into the JVM is slow, and a stream's table has many entries.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.absolute().path}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)

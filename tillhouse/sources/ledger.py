@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup_join
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.folders import Folder, persisted
 from tillhouse.sources.tables import AppendTable
 
@@ -19,16 +19,11 @@ _MAX_LISTED_BATCHES = 256
 
 @dataclass(frozen=True)
 class Load:
-    """The batches that a job takes in one go. A load that was interrupted comes again with the same number and rows.
-
-    Unless ``is_shuffled``, the rows still lie together as they do in the input's files.
-    """
+    """The batches that a job takes in one go. A load that was interrupted comes again with the same number and rows."""
 
     rows: DataFrame
-    number: int = 0
-    batch_count: int = 0
-    row_count: int = 0
-    is_shuffled: bool = False
+    number: int
+    row_count: int
 
 
 class BatchLedger:
@@ -78,12 +73,13 @@ class BatchLedger:
         if not batch_count:
             return
         self._claims.append(claim.hint("rebalance"), number)
-        is_shuffled = False
         if not takes_all:
-            batches = self._claims.read_load(number).select("batch_id")
-            if batch_count <= _MAX_LISTED_BATCHES:
-                rows = rows.where(F.col("batch_id").isin([row.batch_id for row in batches.collect()]))
-            else:
-                rows, is_shuffled = lookup_join(rows, batches, "batch_id", "left_semi"), not fits_broadcast(batches)
-        write(Load(rows, number, batch_count, row_count, is_shuffled))
+            rows = _of_batches(rows, self._claims.read_load(number).select("batch_id"), batch_count)
+        write(Load(rows, number, row_count))
         self._finished.write_text(str(number), datetime.now(UTC).isoformat())
+
+
+def _of_batches(rows: DataFrame, batches: DataFrame, batch_count: int) -> DataFrame:
+    if batch_count > _MAX_LISTED_BATCHES:
+        return lookup_join(rows, batches, "batch_id", "left_semi")
+    return rows.where(F.col("batch_id").isin([row.batch_id for row in batches.collect()]))

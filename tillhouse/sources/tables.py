@@ -62,28 +62,38 @@ class AppendTable:
         return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
 
     def has_load(self, load: str | int) -> bool:
-        return (self.folder / f"{LOAD_ID}={load}").exists()
+        return self._load_folder(load).exists()
+
+    def row_count(self, load: str | int) -> int:
+        """The number of rows in a load, from the files' footers."""
+        reader = self.folder.spark.read.schema(f"{LOAD_ID} string").option("recursiveFileLookup", True)
+        return reader.parquet(self._load_folder(load).path).count()
 
     def append(self, rows: DataFrame, load: str | int) -> bool:
         """Store rows as the named load. Returns False, without reading them, if that load is already stored."""
         if self.has_load(load):
             return False
         self.declare(rows.schema)
-        self.folder.write_rows(f"{LOAD_ID}={load}", rows, self.partition_by)
+        self.folder.write_rows(self._load_folder(load).name, rows, self.partition_by)
         return True
 
     def read_load(self, load: str | int) -> DataFrame:
-        return self.folder.read_rows(f"{LOAD_ID}={load}")
+        return self.folder.read_rows(self._load_folder(load).name)
 
     def read(self, loads: Sequence[str | int] | None = None) -> DataFrame:
         """The whole table, or only the named loads without listing the files of the others."""
         spark, schema = self.folder.spark, self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        folders = [self.folder] if loads is None else [self.folder / f"{LOAD_ID}={load}" for load in loads]
+        folders = [self.folder] if loads is None else [self._load_folder(load) for load in loads]
+        if not folders:
+            return spark.createDataFrame([], schema).drop(LOAD_ID)
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).drop(LOAD_ID)
 
+    def _load_folder(self, load: str | int) -> Folder:
+        return self.folder / f"{LOAD_ID}={load}"
+
 
 class TimedTable(AppendTable):
     """An append table that notes each load's latest time, so that looking back touches recent loads only.
