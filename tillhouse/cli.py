@@ -18,8 +18,10 @@ from tillhouse.sources.streams import Pace, kafka_frames
 _OPTION_FORMS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
 }
 
 

@@ -1,4 +1,4 @@
-"""Reads framed topic records: a zero byte, a schema id in four big-endian bytes, then an Avro payload."""
+"""Reads and writes framed topic records: a zero byte, a schema id in four big-endian bytes, then an Avro payload."""
 
 from __future__ import annotations
 
@@ -8,11 +8,15 @@ from pyspark.sql import types as T
 
 from tillhouse.domain import ENVELOPE
 from tillhouse.functions import avro
-from tillhouse.sources.registry import Registry
+from tillhouse.functions.avro_encoding import encode
+from tillhouse.sources.registry import Registry, SchemaVersion
 
 MARKER = b"\x00"
 HEADER_BYTES = 5
 
+# The one fault of a frame that can be mended later.
+UNKNOWN_SCHEMA = "unknown_schema"
+
 # A decoded order has at least these fields, whichever schema versions are registered.
 ORDER_TYPE = (
     T.StructType()
@@ -48,6 +52,11 @@ def frame_payload() -> Column:
     return F.when(has_header(), F.substr("frame", F.lit(HEADER_BYTES + 1)))
 
 
+def to_frame(record: Column, version: SchemaVersion) -> Column:
+    """A struct with the fields of a schema version as a frame; null if that version cannot hold its values."""
+    return F.concat(F.lit(MARKER + version.schema_id.to_bytes(4, "big")), encode(record, version.record))
+
+
 def split_frames(frames: DataFrame, *keep: str) -> DataFrame:
     """The envelope with the key as text, ``schema_id``, ``payload`` and the columns to ``keep``. Nothing is checked."""
     keyed = frames.withColumn("record_key", F.make_valid_utf8(F.col("record_key").cast("string")))
@@ -65,7 +74,7 @@ def decode_frames(frames: DataFrame, registry: Registry, base_type: T.StructType
         F.when(F.col("frame").isNull(), "null_frame")
         .when(~has_header(), "too_short")
         .when(~has_marker(), "bad_marker")
-        .when(~F.col("schema_id").isin(list(writers)), "unknown_schema")
+        .when(~F.col("schema_id").isin(list(writers)), UNKNOWN_SCHEMA)
     )
     checked = split_frames(frames, "frame").withColumn("reason", header_fault)
     payload = F.when(F.col("reason").isNull(), F.col("payload"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.domain import GOLD_STAGE, HOURLY_LIMIT
 from tillhouse.functions.times import clock_hour
 from tillhouse.functions.values import sum_if
-from tillhouse.operators.enrichment import with_usd
 from tillhouse.operators.joins import lookup_join, with_membership
 from tillhouse.operators.line_reports import line_bursts, total_lines
 from tillhouse.operators.orders import having
@@ -36,6 +35,22 @@ def detect_fraud_bursts(
     return replace_and_publish(bursts, work_folder(spark, work_dir) / "fraud_bursts", namespace) if save else bursts
 
 
+def fraud_alert_digest(spark: SparkSession, source: Source, *, limit: int = HOURLY_LIMIT) -> DataFrame:
+    """One row per suspected customer for the alert message: their flagged hours summed up, and how to reach them."""
+    shop = Shop(spark, source)
+    suspects = (
+        line_bursts(shop.lines(), limit)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("flagged_hours"),
+            F.min("window_start").alias("first_hour"),
+            F.max("window_start").alias("latest_hour"),
+            F.max("line_count").alias("peak_lines"),
+        )
+    )
+    return suspects.join(shop.profiles().select("customer_id", "full_name", "email", "phone"), "customer_id", "left")
+
+
 def fraud_bursts_by_order(
     spark: SparkSession,
     source: Source,

@@ -13,6 +13,8 @@ from tillhouse.sources.shop import Shop, Source
 
 QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
+PLAUSIBLE_AGES = (10, 109)
+
 
 def _orders_and_usd() -> tuple[Column, Column]:
     return F.count("*").alias("order_count"), F.sum("total_amount_usd").alias("total_usd")
@@ -47,6 +49,26 @@ def revenue_geo_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_by_age_group(spark: SparkSession, source: Source, *, years_per_group: int = 10) -> DataFrame:
+    """Customers, orders and revenue by the customer's age in the order's year; ``age_from`` is a group's least age.
+
+    It is null where the age is not known or not plausible, as with a placeholder for the year of birth.
+    """
+    shop = Shop(spark, source)
+    orders = shop.orders("customer_id", "order_day", "total_amount_usd")
+    years = orders.groupBy("customer_id", F.year("order_day").alias("year")).agg(*_orders_and_usd())
+    age = F.try_subtract("year", "birth_year")
+    return (
+        years.join(shop.profiles(), "customer_id", "left")
+        .groupBy(F.when(age.between(*PLAUSIBLE_AGES), age - age % years_per_group).alias("age_from"))
+        .agg(
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("order_count").alias("order_count"),
+            F.sum("total_usd").alias("total_usd"),
+        )
+    )
+
+
 def payment_outcome_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and revenue for every combination of payment method, payment status and order status, with subtotals.
 

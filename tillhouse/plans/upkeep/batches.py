@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import GOLD_STAGE, ORDER_FIELDS, PLACE, POSITION, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_usd
-from tillhouse.operators.joins import lookup_join, with_membership
+from tillhouse.operators.joins import lookup_join, narrowed_to, with_membership
 from tillhouse.operators.orders import explode_items, flatten, gathered_by, with_arrival_day, without_replays
 from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
@@ -23,7 +23,8 @@ def inspect_batch(spark: SparkSession, source: Source, *, batch_id: str | None =
         largest = records.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
         batch_id = largest.batch_id if largest else None
     batch = records.where(F.col("batch_id") == F.lit(batch_id).cast("string"))
-    lines = explode_items(with_usd(with_places(batch, shop.places()), shop.rates()))
+    places = narrowed_to(shop.places(), batch, "shipping_address", work_folder(spark))
+    lines = explode_items(with_usd(with_places(batch, places), shop.rates()))
     return lines.select(
         "batch_id", "order_id", "order_ts", "customer_id", "product_id", "quantity", "total_amount_usd", *PLACE
     )
@@ -55,6 +56,29 @@ def batch_backlog(spark: SparkSession, source: Source) -> DataFrame:
     return joined.withColumn("progress", progress.otherwise("waiting")).drop("stage_no")
 
 
+def etl_stage_latency(spark: SparkSession, source: Source) -> DataFrame:
+    """How fresh silver and gold are: per day and stage, the seconds from a batch's last arrival until it was finished.
+
+    A batch belongs to the day of its last record. ``waiting_batches`` have not been finished by the stage yet.
+    """
+    shop = Shop(spark, source)
+    batches = shop.table("bronze_orders").groupBy("batch_id").agg(F.max("kafka_ts").alias("kafka_ts"))
+    log = shop.table("processed_batches").groupBy("batch_id", "stage_no").agg(F.min("finished_at").alias("finished_at"))
+    latency = F.unix_seconds("finished_at") - F.unix_seconds("kafka_ts")
+    return (
+        with_arrival_day(batches)
+        .withColumn("stage_no", F.explode(F.lit([SILVER_STAGE, GOLD_STAGE])))
+        .join(log, ["batch_id", "stage_no"], "left")
+        .groupBy("arrival_day", "stage_no")
+        .agg(
+            F.count("finished_at").alias("finished_batches"),
+            F.count_if(F.col("finished_at").isNull()).alias("waiting_batches"),
+            F.avg(latency).alias("mean_seconds"),
+            F.max(latency).alias("max_seconds"),
+        )
+    )
+
+
 def purge_batches(table: VersionedTable, batch_ids: DataFrame) -> None:
     """Delete whole batches from a table. The rows that stay become its next version, so a stop loses none of them."""
     table.replace(lookup_join(table.read(), batch_ids, "batch_id", "left_anti"))

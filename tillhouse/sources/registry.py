@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.avro import AvroType
 from tillhouse.functions.schemas import widen
+from tillhouse.sources.naming import standard_name
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,14 @@ class Registry:
     def load(cls, schema_versions: DataFrame) -> Registry:
         """Read the registry table. It has one row per schema ever released, and plans are built from it."""
         rows = sorted(schema_versions.select("version_no", "schema_id", "schema_json").collect())
-        return cls(
-            tuple(SchemaVersion(row.schema_id, row.version_no, AvroType.of(json.loads(row.schema_json))) for row in rows)
-        )
+        return cls(tuple(SchemaVersion(schema_id, number, _read_schema(text)) for number, schema_id, text in rows))
+
+    def version(self, version_no: int | None = None) -> SchemaVersion:
+        """The version with the given number, by default the newest."""
+        matches = [version for version in self.versions if version_no in (None, version.version_no)]
+        if not matches:
+            raise LookupError(f"schema version {version_no} is not registered")
+        return matches[-1]
 
     @property
     def writers(self) -> dict[int, AvroType]:
@@ -41,3 +47,12 @@ class Registry:
     def record_type(self, base: StructType) -> StructType:
         """``base``, extended to hold a record of any registered version."""
         return reduce(widen, (version.record.spark_type for version in self.versions), base)
+
+
+def _read_schema(text: str) -> AvroType:
+    """A schema under the library's field names. Payloads hold no names, so they read the same."""
+
+    def rename(node: dict) -> dict:
+        return node | {"name": standard_name(node["name"])} if {"name", "type"} <= node.keys() else node
+
+    return AvroType.of(json.loads(text, object_hook=rename))

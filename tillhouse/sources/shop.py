@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillhouse.operators import dimensions
 from tillhouse.operators.enrichment import with_usd
 from tillhouse.operators.orders import current_orders, flatten, with_order_time
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.naming import with_standard_names
 from tillhouse.sources.registry import Registry
 from tillhouse.sources.streams import CATCH_UP, Pace, parquet_stream
 from tillhouse.sources.tables import LOAD_ID, AppendTable
 
-# A folder that holds each table as ``<name>.parquet``, or a mapping from table names to paths or DataFrames.
+# A folder that holds each table as ``<name>.parquet``, or a mapping that gives each table as a Parquet path, as
+# ``table:<name in Spark's catalog>`` or as a DataFrame.
 Source = str | Mapping[str, str | DataFrame]
 
+_IN_CATALOG = "table:"
+
 # Tables that may gain columns over time.
 EVOLVING_TABLES = ("bronze_orders", "legacy_lines")
 
@@ -53,6 +59,11 @@ def table_paths(folder: str) -> dict[str, str]:
     return {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in (*EVOLVING_TABLES, *FIXED_SCHEMAS)}
 
 
+def _known_schema(name: str, location: Folder) -> str | StructType | None:
+    """A table's fixed schema or the one recorded beside its files, which spares reading every file's footer."""
+    return FIXED_SCHEMAS.get(name) or AppendTable(location).schema()
+
+
 class Shop:
     """Reads the tables of one shop. Every call looks at the files anew, so long-running jobs see updated lookups."""
 
@@ -60,26 +71,34 @@ class Shop:
         self.spark = spark
         self.tables = source if isinstance(source, Mapping) else table_paths(source)
 
-    def _locate(self, name: str) -> Folder | DataFrame:
-        given = self.tables[name]
-        return given if isinstance(given, DataFrame) else Folder(self.spark, str(given))
-
     def table(self, name: str) -> DataFrame:
-        location = self._locate(name)
-        if isinstance(location, DataFrame):
-            return location
-        schema = FIXED_SCHEMAS.get(name) or AppendTable(location).schema()
-        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
-        return reader.parquet(location.path).drop(LOAD_ID)
+        """One of the shop's tables, under the library's column names."""
+        given = self._locate(name, self.spark.read)
+        if isinstance(given, Folder):
+            given = self._reader(name, given).parquet(given.path).drop(LOAD_ID)
+        return with_standard_names(given)
 
     def stream(self, name: str, pace: Pace = CATCH_UP) -> DataFrame:
-        location = self._locate(name)
-        if isinstance(location, DataFrame):
-            if not location.isStreaming:
-                raise ValueError(f"{name} must be a path or a streaming DataFrame")
-            return location
-        schema = FIXED_SCHEMAS.get(name) or AppendTable(location).schema() or self.table(name).schema
-        return parquet_stream(location, schema, pace).drop(LOAD_ID)
+        """``table`` as a stream."""
+        given = self._locate(name, self.spark.readStream)
+        if isinstance(given, Folder):
+            schema = _known_schema(name, given) or self._reader(name, given).parquet(given.path).schema
+            given = parquet_stream(given, schema, pace).drop(LOAD_ID)
+        if not given.isStreaming:
+            raise ValueError(f"{name} must be a path, a catalog table or a streaming DataFrame")
+        return with_standard_names(given)
+
+    def _locate(self, name: str, catalog: DataFrameReader | DataStreamReader) -> Folder | DataFrame:
+        given = self.tables[name]
+        if isinstance(given, DataFrame):
+            return given
+        if str(given).startswith(_IN_CATALOG):
+            return catalog.table(given.removeprefix(_IN_CATALOG))
+        return Folder(self.spark, str(given))
+
+    def _reader(self, name: str, location: Folder) -> DataFrameReader:
+        schema = _known_schema(name, location)
+        return self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
 
     def records(self) -> DataFrame:
         """Every bronze row, repeats included, with the order's fields, ``order_ts`` and ``order_day`` as columns."""

@@ -1,4 +1,4 @@
-"""Streaming sources: a Parquet table that grows, or a Kafka topic."""
+"""Streaming sources, a Parquet table that grows or a Kafka topic, and the way into a topic."""
 
 from __future__ import annotations
 
@@ -67,3 +67,14 @@ def as_frames(kafka_records: DataFrame) -> DataFrame:
 def kafka_frames(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Stream a topic's frames. The session needs the ``spark-sql-kafka`` package."""
     return as_frames(spark.readStream.format("kafka").options(**kafka_options(servers, topic, options)).load())
+
+
+def as_kafka_records(frames: DataFrame) -> DataFrame:
+    """Frames as rows for Spark's Kafka sink. Null frames are held back, since a topic takes them as deletions."""
+    return frames.where("frame IS NOT NULL").select(F.col("record_key").alias("key"), F.col("frame").alias("value"))
+
+
+def send_frames(frames: DataFrame, servers: str, topic: str, options: Mapping[str, str] | None = None) -> None:
+    """Send frames to a topic from all executors, at least once. The session needs the ``spark-sql-kafka`` package."""
+    settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
+    as_kafka_records(frames).write.format("kafka").options(**settings).save()

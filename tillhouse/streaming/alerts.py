@@ -1,4 +1,7 @@
-"""Alerts that are raised while the orders arrive."""
+"""Alerts that are raised while the orders arrive.
+
+Both count distinct orders, so their state has an entry for each. ``forget_after`` bounds it, as in ``first_sightings``.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,13 @@ REQUIRED_FIELDS = ("order_id", "order_date", "customer_id", "shipping_address",
 
 
 def stream_fraud_alerts(
-    spark: SparkSession, source: Source, *, limit: int = HOURLY_LIMIT, work_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    limit: int = HOURLY_LIMIT,
+    forget_after: str | None = None,
+    work_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep one alert for each clock hour in which a customer has more than ``limit`` distinct orders.
 
@@ -29,7 +38,8 @@ def stream_fraud_alerts(
     records = having(Shop(spark, source).record_stream(pace), "order_id", "order_ts")
     placed = records.select("customer_id", clock_hour("order_ts").alias("window_start"), "order_id")
     alerts = VersionedTable(work_folder(spark, work_dir) / "live_fraud_alerts", keys=["customer_id", "window_start"])
-    hours = first_sightings(placed, placed.columns).groupBy(*alerts.keys).agg(F.count("*").alias("order_count"))
+    orders = first_sightings(placed, placed.columns, forget_after)
+    hours = orders.groupBy(*alerts.keys).agg(F.count("*").alias("order_count"))
     wait_for(keep_current(hours.where(F.col("order_count") > limit), alerts, pace))
     return alerts.read()
 
@@ -40,6 +50,7 @@ def stream_quality_alerts(
     *,
     high_value_limit: float = HIGH_VALUE_LIMIT,
     alert_share: float = 0.1,
+    forget_after: str | None = None,
     work_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -57,7 +68,8 @@ def stream_quality_alerts(
         F.col("order_id").isNotNull().alias("has_id"),
     )
     identified = having(records, "order_id").select("hour_start", "order_id")
-    firsts = first_sightings(identified, identified.columns).select("hour_start", F.lit(True).alias("is_first"))
+    orders = first_sightings(identified, identified.columns, forget_after)
+    firsts = orders.select("hour_start", F.lit(True).alias("is_first"))
     hours = (
         checked.unionByName(firsts, allowMissingColumns=True)
         .groupBy("hour_start")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import HIGH_VALUE_LIMIT
+from tillhouse.operators.orders import with_arrival_day
 from tillhouse.sources.catalog import COUNTER_NAMESPACE
 from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
@@ -16,6 +18,19 @@ from tillhouse.sources.streams import CATCH_UP, Pace
 from tillhouse.sources.tables import VersionedTable
 from tillhouse.streaming.runtime import keep_current, wait_for
 
+STREAM_VIEW = "order_stream"
+
+# A null customer id points to a fault in the sender, a blank one to a checkout that did not ask for it.
+ANONYMOUS_RECORDS_PER_DAY = f"""
+SELECT
+    arrival_day,
+    count(*) AS record_count,
+    count_if(customer_id IS NULL) AS null_customers,
+    count_if(trim(customer_id) = '') AS blank_customers
+FROM {STREAM_VIEW}
+GROUP BY arrival_day
+"""
+
 _WATCHED_FIELDS = ("customer_id", "shipping_address")
 
 # A sketch of M counters is off by at most 3.5 / M of the rows. This many counters for each value that could be
@@ -57,6 +72,29 @@ def live_order_counters(
     return stacked.select("counter_name", "customer_id", "counter_value")
 
 
+def live_sql_counter(
+    spark: SparkSession,
+    source: Source,
+    *,
+    statement: str = ANONYMOUS_RECORDS_PER_DAY,
+    name: str = "anonymous_records",
+    keys: Sequence[str] = (),
+    namespace: str = COUNTER_NAMESPACE,
+    work_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep the result of any SQL aggregate over the view ``order_stream`` current, as the table ``name``.
+
+    The view has a row for each bronze record, with the order's fields, ``order_ts``, ``order_day``, ``arrival_day`` and
+    ``line_count``. By default the records with a null or blank customer id are counted per day. For a statement with
+    many groups, name its grouping columns as ``keys``: a micro-batch then writes only the groups that it changed.
+    """
+    with_arrival_day(Shop(spark, source).record_stream(pace)).createOrReplaceTempView(STREAM_VIEW)
+    table = VersionedTable(work_folder(spark, work_dir) / name, keys)
+    wait_for(keep_current(spark.sql(statement), table, pace, namespace))
+    return table.read()
+
+
 def approx_heavy_hitters(
     spark: SparkSession, source: Source, *, share: float = 0.01, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -66,14 +104,13 @@ def approx_heavy_hitters(
     missed, and none below half of it is reported.
     """
     hitters = math.ceil(1 / share)
+    counters = _COUNTERS_PER_HITTER * hitters
     summaries = [
         F.struct(
             F.lit(field).alias("field_name"),
             F.count(field).alias("field_total"),
             # Null is an item like any other to the sketch, so it is kept out.
-            F.expr(
-                f"approx_top_k({field}, {2 * hitters}, {_COUNTERS_PER_HITTER * hitters}) FILTER (WHERE {field} IS NOT NULL)"
-            ).alias("top"),
+            F.expr(f"approx_top_k({field}, {2 * hitters}, {counters}) FILTER (WHERE {field} IS NOT NULL)").alias("top"),
         )
         for field in _WATCHED_FIELDS
     ]

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.domain import ORDER_FIELDS, ROW_KEY
 from tillhouse.operators.orders import having
@@ -15,11 +16,14 @@ from tillhouse.sources.streams import CATCH_UP, Pace
 from tillhouse.streaming.runtime import append_files, wait_for
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_sightings(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
     """One whole row of each key, in the micro-batch that first brings it, however late its repeats come.
 
     On a stream ``dropDuplicates`` shuffles every row, so a flood of copies would all meet in one task. They are
     thinned out first, within each Arrow batch.
+
+    With ``forget_after``, such as ``"30 days"``, a key leaves the state that long after it was read, and would then
+    pass again. The watermark runs on the time of reading, so no row is ever dropped for being late.
     """
     keys = list(keys)
 
@@ -29,15 +33,28 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(keys)
+    timed = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", forget_after)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("_read_at")
 
 
 def stream_dedup_orders(
-    spark: SparkSession, source: Source, *, work_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    forget_after: str | None = None,
+    work_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append each order to ``unique_orders`` exactly once, as first read, however often it is re-sent or replayed."""
+    """Append each order to ``unique_orders`` exactly once, as first read, however often it is re-sent or replayed.
+
+    The state holds every order id, unless ``forget_after`` names a time beyond which no repeat is expected.
+    """
     records = having(Shop(spark, source).record_stream(pace), "order_id")
-    orders = first_sightings(records.select(*dict.fromkeys(("order_id", *ROW_KEY, *ORDER_FIELDS))), ["order_id"])
+    columns = dict.fromkeys(("order_id", *ROW_KEY, *ORDER_FIELDS))
+    orders = first_sightings(records.select(*columns), ["order_id"], forget_after)
     folder = work_folder(spark, work_dir) / "unique_orders"
     wait_for(append_files(orders, folder, pace))
     return spark.read.schema(orders.schema).parquet(folder.path)

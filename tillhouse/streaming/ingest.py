@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.domain import ENVELOPE, POSITION
-from tillhouse.operators.frames import decode_frames, split_frames
+from tillhouse.operators.frames import UNKNOWN_SCHEMA, decode_frames, header_schema_id, split_frames
 from tillhouse.operators.orders import gathered_by, with_arrival_day, without_redeliveries
 from tillhouse.sources.folders import persisted, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.registry import Registry
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
+from tillhouse.sources.tables import TimedTable
 from tillhouse.streaming.runtime import append_files, for_each_batch, wait_for
 
+_FLAT_BRONZE = ("batch_id", *ENVELOPE, "schema_id", "parsed_value.*")
+
+# Starts the name of a bronze load that came from quarantine instead of from a stream.
+_RECOVERED = "recovered."
+
 
 class BadFrameError(ValueError):
     """Strict ingestion met a frame that cannot be decoded."""
@@ -39,42 +45,60 @@ def start_ingestion(
     streams that feed one lakehouse. In ``strict`` mode a bad frame fails the stream before its micro-batch is stored.
     """
 
-    def split(decoded: DataFrame, load: str) -> tuple[DataFrame, DataFrame]:
-        batch_id = F.concat_ws("-", F.lit(load), "schema_id").alias("batch_id")
-        good = decoded.where(F.col("reason").isNull()).select(batch_id, *ENVELOPE, "schema_id", "parsed_value")
-        bad = decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason", "frame")
-        return with_arrival_day(good), bad
-
     def write_batch(batch: DataFrame, epoch: int) -> None:
         load = f"{name}-{epoch:010d}"
-        with persisted(decode_frames(_unseen(batch, lake), registry())) as decoded:
-            good, bad = split(decoded, load)
+        unseen = _not_stored(without_redeliveries(batch), batch, [lake.bronze, lake.quarantine])
+        with persisted(decode_frames(unseen, registry())) as decoded:
+            bad = _quarantine_rows(decoded)
             if strict and (fault := bad.select(*POSITION, "reason").first()):
                 raise BadFrameError(f"cannot decode {fault.asDict()}")
             # Quarantine goes first: if a schema is registered before a retry, its frames are then not lost between
             # a bronze load that is already stored and a quarantine that no longer wants them.
             lake.quarantine.append(bad.hint("rebalance"), load)
-            lake.bronze.append(gathered_by(good, "arrival_day"), load)
+            lake.bronze.append(gathered_by(_bronze_rows(decoded, load), "arrival_day"), load)
 
-    for table, rows in zip((lake.bronze, lake.quarantine), split(decode_frames(frames, registry()), name)):
-        table.declare(rows.schema)
+    layout = decode_frames(frames, registry())
+    lake.bronze.declare(_bronze_rows(layout, name).schema)
+    lake.quarantine.declare(_quarantine_rows(layout).schema)
     return for_each_batch(frames, write_batch, lake.bronze.folder / "_streams" / name, pace)
 
 
-def _unseen(batch: DataFrame, lake: Lakehouse) -> DataFrame:
-    """The positions of a micro-batch that are not stored yet, each once.
+def readmit_frames(lake: Lakehouse, registry: Registry) -> None:
+    """Decode into bronze, each once, the frames that were set aside because their schema was not registered yet."""
+    is_known_now = (F.col("reason") == UNKNOWN_SCHEMA) & header_schema_id().isin(list(registry.writers))
+    waiting = lake.quarantine.read().where(is_known_now).drop("reason")
+    load = f"{_RECOVERED}{len(_recovered_loads(lake))}"
+    with persisted(_bronze_rows(decode_frames(_not_stored(waiting, waiting, [lake.bronze]), registry), load)) as rows:
+        if not rows.isEmpty():
+            lake.bronze.append(gathered_by(rows, "arrival_day"), load)
+
+
+def _recovered_loads(lake: Lakehouse) -> list[str]:
+    return [load for load in lake.bronze.loads() if load.startswith(_RECOVERED)]
+
+
+def _bronze_rows(decoded: DataFrame, load: str) -> DataFrame:
+    batch_id = F.concat_ws("-", F.lit(load), "schema_id").alias("batch_id")
+    return with_arrival_day(decoded.where("reason IS NULL").select(batch_id, *ENVELOPE, "schema_id", "parsed_value"))
+
 
-    A redelivered frame keeps its timestamp, so only rows stored for the batch's own time span can match. That catches
-    copies however late they come, without state that grows with the topic.
+def _quarantine_rows(decoded: DataFrame) -> DataFrame:
+    return decoded.where("reason IS NOT NULL").select(*ENVELOPE, "reason", "frame")
+
+
+def _not_stored(frames: DataFrame, deliveries: DataFrame, tables: Sequence[TimedTable]) -> DataFrame:
+    """The ``frames``, taken from ``deliveries``, whose position is in none of the tables.
+
+    A redelivered frame keeps its timestamp, so only rows stored for the deliveries' own time span can match. That
+    catches copies however late they come, without state that grows with the topic.
     """
-    distinct = without_redeliveries(batch)
-    if not lake.quarantine.loads():
-        return distinct
-    first, last = batch.agg(F.unix_micros(F.min("kafka_ts")), F.unix_micros(F.max("kafka_ts"))).first()
-    recent = [table.since(first) for table in (lake.bronze, lake.quarantine)]
+    if not any(table.loads() for table in tables):
+        return frames
+    first, last = deliveries.agg(F.unix_micros(F.min("kafka_ts")), F.unix_micros(F.max("kafka_ts"))).first()
     in_span = F.col("kafka_ts") <= F.timestamp_micros(F.lit(last).cast("long"))
+    recent = (table.since(first) for table in tables)
     stored = [rows.where(in_span).select(*POSITION) for rows in recent if rows is not None]
-    return distinct.join(reduce(DataFrame.union, stored), list(POSITION), "left_anti") if stored else distinct
+    return frames.join(reduce(DataFrame.union, stored), list(POSITION), "left_anti") if stored else frames
 
 
 def ingest(shop: Shop, work_dir: str | None = None, strict: bool = False, pace: Pace = CATCH_UP) -> Lakehouse:
@@ -93,7 +117,7 @@ def ingest_orders_to_bronze(
     names one micro-batch and one schema. Bad frames are set aside, or with ``strict`` fail the job.
     """
     lake = ingest(Shop(spark, source), work_dir, strict, pace)
-    return lake.bronze.read().select("batch_id", *ENVELOPE, "schema_id", "parsed_value.*")
+    return lake.bronze.read().select(*_FLAT_BRONZE)
 
 
 def quarantine_bad_frames(
@@ -101,7 +125,21 @@ def quarantine_bad_frames(
 ) -> DataFrame:
     """Ingest the frames, and return those that could not be decoded, with their bytes and the first fault found."""
     lake = ingest(Shop(spark, source), work_dir, pace=pace)
-    return lake.quarantine.read().select(*POSITION, "kafka_ts", "reason", "frame")
+    bad = lake.quarantine.read().select(*POSITION, "kafka_ts", "reason", "frame")
+    recovered = _recovered_loads(lake)
+    return bad.join(lake.bronze.read(recovered), list(POSITION), "left_anti") if recovered else bad
+
+
+def recover_quarantined_frames(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
+    """Bring frames from quarantine into bronze once their schema is registered, and return all that came this way.
+
+    A sender may start on a new schema before the registry table has it. Its orders are then set aside, not lost.
+    Ingestion catches up first, and the ETL stages take the recovered batches like any others.
+    """
+    shop = Shop(spark, source)
+    lake = ingest(shop, work_dir)
+    readmit_frames(lake, shop.registry())
+    return lake.bronze.read(_recovered_loads(lake)).select(*_FLAT_BRONZE)
 
 
 def split_frame_headers(

@@ -81,8 +81,9 @@ def _within_reach(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> Data
         shifted(F.min("start"), -gap_seconds).alias("earliest"), shifted(F.max("end"), gap_seconds).alias("latest")
     )
     overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    recent = stored.where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
     return (
-        lookup_join(stored, reach, "customer_id", "left_semi", condition=overlaps)
+        lookup_join(recent, reach, "customer_id", "left_semi", condition=overlaps)
         .withColumnsRenamed({"session_start": "start", "session_end": "end"})
         .withColumns({"has_redated_order": F.lit(False), "is_stored": F.lit(True)})
     )

@@ -54,7 +54,8 @@ def stream_pending_payment_timeouts(
             staged = scratch.stage(batch)
             arrivals.append(having(staged, "kafka_ts").select(*ticks.columns), epoch)
             touched = having(staged, "pending_since").select(*payments.columns)
-            orders = _with_settlement(touched.withColumn("deadline", shifted("pending_since", timeout_seconds)), arrivals)
+            deadline = shifted("pending_since", timeout_seconds)
+            orders = _with_settlement(touched.withColumn("deadline", deadline), arrivals)
             if (waiting := watch_list.read_before(epoch)) is not None:
                 orders = orders.unionByName(waiting.join(touched, "order_id", "left_anti"))
             orders = scratch.stage(orders)
