@@ -16,6 +16,14 @@ from tillhouse.sources.folders import Folder
 # Takes every join down the salted path, as on tables too large to broadcast.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tillhouse.minSaltedBytes": "0"}
 
+# Thousands of tiny jobs spend their time on compiling code, not on rows.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -26,7 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*]", settings | QUICK_START)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

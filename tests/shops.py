@@ -180,6 +180,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "0000-01-01 00:00:00",
     ]
     products = ["P001", "P002", "P003", "P007", "P008", "P1034", "P103", "P1", "p001", "", None]
+    rare_amounts = [0.0, -0.5, 4000.0, 4000.5, 1e6, None]
+    rare_methods = ["ETHEREUM", "bitcoin", "OLD", "GONE", None]
+    coins = ["bitcoin", "dogecoin", "old", "BITCOIN", "x"]
 
     def mostly(usual, *rare):
         return rng.choice(rare) if rng.random() < 0.15 else usual
@@ -201,9 +204,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             order_date=mostly(f"{placed:%Y-%m-%d %H:%M:%S}", *bad_dates),
             customer_id=customer_id,
             shipping_address=rng.choice(addresses),
-            total_amount=rng.choice([mostly(rng.randrange(1, 400) / 4, 0.0, -0.5, 4000.0, 4000.5, 1e6, None), *extremes]),
+            total_amount=rng.choice([mostly(rng.randrange(1, 400) / 4, *rare_amounts), *extremes]),
             order_items=mostly(items, [], None),
-            payment_method=mostly(rng.choice(["CASH", "BITCOIN", "DOGECOIN"]), "ETHEREUM", "bitcoin", "OLD", "GONE", None),
+            payment_method=mostly(rng.choice(["CASH", "BITCOIN", "DOGECOIN"]), *rare_methods),
             payment_status=mostly(rng.choice(["PAID", "PENDING", "FAILED", "FAILED"]), "paid", "", None),
             order_status=mostly(rng.choice(["PLACED", "SHIPPED"]), "CANCELLED", "LOST", None),
             message=mostly("", None, " ", "zwei\nZeilen ✓"),
@@ -233,7 +236,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         return rng.choice([good] * 12 + [*odd_prices, None, "", good[:-1], good + " x", f"[{good}]", '{"x":{"usd":1}}'])
 
     frames = [
-        delivery(order_frame(order(f"f{number}", moment(), lines=3), rng.randint(1, 3)), moment()) for number in range(40)
+        delivery(order_frame(order(f"f{number}", moment(), lines=3), rng.randint(1, 3)), moment())
+        for number in range(40)
     ]
     broken = [None, b"", b"\x00\x00\x00\x00", frame(11, b""), frame(2**32 - 1, b"x"), b"\x01" + frames[0]["frame"][1:]]
     frames += [delivery(data, moment()) | {"record_key": None} for data in broken]
@@ -251,18 +255,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             for batch_id in (f"orders-{number}" for number in batches.split())
         ],
         "customer_profiles": [
-            (customer_id, f"Name {number}", mostly(f"c{number}@example.org", None), None, home, mostly(1990, None, 1900))
-            for number, customer_id in enumerate(["1", *customers[:9], "", "\U0001f600", "～", "idle"])
+            (customer, f"Name {number}", mostly(f"c{number}@example.org", None), None, home, mostly(1990, None, 1900))
+            for number, customer in enumerate(["1", *customers[:9], "", "\U0001f600", "～", "idle"])
             for home in [rng.choice([*addresses[:4], None])]
         ],
         "geocoder_replies": list(replies.items()),
         "fraud_reviews": [
-            (number, f"o{rng.randrange(0, 760, 4)}", at(days=rng.choice([1, 2, 6, 20])), mostly(rng.random() < 0.3, None))
+            (
+                number,
+                f"o{rng.randrange(0, 760, 4)}",
+                at(days=rng.choice([1, 2, 6, 20])),
+                mostly(rng.random() < 0.3, None),
+            )
             for number in range(300)
         ],
         "rate_replies": [
             (number, coin, moment(), mostly(200, 503, None), reply_body(coin))
-            for number, coin in enumerate(rng.choices(["bitcoin", "dogecoin", "old", "BITCOIN", "x"], [8, 4, 1, 1, 1], k=120))
+            for number, coin in enumerate(rng.choices(coins, [8, 4, 1, 1, 1], k=120))
         ],
         "map_countries": [("Alderland", "North"), ("Éirland", None), ("Land 3", "South"), ("Unvisited", "South")],
     }

@@ -33,7 +33,7 @@ def test_stops_reruns_and_new_batches(name, side_by_side, session_with, stops, t
         spark, job, tables = session_with({}), all_jobs()[name], awkward_tables(seed=3)
         later_batches = {"orders-2", "orders-5", "Retry", "old-1"}
         growing = {table: tables[table] for table in ("bronze_orders", "legacy_lines")}
-        first = {table: [row for row in rows if row["batch_id"] not in later_batches] for table, rows in growing.items()}
+        first = {table: [row for row in growing[table] if row["batch_id"] not in later_batches] for table in growing}
         write_shop(folder, **tables | first)
 
         def run():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.shops import order, record, write_shop
@@ -20,6 +22,11 @@ def test_help_names_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_keyword_arguments_are_options(shop, capsys):
     main(["detect_fraud_bursts", shop, "--no-save"])
     assert "ada" not in capsys.readouterr().out

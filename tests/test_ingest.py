@@ -19,7 +19,7 @@ from tillhouse.plans.etl.workflow import topic_to_fraud_alerts
 from tillhouse.sources.shop import FIXED_SCHEMAS
 from tillhouse.sources.streams import Pace, as_frames, kafka_options
 from tillhouse.streaming.counters import live_order_counters
-from tillhouse.streaming.ingest import ingest_orders_to_bronze, quarantine_bad_frames
+from tillhouse.streaming.ingest import ingest_orders_to_bronze, quarantine_bad_frames, recover_quarantined_frames
 
 DECODED_FIELDS = (*ORDER_FIELDS, "sales_channel")
 WIDE_ITEMS = [{"product_id": None, "quantity": 2**40}, {"product_id": "P001", "quantity": None}]
@@ -92,6 +92,24 @@ def test_a_newly_registered_field_reaches_bronze_silver_and_gold(spark, tmp_path
         assert dict(table.select("order_id", "gift_wrap").collect()) == {"old": None, "new": True}
 
 
+def test_frames_of_a_schema_registered_late_are_recovered_once(spark, stops, tmp_path):
+    early = order("early", lines=7, sales_channel="app")
+    whole = frame(14, encode(order_schema(3), early))
+    frames = [delivery(data) for data in (whole, whole[:-3], frame(15, b""), order_frame(order(customer_id="2")))]
+    shop, lake = write_shop(tmp_path / "shop", order_frames=frames), {"work_dir": str(tmp_path / "lake")}
+    assert topic_to_fraud_alerts(spark, shop, **lake).isEmpty()
+    assert recover_quarantined_frames(spark, shop, **lake).isEmpty()
+
+    add_rows(shop, "schema_versions", [(14, 4, json.dumps(order_schema(3)))])
+    add_rows(shop, "order_frames", frames)
+    recovered = stops.run_through(lambda: recover_quarantined_frames(spark, shop, **lake), tmp_path / "lake")
+
+    assert rows_of(recovered.select(*DECODED_FIELDS)) == [early]
+    assert ingest_orders_to_bronze(spark, shop, **lake).count() == 2
+    assert {row["frame"] for row in rows_of(quarantine_bad_frames(spark, shop, **lake))} == {whole[:-3], frame(15, b"")}
+    assert topic_to_fraud_alerts(spark, shop, **lake).select("customer_id", "line_count").collect() == [("1", 7)]
+
+
 def test_the_bronze_table_can_be_streamed_on(spark, topic, tmp_path):
     ingest_orders_to_bronze(spark, topic, work_dir=str(tmp_path / "lake"))
     counters = live_order_counters(spark, {"bronze_orders": str(tmp_path / "lake" / "bronze")})
@@ -152,8 +170,8 @@ def test_workflow_flags_bursts_and_raises_one_alert_per_state_of_gold(spark, tmp
 
 def test_upgrade_fills_defaults_and_keeps_all_else(spark, topic):
     kept = order("kept", order_items=[None, {"product_id": "P002", "quantity": 2}], message=None)
-    stored = [record(order("replay"), batch_id="b", offset=0), record(kept, batch_id="a", offset=0), record(None, offset=1)]
-    add_rows(topic, "bronze_orders", stored)
+    copies = [record(order("replay"), batch_id="b", offset=0), record(kept, batch_id="a", offset=0)]
+    add_rows(topic, "bronze_orders", [*copies, record(None, offset=1)])
 
     upgraded = upgrade_orders_to_latest_schema(spark, topic)
 

@@ -59,6 +59,8 @@ def test_classifier_learns_from_train_verdicts_only_and_can_be_reloaded(spark, d
     shop = Shop(spark, folder)
     again = with_scores(order_features(shop, work_folder(spark)), load_model(spark, str(tmp_path)))
     assert dict(again.select("order_id", "fraud_score").collect()) == scores
+    assert_same_rows(fraud_classifier_scores(spark, folder, retrain=False, work_dir=str(tmp_path)), scored)
+    assert not (tmp_path / "fraud_models" / "000001").exists()
 
     flipped = F.col("is_fraud") != F.col("order_id").isin(*held_out)
     tables = {name: shop.table(name) for name in ("bronze_orders", "customer_profiles", "crypto_rates")}
@@ -121,7 +123,8 @@ def test_clusters_are_compact(spark, any_shop):
         SELECT customer_id, count(*), avg(if(isfinite(usd) AND usd > 0, usd, 0)), avg(coalesce(len(order_items), 0))
         FROM current_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
     """
-    assert_same_rows(clustered.drop("cluster_no"), [dict(zip(clustered.columns, row)) for row in exact(measures, any_shop)])
+    expected = [dict(zip(clustered.columns, row)) for row in exact(measures, any_shop)]
+    assert_same_rows(clustered.drop("cluster_no"), expected)
     rows = clustered.collect()
     logarithms = np.log([(row.order_count, 1 + row.mean_usd, 1 + row.mean_lines) for row in rows])
     points = (logarithms - logarithms.mean(axis=0)) / logarithms.std(axis=0)

@@ -34,7 +34,7 @@ class Town:
         noise = [("guest", "depot"), ("guest", "chain 3"), (None, "depot")]
         noise += [(customer, address) for customer in loners for address in ("not found", "not asked", None)]
         pairs = [*self.uses, *self.uses, *noise]
-        orders = [order(f"by {customer}", customer_id=customer, shipping_address=address) for customer, address in pairs]
+        orders = [order(f"by {who}", customer_id=who, shipping_address=address) for who, address in pairs]
         verdicts = [(customer, True) for customer in (*self.confirmed, "guest", loners[1])]
         verdicts += [(loners[1], False), (chain[0], None)]
         self.shop = write_shop(
@@ -109,11 +109,12 @@ def test_risk_solves_its_equations(settings, side_by_side, session_with, town):
 
 def test_rings_too_large_for_a_task_are_searched_step_by_step(spark):
     chains = {"long": 24, "short": 14}
-    pairs = [(f"{name} {at}", f"{name} {at + step}") for name in chains for at in range(chains[name]) for step in (0, 1)]
+    members = [(name, at) for name, length in chains.items() for at in range(length)]
+    pairs = [(f"{name} {at}", f"{name} {at + step}") for name, at in members for step in (0, 1)]
     folder = work_folder(spark)
     uses = folder.stage(spark.createDataFrame(pairs, "customer_id string, address string").coalesce(1))
     sources = uses.where("customer_id LIKE '% 0'").select("customer_id").distinct()
 
     found = nearest_sources(uses, sources, folder, max_task_uses=10)
 
-    assert sorted(found.collect()) == sorted((f"{name} {at}", at, f"{name} 0") for name in chains for at in range(chains[name]))
+    assert sorted(found.collect()) == sorted((f"{name} {at}", at, f"{name} 0") for name, at in members)

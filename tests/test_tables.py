@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillhouse.functions.schemas import IncompatibleSchemaError
-from tillhouse.sources.catalog import publish, replace_and_publish
+from tillhouse.sources.catalog import publish, publish_loads, replace_and_publish
 from tillhouse.sources.folders import Folder, scratch_folder, shared_root, work_folder
 from tillhouse.sources.tables import REMOVED, AppendTable, TimedTable, VersionedTable
 
@@ -40,8 +40,8 @@ def test_a_failed_write_leaves_no_rows(spark, folder):
 def test_old_loads_take_on_new_fields_and_wider_types(spark, folder):
     table = AppendTable(folder, partition_by=["day"])
     table.append(spark.sql("SELECT DATE '2024-03-06' AS day, array(struct(1 AS quantity)) AS items"), 0)
-    newer = "SELECT CAST(NULL AS DATE) AS day, 'x' AS note, array(struct('red' AS colour, 5000000000 AS quantity)) AS items"
-    table.append(spark.sql(newer), 1)
+    wider_items = "array(struct('red' AS colour, 5000000000 AS quantity))"
+    table.append(spark.sql(f"SELECT CAST(NULL AS DATE) AS day, 'x' AS note, {wider_items} AS items"), 1)
 
     rows = table.read().select(F.col("day").cast("string"), "note", F.inline("items")).orderBy("quantity")
     assert rows.collect() == [("2024-03-06", None, 1, None), (None, "x", 5_000_000_000, "red")]
@@ -100,6 +100,14 @@ def test_a_published_table_is_replaced_even_by_no_rows(spark, folder):
         assert spark.table("replaced_test.table").count() == size
 
 
+def test_published_loads_follow_new_rows_and_wider_types(spark, folder):
+    table = AppendTable(folder, partition_by=["day"])
+    for load, quantity in enumerate(["1", "2", "5000000000"]):
+        table.append(spark.sql(f"SELECT DATE '2024-03-06' + {load} AS day, {quantity} AS quantity"), load)
+        publish_loads(table, "loads_test")
+        assert sorted(spark.table("loads_test.table").collect()) == sorted(table.read().collect())
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     assert work_folder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
     with scratch_folder(spark) as scratch:
