@@ -92,6 +92,25 @@ def test_a_newly_registered_field_reaches_bronze_silver_and_gold(spark, tmp_path
         assert dict(table.select("order_id", "gift_wrap").collect()) == {"old": None, "new": True}
 
 
+def test_a_field_that_changes_its_type_is_converted_or_its_frame_set_aside(spark, tmp_path):
+    schema = order_schema(2)
+    fields = {field["name"]: field for field in schema["fields"]}
+    fields["total_amount"]["type"], fields["customer_id"]["type"] = "string", "long"
+    fields["order_items"]["type"]["items"]["fields"][1]["type"] = "double"
+
+    def changed(total: str, quantity: float) -> bytes:
+        items = [{"product_id": "P001", "quantity": quantity}]
+        return frame(14, encode(schema, order(total_amount=total, customer_id=1, order_items=items)))
+
+    unfit = [changed("ten", 1.0), changed("10", 1.5)]
+    frames = [order_frame(order()), unfit[0], changed("10.0", 1.0), unfit[1], changed("1e1", 1.0)]
+    shop, lake = write_shop(tmp_path / "shop", order_frames=list(map(delivery, frames))), str(tmp_path / "lake")
+    add_rows(shop, "schema_versions", [(14, 4, json.dumps(schema))])
+
+    assert rows_of(ingest_orders_to_bronze(spark, shop, work_dir=lake).select(*ORDER_FIELDS)) == [order()] * 3
+    assert {row["frame"] for row in rows_of(quarantine_bad_frames(spark, shop, work_dir=lake))} == set(unfit)
+
+
 def test_frames_of_a_schema_registered_late_are_recovered_once(spark, stops, tmp_path):
     early = order("early", lines=7, sales_channel="app")
     whole = frame(14, encode(order_schema(3), early))

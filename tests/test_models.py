@@ -166,3 +166,12 @@ def test_forecast_ignores_the_week_that_it_predicts(spark, tmp_path, days):
     assert len(rows) == 168
     for row in rows:
         assert row["forecast_orders"] == pytest.approx(4 if row["hour_start"].hour == 9 and days > 7 else 0)
+
+
+def test_forecast_follows_growth_but_not_a_flash_sale_or_a_stray_date(spark, tmp_path):
+    growing = [record(order(f"{day} {n}", at(days=day, hours=9))) for day in range(42) for n in range(50 + day)]
+    flash_sale = [record(order(f"sale {n}", at(days=30, hours=20))) for n in range(2000)]
+    shop = write_shop(tmp_path, bronze_orders=[*growing, *flash_sale, record(order("stray", at(days=-3000)))])
+
+    for row in order_volume_forecast(spark, shop).collect():
+        assert row.forecast_orders == pytest.approx(row.actual_orders, abs=2)

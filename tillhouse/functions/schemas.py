@@ -16,20 +16,23 @@ class IncompatibleSchemaError(ValueError):
     """A field changed to a type that cannot hold its earlier values."""
 
 
-def widen(old: T.DataType, new: T.DataType, where: str = "record") -> T.DataType:
-    """Merge two types: fields match by name, new fields come last, and numbers take the wider type."""
+def widen(old: T.DataType, new: T.DataType, where: str = "record", convertible: bool = False) -> T.DataType:
+    """Merge two types: fields match by name, new fields come last, and numbers take the wider type.
+
+    If the new values are ``convertible`` before they are stored, any other change of a plain type keeps the old one.
+    """
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
         fields = {field.name: field.dataType for field in old}
-        for field in new:
-            fields[field.name] = widen(fields.get(field.name, field.dataType), field.dataType, f"{where}.{field.name}")
+        for name, kind in ((field.name, field.dataType) for field in new):
+            fields[name] = widen(fields.get(name, kind), kind, f"{where}.{name}", convertible)
         return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
     if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
-        return T.ArrayType(widen(old.elementType, new.elementType, where))
+        return T.ArrayType(widen(old.elementType, new.elementType, where, convertible))
     if isinstance(old, T.MapType) and isinstance(new, T.MapType):
         return T.MapType(widen(old.keyType, new.keyType, where), widen(old.valueType, new.valueType, where))
-    if old == new:
-        return old
     for ladder in _PROMOTIONS:
         if old in ladder and new in ladder:
             return max(old, new, key=ladder.index)
+    if old == new or (convertible and isinstance(old, T.AtomicType) and isinstance(new, T.AtomicType)):
+        return old
     raise IncompatibleSchemaError(f"{where} cannot change from {old.simpleString()} to {new.simpleString()}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, period_number
@@ -12,21 +12,19 @@ from tillhouse.sources.shop import Shop, Source
 
 _WEEK_HOURS = 7 * 24
 
-# The share of the latest week-on-week change that is expected to go on.
-_TREND_DAMPING = 0.5
+# An hour counts up to this many times its usual orders, plus this many standard deviations of a Poisson count.
+_SURGE_FACTOR = 2
+_SURGE_DEVIATIONS = 3
 
 
 def order_volume_forecast(spark: SparkSession, source: Source, *, history_weeks: int = 8) -> DataFrame:
     """The forecast for each hour of the last seven days beside what happened. It learns only from earlier orders."""
     orders = having(Shop(spark, source).orders("order_ts"), "order_ts")
     counts = work_folder(spark).stage(orders.groupBy(period_number("order_ts", HOUR).alias("hour")).count())
-    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
-    end = 0 if last is None else (last // 24 + 1) * 24
-    start = end if last is None else end - _WEEK_HOURS
-    history_start = start if first is None else max(first // 24 * 24, start - history_weeks * _WEEK_HOURS)
+    history_start, start, end = _periods(counts, history_weeks)
 
     def hours(begin: int, until: int) -> DataFrame:
-        return spark.range(begin, max(begin, until)).toDF("hour").join(counts, "hour", "left").fillna(0)
+        return spark.range(begin, until).toDF("hour").join(counts, "hour", "left").fillna(0)
 
     return with_forecast(hours(start, end), hours(history_start, start), start).select(
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
@@ -35,33 +33,37 @@ def order_volume_forecast(spark: SparkSession, source: Source, *, history_weeks:
     )
 
 
+def _periods(counts: DataFrame, history_weeks: int) -> tuple[int, int, int]:
+    """The hours at which the history and the last week start, and at which that week ends. All three are midnights."""
+    (last,) = counts.agg(F.max("hour")).first()
+    if last is None:
+        return 0, 0, 0
+    end = (last // 24 + 1) * 24
+    start = end - _WEEK_HOURS
+    (first,) = counts.where(F.col("hour") >= start - history_weeks * _WEEK_HOURS).agg(F.min("hour")).first()
+    return min(first // 24 * 24, start), start, end
+
+
 def with_forecast(future: DataFrame, history: DataFrame, start: int) -> DataFrame:
     """Add ``forecast_orders`` to the ``hour`` numbers from ``start`` on, given the ``count`` of each hour before.
 
-    The forecast is a level with a damped trend, times the weekday's usual volume, times the hour's share of a day.
-    Level and weekday volumes are medians, so that one flash sale or outage does not carry over into the next week.
+    The forecast is a straight line through the daily volumes, times the weekday's factor, times the hour's share of a
+    day. Surges are cut down first, so that one flash sale does not carry over into the next week.
     """
     day = F.floor((F.col("hour") - start) / 24)
     calendar = {"day": day, "weekday": F.pmod(day, F.lit(7)), "hour_of_day": F.pmod("hour", F.lit(24))}
-    past = history.withColumns(calendar)
+    usual = F.median("count").over(Window.partitionBy("hour_of_day"))
+    ceiling = _SURGE_FACTOR * usual + _SURGE_DEVIATIONS * F.sqrt(usual + 1)
+    past = history.withColumns(calendar).withColumn("count", F.least("count", ceiling))
 
     days = past.groupBy("day", "weekday").agg(F.sum("count").alias("volume"))
-    weekdays = days.groupBy("weekday").agg(F.median("volume").alias("usual_volume"))
-    shape = past.groupBy("hour_of_day").agg(F.avg("count").alias("usual_count"))
-    level = F.try_divide("volume", "usual_volume")
-    levels = days.join(weekdays, "weekday").agg(
-        F.avg("volume").alias("mean_volume"),
-        F.median(F.when(F.col("day") >= -7, level)).alias("last_week"),
-        F.median(F.when(F.col("day").between(-14, -8), level)).alias("week_before"),
-    )
-    mean_volume, last_week, week_before = levels.first()
+    mean_day, mean_volume, slope = days.agg(F.avg("day"), F.avg("volume"), F.regr_slope("volume", "day")).first()
     if not mean_volume:
         return future.withColumn("forecast_orders", F.lit(0.0))
+    trend = mean_volume + (slope or 0.0) * (F.col("day") - mean_day)
+    weekdays = days.groupBy("weekday").agg((1 + F.avg(F.col("volume") - trend) / mean_volume).alias("factor"))
+    shares = past.groupBy("hour_of_day").agg((F.avg("count") / mean_volume).alias("share"))
 
-    last_week = 1.0 if last_week is None else last_week
-    daily_growth = 0.0 if week_before is None else _TREND_DAMPING * (last_week - week_before) / 7
-    # The last week's level is that of its middle, four days before the first forecast day.
-    expected_level = F.greatest(last_week + daily_growth * (F.col("day") + 4), F.lit(0.0))
-    forecast = expected_level * F.coalesce("usual_volume", F.lit(mean_volume)) * F.col("usual_count") / mean_volume
-    joined = future.withColumns(calendar).join(weekdays, "weekday", "left").join(shape, "hour_of_day", "left")
-    return joined.select(*future.columns, forecast.alias("forecast_orders"))
+    joined = future.withColumns(calendar).join(weekdays, "weekday", "left").join(shares, "hour_of_day")
+    forecast = F.greatest(trend, F.lit(0.0)) * F.greatest("factor", F.lit(0.0)) * F.col("share")
+    return joined.fillna(1.0, "factor").select(*future.columns, forecast.alias("forecast_orders"))

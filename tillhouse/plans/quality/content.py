@@ -9,6 +9,7 @@ from tillhouse.domain import ORDER_FIELDS, POSITION
 from tillhouse.functions.values import is_blank, is_finite
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import explode_items, having, with_arrival_day
+from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
 
 # Differences up to half a cent come from arithmetic, not from the order.
@@ -51,7 +52,7 @@ def dq_duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
     """
     bronze = Shop(spark, source).table("bronze_orders")
     records = having(bronze.select("parsed_value.order_id", *POSITION, "kafka_ts", "parsed_value"), "order_id")
-    repeated = (
+    repeated = work_folder(spark).stage(
         records.groupBy("order_id")
         .agg(F.count("*").alias("record_count"), F.count_distinct(*POSITION).alias("position_count"), *_seen_span())
         .where(F.col("record_count") > 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -45,8 +45,8 @@ class Registry:
         return {version.schema_id: version.record for version in self.versions}
 
     def record_type(self, base: StructType) -> StructType:
-        """``base``, extended to hold a record of any registered version."""
-        return reduce(widen, (version.record.spark_type for version in self.versions), base)
+        """``base``, extended to hold a record of any registered version. The decoder converts values to this type."""
+        return reduce(partial(widen, convertible=True), (version.record.spark_type for version in self.versions), base)
 
 
 def _read_schema(text: str) -> AvroType:

@@ -65,18 +65,28 @@ def _known_schema(name: str, location: Folder) -> str | StructType | None:
 
 
 class Shop:
-    """Reads the tables of one shop. Every call looks at the files anew, so long-running jobs see updated lookups."""
+    """Reads the tables of one shop.
+
+    The files of the large, evolving tables are listed once, so all steps of a job see the same rows. The other tables
+    are opened anew by every call, so long-running jobs see updated lookups.
+    """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.tables = source if isinstance(source, Mapping) else table_paths(source)
+        self._snapshots: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """One of the shop's tables, under the library's column names."""
+        if name in self._snapshots:
+            return self._snapshots[name]
         given = self._locate(name, self.spark.read)
         if isinstance(given, Folder):
             given = self._reader(name, given).parquet(given.path).drop(LOAD_ID)
-        return with_standard_names(given)
+        rows = with_standard_names(given)
+        if name in EVOLVING_TABLES:
+            self._snapshots[name] = rows
+        return rows
 
     def stream(self, name: str, pace: Pace = CATCH_UP) -> DataFrame:
         """``table`` as a stream."""

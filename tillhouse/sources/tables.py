@@ -127,6 +127,11 @@ class TimedTable(AppendTable):
         return self.read(loads).where(F.col(self.time_column) >= F.timestamp_micros(F.lit(start))) if loads else None
 
 
+def earliest_time(rows: DataFrame, column: str) -> int | None:
+    """The least time in a column, in the form that ``TimedTable.since`` takes."""
+    return rows.agg(F.unix_micros(F.min(column))).first()[0]
+
+
 class Part(NamedTuple):
     """A folder of a versioned table. It holds the changes of versions ``first`` to ``last``; from 0 on, all rows."""
 

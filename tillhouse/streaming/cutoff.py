@@ -47,26 +47,12 @@ def stream_hourly_counts_with_cutoff(
 
     def write_batch(records: DataFrame, epoch: int) -> None:
         with scratch_folder(spark) as scratch:
-            cells = records.groupBy(*_CELL).agg(F.count("*").alias("records"), F.max("order_ts").alias("latest"))
-            cells = cells.withColumn("is_new", F.lit(True))
-            if (carried := open_hours.read_before(epoch)) is not None:
-                cells = cells.unionByName(carried.withColumn("is_new", F.lit(False)))
-            cells = scratch.stage(_with_clock(scratch.stage(cells)))
-
+            cells = scratch.stage(_with_clock(scratch.stage(_cells(records, open_hours.read_before(epoch)))))
             is_late = F.col("is_new") & is_closed(F.col("clock"))
             late = lookup_join(records, cells.where(is_late).select(*_CELL), _CELL, "left_semi")
             late_records.append(late.drop("minute"), epoch)
 
-            # An hour remembers its latest order time and when that arrived, which carries the clock over.
-            hours = (
-                cells.where(~is_late)
-                .groupBy("window_start")
-                .agg(
-                    F.sum("records").alias("records"),
-                    F.max("latest").alias("latest"),
-                    F.max_by("minute", F.struct("latest", -F.col("minute"))).alias("minute"),
-                )
-            )
+            hours = _hours(cells.where(~is_late))
             has_closed = is_closed(cells.agg(F.max("latest")).scalar())
             closed_hours.append(hours.where(has_closed), epoch)
             open_hours.replace(hours.where(~has_closed), epoch)
@@ -74,12 +60,30 @@ def stream_hourly_counts_with_cutoff(
     timed = having(Shop(spark, source).record_stream(pace), "order_ts")
     placed = timed.withColumns({"minute": period_number("kafka_ts", MINUTE), "window_start": clock_hour("order_ts")})
     wait_for(for_each_batch(placed, write_batch, open_hours.folder, pace))
+    return _tally(closed_hours.read().unionByName(open_hours.read()), late_records.read())
+
+
+def _cells(records: DataFrame, open_hours: DataFrame | None) -> DataFrame:
+    """The number of ``records`` and the ``latest`` order time of each new cell, and each open hour as one more cell."""
+    cells = records.groupBy(*_CELL).agg(F.count("*").alias("records"), F.max("order_ts").alias("latest"))
+    cells = cells.withColumn("is_new", F.lit(True))
+    return cells if open_hours is None else cells.unionByName(open_hours.withColumn("is_new", F.lit(False)))
+
+
+def _hours(cells: DataFrame) -> DataFrame:
+    """One cell per hour. It keeps the hour's latest order time and when that arrived, which carries the clock over."""
+    return cells.groupBy("window_start").agg(
+        F.sum("records").alias("records"),
+        F.max("latest").alias("latest"),
+        F.max_by("minute", F.struct("latest", -F.col("minute"))).alias("minute"),
+    )
+
 
-    counted = closed_hours.read().unionByName(open_hours.read()).select("window_start", "records", F.lit(False))
-    late = late_records.read().select("window_start", F.lit(1), F.lit(True))
+def _tally(hours: DataFrame, late_records: DataFrame) -> DataFrame:
+    counted = hours.select("window_start", "records", F.lit(False).alias("is_late"))
+    late = late_records.select("window_start", F.lit(1).alias("records"), F.lit(True).alias("is_late"))
     return (
         counted.union(late)
-        .toDF("window_start", "records", "is_late")
         .groupBy("window_start")
         .agg(
             F.sum("records").alias("record_count"),

@@ -113,8 +113,10 @@ def ingest_orders_to_bronze(
 ) -> DataFrame:
     """Stream framed orders into the bronze table, and return that table flattened.
 
-    Each frame is decoded with the schema it was written with; a field that this schema lacks stays null. A batch id
-    names one micro-batch and one schema. Bad frames are set aside, or with ``strict`` fail the job.
+    Each frame is decoded with the schema it was written with; a field that this schema lacks stays null. The table
+    takes on new fields and wider numbers. After any other change of type, values are converted to the table's, and a
+    frame is bad if one does not fit. Bad frames are set aside, or with ``strict`` fail the job. A batch id names one
+    micro-batch and one schema.
     """
     lake = ingest(Shop(spark, source), work_dir, strict, pace)
     return lake.bronze.read().select(*_FLAT_BRONZE)

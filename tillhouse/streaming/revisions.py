@@ -23,7 +23,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having
 from tillhouse.sources.folders import Folder, scratch_folder
 from tillhouse.sources.streams import Pace
-from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable
+from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable, earliest_time
 from tillhouse.streaming.runtime import drain, for_each_batch
 
 # A sum is computed anew once this many times its size has been subtracted from it; up to then nine digits are safe.
@@ -82,17 +82,20 @@ class RevisedTotals:
             if self.journal.has_load(epoch):
                 drain(changed)
             else:
-                self.journal.append(self._bookings(scratch.stage(changed)), epoch)
+                self.journal.append(self._bookings(changed, scratch), epoch)
             if epoch >= self.table.next_version():
                 self.table.upsert(self._new_totals(self.journal.read_load(epoch), scratch), epoch)
 
-    def _bookings(self, changed: DataFrame) -> DataFrame:
+    def _booked_in(self, orders: DataFrame) -> DataFrame:
+        return self.totals.entries(orders).withColumn("weight", F.lit(1).cast("long"))
+
+    def _bookings(self, changed: DataFrame, scratch: Folder) -> DataFrame:
         """The changed orders' entries with ``weight`` 1, and their standing ones with -1. Equal ones cancel out."""
-        entries = self.totals.entries(changed).withColumn("weight", F.lit(1).cast("long"))
         if not self.journal.loads():
-            return entries
-        repeated = having(changed, "repeated_since")
-        earlier = self.journal.since(repeated.agg(F.unix_micros(F.min("repeated_since"))).first()[0])
+            return self._booked_in(changed)
+        changed = scratch.stage(changed)
+        entries, repeated = self._booked_in(changed), having(changed, "repeated_since")
+        earlier = self.journal.since(earliest_time(repeated, "repeated_since"))
         if earlier is None:
             return entries
         standing = lookup_join(earlier, repeated.select("order_id"), "order_id", "left_semi")

@@ -16,7 +16,7 @@ from tillhouse.operators.orders import having
 from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable
+from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable, earliest_time
 from tillhouse.streaming.dedup import first_sightings
 from tillhouse.streaming.runtime import drain, for_each_batch, wait_for
 
@@ -110,7 +110,7 @@ def _merge(spans: DataFrame, sightings: TimedTable, gap_seconds: int) -> DataFra
         (F.bool_or("has_redated_order") | (F.count_if("is_stored") > 1)).alias("needs_recount"),
     )
     unsure = sessions.where("needs_recount").drop("order_count")
-    seen = sightings.since(unsure.agg(F.unix_micros(F.min("session_start"))).first()[0])
+    seen = sightings.since(earliest_time(unsure, "session_start"))
     if seen is None:
         return sessions.select(*_SESSION)
     slots = F.sequence(period_number("session_start", gap_seconds), period_number("session_end", gap_seconds))

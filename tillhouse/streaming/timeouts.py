@@ -10,11 +10,11 @@ from tillhouse.functions.times import DAY, shifted
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having
-from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.folders import persisted, work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable
-from tillhouse.streaming.runtime import for_each_batch, wait_for
+from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable, earliest_time
+from tillhouse.streaming.runtime import drain, for_each_batch, wait_for
 
 SETTLED_STATUSES = ("PAID", "FAILED")
 
@@ -35,48 +35,52 @@ def stream_pending_payment_timeouts(
     """
     timeouts = VersionedTable(work_folder(spark, work_dir) / "payment_timeouts", keys=["order_id"])
     watch_list = VersionedTable(timeouts.folder / "_state" / "watch_list", keep_versions=2)
-    arrivals = TimedTable(timeouts.folder / "_state" / "arrivals", "kafka_ts")
-
-    records = Shop(spark, source).record_stream(pace)
-    is_settled = F.col("payment_status").isin(*SETTLED_STATUSES)
-    first_pending = F.min(F.when(F.col("payment_status") == "PENDING", F.struct(*RECENCY, "customer_id")))
-    payments = (
-        having(records, "order_id")
-        .where(F.col("payment_status").isin("PENDING", *SETTLED_STATUSES))
-        .groupBy("order_id")
-        .agg(first_pending["customer_id"].alias("customer_id"), first_pending["kafka_ts"].alias("pending_since"))
-    )
-    # Every record moves the clock; one that settles a payment also names its order.
-    ticks = records.select("kafka_ts", F.when(is_settled, F.col("order_id")).alias("order_id"))
+    events = TimedTable(timeouts.folder / "_state" / "events", "kafka_ts")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        with scratch_folder(spark) as scratch:
-            staged = scratch.stage(batch)
-            arrivals.append(having(staged, "kafka_ts").select(*ticks.columns), epoch)
-            touched = having(staged, "pending_since").select(*payments.columns)
-            deadline = shifted("pending_since", timeout_seconds)
-            orders = _with_settlement(touched.withColumn("deadline", deadline), arrivals)
-            if (waiting := watch_list.read_before(epoch)) is not None:
-                orders = orders.unionByName(waiting.join(touched, "order_id", "left_anti"))
-            orders = scratch.stage(orders)
+        if not events.append(batch, epoch):
+            drain(batch)
+        touched = having(events.read_load(epoch), "pending_since").select("order_id", "customer_id", "pending_since")
+        orders = _with_settlement(touched.withColumn("deadline", shifted("pending_since", timeout_seconds)), events)
+        if (waiting := watch_list.read_before(epoch)) is not None:
+            orders = orders.unionByName(waiting.join(touched, "order_id", "left_anti"))
 
-            is_due = F.col("deadline") < F.timestamp_micros(F.lit(arrivals.latest_time()).cast("long"))
-            in_time = holds(F.col("settled_at") <= F.col("deadline"))
+        is_due = F.col("deadline") < F.timestamp_micros(F.lit(events.latest_time()).cast("long"))
+        in_time = holds(F.col("settled_at") <= F.col("deadline"))
+        with persisted(orders):
             timeouts.upsert(orders.where(is_due).withColumn(REMOVED, in_time), epoch)
             watch_list.replace(orders.where(~is_due & ~in_time), epoch)
 
-    changes = having(payments, "pending_since").unionByName(ticks, allowMissingColumns=True)
+    changes = _payment_events(Shop(spark, source).record_stream(pace))
     wait_for(for_each_batch(changes, write_batch, timeouts.folder, pace, "update"))
     return timeouts.read()
 
 
-def _with_settlement(pending: DataFrame, arrivals: TimedTable) -> DataFrame:
+def _payment_events(records: DataFrame) -> DataFrame:
+    """Two kinds of rows in one stream.
+
+    A row with ``pending_since`` is an order that was ever pending and has news about its payment. A row with
+    ``kafka_ts`` is any record, which moves the clock; it names its order if it settles the payment.
+    """
+    status = F.col("payment_status")
+    first_pending = F.min(F.when(status == "PENDING", F.struct(*RECENCY, "customer_id")))
+    payments = (
+        having(records, "order_id")
+        .where(status.isin("PENDING", *SETTLED_STATUSES))
+        .groupBy("order_id")
+        .agg(first_pending["customer_id"].alias("customer_id"), first_pending["kafka_ts"].alias("pending_since"))
+    )
+    ticks = records.select("kafka_ts", F.when(status.isin(*SETTLED_STATUSES), F.col("order_id")).alias("order_id"))
+    return having(payments, "pending_since").unionByName(ticks, allowMissingColumns=True)
+
+
+def _with_settlement(pending: DataFrame, events: TimedTable) -> DataFrame:
     """Add ``settled_at``, each order's first settlement since it was pending, looking back no further than that."""
-    recent = arrivals.since(pending.agg(F.unix_micros(F.min("pending_since"))).first()[0])
+    recent = events.since(earliest_time(pending, "pending_since"))
     if recent is None:
         return pending.withColumn("settled_at", F.lit(None).cast("timestamp"))
     settlements = lookup_join(
-        recent,
+        having(recent, "order_id").select("order_id", "kafka_ts"),
         pending.select("order_id", "pending_since"),
         "order_id",
         "left_semi",
