@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import NO_BROADCAST
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import join_per_file, lookup_join
 from tillhouse.operators.sequences import along_sequence
 
 # Keeps each shuffle partition a task of its own, so that their sizes can be compared.
@@ -73,6 +73,19 @@ def test_a_hot_key_is_spread_over_tasks(session_with):
     assert largest_task_share(lookup_join(rows, lookup, "key")) < 0.12
 
 
+def test_a_join_per_file_equals_a_plain_join_and_keeps_each_file_in_one_task(session_with, tmp_path):
+    spark = session_with(NO_BROADCAST | FIXED_TASKS)
+    skewed_rows(spark, 6000).withColumn("file", F.spark_partition_id()).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    lookup = rows.where("id < 100").groupBy("key").agg(F.max("value").alias("greatest"))
+
+    joined = join_per_file(rows, lookup, "key")
+
+    assert_same_rows(joined, rows.join(lookup, "key", "left").select(*joined.columns))
+    assert joined.select("file", F.spark_partition_id()).distinct().count() == 32
+    assert largest_task_share(joined) < 0.33
+
+
 def test_only_a_lookup_within_the_threshold_is_broadcast(session_with, capsys):
     spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     for size, is_broadcast in ((100, True), (1000, False)):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lookups import place_columns
 from tillhouse.functions.times import HOUR, period_number, shifted
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import LeftJoin, lookup_join
 from tillhouse.operators.orders import having, last_per_key
 
 
@@ -37,13 +37,9 @@ def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(lines, products.select("product_id", "category"), "product_id")
 
 
-def with_places(rows: DataFrame, places: DataFrame, distinct_addresses: bool = False) -> DataFrame:
-    """Add the ``city``, ``postal_code`` and ``country`` of ``shipping_address``.
-
-    Rows with ``distinct_addresses`` cannot be skewed, which saves the search for hot keys.
-    """
-    join = DataFrame.join if distinct_addresses else lookup_join
-    joined = join(rows, places, "shipping_address", "left")
+def with_places(rows: DataFrame, places: DataFrame, join: LeftJoin = lookup_join) -> DataFrame:
+    """Add the ``city``, ``postal_code`` and ``country`` of ``shipping_address``, through the given kind of join."""
+    joined = join(rows, places, "shipping_address")
     return joined.withColumns(place_columns("place", "shipping_address")).drop("place")
 
 

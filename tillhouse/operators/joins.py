@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
 
+# Takes rows, a lookup and their key. ``lookup_join``, ``one_to_one_join`` and ``join_per_file`` give the same rows.
+LeftJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 # Keys are counted in this many hash buckets, which bounds the skew statistics whatever the number of keys.
 _BUCKETS = 16384
 
@@ -53,6 +56,31 @@ def lookup_join(
     return _join(rows, lookup, keys, how, nulls_match, condition).drop("_salt")
 
 
+def one_to_one_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join rows whose keys are distinct. They cannot be skewed, which saves the search for hot keys."""
+    return rows.join(lookup, key, "left")
+
+
+def join_per_file(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a table's ``rows`` to a large lookup with one row per key, keeping the rows of each file together.
+
+    A join on the key would scatter the rows, and writing them in their old layout would take a second shuffle. Here
+    each file is sent the lookup rows that it needs. A hot key stays spread over as many tasks as it has files.
+    """
+    rows = rows.withColumns({"_file": F.xxhash64(F.input_file_name()), "_is_row": F.lit(True)})
+    needed = rows.select("_file", key).distinct().join(lookup, key)
+    # The hash comes first because Spark sorts fastest when the first column tells rows apart.
+    lookup_first = Window.partitionBy(F.xxhash64("_file", key), "_file", key).orderBy(F.asc_nulls_first("_is_row"))
+    so_far = lookup_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.unionByName(needed, allowMissingColumns=True)
+        .repartition("_file")
+        .withColumns({name: F.first(name).over(so_far) for name in lookup.columns if name != key})
+        .where("_is_row")
+        .drop("_file", "_is_row")
+    )
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A plain join in which null keys match. The keys appear once, from ``rows``."""
     return _join(rows, other, keys, how, nulls_match=True)

@@ -12,6 +12,7 @@ from tillhouse.domain import HOURLY_LIMIT
 from tillhouse.functions.times import clock_hour, day_start
 from tillhouse.operators import line_reports
 from tillhouse.operators.enrichment import with_places, with_usd
+from tillhouse.operators.joins import one_to_one_join
 from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
 from tillhouse.sources.folders import Folder, work_folder
 from tillhouse.sources.shop import Shop, Source
@@ -67,7 +68,7 @@ def analyze_lines(lines: DataFrame, fraud_table: Folder, namespace: str, places:
     place = ("city", "country") if places is None else ("shipping_address",)
     hours, customers, located, methods = _totals(lines, place)
     if places is not None:
-        located = with_places(located, places, distinct_addresses=True)
+        located = with_places(located, places, one_to_one_join)
     bursts = replace_and_publish(line_reports.flag_bursts(hours), fraud_table, namespace)
     segments = line_reports.segment_sizes(line_reports.with_segment(customers))
     reports = (

@@ -12,6 +12,7 @@ from tillhouse.domain import HOURLY_LIMIT, PAYMENT_METHODS, REGULAR_LIMIT, TOP_C
 from tillhouse.functions.times import hour_of_day, utc_day
 from tillhouse.operators import line_reports
 from tillhouse.operators.enrichment import with_places, with_usd
+from tillhouse.operators.joins import one_to_one_join
 from tillhouse.sources.shop import Shop, Source
 
 OTHER_METHODS = "other_methods"
@@ -56,14 +57,14 @@ def top_cities_by_usd(spark: SparkSession, source: Source, *, count: int = TOP_C
     """The cities with the highest USD amount over lines. Lines are summed per address before places are joined."""
     shop = Shop(spark, source)
     addresses = with_usd(shop.lines(), shop.rates()).groupBy("shipping_address").agg(line_reports.total_line_usd())
-    return line_reports.top_cities(with_places(addresses, shop.places(), distinct_addresses=True), count)
+    return line_reports.top_cities(with_places(addresses, shop.places(), one_to_one_join), count)
 
 
 def top_countries_by_lines(spark: SparkSession, source: Source, *, count: int = TOP_COUNT) -> DataFrame:
     """The countries with the most lines. Lines are counted per address before places are joined."""
     shop = Shop(spark, source)
     addresses = shop.lines().groupBy("shipping_address").agg(line_reports.total_lines())
-    return line_reports.top_countries(with_places(addresses, shop.places(), distinct_addresses=True), count)
+    return line_reports.top_countries(with_places(addresses, shop.places(), one_to_one_join), count)
 
 
 def country_map_counts(spark: SparkSession, source: Source, *, count: int = TOP_COUNT) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import PLACE
-from tillhouse.functions.lookups import place_columns, product_key
+from tillhouse.functions.lookups import product_key
 from tillhouse.operators.dimensions import with_quoted_rate
+from tillhouse.operators.enrichment import with_places
+from tillhouse.operators.joins import one_to_one_join
 from tillhouse.sources.folders import work_folder
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import VersionedTable
@@ -60,9 +62,5 @@ def address_dimension(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop(spark, source)
     addresses = shop.records().groupBy("shipping_address").agg(F.count("*").alias("record_count"))
     replies = shop.places().withColumn("lookup_state", F.when(F.col("place").isNull(), "not_found").otherwise("found"))
-    return (
-        addresses.join(replies, "shipping_address", "left")
-        .withColumns(place_columns("place", "shipping_address"))
-        .fillna("not_asked", "lookup_state")
-        .select("shipping_address", *PLACE, "lookup_state", "record_count")
-    )
+    located = with_places(addresses, replies, one_to_one_join).fillna("not_asked", "lookup_state")
+    return located.select("shipping_address", *PLACE, "lookup_state", "record_count")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import GOLD_STAGE, PLACE, ROW_KEY, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_products, with_usd
-from tillhouse.operators.joins import fits_broadcast, narrowed_to
+from tillhouse.operators.joins import fits_broadcast, join_per_file, lookup_join, narrowed_to
 from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
 from tillhouse.sources.catalog import publish_loads
 from tillhouse.sources.folders import scratch_folder, work_folder
@@ -72,11 +72,12 @@ def silver_lines(records: DataFrame, products: DataFrame, keep_itemless: bool =
 def gold_lines(silver: DataFrame, places: DataFrame, is_gathered: bool = False) -> DataFrame:
     """Silver lines with their places, gathered by order day. Lines whose date is still text gain ``order_day``.
 
-    Lines that are gathered already are not shuffled at all if the places can be broadcast.
+    Lines whose files are gathered already are not shuffled at all if the places can be broadcast, and else once.
     """
+    if is_gathered:
+        return with_places(silver, places, lookup_join if fits_broadcast(places) else join_per_file)
     dated = silver if "order_day" in silver.columns else with_order_time(silver).drop("order_ts")
-    lines = with_places(dated, places)
-    return lines if is_gathered and fits_broadcast(places) else gathered_by(lines, "order_day")
+    return gathered_by(with_places(dated, places), "order_day")
 
 
 @dataclass
