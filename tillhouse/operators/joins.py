@@ -108,11 +108,14 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return int(estimate) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Judged by the largest table that the rows come from, since Spark estimates a join as the product of its sides."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows come from. Spark estimates a join as the product of its sides."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
-    return largest < int(rows.sparkSession.conf.get(MIN_SALTED_BYTES, str(_DEFAULT_MIN_SALTED_BYTES)))
+    return max(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(MIN_SALTED_BYTES, str(_DEFAULT_MIN_SALTED_BYTES)))
 
 
 def _join(

@@ -12,13 +12,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.joins import input_bytes, null_safe_join
 
 _CUTS_PER_PARTITION = 4
 
 # Bounds both tables that are broadcast here: the cuts, and the at most two slices for each of them.
 _MAX_CUTS = 8191
 
+# Thinning leaves enough candidates for the cuts as long as a stored row takes fewer bytes than this. With fewer
+# candidates a slice has as many rows as the stride between them.
+_BYTES_PER_CANDIDATE = 4096
+_MAX_STRIDE = 1 << 20
+
 
 def along_sequence(
     rows: DataFrame,
@@ -57,42 +62,51 @@ def along_sequence(
             result[name] = F.coalesce(name, f"_carried.{name}")["value"]
 
     slices = (
-        sliced.where(F.col("_cuts").isNotNull())
+        sliced.where("_is_cut")
         .groupBy("_slice_hash", *by, "_slice")
         .agg(*_named(summary))
         .select(*by, "_slice", F.struct(*_named(carry)).alias("_carried"))
     )
     joined = null_safe_join(sliced.withColumns(local), F.broadcast(slices), [*by, "_slice"])
-    return joined.withColumns(result).drop("_cuts", "_slice_hash", "_slice", "_carried")
+    return joined.withColumns(result).drop("_is_cut", "_slice_hash", "_slice", "_carried")
 
 
 def _with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a key's ``_cuts`` and the row's ``_slice``, which rises along the sequence. Both are null if it is not cut.
-
-    The cuts are the rows with the least hashes. They are spread evenly over all rows, so a key gets cuts in proportion
-    to its size; their number is fixed; and they come out the same when a lost task is run again.
+    """Add the row's ``_slice``, which rises along the sequence, and whether its key ``_is_cut`` at all.
 
     Also adds ``_slice_hash``. Spark sorts fastest when the first column tells rows apart, which a hot key does not.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut_count = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
-    cuts = (
+    cuts = _cuts(rows, by, order, cut_count)
+    sliced = null_safe_join(rows, F.broadcast(cuts), by) if by else rows.withColumn("_cuts", cuts.scalar())
+    sliced = sliced.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
+
+    # A binary search for the number of cuts at or before the row. Written out step by step it stays in generated code,
+    # where the cuts are not copied for every row.
+    for bit in reversed(range(cut_count.bit_length())):
+        is_passed = F.get("_cuts", F.col("_slice") + (2**bit - 1)) <= F.struct(*order)
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_passed, 2**bit).otherwise(0))
+    return sliced.drop("_cuts").withColumn("_slice_hash", F.xxhash64(*by, "_slice"))
+
+
+def _cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """``count`` places at which to cut, as a sorted list ``_cuts`` for each key that has any.
+
+    They are the rows with the least hashes. These are spread evenly over all rows, so a key gets cuts in proportion to
+    its size, and they come out the same when a lost task is run again. Every task would send its best rows to the one
+    that picks them, so of a large input only a share of the rows are candidates.
+    """
+    stride = min(1 + input_bytes(rows) // (count * _BYTES_PER_CANDIDATE), _MAX_STRIDE)
+    return (
         rows.select(F.xxhash64(*by, *order).alias("_draw"), *by, *order)
+        .where(F.col("_draw") % stride == 0)
         .orderBy("_draw", *by, *order)
-        .limit(cut_count)
+        .limit(count)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts at or before the row.
-    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    number = F.when(F.col("_cuts").isNotNull(), F.aggregate(steps, F.lit(0), advance))
-    with_cuts = null_safe_join(rows, F.broadcast(cuts), by) if by else rows.withColumn("_cuts", cuts.scalar())
-    return with_cuts.withColumn("_slice", number).withColumn("_slice_hash", F.xxhash64(*by, "_slice"))
-
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
