@@ -25,8 +25,8 @@ CAMEL_CASE_ORDER = (
 
 
 def test_standard_names():
-    given = ["totalAmountUSD", "OrderDate", "items", "item_id"]
-    assert list(map(standard_name, given)) == ["total_amount_usd", "order_date", "order_items", "item_id"]
+    given = ["totalAmountUSD", "OrderDate", "items", "item_id", "key"]
+    assert list(map(standard_name, given)) == ["total_amount_usd", "order_date", "order_items", "item_id", "key"]
 
 
 def test_a_bronze_table_in_camel_case_reads_and_streams_the_same(spark, awkward_shop, tmp_path):

@@ -34,6 +34,7 @@ def test_a_failed_write_leaves_no_rows(spark, folder):
     with pytest.raises(PySparkException):
         table.append(spark.range(0, 40, 1, 4).where(F.assert_true(F.col("id") < 39).isNull()), "second")
     assert table.loads() == ["first"]
+    assert folder.names() == ["_schemas", "load_id=first"]
     assert table.read().count() == spark.read.parquet(folder.path).count() == 2
 
 

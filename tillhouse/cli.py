@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         kinds = get_type_hints(job)
         for option, default in _job_options(job).items():
             form = _OPTION_FORMS.get(kinds[option], {})
-            own.add_argument(f"--{option.replace('_', '-')}", default=default, help=f"default: {default}", **form)
+            own.add_argument(f"--{option.replace('_', '-')}", default=default, help=_default_note(default), **form)
         if _is_stream(job):
             own.add_argument("--every", help="keep running, with a micro-batch this often, such as '30 seconds'")
             own.add_argument("--files-per-batch", type=int, help="input files in one micro-batch")
@@ -92,6 +92,10 @@ def _shared_options() -> argparse.ArgumentParser:
     return shared
 
 
+def _default_note(default: Any) -> str | None:
+    return None if default in (None, ()) else f"default: {default}"
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

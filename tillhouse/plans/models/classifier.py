@@ -17,7 +17,7 @@ from tillhouse.domain import HIGH_VALUE_LIMIT, HOURLY_LIMIT
 from tillhouse.functions.times import DAY, shifted
 from tillhouse.functions.values import holds
 from tillhouse.plans.models.features import order_facts, with_habits
-from tillhouse.sources.folders import Folder, persisted, work_folder
+from tillhouse.sources.folders import Folder, persisted, scratch_folder, work_folder
 from tillhouse.sources.shop import Shop, Source
 
 log = logging.getLogger(__name__)
@@ -120,9 +120,10 @@ def fraud_classifier_scores(
     ``data_split`` is 'train', 'test' or 'unlabelled'. Test verdicts only measure the model, and each run stores its
     model with that measurement. With ``retrain`` off, the model last stored under ``work_dir`` gives the scores.
     """
-    shop, staging = Shop(spark, source), work_folder(spark)
-    labelled = order_features(shop, staging).join(split_verdicts(shop, test_days), "order_id", "left")
-    orders = staging.stage(labelled.fillna("unlabelled", "data_split"))
+    shop = Shop(spark, source)
+    with scratch_folder(spark) as scratch:
+        labelled = order_features(shop, scratch).join(split_verdicts(shop, test_days), "order_id", "left")
+        orders = work_folder(spark).stage(labelled.fillna("unlabelled", "data_split"))
 
     model = fit(orders.where("data_split = 'train'")) if retrain else load_model(spark, work_dir)
     scored = with_scores(orders, model)

@@ -109,10 +109,14 @@ class Folder:
     @contextmanager
     def adding(self, name: str) -> Iterator[Folder]:
         """Yield a hidden location to write to, which takes the new name once the block has succeeded."""
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
-        yield draft
-        if target.exists():
-            raise FileExistsError(f"{target.path} was written by another job")
+        draft, target = OwnFolder.reserve(self, f"_draft-{uuid.uuid4().hex}"), self / name
+        try:
+            yield draft
+            if target.exists():
+                raise FileExistsError(f"{target.path} was written by another job")
+        except Exception:
+            draft.remove()
+            raise
         if not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {draft.path} to {target.path}")
 

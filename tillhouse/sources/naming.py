@@ -7,9 +7,9 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Names that differ from the library's by more than their case.
-SYNONYMS = {
-    "items": "order_items",
+# Fields of an order, and columns of a stored record, whose names differ from the library's by more than their case.
+FIELD_SYNONYMS = {"items": "order_items"}
+COLUMN_SYNONYMS = {
     "key": "record_key",
     "offset": "kafka_offset",
     "partition": "kafka_partition",
@@ -20,11 +20,13 @@ SYNONYMS = {
 def standard_name(name: str) -> str:
     """A field's name in the library: ``totalAmountUSD`` is ``total_amount_usd``."""
     snake_case = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
-    return SYNONYMS.get(snake_case, snake_case)
+    return FIELD_SYNONYMS.get(snake_case, snake_case)
 
 
 def with_standard_names(rows: DataFrame) -> DataFrame:
-    """Rename columns and nested fields. Rows that need no renaming keep their plan, and so their column pruning."""
+    """Rename columns and nested fields. Only a column whose fields are renamed loses the pruning of those fields."""
+    if COLUMN_SYNONYMS.keys() & set(rows.columns):
+        rows = rows.withColumnsRenamed(COLUMN_SYNONYMS)
     schema = _renamed(rows.schema)
     if schema == rows.schema:
         return rows
