@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import utc_day
 from tillhouse.operators import dimensions
 from tillhouse.operators.enrichment import with_usd
 from tillhouse.operators.orders import current_orders, flatten, with_order_time
@@ -46,12 +47,8 @@ FIXED_SCHEMAS = {
     "map_countries": "country_name string, continent string",
 }
 
-# Columns that ``Shop.orders`` derives, with the order fields each is made from.
-_DERIVED_FROM = {
-    "order_ts": ("order_date",),
-    "order_day": ("order_date",),
-    "total_amount_usd": ("total_amount", "payment_method"),
-}
+# Columns that ``Shop.orders`` derives after its shuffle, with the columns each is made from.
+_DERIVED_FROM = {"order_day": ("order_ts",), "total_amount_usd": ("total_amount", "payment_method")}
 
 
 def table_paths(folder: str) -> dict[str, str]:
@@ -129,9 +126,9 @@ class Shop:
         Only what is named goes through the shuffle.
         """
         fields = dict.fromkeys(field for column in columns for field in _DERIVED_FROM.get(column, (column,)))
-        orders = current_orders(flatten(self.table("bronze_orders")), *fields)
-        if "order_date" in fields:
-            orders = with_order_time(orders)
+        orders = current_orders(self.records(), *fields)
+        if "order_day" in columns:
+            orders = orders.withColumn("order_day", utc_day("order_ts"))
         if "total_amount_usd" in columns:
             orders = with_usd(orders, self.rates())
         return orders.select("order_id", *columns)
