@@ -42,6 +42,7 @@ def lookup_join(
     is itself an aggregate on the key. Input that one task could read is not worth salting.
 
     Hot keys are found by a counting pass over ``rows``, or over ``skewed_like`` if that has the same keys for less.
+    In a chain of joins, pass the rows from before the chain or stage them, or each count nests all joins before it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import graph
 from tillhouse.operators.joins import lookup_join, with_membership
 from tillhouse.operators.orders import having
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import Folder, scratch_folder, work_folder
 from tillhouse.sources.shop import Shop, Source
 
 # A customer's risk is this share of the risk around them, plus the rest times their own standing.
@@ -23,10 +23,10 @@ BASE_RISK = 0.01
 
 def address_uses(shop: Shop) -> DataFrame:
     """The distinct pairs of a registered ``customer_id`` and a resolved ``address`` that they have ordered to."""
-    pairs = shop.records().select("customer_id", F.col("shipping_address").alias("address"))
+    pairs = shop.records().select("customer_id", F.col("shipping_address").alias("address")).distinct()
     resolved = having(shop.table("geocoder_replies"), "display_name").select("address")
-    registered = lookup_join(pairs.distinct(), shop.profiles().select("customer_id"), "customer_id", "inner")
-    return lookup_join(registered, resolved, "address", "inner")
+    registered = lookup_join(pairs, shop.profiles().select("customer_id"), "customer_id", "inner")
+    return lookup_join(registered, resolved, "address", "inner", skewed_like=pairs)
 
 
 def confirmed_customers(shop: Shop) -> DataFrame:
@@ -35,6 +35,13 @@ def confirmed_customers(shop: Shop) -> DataFrame:
     return lookup_join(shop.records(), fraud, "order_id", "left_semi").select("customer_id").distinct()
 
 
+def marked_uses(shop: Shop, folder: Folder) -> DataFrame:
+    """``address_uses`` with each customer's ``is_confirmed``, staged in ``folder``."""
+    with scratch_folder(shop.spark) as scratch:
+        uses, confirmed = scratch.stage(address_uses(shop)), scratch.stage(confirmed_customers(shop))
+        return folder.stage(with_membership(uses, confirmed, "is_confirmed"))
+
+
 def shared_address_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's ring: everyone reachable through shared addresses, named by its least customer id."""
     folder = work_folder(spark)
@@ -52,12 +59,11 @@ def shared_address_rings(spark: SparkSession, source: Source) -> DataFrame:
 
 def fraud_link_distance(spark: SparkSession, source: Source) -> DataFrame:
     """For each customer linked to confirmed fraud, the fewest shared addresses in between and who is at the end."""
-    shop, folder = Shop(spark, source), work_folder(spark)
-    uses = folder.stage(with_membership(address_uses(shop), confirmed_customers(shop), "is_confirmed"))
+    folder = work_folder(spark)
+    uses = marked_uses(Shop(spark, source), folder)
     confirmed = uses.where("is_confirmed").select("customer_id").distinct()
-    return graph.nearest_sources(uses.drop("is_confirmed"), confirmed, folder).withColumnRenamed(
-        "nearest", "nearest_confirmed"
-    )
+    distances = graph.nearest_sources(uses.drop("is_confirmed"), confirmed, folder)
+    return distances.withColumnRenamed("nearest", "nearest_confirmed")
 
 
 def fraud_risk_propagation(spark: SparkSession, source: Source, *, tolerance: float = 1e-9) -> DataFrame:
@@ -66,9 +72,9 @@ def fraud_risk_propagation(spark: SparkSession, source: Source, *, tolerance: fl
     An address has the mean risk of its users. A customer has half the mean risk of their addresses, plus 0.5 if they
     are confirmed and 0.005 if not.
     """
-    shop, folder = Shop(spark, source), work_folder(spark)
+    folder = work_folder(spark)
+    uses = marked_uses(Shop(spark, source), folder)
     seed = F.when(F.col("is_confirmed"), CONFIRMED_RISK).otherwise(BASE_RISK) * (1 - NEIGHBOUR_WEIGHT)
-    uses = folder.stage(with_membership(address_uses(shop), confirmed_customers(shop), "is_confirmed"))
     scores = graph.propagate(uses.withColumn("seed", seed), NEIGHBOUR_WEIGHT, tolerance, folder)
     risk = F.least(F.greatest("score", F.lit(BASE_RISK)), F.lit(CONFIRMED_RISK))
     customers = uses.select("customer_id", "is_confirmed").distinct()

@@ -62,7 +62,7 @@ def shipping_to_other_customers(spark: SparkSession, source: Source) -> DataFram
     senders = orders.groupBy("customer_id").agg(F.count("*").alias("all_orders")).join(homes, "customer_id")
     is_away = ~F.col("shipping_address").eqNullSafe(F.col("home_address"))
     away = lookup_join(routes, senders, "customer_id", "inner", condition=is_away)
-    return lookup_join(away, residents, "shipping_address", "inner").select(
+    return lookup_join(away, residents, "shipping_address", "inner", skewed_like=routes).select(
         "customer_id",
         "shipping_address",
         "resident_count",
