@@ -25,19 +25,25 @@ _MAX_TASK_USES = 200_000
 
 
 def connected_rings(uses: DataFrame, folder: Folder) -> DataFrame:
-    """``customer_id`` and ``ring_id``, the least id among all customers reachable through shared addresses.
+    """``customer_id`` and ``ring_id``, the least id among all customers reachable through shared addresses."""
+    first_users = uses.groupBy("address").agg(F.min("customer_id").alias("first_user"))
+    links = lookup_join(uses, first_users, "address", "inner").select("customer_id", "first_user")
+    roots = connected_components(links, folder).toDF("customer_id", "root")
+    customers = uses.select("customer_id").distinct().join(roots, "customer_id", "left")
+    return customers.select("customer_id", F.coalesce("root", "customer_id").alias("ring_id"))
+
+
+def connected_components(edges: DataFrame, folder: Folder) -> DataFrame:
+    """For a table of two columns, each ``node`` and the least node of its component, its ``root``. Roots have no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The number of links never grows, and a chain takes passes in the order of the logarithm of its length.
     """
-    first_users = uses.groupBy("address").agg(F.min("customer_id").alias("low"))
-    linked = lookup_join(uses, first_users, "address", "inner").select(F.col("customer_id").alias("high"), "low")
-    links = folder.stage(linked.where("high != low").distinct())
+    ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    links = folder.stage(ordered.where("high != low").distinct())
     while not _are_stars(links):
         links = folder.stage(_small_star(_large_star(links)))
-    roots = links.select(F.col("high").alias("customer_id"), "low")
-    customers = uses.select("customer_id").distinct().join(roots, "customer_id", "left")
-    return customers.select("customer_id", F.coalesce("low", "customer_id").alias("ring_id"))
+    return links.toDF("node", "root")
 
 
 def _link_ends(links: DataFrame) -> DataFrame:
