@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that match an earlier line, and the documents that this leaves without a word."""
-    cleaned = deduplicate_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others")))
+    cleaned = deduplicate_lines(docs.select("doc_id", "text", F.expr("struct(* EXCEPT (text))").alias("others")))
     is_changed = F.size("removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("others.n_chars"))
     left = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))

@@ -30,8 +30,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
-    greatest = lookup_join(rows, repeated, key, "left_semi").groupBy(key).agg(F.max(F.struct("*")).alias("row"))
-    return lookup_join(rows, repeated, key, "left_anti").unionByName(greatest.select("row.*"))
+    boxed = rows.select(key, F.struct("*").alias("row"))
+    greatest = lookup_join(boxed, repeated, key, "left_semi").groupBy(key).agg(F.max("row").alias("row"))
+    return lookup_join(boxed, repeated, key, "left_anti").union(greatest).select("row.*")
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -52,18 +52,24 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, **options) -> Dat
     def rewrite(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
-                columns = {name: batch[name][rows] for name in batch.column_names}
-                lines, numbers = pc.split_pattern(texts, "\n"), columns["removed_lines"].fill_null([])
+                lines, numbers = pc.split_pattern(texts, "\n"), batch["removed_lines"][rows].fill_null([])
                 starts = lines.offsets.to_numpy()
                 gone = np.repeat(starts[:-1], numbers.value_lengths()) + numbers.flatten().to_numpy()
                 left = lines.values.take(np.delete(np.arange(starts[-1]), gone))
                 joined = pc.binary_join(pa.ListArray.from_arrays(starts - np.searchsorted(gone, starts), left), "\n")
-                text = pc.if_else(columns["text"].is_valid(), joined, None)
-                yield columns | {"text": text, "removed_lines": numbers, "n_lines": np.diff(starts)}
-
+                yield {
+                    "others": batch["others"][rows],
+                    "text": pc.if_else(batch["text"][rows].is_valid(), joined, None),
+                    "n_lines": np.diff(starts),
+                    "removed_lines": numbers,
+                }
+
+    boxed = docs.select("doc_id", "text", F.expr("struct(* EXCEPT (text))").alias("others"))
+    schema = f"{boxed.select('others').schema.toNullable().toDDL()}, text string, n_lines int, removed_lines array<int>"
     # A hash join spares sorting the texts.
-    marked = docs.join(removed.hint("shuffle_hash"), "doc_id", "left")
-    return map_batches(marked, rewrite, f"{marked.schema.toNullable().toDDL()}, n_lines int")
+    cleaned = map_batches(boxed.join(removed.hint("shuffle_hash"), "doc_id", "left"), rewrite, schema)
+    given = (F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
+    return cleaned.select(*given, "n_lines", "removed_lines")
 
 
 def repeated_lines(

@@ -5,6 +5,7 @@ Temperature scaling follows Guo et al., "On Calibration of Modern Neural Network
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,6 +14,7 @@ _BATCH_ROWS = 128
 _EPOCHS = 20
 _MIN_STEPS = 400
 _LEARNING_RATE = 0.005
+_MOMENTUM = 0.9
 _WEIGHT_DECAY = 0.003
 _TEMPERATURES = np.geomspace(0.25, 8, 101)
 
@@ -45,7 +47,13 @@ class Network:
         by_label = np.argsort(labels, kind="stable")
         calibrating = by_label[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]
         network = cls(features.mean(axis=0), features.std(axis=0) + 1e-6, weights)
-        network._train(features, labels, np.setdiff1d(by_label, calibrating), random)
+        training = np.setdiff1d(by_label, calibrating)
+
+        def gradients() -> tuple[np.ndarray, ...]:
+            batch = random.choice(training, _BATCH_ROWS)
+            return network._gradients(features[batch], labels[batch])
+
+        minimize(weights, gradients, max(_MIN_STEPS, _EPOCHS * len(training) // _BATCH_ROWS), _LEARNING_RATE)
         temperature = best_temperature(network.logits(features[calibrating]), labels[calibrating])
         return replace(network, temperature=temperature)
 
@@ -73,17 +81,22 @@ class Network:
             errors.sum(keepdims=True),
         )
 
-    def _train(self, features: np.ndarray, labels: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> None:
-        means, squares = ([np.zeros_like(weight) for weight in self.weights] for _ in range(2))
-        steps = max(_MIN_STEPS, _EPOCHS * len(rows) // _BATCH_ROWS)
-        for step in range(1, steps + 1):
-            batch = random.choice(rows, _BATCH_ROWS)
-            rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            gradients = self._gradients(features[batch], labels[batch])
-            for weight, gradient, mean, square in zip(self.weights, gradients, means, squares):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                weight -= rate * mean / (np.sqrt(square) + 1e-8)
+
+def minimize(
+    weights: Sequence[np.ndarray],
+    gradients: Callable[[], Sequence[np.ndarray]],
+    steps: int,
+    learning_rate: float,
+    memory: float = 0.999,
+) -> None:
+    """Change weights in place by Adam, at a rate that falls to zero. ``memory`` is the squared gradients' decay."""
+    means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    for step in range(1, steps + 1):
+        rate = learning_rate * (1 - step / steps) * np.sqrt(1 - memory**step) / (1 - _MOMENTUM**step)
+        for weight, gradient, mean, square in zip(weights, gradients(), means, squares):
+            mean += (1 - _MOMENTUM) * (gradient - mean)
+            square += (1 - memory) * (gradient**2 - square)
+            weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

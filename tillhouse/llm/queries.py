@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib.resources import files
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +119,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def plain_sql(query: Callable) -> str | None:
+    """What a query returns, stated in DuckDB SQL over the corpus tables, or None if SQL cannot say it."""
+    statement = files(__package__) / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
 def _score_report(docs: DataFrame, held_out: Column, score: Column, cut_off: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= cut_off).cast("int"))

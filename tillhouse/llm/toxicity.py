@@ -1,12 +1,11 @@
 """Scores documents for toxicity after undoing the disguises that are meant to slip past such a score.
 
-One insult makes a document toxic however long it is. So the model is a noisy OR: each learned term, a word or the stem
-of a family of words, makes a document toxic with a probability of its own.
+The restored text is scored by a logistic model over learned terms: words, and the stems that families of words share.
+No weight is negative, so an insult counts the same however much harmless text surrounds it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,30 +17,39 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import mix, starts_run
 from tillhouse.llm.corpus import labelled_sample, texts_of
 from tillhouse.llm.deobfuscation import SYMBOLS, Deobfuscator, count_trigrams, letters_only
+from tillhouse.llm.network import minimize, sigmoid
 from tillhouse.llm.tasks import Batches, Columns, counted_over, map_batches, text_function, workspace
 from tillhouse.llm.words import Words, text_slices
 
-# A word's terms are itself and its first so many bytes.
-_STEM_BYTES = (4, 5, 6)
+# A word's terms are itself and, if it is longer, its first so many bytes.
+_STEM_BYTES = (4, 5, 6, 7)
 
 # A term is part of a hash. The remaining bits of a 64-bit sort key hold a text's number within its slice.
 _TERM_BITS = 44
+_FILTER_BITS = 20
 
-# Bounds the terms that are collected for fitting: those with the most evidence.
-_MAX_CANDIDATES = 50_000
+# A term's evidence is the log likelihood ratio of its own share of toxic documents against that of all documents.
+# Candidates have this much of it, and raise the odds of toxicity by this factor. Only so many of them are collected.
+_MIN_EVIDENCE = 5
+_MIN_ODDS_RATIO = 4
+_MAX_CANDIDATES = 20_000
 
-# A term is taken if the odds against its showing up in just these documents by chance are at least this many to one.
-_MIN_ODDS = 2000
+# A weight's prior deviation is its term's evidence times this. So of terms that occur together, such as the words of a
+# much-copied toxic document, the weight goes to those that are found in other toxic documents too.
+_DEVIATION_PER_EVIDENCE = 0.22
+
+# The character model expects the words of the terms with at least this weight.
+_TELLING_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``strengths`` are the probabilities of the sorted ``terms``; ``background`` is that of a text without any."""
+    """The sorted ``terms`` with their ``weights``, and as ``bias`` the log odds of a text that has none of them."""
 
     deobfuscator: Deobfuscator
     terms: np.ndarray
-    strengths: np.ndarray
-    background: float
+    weights: np.ndarray
+    bias: float
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = 40_000) -> ToxicityModel:
@@ -56,23 +64,22 @@ class ToxicityModel:
             restore = text_function(spark, lambda texts: letters_only(plain.value.restore(texts)), "string")
             sample = labelled_sample(docs, labels, label, max_labelled)
             sample = scratch.stage(sample.select("doc_id", "label", restore("text").alias("text")))
-            total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            candidates = _candidate_terms(sample, total, toxic).toArrow().sort_by("term")
+            labelled = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
+            is_toxic = labelled["label"].to_numpy()
+            candidates = _candidate_terms(sample, (is_toxic.sum() + 1) / (len(is_toxic) + 2)).toArrow().sort_by("term")
             terms = candidates["term"].to_numpy().view(np.uint64)
-            hits = _hits(sample.where("label = 1"), terms).toArrow()
+            hits = _hits(sample, terms).toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
 
-        documents = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)[1]
-        hit_terms = hits["candidate"].to_numpy()
-        strengths, background = choose_terms(documents, hit_terms, candidates["clean"].to_numpy(), total, toxic)
-        likely_words = hits["word"].filter(strengths[hit_terms] > 0).to_pylist()
-        chosen = strengths > 0
-        return cls(Deobfuscator.from_counts(trigrams, likely_words), terms[chosen], strengths[chosen], background)
+        documents, hit_terms = np.searchsorted(labelled["doc_id"], hits["doc_id"]), hits["term"].to_numpy()
+        deviations = _DEVIATION_PER_EVIDENCE * candidates["evidence"].to_numpy()
+        weights, bias = _fit_weights(documents, hit_terms, hits["presence"].to_numpy(), is_toxic, deviations)
+        likely_words = hits["word"].filter(weights[hit_terms] >= _TELLING_WEIGHT).to_pylist()
+        return cls(Deobfuscator.from_counts(trigrams, likely_words), terms[weights > 0], weights[weights > 0], bias)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = Words(letters_only(self.deobfuscator.restore(texts)))
-        places, terms = _find_terms(words, self.terms)
-        log_harmless = np.bincount(words.owners[places], np.log1p(-self.strengths[terms]), len(texts))
-        return 1 - (1 - self.background) * np.exp(log_harmless)
+        places, terms, presence = _find_terms(words, self.terms)
+        return sigmoid(self.bias + np.bincount(words.owners[places], self.weights[terms] * presence, len(texts)))
 
     def scorer(self, spark: SparkSession) -> Callable[[Column | str], Column]:
         """A column function from a whole text to the probability that it is toxic. It shuffles nothing.
@@ -88,89 +95,87 @@ class ToxicityModel:
         return text_function(spark, lambda texts: shared.value.restore(texts), "string")
 
 
-def choose_terms(
-    documents: np.ndarray, terms: np.ndarray, clean: np.ndarray, total: int, toxic: int
-) -> tuple[np.ndarray, float]:
-    """Each candidate's strength, zero if it is not taken, and the toxic share of the documents without a taken term.
+def _terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of term, that term of every word, and whether the word has one."""
+    yield words.hashes >> (64 - _TERM_BITS), words.lengths > 0
+    heads = words.heads(max(_STEM_BYTES))
+    for length in _STEM_BYTES:
+        yield mix(heads << (64 - 8 * length) | length) >> (64 - _TERM_BITS), words.lengths > length
+
 
-    ``documents`` and ``terms`` tell which toxic document has which candidate, and ``clean`` counts each candidate's
-    clean documents. The term that best explains the toxic documents that are still unexplained is taken, again and
-    again. So the ordinary words of a much-copied toxic document are never taken: its insult explains it first.
+def _find_terms(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and each of the sorted terms in it: a word with the term, the term's number, and its presence.
+
+    Presence is 1 for a single use and approaches 2 with further ones.
     """
-    strengths, overall = np.zeros(len(clean)), np.bincount(terms, minlength=len(clean))
-    unexplained, harmless = toxic, total - toxic
-    while len(terms):
-        explained = np.bincount(terms, minlength=len(clean))
-        precision = (overall + 0.5) / (overall + clean + 1)
-        background = (unexplained + 0.5) / (unexplained + harmless + 2)
-        evidence = explained * np.log(precision / background) + clean * np.log((1 - precision) / (1 - background))
-        best = evidence.argmax()
-        if evidence[best] <= 0:
-            break
-        strengths[best] = precision[best]
-        unexplained -= explained[best]
-        is_left = ~np.isin(documents, documents[terms == best])
-        documents, terms = documents[is_left], terms[is_left]
-    return strengths, (unexplained + 0.5) / (unexplained + harmless + 2)
-
-
-def _terms_of(words: Words) -> np.ndarray:
-    """A row for each kind of term, with that term of every word."""
-    stems = (mix(words.heads(length) | length << 56) for length in _STEM_BYTES)
-    return np.stack([words.hashes, *stems]) >> (64 - _TERM_BITS)
-
-
-def _find_terms(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Once for each text and each of the sorted terms that it has: a word that has the term, and the term's number."""
-    terms = _terms_of(words).ravel()
     # Few words have a known term, and a table of bits rules out the others faster than a search would.
-    shift = _TERM_BITS - 18
-    may_be_known = np.zeros(1 << 18, bool)
+    shift = _TERM_BITS - _FILTER_BITS
+    may_be_known = np.zeros(1 << _FILTER_BITS, bool)
     may_be_known[known >> shift] = True
-    places = np.flatnonzero(may_be_known[(terms >> shift).view(np.int64)])
-    numbers = np.minimum(np.searchsorted(known, terms[places]), len(known) - 1)
-    is_known = known[numbers] == terms[places]
-    places, numbers = places[is_known] % max(len(words.starts), 1), numbers[is_known]
-    firsts = np.unique(words.owners[places] * len(known) + numbers, return_index=True)[1]
-    return places[firsts], numbers[firsts]
+    found = []
+    for terms, has_term in _terms_of(words):
+        places = np.flatnonzero(may_be_known[(terms >> shift).view(np.int64)] & has_term)
+        numbers = np.minimum(np.searchsorted(known, terms[places]), len(known) - 1)
+        found.append(np.stack([places, numbers])[:, known[numbers] == terms[places]])
+    places, numbers = np.hstack(found)
+    _, firsts, uses = np.unique(words.owners[places] * len(known) + numbers, return_index=True, return_counts=True)
+    return places[firsts], numbers[firsts], 2 - 1 / uses
 
 
-def _candidate_terms(sample: DataFrame, total: int, toxic: int) -> DataFrame:
-    """The terms that are mostly found in toxic documents, too often for chance, with their numbers of clean ones."""
+def _candidate_terms(sample: DataFrame, toxic_share: float) -> DataFrame:
+    """The ``term`` and ``evidence`` of those that are found in toxic documents too often for chance."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             seen = []
             for rows, texts in text_slices(batch["text"]):
                 words = Words(texts)
-                keys = np.sort((words.owners.view(np.uint64) << _TERM_BITS | _terms_of(words)).ravel())
-                owners, terms = np.divmod(keys[starts_run(keys)], 1 << _TERM_BITS)
-                seen.append(2 * terms.view(np.int64) + batch["label"][rows].to_numpy()[owners])
+                in_text = words.owners.view(np.uint64) << _TERM_BITS
+                keys = np.sort(np.concatenate([(in_text | terms)[has_term] for terms, has_term in _terms_of(words)]))
+                owners, terms = np.divmod(keys[starts_run(keys)].view(np.int64), 1 << _TERM_BITS)
+                seen.append(2 * terms + batch["label"][rows].to_numpy()[owners])
             keys, counts = np.unique(np.concatenate(seen), return_counts=True)
             yield {"term": keys // 2, "toxic": counts * (keys % 2), "clean": counts * (1 - keys % 2)}
 
     counts = map_batches(sample, count, "term long, toxic long, clean long")
     terms = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = (toxic + 0.5) / (total + 2)
-    precision = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 1)
-    evidence = F.col("toxic") * F.log(precision / share) + F.col("clean") * F.log((1 - precision) / (1 - share))
-    likely = terms.where((F.col("toxic") > F.col("clean")) & (evidence >= math.log(_MIN_ODDS)))
-    return likely.orderBy(evidence.desc(), "term").limit(_MAX_CANDIDATES).select("term", "clean")
+    own_share = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 1)
+    more_toxic, more_clean = own_share / float(toxic_share), (1 - own_share) / float(1 - toxic_share)
+    evidence = F.col("toxic") * F.log(more_toxic) + F.col("clean") * F.log(more_clean)
+    likely = terms.where((more_toxic > _MIN_ODDS_RATIO * more_clean) & (evidence >= _MIN_EVIDENCE))
+    return likely.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(_MAX_CANDIDATES)
 
 
-def _hits(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """``doc_id``, the number of a ``candidate`` term that the document has, and a ``word`` of it with that term."""
+def _hits(sample: DataFrame, terms: np.ndarray) -> DataFrame:
+    """``doc_id``, the number and ``presence`` of each ``term`` that the document has, and a ``word`` with that term."""
 
     def find(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 words = Words(texts)
-                places, numbers = _find_terms(words, terms)
+                places, numbers, presence = _find_terms(words, terms)
                 spans = zip(words.starts[places], words.lengths[places])
                 yield {
                     "doc_id": batch["doc_id"][rows].take(words.owners[places]),
-                    "candidate": numbers,
+                    "term": numbers,
+                    "presence": presence,
                     "word": [words.data[start : start + length].tobytes() for start, length in spans],
                 }
 
-    return map_batches(docs, find, "doc_id long, candidate long, word string")
+    return map_batches(sample, find, "doc_id long, term long, presence double, word string")
+
+
+def _fit_weights(
+    documents: np.ndarray, terms: np.ndarray, presence: np.ndarray, labels: np.ndarray, deviations: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The likeliest weights that are not negative, and the bias. One imagined clean text keeps that below zero."""
+    weights, bias = np.zeros(len(deviations)), np.zeros(1)
+
+    def gradients() -> tuple[np.ndarray, np.ndarray]:
+        np.maximum(weights, 0, out=weights)
+        errors = sigmoid(bias + np.bincount(documents, weights[terms] * presence, len(labels))) - labels
+        from_data = np.bincount(terms, errors[documents] * presence, len(weights))
+        return from_data + weights / deviations**2, errors.sum() + sigmoid(bias)
+
+    minimize((weights, bias), gradients, steps=400, learning_rate=0.3, memory=0.95)
+    return np.maximum(weights, 0), float(bias[0])
