@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import INSULTS, ODD_TEXTS, edited, insulting, prose, table, with_clashing_columns, write_table
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -18,19 +19,7 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
 }
-QUERIES = [
-    queries.archived_pages,
-    queries.nearest_embeddings,
-    queries.documents_without_repeated_lines,
-    queries.packed_pieces,
-    queries.exact_copies,
-    queries.near_duplicate_classes,
-    queries.quality_scores,
-    queries.toxicity_scores,
-    queries.source_mix,
-    queries.stored_token_ids,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 def write_corpus(folder, **tables: list[tuple]) -> str:
@@ -74,6 +63,11 @@ def test_empty_tables_give_empty_results(query, side_by_side, session_with, tmp_
     side_by_side(check)
 
 
+def test_the_command_line_writes_a_result(spark, corpus, texts, tmp_path):
+    main(["exact_copies", corpus, "--output", str(tmp_path / "copies")])
+    assert spark.read.parquet(str(tmp_path / "copies")).where("kept").count() == len(texts) - 1
+
+
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).collect()
 

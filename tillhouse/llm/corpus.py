@@ -52,7 +52,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .agg(F.max("label").alias("label"))
         .join(texts_of(docs).select("doc_id").distinct(), "doc_id")
     )
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow()
+    # Every task would send its first rows to the one that picks them, so most are ruled out by their draw before.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    likely = known.where(draw * known.count() < 2 * max_rows + 100)
+    drawn = likely.orderBy(draw, "doc_id").limit(max_rows).toArrow()
     return one_row_per_id(texts_of(docs).join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "doc_id"))
 
 

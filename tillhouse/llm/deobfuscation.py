@@ -155,10 +155,12 @@ class Deobfuscator:
 
 def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for and the channel's log probability of writing that so."""
-    for character, copies in groupby(observed):
-        run = "".join(copies)
+    runs = ["".join(copies) for _, copies in groupby(observed)]
+    for before, run, after in zip([" ", *runs], runs, [*runs[1:], " "]):
+        character = run[0]
         if character in LEETSPEAK:
-            readings, letters, disguise = [(run, _LITERAL_SIGN)], LEETSPEAK[character], _SUBSTITUTION
+            literal = 0.0 if before == after == " " else _LITERAL_SIGN
+            readings, letters, disguise = [(run, literal)], LEETSPEAK[character], _SUBSTITUTION
         else:
             readings, letters, disguise = [(run, 0.0)], character * (character.isalpha() and len(run) > 1), 0.0
         for count in range(1, min(len(run), 2) + 1):

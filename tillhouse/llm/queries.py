@@ -93,6 +93,20 @@ def stored_token_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return store.lookup(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+QUERIES = (
+    archived_pages,
+    nearest_embeddings,
+    documents_without_repeated_lines,
+    exact_copies,
+    near_duplicate_classes,
+    quality_scores,
+    toxicity_scores,
+    source_mix,
+    packed_pieces,
+    stored_token_ids,
+)
+
+
 def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
     labels = read_table(spark, corpus_dir, "labels").where(~in_fold(5, 0))
     return ToxicityModel.fit(read_table(spark, corpus_dir, "documents"), labels)
