@@ -175,3 +175,22 @@ def test_forecast_follows_growth_but_not_a_flash_sale_or_a_stray_date(spark, tmp
 
     for row in order_volume_forecast(spark, shop).collect():
         assert row.forecast_orders == pytest.approx(row.actual_orders, abs=2)
+
+
+def test_forecast_learns_a_peak_that_comes_every_week(spark, tmp_path):
+    def usual(hour: int) -> int:
+        return 100 if 4 * 24 + 18 <= hour % 168 < 4 * 24 + 22 else 10 if 8 <= hour % 24 < 22 else 4
+
+    orders = [order(f"{hour} {n}", at(hours=hour)) for hour in range(6 * 168) for n in range(usual(hour))]
+
+    for row in order_volume_forecast(spark, write_shop(tmp_path, bronze_orders=list(map(record, orders)))).collect():
+        assert row.forecast_orders == pytest.approx(row.actual_orders, abs=5)
+
+
+def test_forecast_learns_from_weeks_long_past(spark, tmp_path):
+    def forecast(name: str, orders_per_day: list[int]) -> float:
+        orders = [order(f"{day} {n}", at(days=-day)) for day, count in enumerate(orders_per_day) for n in range(count)]
+        shop = write_shop(tmp_path / name, bronze_orders=list(map(record, orders)))
+        return sum(row.forecast_orders for row in order_volume_forecast(spark, shop).collect())
+
+    assert forecast("recent", [5] * 70) == pytest.approx(35) != forecast("all", [5] * 70 + [9] * 77)

@@ -2,68 +2,108 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, period_number
 from tillhouse.operators.orders import having
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.shop import Shop, Source
 
 _WEEK_HOURS = 7 * 24
 
-# An hour counts up to this many times its usual orders, plus this many standard deviations of a Poisson count.
+# An hour is a one-off, and not learned from, if it has more than this many times the orders that this hour of the week
+# usually has, plus this many standard deviations of a Poisson count.
 _SURGE_FACTOR = 2
-_SURGE_DEVIATIONS = 3
+_SURGE_DEVIATIONS = 4
 
+# An hour of the week departs from the pattern of its hour and weekday only beyond this many standard errors.
+_DEPARTURE_ERRORS = 2.5
 
-def order_volume_forecast(spark: SparkSession, source: Source, *, history_weeks: int = 8) -> DataFrame:
-    """The forecast for each hour of the last seven days beside what happened. It learns only from earlier orders."""
+
+def order_volume_forecast(spark: SparkSession, source: Source) -> DataFrame:
+    """The forecast for each hour of the last seven days beside what happened. It learns from all earlier orders."""
     orders = having(Shop(spark, source).orders("order_ts"), "order_ts")
-    counts = work_folder(spark).stage(orders.groupBy(period_number("order_ts", HOUR).alias("hour")).count())
-    history_start, start, end = _periods(counts, history_weeks)
+    with scratch_folder(spark) as scratch:
+        counts = scratch.stage(orders.groupBy(period_number("order_ts", HOUR).alias("hour")).count())
+        first, last = counts.agg(F.min("hour"), F.max("hour")).first()
+        start = 0 if last is None else (last // 24 + 1) * 24 - _WEEK_HOURS
+        counts = counts.withColumn("hour", F.col("hour") - start)
+
+        week = spark.range(0, 0 if last is None else _WEEK_HOURS, numPartitions=1).toDF("hour")
+        history = scratch.stage(_history(counts, (first or 0) // 24 * 24 - start))
+        return work_folder(spark).stage(
+            with_forecast(week.join(counts, "hour", "left").fillna(0), history).select(
+                F.timestamp_seconds((F.col("hour") + start) * HOUR).alias("hour_start"),
+                F.col("count").alias("actual_orders"),
+                "forecast_orders",
+            )
+        )
+
+
+def _history(counts: DataFrame, first_midnight: int) -> DataFrame:
+    """``count`` and ``weight`` of every ``hour`` before zero in a week that has orders.
+
+    Every week counts, but less with age. It also counts by its hours with orders, so that a stray date hardly does.
+    """
+    weeks = counts.where("hour < 0").groupBy(F.floor(F.col("hour") / _WEEK_HOURS).alias("week")).count()
+    hours = F.sequence(F.col("week") * _WEEK_HOURS, (F.col("week") + 1) * _WEEK_HOURS - 1)
+    weight = F.col("count") / F.pow(8 - F.col("week"), 3)
+    grid = weeks.select(F.explode(hours).alias("hour"), weight.alias("weight")).where(F.col("hour") >= first_midnight)
+    return grid.join(counts, "hour", "left").fillna(0)
+
 
-    def hours(begin: int, until: int) -> DataFrame:
-        return spark.range(begin, until).toDF("hour").join(counts, "hour", "left").fillna(0)
+def with_forecast(future: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``forecast_orders`` to ``hour`` numbers from zero on, a midnight, given the weighted hours before it.
 
-    return with_forecast(hours(start, end), hours(history_start, start), start).select(
-        F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
-        F.col("count").alias("actual_orders"),
-        "forecast_orders",
+    The forecast is a straight trend times a profile of the 168 hours of the week. A peak that comes every week is part
+    of the profile, however high. A flash sale is not, since it lies far above the median of its hour of the week.
+    """
+    slot = F.pmod("hour", F.lit(_WEEK_HOURS))
+    in_slot = Window.partitionBy("slot")
+    by_count = in_slot.orderBy("count")
+    is_upper_half = 2 * F.sum("weight").over(by_count) >= F.sum("weight").over(in_slot)
+    ranked = history.withColumn("slot", slot).withColumn("upper_half", F.when(is_upper_half, F.col("count")))
+    usual = F.min("upper_half").over(in_slot)
+    is_surge = F.col("count") > _SURGE_FACTOR * usual + _SURGE_DEVIATIONS * F.sqrt(usual + 1)
+    ordinary = ranked.withColumn("is_surge", is_surge).where("NOT is_surge")
+
+    growth = _growth(ordinary)
+    exposure = F.sum(F.col("weight") * growth)
+    slots = ordinary.groupBy("slot").agg(
+        F.try_divide(F.sum(F.col("weight") * F.col("count")), exposure).alias("own"),
+        F.try_divide(F.sum(F.col("weight") ** 2 * growth), exposure**2).alias("variance_per_order"),
     )
+    joined = future.withColumn("slot", slot).join(slots, "slot", "left")
+    return joined.select(*future.columns, (growth * _profile()).alias("forecast_orders"))
+
+
+def _growth(hours: DataFrame) -> Column:
+    """The trend at an ``hour``, as a factor that is 1 amid the history. Each hour of the week is its own baseline."""
 
+    def mean(column: str) -> Column:
+        in_slot = Window.partitionBy("slot")
+        return F.sum(F.col("weight") * F.col(column)).over(in_slot) / F.sum("weight").over(in_slot)
 
-def _periods(counts: DataFrame, history_weeks: int) -> tuple[int, int, int]:
-    """The hours at which the history and the last week start, and at which that week ends. All three are midnights."""
-    (last,) = counts.agg(F.max("hour")).first()
-    if last is None:
-        return 0, 0, 0
-    end = (last // 24 + 1) * 24
-    start = end - _WEEK_HOURS
-    (first,) = counts.where(F.col("hour") >= start - history_weeks * _WEEK_HOURS).agg(F.min("hour")).first()
-    return min(first // 24 * 24, start), start, end
+    def total(value: Column | int) -> Column:
+        return F.sum(F.col("weight") * value)
 
+    centred = hours.withColumns({"level": mean("count"), "lead": F.round(F.col("hour") - mean("hour"), 6)})
+    lead, level = F.col("lead"), F.col("level")
+    slope, middle = centred.agg(
+        F.try_divide(total(lead * (F.col("count") - level)), total(lead**2 * level)), total(F.col("hour")) / total(1)
+    ).first()
+    return F.greatest(1 + (slope or 0.0) * (F.col("hour") - (middle or 0.0)), F.lit(0.0))
 
-def with_forecast(future: DataFrame, history: DataFrame, start: int) -> DataFrame:
-    """Add ``forecast_orders`` to the ``hour`` numbers from ``start`` on, given the ``count`` of each hour before.
 
-    The forecast is a straight line through the daily volumes, times the weekday's factor, times the hour's share of a
-    day. Surges are cut down first, so that one flash sale does not carry over into the next week.
+def _profile() -> Column:
+    """For a week of rows, the usual orders of each: its ``own`` mean, drawn towards a smoother pattern as far as chance
+    explains the difference. The pattern is the mean of its hour of the day, scaled by the mean of its weekday.
     """
-    day = F.floor((F.col("hour") - start) / 24)
-    calendar = {"day": day, "weekday": F.pmod(day, F.lit(7)), "hour_of_day": F.pmod("hour", F.lit(24))}
-    usual = F.median("count").over(Window.partitionBy("hour_of_day"))
-    ceiling = _SURGE_FACTOR * usual + _SURGE_DEVIATIONS * F.sqrt(usual + 1)
-    past = history.withColumns(calendar).withColumn("count", F.least("count", ceiling))
-
-    days = past.groupBy("day", "weekday").agg(F.sum("count").alias("volume"))
-    mean_day, mean_volume, slope = days.agg(F.avg("day"), F.avg("volume"), F.regr_slope("volume", "day")).first()
-    if not mean_volume:
-        return future.withColumn("forecast_orders", F.lit(0.0))
-    trend = mean_volume + (slope or 0.0) * (F.col("day") - mean_day)
-    weekdays = days.groupBy("weekday").agg((1 + F.avg(F.col("volume") - trend) / mean_volume).alias("factor"))
-    shares = past.groupBy("hour_of_day").agg((F.avg("count") / mean_volume).alias("share"))
-
-    joined = future.withColumns(calendar).join(weekdays, "weekday", "left").join(shares, "hour_of_day")
-    forecast = F.greatest(trend, F.lit(0.0)) * F.greatest("factor", F.lit(0.0)) * F.col("share")
-    return joined.fillna(1.0, "factor").select(*future.columns, forecast.alias("forecast_orders"))
+    of_hour, of_weekday = (Window.partitionBy(key) for key in (F.col("slot") % 24, F.floor(F.col("slot") / 24)))
+    weekday_factor = F.try_divide(F.avg("own").over(of_weekday), F.avg("own").over(Window.partitionBy()))
+    pattern = F.avg("own").over(of_hour) * F.coalesce(weekday_factor, F.lit(1.0))
+    departure = F.col("own") - pattern
+    noise = _DEPARTURE_ERRORS**2 * F.col("variance_per_order") * F.greatest("own", pattern)
+    trusted_share = F.greatest(1 - F.try_divide(noise, departure**2), F.lit(0.0))
+    return F.coalesce(pattern + trusted_share * departure, pattern, F.lit(0.0))
