@@ -107,7 +107,7 @@ def test_risk_solves_its_equations(settings, side_by_side, session_with, town):
     side_by_side(check)
 
 
-def test_rings_too_large_for_a_task_are_searched_step_by_step(spark):
+def test_chains_of_different_lengths_are_searched_to_their_ends(spark):
     chains = {"long": 24, "short": 14}
     members = [(name, at) for name, length in chains.items() for at in range(length)]
     pairs = [(f"{name} {at}", f"{name} {at + step}") for name, at in members for step in (0, 1)]
@@ -115,6 +115,6 @@ def test_rings_too_large_for_a_task_are_searched_step_by_step(spark):
     uses = folder.stage(spark.createDataFrame(pairs, "customer_id string, address string").coalesce(1))
     sources = uses.where("customer_id LIKE '% 0'").select("customer_id").distinct()
 
-    found = nearest_sources(uses, sources, folder, max_task_uses=10)
+    found = nearest_sources(uses, sources, folder)
 
     assert sorted(found.collect()) == sorted((f"{name} {at}", at, f"{name} 0") for name, at in members)

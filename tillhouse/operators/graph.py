@@ -8,10 +8,8 @@ to ``folder``, which keeps plans short and lets the job survive lost executors.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +18,6 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.folders import Folder
 
 _STEPS_PER_TABLE = 4
-_STEPS_PER_SPLIT = 10
-_MAX_TASK_USES = 200_000
 
 
 def connected_rings(uses: DataFrame, folder: Folder) -> DataFrame:
@@ -70,37 +66,30 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("least < node AND degree > 1").isEmpty()
 
 
-def nearest_sources(
-    uses: DataFrame, sources: DataFrame, folder: Folder, max_task_uses: int = _MAX_TASK_USES
-) -> DataFrame:
+def nearest_sources(uses: DataFrame, sources: DataFrame, folder: Folder) -> DataFrame:
     """For every customer who can reach one of the customers in ``sources``: ``link_count`` and ``nearest``.
 
-    A breadth-first search from all sources at once; of equally near sources the least id wins. A step needs only the
-    last two layers, since a layer's neighbours lie in the layer before, in itself or in the next.
-
-    A few steps cover the dense part of the graph, but a thin chain would cost one for each link. So from time to time
-    what is left is split into rings, and those of at most ``max_task_uses`` rows are each searched to the end within a
-    task. Larger rings go on step by step.
+    A breadth-first search from all sources at once, for as many steps as it takes; of equally near sources the least id
+    wins. A layer's neighbours lie in the layer before it, in itself or in the next. So the uses of all earlier layers
+    are shed each time the depth has doubled, and the late steps along thin chains read only what is still unreached.
     """
     start = sources.select("customer_id", F.lit(0).alias("link_count"), F.col("customer_id").alias("nearest"))
-    layers, searched = [folder.stage(start)], []
+    layers, shed = [folder.stage(start)], 0
     while not layers[-1].isEmpty():
-        if len(layers) % _STEPS_PER_SPLIT == 0:
-            left = folder.stage(lookup_join(uses, _read_together(layers[:-1]), "customer_id", "left_anti"))
-            rings = folder.stage(_open_rings(left, layers[-1], folder))
-            searched.append(folder.stage(_search_rings(rings.where(F.col("ring_uses") <= max_task_uses))))
-            uses = rings.where(F.col("ring_uses") > max_task_uses).select("customer_id", "address")
+        if len(layers) > 2 * shed + 1:
+            settled, shed = _read_together(layers[shed:-1]), len(layers) - 1
+            uses = folder.stage(lookup_join(uses, settled.select("customer_id"), "customer_id", "left_anti"))
         reached = _spread_nearest(uses, layers[-1], "customer_id", "address")
         reached = _spread_nearest(uses, reached, "address", "customer_id")
         new = reached.join(_read_together(layers[-2:]), "customer_id", "left_anti")
         layers.append(folder.stage(new.withColumn("link_count", F.col("link_count") + 1)))
-    return _read_together(layers + searched)
+    return _read_together(layers)
 
 
-def _read_together(staged: Sequence[DataFrame]) -> DataFrame:
-    """Staged tables of one schema as a single scan."""
-    files = [file for table in staged for file in table.inputFiles()]
-    return staged[0].sparkSession.read.schema(staged[0].schema).parquet(*files)
+def _read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """The union of many tables, as a balanced tree, so that the plan stays shallow."""
+    half = len(tables) // 2
+    return _read_together(tables[:half]).union(_read_together(tables[half:])) if half else tables[0]
 
 
 def _spread_nearest(uses: DataFrame, reached: DataFrame, origin: str, target: str) -> DataFrame:
@@ -108,37 +97,6 @@ def _spread_nearest(uses: DataFrame, reached: DataFrame, origin: str, target: st
     return joined.groupBy(target).agg(F.min("link_count").alias("link_count"), F.min("nearest").alias("nearest"))
 
 
-def _open_rings(uses: DataFrame, layer: DataFrame, folder: Folder) -> DataFrame:
-    """The uses of the rings that the layer lies in, with ``ring_id``, ``ring_uses`` and the layer's findings."""
-    members = connected_rings(uses, folder).join(layer, "customer_id", "left")
-    marked = lookup_join(uses, members, "customer_id", "inner")
-    rings = marked.groupBy("ring_id").agg(F.count("*").alias("ring_uses"), F.count("nearest").alias("starts"))
-    return lookup_join(marked, rings.where("starts > 0").drop("starts"), "ring_id", "inner")
-
-
-def _search_rings(rings: DataFrame) -> DataFrame:
-    def search(ring: pa.Table) -> pa.Table:
-        addresses_of, users_of, found = defaultdict(list), defaultdict(list), {}
-        for use in ring.to_pylist():
-            addresses_of[use["customer_id"]].append(use["address"])
-            users_of[use["address"]].append(use["customer_id"])
-            if use["nearest"] is not None:
-                found[use["customer_id"]] = (use["link_count"], use["nearest"])
-        # The queue stays sorted by distance and source, so the first to reach a customer is the best.
-        queue, starts = sorted(found, key=found.get), len(found)
-        for customer in queue:
-            link_count, nearest = found[customer]
-            for address in addresses_of[customer]:
-                for user in users_of.pop(address, ()):
-                    if user not in found:
-                        found[user] = (link_count + 1, nearest)
-                        queue.append(user)
-        schema = ring.select(["customer_id", "link_count", "nearest"]).schema
-        return pa.Table.from_pylist([dict(zip(schema.names, (user, *found[user]))) for user in queue[starts:]], schema)
-
-    return rings.groupBy("ring_id").applyInArrow(search, "customer_id string, link_count int, nearest string")
-
-
 def propagate(uses: DataFrame, damping: float, tolerance: float, folder: Folder) -> DataFrame:
     """Solve ``score = seed + damping * mean over a customer's addresses of the mean score of their users``.
 

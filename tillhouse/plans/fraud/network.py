@@ -44,26 +44,26 @@ def marked_uses(shop: Shop, folder: Folder) -> DataFrame:
 
 def shared_address_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's ring: everyone reachable through shared addresses, named by its least customer id."""
-    folder = work_folder(spark)
-    uses = folder.stage(address_uses(Shop(spark, source)))
-    members = graph.connected_rings(uses, folder)
-    # An address lies in one ring only, so it is counted with one of its users.
-    owners = uses.groupBy("address").agg(F.min("customer_id").alias("customer_id")).groupBy("customer_id").count()
-    rings = (
-        members.join(owners, "customer_id", "left")
-        .groupBy("ring_id")
-        .agg(F.count("*").alias("ring_size"), F.sum("count").alias("ring_addresses"))
-    )
-    return lookup_join(members, rings, "ring_id", "inner")
+    with scratch_folder(spark) as scratch:
+        uses = scratch.stage(address_uses(Shop(spark, source)))
+        members = graph.connected_rings(uses, scratch)
+        # An address lies in one ring only, so it is counted with one of its users.
+        owners = uses.groupBy("address").agg(F.min("customer_id").alias("customer_id")).groupBy("customer_id").count()
+        rings = (
+            members.join(owners, "customer_id", "left")
+            .groupBy("ring_id")
+            .agg(F.count("*").alias("ring_size"), F.sum("count").alias("ring_addresses"))
+        )
+        return work_folder(spark).stage(lookup_join(members, rings, "ring_id", "inner"))
 
 
 def fraud_link_distance(spark: SparkSession, source: Source) -> DataFrame:
     """For each customer linked to confirmed fraud, the fewest shared addresses in between and who is at the end."""
-    folder = work_folder(spark)
-    uses = marked_uses(Shop(spark, source), folder)
-    confirmed = uses.where("is_confirmed").select("customer_id").distinct()
-    distances = graph.nearest_sources(uses.drop("is_confirmed"), confirmed, folder)
-    return distances.withColumnRenamed("nearest", "nearest_confirmed")
+    with scratch_folder(spark) as scratch:
+        uses = marked_uses(Shop(spark, source), scratch)
+        confirmed = uses.where("is_confirmed").select("customer_id").distinct()
+        distances = graph.nearest_sources(uses.drop("is_confirmed"), confirmed, scratch)
+        return work_folder(spark).stage(distances.withColumnRenamed("nearest", "nearest_confirmed"))
 
 
 def fraud_risk_propagation(spark: SparkSession, source: Source, *, tolerance: float = 1e-9) -> DataFrame:
@@ -72,10 +72,10 @@ def fraud_risk_propagation(spark: SparkSession, source: Source, *, tolerance: fl
     An address has the mean risk of its users. A customer has half the mean risk of their addresses, plus 0.5 if they
     are confirmed and 0.005 if not.
     """
-    folder = work_folder(spark)
-    uses = marked_uses(Shop(spark, source), folder)
     seed = F.when(F.col("is_confirmed"), CONFIRMED_RISK).otherwise(BASE_RISK) * (1 - NEIGHBOUR_WEIGHT)
-    scores = graph.propagate(uses.withColumn("seed", seed), NEIGHBOUR_WEIGHT, tolerance, folder)
     risk = F.least(F.greatest("score", F.lit(BASE_RISK)), F.lit(CONFIRMED_RISK))
-    customers = uses.select("customer_id", "is_confirmed").distinct()
-    return customers.join(scores, "customer_id").select("customer_id", "is_confirmed", risk.alias("risk"))
+    with scratch_folder(spark) as scratch:
+        uses = marked_uses(Shop(spark, source), scratch)
+        scores = graph.propagate(uses.withColumn("seed", seed), NEIGHBOUR_WEIGHT, tolerance, scratch)
+        customers = uses.select("customer_id", "is_confirmed").distinct().join(scores, "customer_id")
+        return work_folder(spark).stage(customers.select("customer_id", "is_confirmed", risk.alias("risk")))
