@@ -65,7 +65,9 @@ def _varint(number: Column) -> Column:
         bits = F.call_function("shiftrightunsigned", zigzag, 7 * at).bitwiseAND(0x7F)
         return _bytes(bits + F.when(at < last, 0x80).otherwise(0), 1)
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), last), byte), "")
+    # Most lengths and quantities fit one byte, which needs no loop.
+    longer = F.array_join(F.transform(F.sequence(F.lit(0), last), byte), "")
+    return F.when(zigzag.between(0, 0x7F), _bytes(zigzag, 1)).otherwise(longer)
 
 
 def _little_endian(number: Column, java_class: str, method: str, size: int) -> Column:

@@ -76,6 +76,7 @@ def fraud_country_hops(spark: SparkSession, source: Source, *, within_seconds: i
     """The orders that go to another country than their customer's previous one, at most ``within_seconds`` after it.
 
     Such a hop is a sign that someone else is using the account. Only orders whose country is known take part.
+    Countries compare as the geocoder spells them, so two spellings of one country count as a hop.
     """
     shop = Shop(spark, source)
     orders = having(shop.orders("customer_id", "order_ts", "shipping_address"), "customer_id", "order_ts")

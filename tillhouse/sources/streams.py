@@ -13,6 +13,9 @@ from tillhouse.sources.folders import Folder
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+# By default Spark ignores a file that is a week older than the newest, as one that was moved or restored may be.
+_NEVER_TOO_OLD = "365000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,7 +35,7 @@ CATCH_UP = Pace()
 
 def parquet_stream(location: Folder, schema: StructType, pace: Pace = CATCH_UP) -> DataFrame:
     """Stream a folder of Parquet files, or a single file."""
-    reader = location.spark.readStream.schema(schema)
+    reader = location.spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:
