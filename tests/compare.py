@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.domain import POSITION
 from tillhouse.plain_sql import plain_sql, with_shop_views
 
 
@@ -38,6 +44,23 @@ def exact(statement: str, folder: str | Path) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def decoded_by_java(spark: SparkSession, frames: Path, registry: Path) -> dict[tuple, dict | None]:
+    """The record at each topic position as the Java Avro library reads it; None for a bad frame."""
+    avro, records = spark._jvm.org.apache.avro, {}
+    decoders = avro.io.DecoderFactory.get()
+    readers = {
+        row["schema_id"]: avro.generic.GenericDatumReader(avro.Schema.Parser().parse(row["schema_json"]))
+        for row in pq.read_table(registry).to_pylist()
+    }
+    for row in pq.read_table(frames).to_pylist():
+        data, position = row["frame"] or b"", tuple(row[name] for name in POSITION)
+        records[position] = None
+        if len(data) >= 5 and data[0] == 0 and (reader := readers.get(int.from_bytes(data[1:5], "big"))):
+            with suppress(Py4JJavaError, PySparkException):
+                records[position] = json.loads(reader.read(None, decoders.binaryDecoder(data[5:], None)).toString())
+    return records
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if value is not None and not isinstance(value, float)]
     nulls = [value is None for value in row.values()]

@@ -41,9 +41,11 @@ _ORDER = {
     "order_status": _TEXT,
     "message": _TEXT,
 }
+_REGISTRY = {"schema_id": pa.int64(), "version_no": pa.int32(), "schema_json": _TEXT}
 TABLES = {
     "bronze_orders": {"batch_id": _TEXT, **_ENVELOPE, "record_key": _TEXT, "parsed_value": pa.struct(_ORDER)},
     "order_frames": {"record_key": pa.binary(), "frame": pa.binary(), **_ENVELOPE},
+    "rollout_frames": {"record_key": pa.binary(), "frame": pa.binary(), **_ENVELOPE},
     "legacy_lines": {
         "batch_id": _TEXT,
         **{name: kind for name, kind in _ORDER.items() if name not in ("order_items", "message")},
@@ -72,7 +74,8 @@ TABLES = {
         "http_status": pa.int32(),
         "reply_body": _TEXT,
     },
-    "schema_versions": {"schema_id": pa.int64(), "version_no": pa.int32(), "schema_json": _TEXT},
+    "schema_versions": _REGISTRY,
+    "schema_registrations": {**_REGISTRY, "registered_at": _TIME},
     "map_countries": {"country_name": _TEXT, "continent": _TEXT},
 }
 
@@ -142,6 +145,13 @@ def add_rows(folder: str | Path, name: str, rows: list[dict | tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(named, pa.schema(TABLES[name])), path)
 
 
+def spoil_rows(path: Path) -> None:
+    """Overwrite a Parquet file's data, but not its footer, so that reading any of its rows fails."""
+    content = path.read_bytes()
+    footer = 8 + int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+
+
 def write_shop(folder: str | Path, **tables: list) -> str:
     """Write all of a shop's tables: the given ones, a small catalog, rates and registry, and the rest empty."""
     for name in TABLES:

@@ -21,7 +21,7 @@ class Stops:
 
     def write_rows(self, folder: Folder, *arguments):
         outcome = self._write_rows(folder, *arguments)
-        if f"{folder.path}/".startswith(tuple(self._watched)):
+        if f"{folder.path}/".removeprefix("file:").startswith(tuple(self._watched)):
             raise SimulatedStop(folder.path)
         return outcome
 

@@ -7,8 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.shops import add_rows, awkward_tables, write_shop
+from tests.shops import add_rows, awkward_tables, order, record, spoil_rows, write_shop
 from tillhouse.jobs import all_jobs
+from tillhouse.plans.etl.stages import refine_bronze_to_silver
+from tillhouse.sources.ledger import ChangedBatchError
+from tillhouse.sources.shop import table_paths
+
+GROWING = ("bronze_orders", "legacy_lines")
 
 INCREMENTAL = [
     "refine_bronze_to_silver",
@@ -19,8 +24,13 @@ INCREMENTAL = [
     "refresh_daily_totals_for_late_rows",
     "validate_orders",
     "new_fraud_alerts",
+    "upsert_current_orders",
+    "purge_processed_batches",
 ]
 
+# These replace partitions of their tables; the others only add files.
+REWRITING = {"refresh_daily_totals_for_late_rows", "upsert_current_orders", "purge_processed_batches"}
+
 
 def _files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
@@ -32,7 +42,7 @@ def test_stops_reruns_and_new_batches(name, side_by_side, session_with, stops, t
         folder, work_dir = tmp_path_factory.mktemp(name), tmp_path_factory.mktemp(f"work-{name}")
         spark, job, tables = session_with({}), all_jobs()[name], awkward_tables(seed=3)
         later_batches = {"orders-2", "orders-5", "Retry", "old-1"}
-        growing = {table: tables[table] for table in ("bronze_orders", "legacy_lines")}
+        growing = {table: tables[table] for table in GROWING}
         first = {table: [row for row in growing[table] if row["batch_id"] not in later_batches] for table in growing}
         write_shop(folder, **tables | first)
 
@@ -47,10 +57,41 @@ def test_stops_reruns_and_new_batches(name, side_by_side, session_with, stops, t
         given = _files(folder)
         assert_matches_sql(stops.run_through(run, work_dir), job, folder)
         complete = _files(work_dir)
-        assert after_first_run.items() <= complete.items()
+        assert name in REWRITING or after_first_run.items() <= complete.items()
 
         run()
         assert _files(work_dir) == complete
         assert _files(folder) == given
 
     side_by_side(check)
+
+
+@pytest.mark.parametrize("name", [name for name in INCREMENTAL if name != "new_fraud_alerts"])
+def test_late_rows_of_finished_batches_are_taken_and_old_files_not_read(name, side_by_side, spark, tmp_path_factory):
+    def check(name):
+        folder, work_dir = tmp_path_factory.mktemp(name), tmp_path_factory.mktemp(f"work-{name}")
+        job, tables = all_jobs()[name], awkward_tables(seed=4)
+        write_shop(folder, **tables | {table: tables[table][::2] for table in GROWING})
+        job(spark, str(folder), work_dir=str(work_dir))
+
+        for table in GROWING:
+            spoil_rows(folder / f"{table}.parquet" / "part-0000.parquet")
+            add_rows(folder, table, tables[table][1::2])
+
+        whole = write_shop(tmp_path_factory.mktemp(f"whole-{name}"), **tables)
+        assert_matches_sql(job(spark, str(folder), work_dir=str(work_dir)), job, whole)
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("as_path", [True, False])
+def test_a_rewritten_batch_is_not_taken_again_and_a_changed_one_is_an_error(spark, tmp_path, as_path):
+    def refine(name: str, rows: list[dict]) -> int:
+        path = f"{write_shop(tmp_path / name, bronze_orders=rows)}/bronze_orders.parquet"
+        source = table_paths(tmp_path / name) | {"bronze_orders": path if as_path else spark.read.parquet(path)}
+        return refine_bronze_to_silver(spark, source, work_dir=str(tmp_path / "lake")).count()
+
+    first, late, other = record(order()), record(order()), record(order(), batch_id="b1")
+    assert (refine("first", [first]), refine("compacted", [first, other])) == (1, 2)
+    with pytest.raises(ChangedBatchError, match="'b0' was rewritten with 2 rows in place of 1"):
+        refine("changed", [first, late, other])

@@ -5,13 +5,11 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 
-import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
-from tests.avro_writer import encode, frame, order_schema, varint
-from tests.compare import assert_same_rows, rows_of
+from tests.avro_writer import encode, frame, order_schema, record_schema, varint
+from tests.compare import assert_same_rows, decoded_by_java, rows_of
 from tests.shops import SCHEMA_IDS, add_rows, at, delivery, order, order_frame, record, write_shop
 from tillhouse.domain import ORDER_FIELDS, POSITION
 from tillhouse.plans.etl.schema_evolution import forward_compatibility_check, upgrade_orders_to_latest_schema
@@ -102,13 +100,27 @@ def test_a_field_that_changes_its_type_is_converted_or_its_frame_set_aside(spark
         items = [{"product_id": "P001", "quantity": quantity}]
         return frame(14, encode(schema, order(total_amount=total, customer_id=1, order_items=items)))
 
-    unfit = [changed("ten", 1.0), changed("10", 1.5)]
-    frames = [order_frame(order()), unfit[0], changed("10.0", 1.0), unfit[1], changed("1e1", 1.0)]
-    shop, lake = write_shop(tmp_path / "shop", order_frames=list(map(delivery, frames))), str(tmp_path / "lake")
+    shop = write_shop(tmp_path / "shop", order_frames=[delivery(order_frame(order()))])
+    lake = {"work_dir": str(tmp_path / "lake")}
+    topic_to_fraud_alerts(spark, shop, **lake)
     add_rows(shop, "schema_versions", [(14, 4, json.dumps(schema))])
+    add_rows(shop, "order_frames", [delivery(changed(*values)) for values in [("ten", 1), ("10", 2.5), ("1e1", 3)]])
+    topic_to_fraud_alerts(spark, shop, lake_namespace="widened_test", **lake)
 
-    assert rows_of(ingest_orders_to_bronze(spark, shop, work_dir=lake).select(*ORDER_FIELDS)) == [order()] * 3
-    assert {row["frame"] for row in rows_of(quarantine_bad_frames(spark, shop, work_dir=lake))} == set(unfit)
+    bronze = ingest_orders_to_bronze(spark, shop, **lake).selectExpr("*", "inline(order_items)")
+    for table in (bronze, spark.table("widened_test.gold")):
+        stored = table.select("customer_id", "total_amount", "quantity").collect()
+        assert sorted(stored) == [("1", 10.0, quantity) for quantity in (1.0, 2.5, 3.0)]
+    assert [row["frame"] for row in rows_of(quarantine_bad_frames(spark, shop, **lake))] == [changed("ten", 1)]
+
+
+@pytest.mark.parametrize("unsupported", [["string", "long"], {"type": "fixed", "name": "Hash", "size": 4}])
+def test_an_unsupported_schema_affects_its_own_frames_only(spark, tmp_path, unsupported):
+    shop = write_shop(tmp_path / "shop", order_frames=[delivery(order_frame(order())), delivery(frame(14, b"\0\0"))])
+    add_rows(shop, "schema_versions", [(14, 4, json.dumps(record_schema("Order", odd=unsupported))), (15, 5, "{")])
+
+    assert ingest_orders_to_bronze(spark, shop, work_dir=str(tmp_path)).count() == 1
+    assert quarantine_bad_frames(spark, shop, work_dir=str(tmp_path)).first().reason == "unknown_schema"
 
 
 def test_frames_of_a_schema_registered_late_are_recovered_once(spark, stops, tmp_path):
@@ -140,21 +152,10 @@ def test_the_bronze_table_can_be_streamed_on(spark, topic, tmp_path):
 
 
 def test_the_sample_frames_decode_as_with_the_java_avro_library(spark, data_dir):
-    folder, avro = data_dir / "sf0.01", spark._jvm.org.apache.avro
-    readers = {
-        row["schema_id"]: avro.generic.GenericDatumReader(avro.Schema.Parser().parse(row["schema_json"]))
-        for row in pq.read_table(folder / "schema_versions.parquet").to_pylist()
-    }
-    decoders, expected, positions = avro.io.DecoderFactory.get(), {}, set()
-    for row in pq.read_table(folder / "order_frames.parquet").to_pylist():
-        data, position = row["frame"] or b"", tuple(row[name] for name in POSITION)
-        positions.add(position)
-        if len(data) >= 5 and data[0] == 0 and (reader := readers.get(int.from_bytes(data[1:5], "big"))):
-            try:
-                text = reader.read(None, decoders.binaryDecoder(data[5:], None)).toString()
-            except (Py4JJavaError, PySparkException):
-                continue
-            expected[position] = dict.fromkeys(DECODED_FIELDS) | json.loads(text)
+    folder = data_dir / "sf0.01"
+    decoded = decoded_by_java(spark, folder / "order_frames.parquet", folder / "schema_versions.parquet")
+    positions = decoded.keys()
+    expected = {position: dict.fromkeys(DECODED_FIELDS) | value for position, value in decoded.items() if value}
 
     bronze = rows_of(ingest_orders_to_bronze(spark, str(folder)))
     assert len(bronze) == len(expected)
@@ -206,6 +207,13 @@ def test_upgrade_fills_defaults_and_keeps_all_else(spark, topic):
     assert by_origin["frame"] == [filled(value) for _, value in SENT]
 
 
+def test_upgrade_takes_defaults_from_the_newest_schema(spark, topic):
+    schema = order_schema(3)
+    schema["fields"].append({"name": "currency", "type": "string", "default": "USD"})
+    add_rows(topic, "schema_versions", [(14, 4, json.dumps(schema))])
+    assert {row.currency for row in upgrade_orders_to_latest_schema(spark, topic).collect()} == {"USD"}
+
+
 def test_forward_compatibility_counts_rejected_and_lossy_records(spark, tmp_path):
     def items(quantity: int | None) -> list[dict]:
         return [{"product_id": "P001", "quantity": 1}, {"product_id": "P001", "quantity": quantity}]

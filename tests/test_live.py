@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql
-from tests.shops import add_rows, order, record, write_shop
+from tests.compare import assert_matches_sql, rows_of
+from tests.shops import add_rows, at, order, record, write_shop
+from tillhouse.jobs import all_jobs
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.plain_tables import KeyedTable
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.streams import Pace
-from tillhouse.sources.tables import VersionedTable
 from tillhouse.streaming.alerts import stream_fraud_alerts, stream_quality_alerts
 from tillhouse.streaming.counters import live_sql_counter
 from tillhouse.streaming.dedup import stream_dedup_orders
@@ -28,7 +30,7 @@ def shop(tmp_path) -> str:
 
 def test_a_running_stream_keeps_its_catalog_table_current(spark, shop, tmp_path):
     counts = Shop(spark, shop).record_stream(ALWAYS_ON).groupBy("customer_id").count()
-    table = VersionedTable(Folder(spark, str(tmp_path / "counts")), keys=["customer_id"])
+    table = KeyedTable(Folder(spark, str(tmp_path / "counts")), keys=["customer_id"])
     query = keep_current(counts, table, ALWAYS_ON, "running_test")
     try:
         query.processAllAvailable()
@@ -59,12 +61,83 @@ def test_a_counter_in_sql_resumes_and_writes_changed_groups_only(spark, shop, tm
     """
     options = {"statement": statement, "name": "units", "keys": ["product_id"], "work_dir": str(tmp_path)}
     assert live_sql_counter(spark, shop, **options).collect() == [("P001", 2)]
-    add_rows(shop, "bronze_orders", [record(order(order_items=[{"product_id": "P002", "quantity": 5}]))])
+    (first_file,) = tmp_path.glob("units/*/*.parquet")
+    add_rows(shop, "bronze_orders", [record(order(order_items=[{"product_id": "P003", "quantity": 5}]))])
 
     live_sql_counter(spark, shop, namespace="sql_test", **options)
 
-    assert sorted(spark.table("sql_test.units").collect()) == [("P001", 2), ("P002", 5)]
-    assert spark.read.parquet(str(tmp_path / "units" / "versions-1-1")).count() == 1
+    assert sorted(spark.table("sql_test.units").collect()) == [("P001", 2), ("P003", 5)]
+    assert first_file.exists()
+
+
+def test_a_changed_statement_gives_its_counter_new_columns(spark, shop, tmp_path):
+    options = {"name": "changing", "namespace": "sql_test", "work_dir": str(tmp_path)}
+    for measure, expected in [("count(*) AS records", 1), ("sum(line_count) AS lines", 2), ("count(*) AS records", 1)]:
+        live_sql_counter(spark, shop, statement=f"SELECT {measure} FROM order_stream", **options)
+        assert rows_of(spark.table("sql_test.changing")) == [{measure.split()[-1]: expected}]
+
+
+def test_a_file_with_an_old_time_is_streamed_too(spark, shop, tmp_path):
+    stream_dedup_orders(spark, shop, work_dir=str(tmp_path))
+    add_rows(shop, "bronze_orders", [record(order("restored"))])
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(f"{shop}/bronze_orders.parquet/part-0001.parquet", (ten_days_ago, ten_days_ago))
+    assert stream_dedup_orders(spark, shop, work_dir=str(tmp_path)).count() == 2
+
+
+def test_a_running_quality_monitor_sees_new_rates(session_with, tmp_path, monkeypatch):
+    shop = write_shop(tmp_path, crypto_rates=[], bronze_orders=[record(order("a", payment_method="BITCOIN"))])
+
+    def add_a_rate_and_an_order(query):
+        query.processAllAvailable()
+        add_rows(shop, "crypto_rates", [("BITCOIN", 30000.0)])
+        Shop(spark, shop).table("bronze_orders").write.mode("append").parquet(f"{shop}/bronze_orders.parquet")
+        query.processAllAvailable()
+        query.stop()
+
+    spark = session_with({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr("tillhouse.streaming.alerts.wait_for", add_a_rate_and_an_order)
+    hour = stream_quality_alerts(spark, shop, pace=ALWAYS_ON).first()
+    assert (hour.record_count, hour.outlier_count) == (2, 1)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_customer_totals",
+        "stream_category_totals",
+        "stream_order_status_counts",
+        "stream_sales_windows",
+        "stream_customer_sessions",
+        "stream_pending_payment_timeouts",
+        "stream_live_rate_conversion",
+    ],
+)
+def test_an_old_order_sent_again_reads_only_its_own_days(name, side_by_side, session_with, tmp_path_factory):
+    def check(name):
+        def sent(day: int, **changes) -> dict:
+            fields = {"customer_id": str(day), "payment_method": "BITCOIN", "payment_status": "PENDING"}
+            return order(f"o{day}", changes.pop("placed", at(days=day, hours=12)), **fields | changes)
+
+        spark, job = session_with({"spark.sql.shuffle.partitions": "1"}), all_jobs()[name]
+        work_dir = tmp_path_factory.mktemp(f"work-{name}")
+        month = [record(sent(day), at(days=day, hours=12)) for day in range(30)]
+        month += [record(order(f"paid{day}", customer_id=None), at(days=day, hours=12)) for day in range(30)]
+        quotes = [(day, "bitcoin", at(days=day, hours=11), 200, '{"bitcoin": {"usd": 7}}') for day in range(30)]
+        shop = write_shop(tmp_path_factory.mktemp(name), bronze_orders=month, rate_replies=quotes)
+        job(spark, shop, work_dir=str(work_dir))
+
+        # The journal of all other days is overwritten with made-up bytes, so that reading any of it would fail.
+        others = [path for path in work_dir.glob("_*/*/part=*/*/*.parquet") if f"={at():%Y-%m-%d}" not in str(path)]
+        assert len(others) == 29
+        for path in others:
+            path.write_bytes(b"unreadable")
+        corrected = sent(0, placed=at(days=0, hours=11, minutes=50), payment_status="PAID", total_amount=3.0)
+        add_rows(shop, "bronze_orders", [record(corrected, at(days=30, hours=12))])
+
+        assert_matches_sql(job(spark, shop, work_dir=str(work_dir)), job, shop)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(("forget_after", "passes"), [("1 day", 1), ("1 second", 2)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import suppress
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.schemas import IncompatibleSchemaError
 from tillhouse.sources.catalog import publish, publish_loads, replace_and_publish
 from tillhouse.sources.folders import Folder, scratch_folder, shared_root, work_folder
-from tillhouse.sources.tables import REMOVED, AppendTable, TimedTable, VersionedTable
+from tillhouse.sources.plain_tables import REMOVED, Journal, KeyedTable, PlainTable
+from tillhouse.sources.tables import AppendTable, TimedTable
 
 
 @pytest.fixture
@@ -50,23 +52,34 @@ def test_old_loads_take_on_new_fields_and_wider_types(spark, folder):
         table.append(spark.sql("SELECT DATE '2024-03-06' AS day, 1 AS note"), 2)
 
 
-def test_looking_back_opens_recent_loads_only(spark, folder):
-    table = TimedTable(folder, "time")
+def test_whole_numbers_of_old_loads_read_as_doubles_once_fractions_come(spark, folder):
+    table = AppendTable(folder, partition_by=["day"])
+    for load, quantity in enumerate(["5000000000", "2.5D", "3"]):
+        table.append(spark.sql(f"SELECT {load} AS day, array(struct({quantity} AS quantity), NULL) AS items"), load)
+
+    assert sorted(table.read().select("day", "items.quantity").collect()) == [
+        (0, [5e9, None]),
+        (1, [2.5, None]),
+        (2, [3.0, None]),
+    ]
+    assert table.read([]).dtypes == table.read().dtypes == [("items", "array<struct<quantity:double>>"), ("day", "int")]
+
+
+def test_looking_back_opens_the_loads_of_that_time_only(spark, folder):
     for load, (first, end) in enumerate([(0, 10), (20, 30), (0, 0), (5, 25)]):
-        table.append(spark.range(first, end, 1, 1).select(F.timestamp_micros("id").alias("time")), load)
+        rows = spark.range(first, end, 1, 1).select(F.timestamp_micros("id").alias("time"))
+        TimedTable(folder, "time").append(rows, load)
 
-    assert table.latest_time() == 29
-    assert table.since(30) is None
-    assert (table.since(24).count(), len(table.since(24).inputFiles())) == (7, 2)
-    assert table.since(24, without=1).count() == 1
+    assert TimedTable(folder, "time").between(30, 40) is None
+    for first, last, count in [(24, 29, 7), (3, 6, 6)]:
+        rows = TimedTable(folder, "time").between(first, last)
+        assert (rows.count(), len(rows.inputFiles())) == (count, 2)
 
 
-def test_upserts_follow_a_dictionary_through_folds(spark, folder):
-    rng, table = random.Random(1), VersionedTable(folder, keys=["key"], max_parts=2, keep_versions=2)
-    expected, folds = {}, set()
-    for version, size in enumerate([5000, 3, 3, 3, 4000, 3, 3]):
-        before = dict(expected)
-        keys = rng.sample(range(size + 2), size)
+def test_upserts_follow_a_dictionary_also_for_readers_of_the_path(spark, folder):
+    rng, expected = random.Random(1), {}
+    for version, size in enumerate([500, 3, 3, 400, 3]):
+        table, keys = KeyedTable(folder, ["key"]), rng.sample(range(size + 2), size)
         changes = [(key, rng.random(), rng.random() < 0.3) for key in (None, *keys)]
         table.upsert(spark.createDataFrame(changes, f"key int, value double, {REMOVED} boolean").coalesce(1), version)
         expected |= {key: value for key, value, _ in changes}
@@ -74,25 +87,63 @@ def test_upserts_follow_a_dictionary_through_folds(spark, folder):
             del expected[key]
 
         publish(table, "tables_test")
-        for stored in (table.read(), spark.table("tables_test.table")):
+        for stored in (table.read(), spark.table("tables_test.table"), spark.read.parquet(folder.path).drop("part")):
             assert sorted(map(tuple, stored.collect()), key=str) == sorted(expected.items(), key=str)
-        assert version == 0 or dict(table.read_before(version).collect()) == before
-        newest = table.parts()[-1]
-        if newest.first < newest.last:
-            folds.add("full copy" if newest.first == 0 else "updates")
 
-    assert folds == {"full copy", "updates"}
-    assert table.superseded() == []
-    assert not table.upsert(table.read().limit(0), version=6)
+    assert not table.upsert(table.read().limit(0), version=4)
+
+
+def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, folder):
+    table = KeyedTable(folder, ["id"], part=F.nullif(F.col("id") % 3, F.lit(0)))
+    table.upsert(spark.range(9))
+    before = set(table.read().inputFiles())
+
+    table.upsert(spark.range(0, 9, 3).withColumn(REMOVED, F.lit(True)))
+
+    assert sorted(row.id for row in table.read().collect()) == [1, 2, 4, 5, 7, 8]
+    assert set(table.read().inputFiles()) < before
+
 
+@pytest.mark.parametrize("partitions", [None, ["0", "1"]])
+def test_a_write_stopped_after_any_rename_is_finished_by_the_next_use(spark, folder, monkeypatch, partitions):
+    def rows(size: int):
+        return spark.range(0, size, 1, 1).withColumn("half", F.col("id") % 2)
 
-def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, folder):
-    VersionedTable(folder).replace(spark.range(1))
-    table = VersionedTable(folder, keep_versions=1)
+    def stopping(source: Folder, target: Folder) -> None:
+        move_to(source, target)
+        if "_draft" not in target.path:
+            raise KeyboardInterrupt
+
+    PlainTable(folder, "half").replace(rows(9))
+    move_to = Folder.move_to
+    monkeypatch.setattr(Folder, "move_to", stopping)
+    for attempt in range(20):
+        with suppress(KeyboardInterrupt):
+            PlainTable(folder, "half").replace(rows(1), 1, partitions)
+            break
+
+    assert 3 < attempt < 19 and spark.read.parquet(folder.path).collect() == [(0, 0)]
+
+
+def test_only_files_of_the_same_run_are_deleted(spark, folder, tmp_path):
+    PlainTable(folder).replace(spark.range(1))
+    table = PlainTable(folder)
     for size in (2, 3):
         table.replace(spark.range(size))
-    assert folder.names() == ["versions-0-0", "versions-0-2"]
-    assert [part.name for part in table.superseded()] == ["versions-0-0"]
+
+    (displaced,) = tmp_path.glob("_table/displaced/*")
+    assert (spark.read.parquet(folder.path).count(), spark.read.parquet(str(displaced)).count()) == (3, 1)
+
+
+def test_a_journal_opens_only_the_days_asked(spark, folder):
+    journal = Journal(folder, F.date_from_unix_date((F.col("id") % 4).cast("int")))
+    for version in range(3):
+        journal.append(spark.range(6 * version, 6 * version + 6), version)
+
+    assert not journal.append(spark.range(9), 2)
+    assert sorted(row.id for row in journal.read_write(1).collect()) == list(range(6, 12))
+    day = journal.read(["1970-01-02", "1999-01-01"])
+    assert sorted(row.id for row in day.collect()) == [1, 5, 9, 13, 17] and len(day.inputFiles()) == 3
 
 
 def test_a_published_table_is_replaced_even_by_no_rows(spark, folder):
@@ -103,7 +154,7 @@ def test_a_published_table_is_replaced_even_by_no_rows(spark, folder):
 
 def test_published_loads_follow_new_rows_and_wider_types(spark, folder):
     table = AppendTable(folder, partition_by=["day"])
-    for load, quantity in enumerate(["1", "2", "5000000000"]):
+    for load, quantity in enumerate(["1", "2", "5000000000", "2.5D"]):
         table.append(spark.sql(f"SELECT DATE '2024-03-06' + {load} AS day, {quantity} AS quantity"), load)
         publish_loads(table, "loads_test")
         assert sorted(spark.table("loads_test.table").collect()) == sorted(table.read().collect())

@@ -1,38 +1,114 @@
-"""Schema evolution: the one type that can hold values written under several."""
+"""Schema evolution: the one type that can hold values written under several, and the way from one type to another."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Lossless promotions that Spark's Parquet reader applies to old files, each from narrowest to widest.
-_PROMOTIONS = (
+from tillhouse.functions.times import order_time
+
+# Key of a field's metadata: the value, as in JSON, that records written without the field have in it.
+DEFAULT = "default_value"
+
+# The column named so after a field keeps the values that did not convert to the field's new type, as text.
+RAW_PREFIX = "raw_"
+
+# Promotions that Spark's Parquet reader applies to old files by itself, each from narrowest to widest.
+_READER_PROMOTIONS = (
     (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
     (T.ByteType(), T.ShortType(), T.IntegerType(), T.DoubleType()),
     (T.FloatType(), T.DoubleType()),
 )
+_NUMBERS = {kind for ladder in _READER_PROMOTIONS for kind in ladder}
+
+# Text that is a whole number beyond doubt, and fits 64 bits.
+_PLAIN_NUMBER = r"^[0-9]{1,18}\z"
+
+# Chooses the type of a field that changed between two plain types of which neither is the wider.
+Settlement = Callable[[T.DataType, T.DataType], T.DataType]
 
 
 class IncompatibleSchemaError(ValueError):
     """A field changed to a type that cannot hold its earlier values."""
 
 
-def widen(old: T.DataType, new: T.DataType, where: str = "record", convertible: bool = False) -> T.DataType:
-    """Merge two types: fields match by name, new fields come last, and numbers take the wider type.
-
-    If the new values are ``convertible`` before they are stored, any other change of a plain type keeps the old one.
-    """
+def widen(old: T.DataType, new: T.DataType, where: str = "record", settle: Settlement | None = None) -> T.DataType:
+    """Merge two types: fields match by name, new fields come last, and numbers take the wider type."""
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
-        fields = {field.name: field.dataType for field in old}
-        for name, kind in ((field.name, field.dataType) for field in new):
-            fields[name] = widen(fields.get(name, kind), kind, f"{where}.{name}", convertible)
-        return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+        fields = {field.name: field for field in old}
+        for field in new:
+            known = fields.get(field.name, field)
+            kind = widen(known.dataType, field.dataType, f"{where}.{field.name}", settle)
+            default = {key: value for key, value in (known.metadata | field.metadata).items() if key == DEFAULT}
+            fields[field.name] = T.StructField(field.name, kind, metadata=default)
+        return T.StructType(list(fields.values()))
     if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
-        return T.ArrayType(widen(old.elementType, new.elementType, where, convertible))
+        return T.ArrayType(widen(old.elementType, new.elementType, where, settle))
     if isinstance(old, T.MapType) and isinstance(new, T.MapType):
         return T.MapType(widen(old.keyType, new.keyType, where), widen(old.valueType, new.valueType, where))
-    for ladder in _PROMOTIONS:
-        if old in ladder and new in ladder:
-            return max(old, new, key=ladder.index)
-    if old == new or (convertible and isinstance(old, T.AtomicType) and isinstance(new, T.AtomicType)):
+    if old == new:
         return old
+    if old in _NUMBERS and new in _NUMBERS:
+        return new if reads_as(old, new) else old if reads_as(new, old) else T.DoubleType()
+    if settle and isinstance(old, T.AtomicType) and isinstance(new, T.AtomicType):
+        return settle(old, new)
     raise IncompatibleSchemaError(f"{where} cannot change from {old.simpleString()} to {new.simpleString()}")
+
+
+def reads_as(stored: T.DataType, wanted: T.DataType) -> bool:
+    """Whether Parquet files of one type can simply be opened as the other, without ``conformed``."""
+    if isinstance(stored, T.StructType) and isinstance(wanted, T.StructType):
+        return all(
+            reads_as(stored[field.name].dataType, field.dataType)
+            if field.name in stored.names
+            else DEFAULT not in field.metadata
+            for field in wanted
+        )
+    if isinstance(stored, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        return reads_as(stored.elementType, wanted.elementType)
+    return stored == wanted or any(
+        wanted in ladder[ladder.index(stored) :] for ladder in _READER_PROMOTIONS if stored in ladder
+    )
+
+
+def conformed(values: Mapping[str, Column], stored: T.StructType, wanted: T.StructType) -> list[Column]:
+    """A record's ``values``, which have the ``stored`` types, as the fields that are ``wanted``.
+
+    A field that the record lacks takes its default. A value that does not convert becomes null, and stays as text in
+    the field's raw column if one is wanted.
+    """
+
+    def column(field: T.StructField) -> Column:
+        if field.name in stored.names:
+            return _converted(values[field.name], field.name, stored[field.name].dataType, field.dataType)
+        origin = field.name.removeprefix(RAW_PREFIX)
+        if origin in stored.names and origin in wanted.names:
+            return F.when(column(wanted[origin]).isNull(), values[origin].cast("string"))
+        return default_of(field)
+
+    return [column(field).alias(field.name) for field in wanted]
+
+
+def default_of(field: T.StructField) -> Column:
+    """A field's default, or null if it has none."""
+    default = field.metadata.get(DEFAULT)
+    if not isinstance(default, list | dict):
+        return F.lit(default).cast(field.dataType)
+    return F.from_json(F.lit(json.dumps(default)), field.dataType)
+
+
+def _converted(value: Column, name: str, old: T.DataType, new: T.DataType) -> Column:
+    if old == new:
+        return value
+    if isinstance(new, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*conformed({part: value[part] for part in old.names}, old, new)))
+    if isinstance(new, T.ArrayType):
+        return F.transform(value, lambda item: _converted(item, name, old.elementType, new.elementType))
+    if isinstance(old, T.StringType) and isinstance(new, T.IntegralType):
+        # As a number, an order's time is milliseconds since the epoch.
+        value = F.unix_millis(order_time(value)) if name == "order_date" else F.when(value.rlike(_PLAIN_NUMBER), value)
+    return value.try_cast(new)

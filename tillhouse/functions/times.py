@@ -17,9 +17,9 @@ WEEK = 7 * DAY
 ORDER_TIME_SHAPE = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def order_time(column: str = "order_date") -> Column:
+def order_time(column: Column | str = "order_date") -> Column:
     """The instant that a ``yyyy-MM-dd HH:mm:ss`` text in UTC names; null for any other text."""
-    text = F.col(column)
+    text = F.col(column) if isinstance(column, str) else column
     return F.when(text.rlike(ORDER_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp_ltz"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tillhouse.domain import ENVELOPE
 from tillhouse.functions import avro
 from tillhouse.functions.avro_encoding import encode
+from tillhouse.functions.schemas import RAW_PREFIX, conformed
 from tillhouse.sources.registry import Registry, SchemaVersion
 
 MARKER = b"\x00"
@@ -63,11 +64,11 @@ def split_frames(frames: DataFrame, *keep: str) -> DataFrame:
     return keyed.select(*ENVELOPE, header_schema_id().alias("schema_id"), frame_payload().alias("payload"), *keep)
 
 
-def decode_frames(frames: DataFrame, registry: Registry, base_type: T.StructType = ORDER_TYPE) -> DataFrame:
+def decode_frames(frames: DataFrame, registry: Registry, record_type: T.StructType | None = None) -> DataFrame:
     """Decode each frame with the schema it names.
 
     Returns the envelope and ``schema_id``, and then either the record in ``parsed_value``, or the ``reason`` why there
-    is none and the ``frame`` itself. ``parsed_value`` has the fields of ``base_type`` and of all registered versions.
+    is none and the ``frame`` itself. By default the record has the fields of an order and of all registered versions.
     """
     writers = registry.writers
     header_fault = (
@@ -78,7 +79,7 @@ def decode_frames(frames: DataFrame, registry: Registry, base_type: T.StructType
     )
     checked = split_frames(frames, "frame").withColumn("reason", header_fault)
     payload = F.when(F.col("reason").isNull(), F.col("payload"))
-    record = avro.decode(F.col("schema_id"), payload, writers, registry.record_type(base_type))
+    record = avro.decode(F.col("schema_id"), payload, writers, record_type or registry.record_type(ORDER_TYPE))
     is_bad = F.col("parsed_value").isNull()
     return checked.withColumn("parsed_value", record).select(
         *ENVELOPE,
@@ -87,3 +88,34 @@ def decode_frames(frames: DataFrame, registry: Registry, base_type: T.StructType
         F.when(is_bad, F.coalesce("reason", F.lit("bad_payload"))).alias("reason"),
         F.when(is_bad, F.col("frame")).alias("frame"),
     )
+
+
+def newest_type(registry: Registry) -> T.StructType:
+    """The newest schema's fields in the order of ``ORDER_TYPE``, with a raw one after each that once was text."""
+    newest, usual = registry.version().fields if registry.versions else ORDER_TYPE, ORDER_TYPE.names
+    once_text = {field.name for version in registry.versions for field in version.fields if _is_text(field)}
+    fields = []
+    for field in sorted(newest, key=lambda field: usual.index(field.name) if field.name in usual else len(usual)):
+        fields.append(field)
+        if field.name in once_text and not _is_text(field):
+            fields.append(T.StructField(RAW_PREFIX + field.name, T.StringType()))
+    return T.StructType(fields)
+
+
+def decode_as_newest(frames: DataFrame, registry: Registry) -> DataFrame:
+    """Like ``decode_frames``, with every record converted to ``newest_type``. No frame is bad for its types.
+
+    All versions are decoded in one pass, with text for each field on whose type they disagree, which loses nothing.
+    """
+    common, wanted = registry.record_type(T.StructType(), lambda old, new: T.StringType()), newest_type(registry)
+    decoded, upgraded = F.col("parsed_value"), F.lit(None)
+    for version in registry.versions:
+        written = T.StructType([own if _is_text(common[own.name]) else common[own.name] for own in version.fields])
+        values = {field.name: decoded[field.name].cast(field.dataType) for field in written}
+        is_of_version = decoded.isNotNull() & (F.col("schema_id") == version.schema_id)
+        upgraded = F.when(is_of_version, F.struct(*conformed(values, written, wanted))).otherwise(upgraded)
+    return decode_frames(frames, registry, common).withColumn("parsed_value", upgraded.cast(wanted))
+
+
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)

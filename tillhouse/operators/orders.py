@@ -25,7 +25,12 @@ def flatten(bronze: DataFrame) -> DataFrame:
 
 
 def with_order_time(records: DataFrame) -> DataFrame:
-    """Add ``order_ts`` and ``order_day``; both are null unless ``order_date`` is a valid time."""
+    """Add ``order_ts`` and ``order_day``; both are null unless ``order_date`` is a valid time.
+
+    Migrated lines have a date in place of that text. They get its day, and no time.
+    """
+    if dict(records.dtypes)["order_date"] == "date":
+        return records.withColumns({"order_ts": F.lit(None).cast("timestamp"), "order_day": F.col("order_date")})
     return records.withColumn("order_ts", order_time()).withColumn("order_day", utc_day("order_ts"))
 
 

@@ -11,8 +11,8 @@ from tillhouse.operators.orders import having
 from tillhouse.operators.sequences import along_sequence
 from tillhouse.operators.series import with_lags
 from tillhouse.sources.folders import work_folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import VersionedTable
 
 _SCORE_STEPS = 5
 
@@ -75,7 +75,7 @@ def approx_active_customers(spark: SparkSession, source: Source, *, work_dir: st
     records = having(Shop(spark, source).records(), "customer_id", "order_day")
     # Ids are hashed first because a sketch ignores empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS)
-    sketches = VersionedTable(work_folder(spark, work_dir) / "daily_customer_sketches")
+    sketches = PlainTable(work_folder(spark, work_dir) / "daily_customer_sketches")
     sketches.replace(records.groupBy("order_day").agg(sketch.alias("sketch")))
     estimates = (
         with_lags(sketches.read(), 6)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.domain import HOURLY_LIMIT
 from tillhouse.functions.times import clock_hour, day_start
 from tillhouse.operators import line_reports
-from tillhouse.operators.enrichment import with_places, with_usd
+from tillhouse.operators.enrichment import with_places
 from tillhouse.operators.joins import one_to_one_join
 from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
 from tillhouse.sources.folders import Folder, work_folder
+from tillhouse.sources.order_lines import OrderLines
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import AppendTable
 
 
 def analyze_orders(
@@ -38,12 +38,8 @@ def analyze_orders(
     - 'country': lines of one of the top countries;
     - 'method': USD of a payment method on the day from ``period_start``.
     """
-    fraud_table = work_folder(spark, work_dir) / "fraud_bursts"
-    if gold_dir:
-        gold = AppendTable(Folder(spark, gold_dir)).read()
-        return analyze_lines(gold.withColumn("line_count", F.lit(1)), fraud_table, namespace)
-    shop = Shop(spark, source)
-    return analyze_lines(with_usd(shop.lines(), shop.rates()), fraud_table, namespace, shop.places())
+    lines, fraud_table = OrderLines(spark, source, gold_dir), work_folder(spark, work_dir) / "fraud_bursts"
+    return analyze_lines(lines.priced(), fraud_table, namespace, lines.missing_places())
 
 
 def analyze_current_orders(

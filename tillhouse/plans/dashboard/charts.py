@@ -1,6 +1,6 @@
 """One job per chart. All count order lines as they are stored, repeats included.
 
-They read the bronze table directly and only the fields they need, and give the same figures as the gold table would.
+Each reads the gold table at ``gold_dir``, or without one just the fields that it needs of the bronze table.
 """
 
 from __future__ import annotations
@@ -11,82 +11,98 @@ from pyspark.sql import functions as F
 from tillhouse.domain import HOURLY_LIMIT, PAYMENT_METHODS, REGULAR_LIMIT, TOP_COUNT, VIP_LIMIT
 from tillhouse.functions.times import hour_of_day, utc_day
 from tillhouse.operators import line_reports
-from tillhouse.operators.enrichment import with_places, with_usd
-from tillhouse.operators.joins import one_to_one_join
+from tillhouse.sources.order_lines import OrderLines
 from tillhouse.sources.shop import Shop, Source
 
 OTHER_METHODS = "other_methods"
 
 
-def _suspects_by_day_and_hour(shop: Shop, limit: int, hour_format: str) -> DataFrame:
-    return line_reports.suspects_per_hour(line_reports.line_bursts(shop.lines(), limit)).select(
+def _suspects_by_day_and_hour(lines: OrderLines, limit: int, hour_format: str) -> DataFrame:
+    return line_reports.suspects_per_hour(line_reports.line_bursts(lines.counted(), limit)).select(
         utc_day("window_start").cast("string").alias("window_day"),
         F.format_string(hour_format, hour_of_day("window_start")).alias("window_hour"),
         "number_of_customers",
     )
 
 
-def fraud_suspects_by_hour(spark: SparkSession, source: Source, *, limit: int = HOURLY_LIMIT) -> DataFrame:
+def fraud_suspects_by_hour(
+    spark: SparkSession, source: Source, *, limit: int = HOURLY_LIMIT, gold_dir: str | None = None
+) -> DataFrame:
     """For each day and hour, the number of customers with more than ``limit`` lines in it."""
-    return _suspects_by_day_and_hour(Shop(spark, source), limit, "%02d:00:00")
+    return _suspects_by_day_and_hour(OrderLines(spark, source, gold_dir), limit, "%02d:00:00")
 
 
-def fraud_heatmap(spark: SparkSession, source: Source, *, limit: int = HOURLY_LIMIT) -> DataFrame:
+def fraud_heatmap(
+    spark: SparkSession, source: Source, *, limit: int = HOURLY_LIMIT, gold_dir: str | None = None
+) -> DataFrame:
     """The fraud suspects as a grid: one row per day, columns ``h00`` to ``h23``, null where there are none."""
-    suspects = _suspects_by_day_and_hour(Shop(spark, source), limit, "h%02d")
+    suspects = _suspects_by_day_and_hour(OrderLines(spark, source, gold_dir), limit, "h%02d")
     hours = [f"h{hour:02d}" for hour in range(24)]
     return suspects.groupBy("window_day").pivot("window_hour", hours).sum("number_of_customers")
 
 
 def customer_segments(
-    spark: SparkSession, source: Source, *, regular_limit: int = REGULAR_LIMIT, vip_limit: int = VIP_LIMIT
+    spark: SparkSession,
+    source: Source,
+    *,
+    regular_limit: int = REGULAR_LIMIT,
+    vip_limit: int = VIP_LIMIT,
+    gold_dir: str | None = None,
 ) -> DataFrame:
     """Each customer classed as VIP, Regular or Normal by their number of lines."""
-    return line_reports.segment_customers(Shop(spark, source).lines(), regular_limit, vip_limit)
+    return line_reports.segment_customers(OrderLines(spark, source, gold_dir).counted(), regular_limit, vip_limit)
 
 
 def segment_totals(
-    spark: SparkSession, source: Source, *, regular_limit: int = REGULAR_LIMIT, vip_limit: int = VIP_LIMIT
+    spark: SparkSession,
+    source: Source,
+    *,
+    regular_limit: int = REGULAR_LIMIT,
+    vip_limit: int = VIP_LIMIT,
+    gold_dir: str | None = None,
 ) -> DataFrame:
     """Each segment's number of customers and its share of all lines."""
-    customers = line_reports.segment_customers(Shop(spark, source).lines(), regular_limit, vip_limit)
+    customers = customer_segments(spark, source, regular_limit=regular_limit, vip_limit=vip_limit, gold_dir=gold_dir)
     return line_reports.segment_sizes(customers)
 
 
-def top_cities_by_usd(spark: SparkSession, source: Source, *, count: int = TOP_COUNT) -> DataFrame:
-    """The cities with the highest USD amount over lines. Lines are summed per address before places are joined."""
-    shop = Shop(spark, source)
-    addresses = with_usd(shop.lines(), shop.rates()).groupBy("shipping_address").agg(line_reports.total_line_usd())
-    return line_reports.top_cities(with_places(addresses, shop.places(), one_to_one_join), count)
+def top_cities_by_usd(
+    spark: SparkSession, source: Source, *, count: int = TOP_COUNT, gold_dir: str | None = None
+) -> DataFrame:
+    """The cities with the highest USD amount over lines."""
+    lines = OrderLines(spark, source, gold_dir)
+    return line_reports.top_cities(lines.by_place(lines.priced(), line_reports.total_line_usd()), count)
 
 
-def top_countries_by_lines(spark: SparkSession, source: Source, *, count: int = TOP_COUNT) -> DataFrame:
-    """The countries with the most lines. Lines are counted per address before places are joined."""
-    shop = Shop(spark, source)
-    addresses = shop.lines().groupBy("shipping_address").agg(line_reports.total_lines())
-    return line_reports.top_countries(with_places(addresses, shop.places(), one_to_one_join), count)
+def top_countries_by_lines(
+    spark: SparkSession, source: Source, *, count: int = TOP_COUNT, gold_dir: str | None = None
+) -> DataFrame:
+    """The countries with the most lines."""
+    lines = OrderLines(spark, source, gold_dir)
+    return line_reports.top_countries(lines.by_place(lines.counted(), line_reports.total_lines()), count)
 
 
-def country_map_counts(spark: SparkSession, source: Source, *, count: int = TOP_COUNT) -> DataFrame:
+def country_map_counts(
+    spark: SparkSession, source: Source, *, count: int = TOP_COUNT, gold_dir: str | None = None
+) -> DataFrame:
     """Every country of the world map, with its number of lines if it is among the top countries, else null."""
-    top = top_countries_by_lines(spark, source, count=count)
+    top = top_countries_by_lines(spark, source, count=count, gold_dir=gold_dir)
     countries = Shop(spark, source).table("map_countries")
     joined = countries.join(top, F.col("country_name") == F.col("country"), "left")
     return joined.select("country_name", "continent", "line_count")
 
 
-def usd_by_method_and_day(spark: SparkSession, source: Source) -> DataFrame:
+def usd_by_method_and_day(spark: SparkSession, source: Source, *, gold_dir: str | None = None) -> DataFrame:
     """The USD amount over lines for each payment method and order day."""
-    shop = Shop(spark, source)
-    return line_reports.usd_per_method_and_day(with_usd(shop.lines(), shop.rates()))
+    return line_reports.usd_per_method_and_day(OrderLines(spark, source, gold_dir).priced())
 
 
-def usd_method_day_pivot(spark: SparkSession, source: Source) -> DataFrame:
+def usd_method_day_pivot(spark: SparkSession, source: Source, *, gold_dir: str | None = None) -> DataFrame:
     """Daily USD amounts over lines, with a column for each known payment method and one for all others."""
     method = F.col("payment_method")
     column = F.when(method.isin(*PAYMENT_METHODS), method).otherwise(OTHER_METHODS)
     return (
-        usd_by_method_and_day(spark, source)
+        usd_by_method_and_day(spark, source, gold_dir=gold_dir)
         .withColumn("payment_method", column)
         .groupBy("order_day")
         .pivot("payment_method", [*PAYMENT_METHODS, OTHER_METHODS])

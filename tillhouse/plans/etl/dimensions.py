@@ -10,9 +10,9 @@ from tillhouse.functions.lookups import product_key
 from tillhouse.operators.dimensions import with_quoted_rate
 from tillhouse.operators.enrichment import with_places
 from tillhouse.operators.joins import one_to_one_join
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import Folder, work_folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import VersionedTable
 
 
 def product_dimension(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,6 +25,11 @@ def product_dimension(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def refreshed_rates(folder: Folder) -> PlainTable:
+    """The copy of the rate table that is kept up to date in a working folder."""
+    return PlainTable(folder / "crypto_rates")
+
+
 def refresh_crypto_rates(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
     """Update a stored copy of the rate table with each coin's latest usable price reply.
 
@@ -32,7 +37,7 @@ def refresh_crypto_rates(spark: SparkSession, source: Source, *, work_dir: str |
     rate, and so does one whose stored quote is newer than all replies at hand.
     """
     shop = Shop(spark, source)
-    stored = VersionedTable(work_folder(spark, work_dir) / "crypto_rates")
+    stored = refreshed_rates(work_folder(spark, work_dir))
     rates = stored.read() if stored.exists() else shop.rates().withColumn("fetched_at", F.lit(None).cast("timestamp"))
 
     usable = F.col("quoted_rate").isNotNull()

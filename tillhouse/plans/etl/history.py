@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import order_time, utc_day
-from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
+from tillhouse.domain import ORDER_FIELDS
+from tillhouse.operators.orders import explode_items, gathered_by, having, with_order_time
 from tillhouse.plans.etl.stages import append_new_batches, priced_records
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import Folder, work_folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import AppendTable, VersionedTable
+from tillhouse.sources.tables import AppendTable
+
+# Euclid's algorithm takes at most this many steps on 64-bit numbers.
+_EUCLID_STEPS = 92
+
+
+def migrate_history(shop: Shop, folder: Folder) -> PlainTable:
+    """Store the shop's old lines by their real date, as the table ``history_by_date`` of a folder."""
+    migrated = PlainTable(folder / "history_by_date", partition_by="order_date")
+    dated = with_order_time(shop.table("legacy_lines")).withColumn("order_date", F.col("order_day"))
+    migrated.replace(dated.drop("order_ts", "order_day"))
+    return migrated
 
 
 def migrate_history_by_date(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
@@ -18,10 +30,7 @@ def migrate_history_by_date(spark: SparkSession, source: Source, *, work_dir: st
 
     Lines whose date is not valid stay, with a null date. The source is not touched.
     """
-    migrated = VersionedTable(work_folder(spark, work_dir) / "history_by_date", partition_by=["order_date"])
-    dated = Shop(spark, source).table("legacy_lines").withColumn("order_date", utc_day(order_time()))
-    migrated.replace(gathered_by(dated, "order_date"))
-    return migrated.read()
+    return migrate_history(Shop(spark, source), work_folder(spark, work_dir)).read()
 
 
 def merge_history_with_new_lines(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
@@ -41,8 +50,8 @@ def merge_history_with_new_lines(spark: SparkSession, source: Source, *, work_di
         records = gathered_by(priced_records(bronze, shop.rates()), "order_day")
         return explode_items(records).withColumn("origin", F.lit("bronze"))
 
-    append_new_batches(shop.table("legacy_lines"), migrate, merged, feed="history")
-    append_new_batches(shop.table("bronze_orders"), refine, merged)
+    append_new_batches(shop.batches("legacy_lines"), migrate, merged, feed="history")
+    append_new_batches(shop.batches("bronze_orders"), refine, merged)
     return merged.read().select(
         "origin",
         "batch_id",
@@ -55,3 +64,38 @@ def merge_history_with_new_lines(spark: SparkSession, source: Source, *, work_di
         "total_amount_usd",
         "message",
     )
+
+
+def restore_orders_from_history(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
+    """Rebuild whole orders from old lines, undoing repeated writes, and store them as ``restored_orders``.
+
+    Lines that agree in all of an order's fields are one order. It is taken to have been written ``write_count`` times:
+    the greatest number that divides the counts of all its distinct items. Lines without an order id are left out.
+    """
+    fields = [name for name in ORDER_FIELDS if name != "message"]
+    shared = [name for name in fields if name != "order_items"]
+    lines = having(Shop(spark, source).table("legacy_lines"), "order_id")
+    items = lines.groupBy(*shared, "product_id", "quantity").count()
+    counted = F.struct(F.struct("product_id", "quantity").alias("item"), "count")
+    orders = items.groupBy(*shared).agg(F.sort_array(F.collect_list(counted)).alias("counted"))
+
+    def copies(entry: Column) -> Column:
+        return F.array_repeat(entry["item"], (entry["count"] / F.col("write_count")).cast("int"))
+
+    restored = PlainTable(work_folder(spark, work_dir) / "restored_orders")
+    restored.replace(
+        orders.withColumn("write_count", _greatest_common_divisor(F.array_distinct("counted.count")))
+        .withColumn("order_items", F.flatten(F.transform("counted", copies)))
+        .select(*fields, "write_count")
+    )
+    return restored.read()
+
+
+def _greatest_common_divisor(numbers: Column) -> Column:
+    def step(pair: Column, _: Column) -> Column:
+        return F.when(pair[1] == 0, pair).otherwise(F.array(pair[1], pair[0] % pair[1]))
+
+    def of_two(left: Column, right: Column) -> Column:
+        return F.aggregate(F.array_repeat(F.lit(0), _EUCLID_STEPS), F.array(left, right), step)[0]
+
+    return F.aggregate(F.slice(numbers, 2, F.size(numbers)), numbers[0], of_two)

@@ -9,8 +9,8 @@ from tillhouse.domain import POSITION
 from tillhouse.operators.frames import to_frame
 from tillhouse.operators.orders import current_orders, flatten
 from tillhouse.sources.folders import work_folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import FIXED_SCHEMAS, Shop, Source
-from tillhouse.sources.tables import VersionedTable
 
 _ORIGIN = (*POSITION, "kafka_ts", "timestamp_type")
 
@@ -33,7 +33,7 @@ def encode_orders_as_frames(
     absent = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name not in records.columns}
     orders = current_orders(records, *_ORIGIN, *stored).withColumns(absent)
 
-    frames = VersionedTable(work_folder(spark, work_dir) / "outgoing_frames")
+    frames = PlainTable(work_folder(spark, work_dir) / "outgoing_frames")
     key, frame = F.col("order_id").cast("binary"), to_frame(F.struct(*fields.names), version)
     frames.replace(orders.select(key.alias("record_key"), frame.alias("frame"), *_ORIGIN))
     return frames.read()

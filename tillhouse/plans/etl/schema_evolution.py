@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField
 
 from tillhouse.domain import POSITION
 from tillhouse.functions.avro import AvroType
+from tillhouse.functions.schemas import DEFAULT, default_of
 from tillhouse.functions.values import holds
 from tillhouse.operators.frames import decode_frames, has_marker, header_schema_id
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having, with_arrival_day, without_redeliveries, without_replays
 from tillhouse.sources.folders import work_folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import VersionedTable
-
-# What the fields that were added after the first schema version read as in older records.
-FIELD_DEFAULTS = {"message": "", "sales_channel": "web"}
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
@@ -50,17 +47,20 @@ def frames_per_schema(spark: SparkSession, source: Source) -> DataFrame:
 def upgrade_orders_to_latest_schema(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
     """Store the bronze records and the newly framed ones in one table under the newest schema, each position once.
 
-    Fields match by name, quantities widen to 64 bits, and a missing message or sales channel takes its default.
+    Fields match by name, numbers take the wider type, and a missing or null value takes the newest schema's default.
     """
     shop = Shop(spark, source)
+    registry = shop.registry()
     stored = without_replays(shop.table("bronze_orders"), "parsed_value")
-    framed = decode_frames(without_redeliveries(shop.table("order_frames")), shop.registry())
+    framed = decode_frames(without_redeliveries(shop.table("order_frames")), registry)
     old, new = (
         rows.select(F.lit(origin).alias("origin"), *POSITION, "parsed_value.*")
         for origin, rows in (("bronze", stored), ("frame", having(framed, "parsed_value")))
     )
-    upgraded = VersionedTable(work_folder(spark, work_dir) / "orders_in_latest_schema")
-    upgraded.replace(new.unionByName(old, allowMissingColumns=True).fillna(FIELD_DEFAULTS))
+    upgraded = PlainTable(work_folder(spark, work_dir) / "orders_in_latest_schema")
+    newest = registry.version().fields if registry.versions else ()
+    filled = {field.name: F.coalesce(field.name, default_of(field)) for field in newest if DEFAULT in field.metadata}
+    upgraded.replace(new.unionByName(old, allowMissingColumns=True).withColumns(filled))
     return upgraded.read()
 
 
@@ -131,9 +131,8 @@ def _is_lossy(value: Column, writer: AvroType, reader: AvroType) -> Column:
 def _differs_from_default(record: Column, writer: AvroType, name: str) -> Column:
     if name not in writer.defaults:
         return F.lit(True)
-    as_json = F.lit(json.dumps({name: writer.defaults[name]}))
-    default = F.from_json(as_json, StructType().add(name, writer.fields[name].spark_type))[name]
-    return ~record[name].eqNullSafe(default)
+    field = StructField(name, writer.fields[name].spark_type, metadata={DEFAULT: writer.defaults[name]})
+    return ~record[name].eqNullSafe(default_of(field))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -1,7 +1,7 @@
 """The two scheduled ETL stages: bronze records to silver lines, and silver lines to gold lines.
 
 A stage retires the batches it has written by logging them, not by deleting them. Its input never changes, streams can
-go on reading it, and a rerun adds nothing.
+go on reading it, and a rerun neither reads nor adds a row.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillhouse.operators.orders import explode_items, gathered_by, with_order_ti
 from tillhouse.sources.catalog import publish_loads
 from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.ledger import BatchLedger, Load
+from tillhouse.sources.ledger import FILE, BatchInput, BatchLedger, Load
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable
 
@@ -70,14 +70,15 @@ def silver_lines(records: DataFrame, products: DataFrame, keep_itemless: bool =
 
 
 def gold_lines(silver: DataFrame, places: DataFrame, is_gathered: bool = False) -> DataFrame:
-    """Silver lines with their places, gathered by order day. Lines whose date is still text gain ``order_day``.
+    """Silver lines with their places, gathered by order day. Lines of the old layout gain their time and day.
 
     Lines whose files are gathered already are not shuffled at all if the places can be broadcast, and else once.
     """
     if is_gathered:
         return with_places(silver, places, lookup_join if fits_broadcast(places) else join_per_file)
-    dated = silver if "order_day" in silver.columns else with_order_time(silver).drop("order_ts")
-    return gathered_by(with_places(dated, places), "order_day")
+    if "order_day" not in silver.columns:
+        silver = with_order_time(silver).withColumn("order_date", F.col("order_date").cast("string"))
+    return gathered_by(with_places(silver, places), "order_day")
 
 
 @dataclass
@@ -89,9 +90,9 @@ class RunReport:
 
 
 def append_new_batches(
-    rows: DataFrame, refine: Refinement, target: AppendTable, skip: DataFrame | None = None, feed: str = "main"
+    source: BatchInput, refine: Refinement, target: AppendTable, skip: DataFrame | None = None, feed: str = "main"
 ) -> RunReport:
-    """Refine the batches of ``rows`` that are neither in ``target`` yet nor named in ``skip``, and append them."""
+    """Refine the rows that are not in ``target`` yet, apart from the batches named in ``skip``, and append them."""
     report = RunReport()
 
     def write(load: Load) -> None:
@@ -101,8 +102,8 @@ def append_new_batches(
             report.rows_read += load.row_count
             report.rows_written += target.row_count(name)
 
-    BatchLedger(target.folder, feed).process(rows, write, skip)
-    return _conclude(report, rows, refine, target)
+    BatchLedger(target.folder, feed).process(source, write, skip)
+    return _conclude(report, source.rows.drop(FILE), refine, target)
 
 
 def append_new_loads(origin: AppendTable, refine: Refinement, target: AppendTable) -> RunReport:
@@ -124,58 +125,77 @@ def _conclude(report: RunReport, rows: DataFrame, refine: Refinement, target: Ap
 
 
 def write_silver(
-    shop: Shop,
-    lake: Lakehouse,
-    bronze: DataFrame | None = None,
-    skip: DataFrame | None = None,
-    keep_itemless: bool = False,
+    shop: Shop, lake: Lakehouse, skip: DataFrame | None = None, keep_itemless: bool = False, **stamps: int | str
 ) -> RunReport:
-    """Stage 1: append the lines of the unfinished batches of ``bronze``, by default the shop's table, to silver.
+    """Stage 1: append the lines of the shop's unfinished bronze batches to silver.
 
-    ``skip`` holds further batch ids that count as finished, such as those that another log names.
+    ``skip`` holds further batch ids that count as finished, such as those that another log names. ``stamps`` become
+    columns of the new lines.
     """
 
     def refine(records: DataFrame) -> DataFrame:
-        return silver_lines(priced_records(records, shop.rates()), shop.products(), keep_itemless)
+        lines = silver_lines(priced_records(records, shop.rates()), shop.products(), keep_itemless)
+        return lines.withColumns({name: F.lit(value) for name, value in stamps.items()})
 
-    return append_new_batches(shop.table("bronze_orders") if bronze is None else bronze, refine, lake.silver, skip)
+    report = append_new_batches(shop.batches("bronze_orders"), refine, lake.silver, skip)
+    _publish(lake, lake.silver)
+    return report
 
 
-def write_gold(shop: Shop, lake: Lakehouse, silver: DataFrame | None = None) -> RunReport:
-    """Stage 2: append the unfinished batches of ``silver``, by default the lakehouse's table, to gold with places."""
+def write_gold(shop: Shop, lake: Lakehouse, history: BatchInput | None = None) -> RunReport:
+    """Stage 2: append the new lines of silver, or else those of a stored ``history``, to gold with their places."""
     with scratch_folder(shop.spark) as scratch:
 
         def refine(lines: DataFrame) -> DataFrame:
             places = narrowed_to(shop.places(), lines, "shipping_address", scratch)
-            return gold_lines(lines, places, is_gathered=silver is None)
+            return gold_lines(lines, places, is_gathered=history is None)
+
+        if history is None:
+            report = append_new_loads(lake.silver, refine, lake.gold)
+        else:
+            report = append_new_batches(history, refine, lake.gold, feed="history")
+    _publish(lake, lake.gold)
+    return report
 
-        if silver is None:
-            return append_new_loads(lake.silver, refine, lake.gold)
-        return append_new_batches(silver, refine, lake.gold, feed="history")
+
+def _publish(lake: Lakehouse, table: AppendTable) -> None:
+    if lake.namespace:
+        publish_loads(table, lake.namespace)
 
 
 STAGES = {SILVER_STAGE: write_silver, GOLD_STAGE: write_gold}
 
 
 def refine_bronze_to_silver(
-    spark: SparkSession, source: Source, *, keep_itemless: bool = False, work_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    keep_itemless: bool = False,
+    namespace: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Append the lines of new bronze batches to the silver table, and return that table.
 
-    A record without items gives no line, or with ``keep_itemless`` one without a product.
+    A record without items gives no line, or with ``keep_itemless`` one without a product. With a ``namespace``, SQL
+    finds the table there afterwards.
     """
-    lake = Lakehouse(work_folder(spark, work_dir))
+    lake = Lakehouse(work_folder(spark, work_dir), namespace)
     write_silver(Shop(spark, source), lake, keep_itemless=keep_itemless)
     return lake.silver.read().select(*SILVER_COLUMNS)
 
 
-def enrich_silver_to_gold(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
-    """Append the silver lines stored in ``legacy_lines`` to the gold table, with places, and return that table."""
-    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
-    silver = shop.table("legacy_lines")
-    write_gold(shop, lake, silver)
-    columns = [*silver.columns, *PLACE]
-    columns.insert(columns.index("order_date") + 1, "order_day")
+def enrich_silver_to_gold(
+    spark: SparkSession, source: Source, *, namespace: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Append the silver lines stored in ``legacy_lines`` to the gold table, with places, and return that table.
+
+    The lines may have been migrated. With a ``namespace``, SQL finds the table there afterwards.
+    """
+    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir), namespace)
+    write_gold(shop, lake, shop.batches("legacy_lines"))
+    columns = [*shop.table("legacy_lines").columns, *PLACE]
+    if "order_day" not in columns:
+        columns.insert(columns.index("order_date") + 1, "order_day")
     return lake.gold.read().select(*columns)
 
 
@@ -194,24 +214,22 @@ def run_etl_stages(
     """
     if unknown := sorted(set(stages) - STAGES.keys()):
         raise ValueError(f"unknown stage {unknown[0]!r}: {SILVER_STAGE} writes silver and {GOLD_STAGE} writes gold")
-    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
+    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir), namespace)
     for stage_no in stages:
         STAGES[stage_no](shop, lake)
     if lake.gold.schema() is None:
         lake.gold.declare(gold_lines(lake.silver.read([]), shop.places()).schema)
-    if namespace:
-        publish_loads(lake.silver, namespace)
-        publish_loads(lake.gold, namespace)
     return _line_summary(lake.gold.read(), "order_day", "country")
 
 
-def resume_silver_after_stop(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
+def resume_silver_after_stop(
+    spark: SparkSession, source: Source, *, namespace: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Refine the batches that ``processed_batches`` does not name as finished, and tell what each of them gave."""
-    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
+    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir), namespace)
     finished = shop.finished_batches(SILVER_STAGE)
-    bronze = shop.table("bronze_orders")
-    write_silver(shop, lake, bronze, skip=finished)
-    resumed = bronze.groupBy("batch_id").agg(F.count("*").alias("record_count")).join(finished, "batch_id", "left_anti")
+    write_silver(shop, lake, skip=finished)
+    resumed = BatchLedger(lake.silver.folder).finished_batches().join(finished, "batch_id", "left_anti")
     written = _line_summary(lake.silver.read(), "batch_id")
     return resumed.join(written, "batch_id", "left").fillna(0, ["line_count", "matched_lines"])
 

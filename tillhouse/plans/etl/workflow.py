@@ -1,15 +1,29 @@
-"""The whole path from newly received frames to a fraud alert."""
+"""Whole paths through the lakehouse, in which each step reads what the one before it has stored.
+
+A step starts only after the one before has succeeded, and keeps its own progress. So a workflow can simply be run again
+after a failure, and a run without new input adds nothing.
+"""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.domain import HOURLY_LIMIT
-from tillhouse.functions.times import clock_hour
+from tillhouse.domain import HOURLY_LIMIT, SILVER_STAGE
+from tillhouse.functions.times import clock_hour, utc_day
 from tillhouse.operators.orders import having
+from tillhouse.plans.dashboard.analysis import analyze_orders
+from tillhouse.plans.etl.dimensions import refresh_crypto_rates, refreshed_rates
+from tillhouse.plans.etl.history import migrate_history
 from tillhouse.plans.etl.stages import write_gold, write_silver
-from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
+from tillhouse.plans.upkeep.batches import WorkingCopy
+from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, LAKE_NAMESPACE, publish
+from tillhouse.sources.folders import work_folder
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.ledger import BatchLedger
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.ingest import ingest
@@ -21,20 +35,56 @@ def topic_to_fraud_alerts(
     *,
     limit: int = HOURLY_LIMIT,
     namespace: str = ANALYSIS_NAMESPACE,
+    lake_namespace: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Ingest new frames, refine them to silver and gold, replace the fraud table from gold, and record an alert.
 
-    Each step starts only after the one before has succeeded, and keeps its own progress, so the job can simply be run
-    again after a failure. A fraud table with rows gives one alert for each state of the gold table.
+    Only the days of gold that new lines fall on are counted again. A fraud table with rows gives one alert for each
+    state of the gold table. With a ``lake_namespace``, SQL finds silver and gold there.
     """
-    shop = Shop(spark, source)
-    lake = ingest(shop, work_dir)
-    write_silver(shop, lake, lake.bronze.read())
+    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir), lake_namespace)
+    ingest(shop, lake.folder.path)
+    write_silver(shop.with_table("bronze_orders", lake.bronze.folder), lake)
     write_gold(shop, lake)
 
-    bursts = (
-        having(lake.gold.read(), "order_ts")
+    fraud_table = PlainTable(lake.folder / "gold_fraud_bursts")
+    _update_bursts(fraud_table, lake.gold, limit)
+    publish(fraud_table, namespace)
+    flagged = fraud_table.read()
+
+    alert = flagged.agg(
+        F.count("*").alias("flagged_hours"),
+        F.count_distinct(F.struct("customer_id")).alias("flagged_customers"),
+        F.max("window_start").alias("latest_hour"),
+        F.current_timestamp().alias("raised_at"),
+    )
+    AppendTable(lake.folder / "workflow_alerts").append(alert.where("flagged_hours > 0"), len(lake.gold.loads()))
+    return flagged
+
+
+def _update_bursts(table: PlainTable, gold: AppendTable, limit: int) -> None:
+    """Bring the flagged hours up to date. An hour lies within one day, so the flags of untouched days carry over."""
+    notes, version = table.home / "counted", table.version()
+    counted = json.loads(notes.read_text(str(version))) if (notes / str(version)).exists() else {}
+    state = {"limit": limit, "loads": gold.loads()}
+    if counted == state:
+        return
+    if counted.get("limit") == limit:
+        days = gold.partitions_of(set(state["loads"]) - set(counted["loads"]))
+        carried = table.read().where(~utc_day("window_start").cast("string").isin(days))
+        bursts = carried.union(_bursts(gold.read().where(F.col("order_day").cast("string").isin(days)), limit))
+    else:
+        bursts = _bursts(gold.read(), limit)
+    # The note comes first, under a version that no interrupted attempt has used.
+    version = len([name for name in notes.names() if name.isdigit()])
+    notes.write_text(str(version), json.dumps(state))
+    table.replace(bursts, version)
+
+
+def _bursts(lines: DataFrame, limit: int) -> DataFrame:
+    return (
+        having(lines, "order_ts")
         .groupBy("customer_id", clock_hour("order_ts").alias("window_start"))
         .agg(
             F.count("*").alias("line_count"),
@@ -43,13 +93,52 @@ def topic_to_fraud_alerts(
         )
         .where(F.col("line_count") > limit)
     )
-    flagged = replace_and_publish(bursts, lake.folder / "gold_fraud_bursts", namespace)
 
-    alert = flagged.agg(
-        F.count("*").alias("flagged_hours"),
-        F.count_distinct(F.struct("customer_id")).alias("flagged_customers"),
-        F.max("window_start").alias("latest_hour"),
-        F.current_timestamp().alias("raised_at"),
+
+def history_to_dashboard(
+    spark: SparkSession, source: Source, *, namespace: str = ANALYSIS_NAMESPACE, work_dir: str | None = None
+) -> DataFrame:
+    """Carry the migrated history and the new orders into one gold table, and run the whole analysis on that table.
+
+    Returns the reports of ``analyze_orders``. Migrated lines have a day but no time, so they flag no fraud.
+    """
+    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir))
+    migrated = shop.with_table("legacy_lines", migrate_history(shop, lake.folder).folder)
+    write_silver(shop, lake)
+    write_gold(shop, lake, migrated.batches("legacy_lines"))
+    write_gold(shop, lake)
+    return analyze_orders(spark, {}, gold_dir=lake.gold.folder.path, namespace=namespace, work_dir=lake.folder.path)
+
+
+def gold_reports_across_runs(
+    spark: SparkSession, source: Source, *, namespace: str = LAKE_NAMESPACE, work_dir: str | None = None
+) -> DataFrame:
+    """Run the ETL before and after a rate refresh, and sum up stored gold by payment method and day.
+
+    The first run takes the batches that ``processed_batches`` names for silver, at the given rates. Everything after it
+    is the second run, at the refreshed ones. A line keeps the rate of its run for good, and its batch is deleted from
+    the working copy of bronze as soon as it is in silver.
+    """
+    shop, lake = Shop(spark, source), Lakehouse(work_folder(spark, work_dir), namespace)
+    working_copy, rates = WorkingCopy(lake.folder), refreshed_rates(lake.folder)
+
+    def run(number: int, priced: Shop, only: DataFrame | None = None) -> None:
+        working_copy.add_new_batches(shop.batches("bronze_orders"), only)
+        write_silver(priced.with_table("bronze_orders", working_copy.table.folder), lake, etl_run=number)
+        working_copy.purge(BatchLedger(lake.silver.folder).finished_batches().select("batch_id"))
+        write_gold(priced, lake)
+
+    if not rates.exists():
+        run(1, shop, only=shop.finished_batches(SILVER_STAGE))
+    refresh_crypto_rates(spark, source, work_dir=lake.folder.path)
+    run(2, shop.with_table("crypto_rates", rates.folder))
+
+    return (
+        lake.gold.read()
+        .groupBy("payment_method", "order_day")
+        .agg(
+            F.count_if(F.col("etl_run") == 1).alias("first_run_lines"),
+            F.count_if(F.col("etl_run") == 2).alias("second_run_lines"),
+            F.sum("total_amount_usd").alias("total_usd"),
+        )
     )
-    AppendTable(lake.folder / "workflow_alerts").append(alert.where("flagged_hours > 0"), len(lake.gold.loads()))
-    return flagged

@@ -14,6 +14,7 @@ from tillhouse.operators.orders import having
 from tillhouse.operators.pace import orders_in_trailing_hour
 from tillhouse.sources.catalog import ANALYSIS_NAMESPACE, replace_and_publish
 from tillhouse.sources.folders import work_folder
+from tillhouse.sources.order_lines import OrderLines
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.tables import AppendTable
 
@@ -23,15 +24,17 @@ def detect_fraud_bursts(
     source: Source,
     *,
     limit: int = HOURLY_LIMIT,
+    gold_dir: str | None = None,
     save: bool = True,
     namespace: str = ANALYSIS_NAMESPACE,
     work_dir: str | None = None,
 ) -> DataFrame:
     """The clock hours in which a customer has more than ``limit`` order lines.
 
-    Unless ``save`` is off, they replace the table ``fraud_bursts`` in ``namespace``, which alert rules watch.
+    The lines are those of the gold table at ``gold_dir``, or else of bronze. Unless ``save`` is off, the hours replace
+    the table ``fraud_bursts`` in ``namespace``, which alert rules watch.
     """
-    bursts = line_bursts(Shop(spark, source).lines(), limit)
+    bursts = line_bursts(OrderLines(spark, source, gold_dir).counted(), limit)
     return replace_and_publish(bursts, work_folder(spark, work_dir) / "fraud_bursts", namespace) if save else bursts
 
 

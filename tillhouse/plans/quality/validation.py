@@ -48,14 +48,14 @@ def validate_orders(spark: SparkSession, source: Source, *, work_dir: str | None
     """
     folder = work_folder(spark, work_dir)
     clean, rejected = AppendTable(folder / "clean_orders"), AppendTable(folder / "rejected_orders")
-    bronze = Shop(spark, source).table("bronze_orders")
-    checked = with_reasons(bronze)
-    clean.declare(bronze.schema)
-    rejected.declare(checked.schema)
+    shop = Shop(spark, source)
+    clean.declare(shop.table("bronze_orders").schema)
+    rejected.declare(with_reasons(shop.table("bronze_orders")).schema)
 
     def split(load: Load) -> None:
-        clean.append(load.rows.where(F.col("reasons") == "").drop("reasons"), load.number)
-        rejected.append(load.rows.where(F.col("reasons") != ""), load.number)
+        checked = with_reasons(load.rows)
+        clean.append(checked.where(F.col("reasons") == "").drop("reasons"), load.number)
+        rejected.append(checked.where(F.col("reasons") != ""), load.number)
 
-    BatchLedger(clean.folder).process(checked, split)
+    BatchLedger(clean.folder).process(shop.batches("bronze_orders"), split)
     return rejected.read().select(*ROW_KEY, "parsed_value.order_id", "reasons")

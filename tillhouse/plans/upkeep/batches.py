@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 from tillhouse.domain import GOLD_STAGE, ORDER_FIELDS, PLACE, POSITION, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_usd
 from tillhouse.operators.joins import lookup_join, narrowed_to, with_membership
-from tillhouse.operators.orders import explode_items, flatten, gathered_by, with_arrival_day, without_replays
-from tillhouse.sources.folders import work_folder
+from tillhouse.operators.orders import explode_items, flatten, with_arrival_day, without_replays
+from tillhouse.sources.folders import Folder, work_folder
+from tillhouse.sources.ledger import FILE, BatchInput, BatchLedger, Load
+from tillhouse.sources.order_lines import OrderLines
+from tillhouse.sources.plain_tables import PlainTable, distinct_values
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.tables import LOAD_ID
 
 
-def inspect_batch(spark: SparkSession, source: Source, *, batch_id: str | None = None) -> DataFrame:
-    """The enriched lines of one stored batch, by default the largest, to trace what it contributed."""
+def inspect_batch(
+    spark: SparkSession, source: Source, *, batch_id: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
+    """The enriched lines of one stored batch, by default the largest, to trace what it contributed.
+
+    With ``gold_dir`` they are the lines as the gold table holds them, and the largest batch is the one with most lines.
+    """
     shop = Shop(spark, source)
-    records = shop.records()
+    rows = OrderLines(spark, source, gold_dir).counted() if gold_dir else shop.records()
     if batch_id is None:
         # Fetched as a value, so that the filter below reaches the Parquet scan.
-        largest = records.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+        largest = rows.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
         batch_id = largest.batch_id if largest else None
-    batch = records.where(F.col("batch_id") == F.lit(batch_id).cast("string"))
-    places = narrowed_to(shop.places(), batch, "shipping_address", work_folder(spark))
-    lines = explode_items(with_usd(with_places(batch, places), shop.rates()))
+    lines = batch = rows.where(F.col("batch_id") == F.lit(batch_id).cast("string"))
+    if not gold_dir:
+        places = narrowed_to(shop.places(), batch, "shipping_address", work_folder(spark))
+        lines = explode_items(with_usd(with_places(batch, places), shop.rates()))
     return lines.select(
         "batch_id", "order_id", "order_ts", "customer_id", "product_id", "quantity", "total_amount_usd", *PLACE
     )
@@ -79,21 +88,40 @@ def etl_stage_latency(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def purge_batches(table: VersionedTable, batch_ids: DataFrame) -> None:
-    """Delete whole batches from a table. The rows that stay become its next version, so a stop loses none of them."""
-    table.replace(lookup_join(table.read(), batch_ids, "batch_id", "left_anti"))
+class WorkingCopy:
+    """A copy of bronze that batches are added to and deleted from. Each addition is a partition of its own."""
+
+    def __init__(self, folder: Folder):
+        self.table = PlainTable(folder / "bronze_working_copy", partition_by=LOAD_ID)
+
+    def add_new_batches(self, bronze: BatchInput, only: DataFrame | None = None) -> None:
+        """Copy the rows that were never copied before; with ``only``, just those of the batches that it names."""
+
+        def add(load: Load) -> None:
+            if not (self.table.exists() and (self.table.folder / f"{LOAD_ID}={load.number}").exists()):
+                self.table.replace(load.rows.withColumn(LOAD_ID, F.lit(load.number)), partitions=[str(load.number)])
+
+        BatchLedger(self.table.home).process(bronze, add, only=only)
+        if not self.table.exists():
+            self.table.replace(bronze.rows.drop(FILE).withColumn(LOAD_ID, F.lit(0)).limit(0))
+
+    def purge(self, batch_ids: DataFrame) -> None:
+        """Delete whole batches. Only the partitions that hold any are rewritten, and a stop loses no other batch."""
+        touched = distinct_values(lookup_join(self.table.read(), batch_ids, "batch_id", "left_semi"), F.col(LOAD_ID))
+        if touched:
+            kept = lookup_join(self.table.read(touched), batch_ids, "batch_id", "left_anti")
+            self.table.replace(kept, partitions=touched)
 
 
 def purge_processed_batches(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
     """Delete the batches that the silver stage has finished from a working copy of bronze, and return what is left.
 
-    The working copy is made on the first run.
+    Each run first adds the batches that are new in bronze to the working copy.
     """
-    shop = Shop(spark, source)
-    working_copy = VersionedTable(work_folder(spark, work_dir) / "bronze_working_copy", keep_versions=1)
-    working_copy.replace(shop.table("bronze_orders"), version=0)
-    purge_batches(working_copy, shop.finished_batches(SILVER_STAGE))
-    return flatten(working_copy.read()).select("batch_id", *POSITION, "kafka_ts", "order_id", "total_amount")
+    shop, working_copy = Shop(spark, source), WorkingCopy(work_folder(spark, work_dir))
+    working_copy.add_new_batches(shop.batches("bronze_orders"))
+    working_copy.purge(shop.finished_batches(SILVER_STAGE))
+    return flatten(working_copy.table.read()).select("batch_id", *POSITION, "kafka_ts", "order_id", "total_amount")
 
 
 def compact_bronze(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
@@ -103,8 +131,8 @@ def compact_bronze(spark: SparkSession, source: Source, *, work_dir: str | None
     """
     bronze = Shop(spark, source).table("bronze_orders")
     records = without_replays(bronze, *(column for column in bronze.columns if column not in POSITION))
-    compacted = VersionedTable(work_folder(spark, work_dir) / "bronze_compacted", partition_by=["arrival_day"])
-    compacted.replace(gathered_by(with_arrival_day(records), "arrival_day"))
+    compacted = PlainTable(work_folder(spark, work_dir) / "bronze_compacted", partition_by="arrival_day")
+    compacted.replace(with_arrival_day(records))
     return flatten(compacted.read()).select(
         "batch_id", *POSITION, "kafka_ts", "arrival_day", "timestamp_type", "record_key", *ORDER_FIELDS
     )

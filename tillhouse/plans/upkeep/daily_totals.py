@@ -10,10 +10,11 @@ from tillhouse.functions.values import sum_if
 from tillhouse.operators.enrichment import with_usd
 from tillhouse.operators.joins import with_membership
 from tillhouse.operators.line_reports import total_line_usd
-from tillhouse.sources.folders import work_folder
+from tillhouse.operators.orders import flatten, with_order_time
+from tillhouse.sources.folders import persisted, work_folder
 from tillhouse.sources.ledger import BatchLedger, Load
+from tillhouse.sources.plain_tables import KeyedTable
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import VersionedTable
 
 _MEASURES = ("old_lines", "new_lines", "total_usd")
 
@@ -27,12 +28,12 @@ def refresh_daily_totals_for_late_rows(
     whether the newer batches left a day as it was ('kept'), changed it ('updated') or brought it in ('added').
     """
     shop = Shop(spark, source)
-    totals = VersionedTable(work_folder(spark, work_dir) / "daily_totals", keys=["order_day"])
+    totals = KeyedTable(work_folder(spark, work_dir) / "daily_totals", ["order_day"], part=F.col("order_day"))
     old_batches = shop.finished_batches(GOLD_STAGE)
-    records = with_membership(shop.records(), old_batches, "is_old")
 
-    def day_totals(rows: DataFrame) -> DataFrame:
-        lines = with_usd(rows.where(F.col("line_count") > 0), shop.rates())
+    def day_totals(bronze: DataFrame) -> DataFrame:
+        records = with_membership(with_order_time(flatten(bronze)), old_batches, "is_old")
+        lines = with_usd(records.where(F.col("line_count") > 0), shop.rates())
         return lines.groupBy("order_day").agg(
             sum_if(F.col("is_old"), "line_count").alias("old_lines"),
             sum_if(~F.col("is_old"), "line_count").alias("new_lines"),
@@ -40,20 +41,20 @@ def refresh_daily_totals_for_late_rows(
         )
 
     def add(load: Load) -> None:
-        totals.upsert(_add_to_stored(day_totals(load.rows), totals.read_before(load.number)), load.number)
+        with persisted(day_totals(load.rows)) as added:
+            totals.upsert(_add_to_stored(added, totals.read_around(added)) if totals.exists() else added, load.number)
 
-    ledger = BatchLedger(totals.folder)
-    ledger.process(records, add, only=old_batches)
-    ledger.process(records, add)
+    ledger = BatchLedger(totals.home)
+    ledger.process(shop.batches("bronze_orders"), add, only=old_batches)
+    ledger.process(shop.batches("bronze_orders"), add)
 
     change_kind = F.when(F.col("new_lines") == 0, "kept").when(F.col("old_lines") == 0, "added").otherwise("updated")
-    return (totals.read() if totals.exists() else day_totals(records)).withColumn("change_kind", change_kind)
+    stored = totals.read() if totals.exists() else day_totals(shop.table("bronze_orders"))
+    return stored.withColumn("change_kind", change_kind)
 
 
-def _add_to_stored(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _add_to_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
     """The new totals of the days in ``added``."""
-    if stored is None:
-        return added
     both = added.withColumn("is_touched", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     sums = (F.sum(name).alias(name) for name in _MEASURES)
     days = both.groupBy("order_day").agg(*sums, F.bool_or("is_touched").alias("is_touched"))

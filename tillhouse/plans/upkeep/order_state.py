@@ -6,27 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import ORDER_FIELDS, RECENCY, SILVER_STAGE
-from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.orders import having
+from tillhouse.functions.times import utc_day
+from tillhouse.operators.orders import flatten, having
 from tillhouse.operators.sequences import along_sequence
-from tillhouse.sources.folders import work_folder
-from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.ledger import BatchLedger, Load
+from tillhouse.sources.plain_tables import REMOVED, KeyedTable
+from tillhouse.sources.shop import CURRENT_ORDERS, Shop, Source
 
 # The stored table keeps the winning record's place in the topic, to compare later loads with it.
 _STATE_COLUMNS = (*RECENCY, *(field for field in ORDER_FIELDS if field != "order_id"))
 
 
-def merge_records(table: VersionedTable, records: DataFrame) -> None:
-    """Merge flattened records into a table with one row per order. Only the orders among them are written.
+def merge_records(table: KeyedTable, records: DataFrame, version: int | None = None) -> None:
+    """Merge flattened records into a table with one row per order, rewriting the days on which they were first seen.
 
     The newest record wins wherever it comes from, so loads may overlap, repeat and come in any order.
     """
     changed = _latest(having(records, "order_id").withColumn("first_seen", F.col("kafka_ts")))
-    if table.exists():
-        known = table.read().join(changed, "order_id", "left_semi")
-        changed = _latest(changed.unionByName(known))
-    table.upsert(changed)
+    if not table.exists():
+        table.upsert(changed, version)
+        return
+    with scratch_folder(records.sparkSession) as scratch:
+        changed = scratch.stage(changed)
+        # Finding the days reads two columns of the table; whole orders are read of those days only.
+        days = table.read().select("order_id", "first_seen").join(changed, "order_id", "left_semi")
+        known = table.read_around(days).join(changed, "order_id", "left_semi")
+        merged = _latest(changed.unionByName(known)).withColumn(REMOVED, F.lit(False))
+        table.upsert(merged.unionByName(known.withColumn(REMOVED, F.lit(True))), version)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -36,12 +43,21 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def upsert_current_orders(spark: SparkSession, source: Source, *, work_dir: str | None = None) -> DataFrame:
-    """Build the table of current orders in two loads: the batches finished for silver, then all others."""
+    """Merge new records into the table of current orders: first the batches finished for silver, then all others.
+
+    Jobs that count orders read this table instead of all of bronze if their source names it as ``current_orders``.
+    """
     shop = Shop(spark, source)
-    table = VersionedTable(work_folder(spark, work_dir) / "current_orders", keys=["order_id"])
-    records, finished = shop.records(), shop.finished_batches(SILVER_STAGE)
-    merge_records(table, lookup_join(records, finished, "batch_id", "left_semi"))
-    merge_records(table, lookup_join(records, finished, "batch_id", "left_anti"))
+    table = KeyedTable(work_folder(spark, work_dir) / CURRENT_ORDERS, ["order_id"], part=utc_day("first_seen"))
+
+    def merge(load: Load) -> None:
+        merge_records(table, flatten(load.rows), load.number + 1)
+
+    ledger = BatchLedger(table.home)
+    ledger.process(shop.batches("bronze_orders"), merge, only=shop.finished_batches(SILVER_STAGE))
+    ledger.process(shop.batches("bronze_orders"), merge)
+    if not table.exists():
+        merge_records(table, shop.records().limit(0))
     return table.read().select(*ORDER_FIELDS, "first_seen", F.col("kafka_ts").alias("last_seen"))
 
 

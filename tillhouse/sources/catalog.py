@@ -5,12 +5,15 @@ from __future__ import annotations
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import LOAD_ID, REMOVED, AppendTable, VersionedTable
+from tillhouse.sources.plain_tables import PlainTable
+from tillhouse.sources.tables import LOAD_ID, AppendTable
 
 ANALYSIS_NAMESPACE = "order_analysis"
 COUNTER_NAMESPACE = "order_counters"
+LAKE_NAMESPACE = "order_lake"
 
 
 def _quoted(identifier: str) -> str:
@@ -28,23 +31,17 @@ def _name_in(namespace: str, name: str, spark: SparkSession) -> str:
     return f"{database}.{_quoted(name)}"
 
 
-def publish(table: VersionedTable, namespace: str) -> None:
-    """Point ``namespace.<folder name>`` at the table's current version, creating the namespace if it is absent.
+def publish(table: PlainTable, namespace: str) -> None:
+    """Make ``namespace.<folder name>`` show the table under its present columns, creating the namespace if absent.
 
-    A table that is replaced whole becomes an external table, and one that is updated by key a view over its folders.
-    Either way the name moves from one complete version to the next, and no data is rewritten.
+    The name is a view over the table's path. Unlike a catalog table, it has no list of files that could go stale.
     """
-    spark = table.folder.spark
-    name = _name_in(namespace, table.folder.name, spark)
-    folders = [table.folder.absolute() / part.name for part in table.parts()]
-    schema = folders[0].read_schema().toNullable()
-    if table.keys:
-        rows = _current_rows_sql([folder.path for folder in folders], schema.names, table.keys)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+    spark, rows = table.folder.spark, table.read()
+    if rows.inputFiles():
+        query = f"SELECT {', '.join(map(_quoted, rows.columns))} FROM parquet.{_quoted(table.folder.absolute().path)}"
     else:
-        location = _literal(folders[0].path)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        query = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{rows.schema.toDDL()}>>))"
+    spark.sql(f"CREATE OR REPLACE VIEW {_name_in(namespace, table.folder.name, spark)} AS {query}")
 
 
 def publish_loads(table: AppendTable, namespace: str) -> None:
@@ -53,30 +50,28 @@ def publish_loads(table: AppendTable, namespace: str) -> None:
     The catalog cannot widen a column. So the name is a view, and each schema gets an external table behind it.
     """
     spark, schema, path = table.folder.spark, table.schema(), table.folder.absolute().path
-    stored = _name_in(namespace, f"{table.folder.name}_{zlib.crc32((path + schema.json()).encode()):08x}", spark)
     partitions = ", ".join(map(_quoted, (LOAD_ID, *table.partition_by)))
-    layout = f"USING parquet PARTITIONED BY ({partitions}) LOCATION {_literal(path)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({schema.toDDL()}) {layout}")
-    spark.catalog.recoverPartitions(stored)
+    selections = []
+    for stored, loads in table.readable_groups().items():
+        external = _name_in(namespace, f"{table.folder.name}_{zlib.crc32((path + stored.json()).encode()):08x}", spark)
+        layout = f"USING parquet PARTITIONED BY ({partitions}) LOCATION {_literal(path)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {external} ({stored.toDDL()}) {layout}")
+        spark.catalog.recoverPartitions(external)
+        columns = ", ".join(_as_field(field, stored) for field in schema if field.name != LOAD_ID)
+        of_loads = f" WHERE {LOAD_ID} IN ({', '.join(map(_literal, loads))})" if loads else ""
+        selections.append(f"SELECT {columns} FROM {external}{of_loads}")
     name = _name_in(namespace, table.folder.name, spark)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({LOAD_ID}) FROM {stored}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selections)}")
+
+
+def _as_field(field: StructField, stored: StructType) -> str:
+    value = _quoted(field.name) if field.name in stored.names else "NULL"
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
 
 
 def replace_and_publish(rows: DataFrame, folder: Folder, namespace: str) -> DataFrame:
     """Make rows, even none, the whole content of a published table, and return them as stored."""
-    table = VersionedTable(folder)
+    table = PlainTable(folder)
     table.replace(rows)
     publish(table, namespace)
     return table.read()
-
-
-def _current_rows_sql(paths: list[str], columns: list[str], keys: tuple[str, ...]) -> str:
-    listed = ", ".join(map(_quoted, columns))
-    if len(paths) == 1:
-        return f"SELECT {listed} FROM parquet.{_quoted(paths[0])}"
-    layers = " UNION ALL ".join(
-        f"SELECT {listed}, {REMOVED if layer else 'false'} AS {REMOVED}, {layer} AS layer FROM parquet.{_quoted(path)}"
-        for layer, path in enumerate(paths)
-    )
-    age = f"row_number() OVER (PARTITION BY {', '.join(map(_quoted, keys))} ORDER BY layer DESC)"
-    return f"SELECT {listed} FROM (SELECT *, {age} AS age FROM ({layers})) WHERE age = 1 AND NOT {REMOVED}"

@@ -55,8 +55,16 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def size_in_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Folder) -> None:
+        """Give this folder or file a new path, which must be free."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} was written by another job")
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -86,16 +94,27 @@ class Folder:
     def read_schema(self, name: str = _SCHEMA_FILE) -> StructType:
         return StructType.fromJson(json.loads(self.read_text(name)))
 
+    def has_schema(self) -> bool:
+        """Whether this folder was written by ``write_rows``."""
+        return (self / _SCHEMA_FILE).exists()
+
     def read_rows(self, name: str) -> DataFrame:
         """The rows that ``write_rows`` stored under a name, with their columns in the written order."""
         schema = (self / name).read_schema()
         return self.spark.read.schema(schema).parquet((self / name).path).select(*schema.names)
 
-    def write_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add a Parquet folder that appears whole or not at all. Each task writes a file for each partition it has."""
+    def write_rows(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), partitions: Sequence[str] = ()
+    ) -> None:
+        """Add a Parquet folder that appears whole or not at all. Each task writes a file for each partition it has.
+
+        The folders named in ``partitions`` are made even if no row goes there.
+        """
         with self.adding(name) as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             draft.write_text(_SCHEMA_FILE, rows.schema.json())
+            for partition in partitions:
+                (draft / partition).create()
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows to a new table in this folder and read them back.
@@ -109,16 +128,13 @@ class Folder:
     @contextmanager
     def adding(self, name: str) -> Iterator[Folder]:
         """Yield a hidden location to write to, which takes the new name once the block has succeeded."""
-        draft, target = OwnFolder.reserve(self, f"_draft-{uuid.uuid4().hex}"), self / name
+        draft = OwnFolder.reserve(self, f"_draft-{uuid.uuid4().hex}")
         try:
             yield draft
-            if target.exists():
-                raise FileExistsError(f"{target.path} was written by another job")
+            draft.move_to(self / name)
         except Exception:
             draft.remove()
             raise
-        if not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {draft.path} to {target.path}")
 
 
 class OwnFolder(Folder):

@@ -7,10 +7,14 @@ from tillhouse.sources.tables import AppendTable, TimedTable
 
 
 class Lakehouse:
-    """One place for the names and layouts of the tables under a folder, so that writers and readers agree."""
+    """One place for the names and layouts of the tables under a folder, so that writers and readers agree.
 
-    def __init__(self, folder: Folder):
+    With a ``namespace``, each ETL stage publishes its table there.
+    """
+
+    def __init__(self, folder: Folder, namespace: str | None = None):
         self.folder = folder
+        self.namespace = namespace
         self.bronze = TimedTable(folder / "bronze", "kafka_ts", partition_by=["arrival_day"])
         self.quarantine = TimedTable(folder / "quarantined_frames", "kafka_ts")
         self.silver = AppendTable(folder / "silver", partition_by=["order_day"])

@@ -1,8 +1,8 @@
-"""Hands each stored batch to a job exactly once, without deleting it from the job's input."""
+"""Hands each stored row to a job exactly once, without deleting it from the job's input or reading it again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,13 +13,33 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.folders import Folder, persisted
 from tillhouse.sources.tables import AppendTable
 
-# Up to this many batch ids are handed to the scan as a filter, which skips row groups. More are joined.
-_MAX_LISTED_BATCHES = 256
+FILE = "input_file"
+
+# An entry stands for the rows that one file holds of one batch. They are taken by the entry's load, or wait for a later
+# one, or were taken before from a file that has since been rewritten.
+_ENTRY = [FILE, "batch_id"]
+_TAKEN, _WAITING, _MOVED = "taken", "waiting", "moved"
+
+
+class ChangedBatchError(RuntimeError):
+    """A finished batch came again with another number of rows, and there is no telling which of them are new."""
+
+
+@dataclass(frozen=True)
+class BatchInput:
+    """Rows with their ``batch_id`` and ``FILE``, and the names of all files. Input that is no folder has none."""
+
+    rows: DataFrame
+    files: frozenset[str] = frozenset()
+
+    def of_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the files. The others are not opened."""
+        return self.rows if self.files <= set(files) else self.rows.where(F.col(FILE).isin(list(files)))
 
 
 @dataclass(frozen=True)
 class Load:
-    """The batches that a job takes in one go. A load that was interrupted comes again with the same number and rows."""
+    """The rows that a job takes in one go. A load that was interrupted comes again with the same number and rows."""
 
     rows: DataFrame
     number: int
@@ -27,59 +47,117 @@ class Load:
 
 
 class BatchLedger:
-    """The record of which batches have gone into a table, kept inside that table's folder.
+    """The record of which files and batches have gone into a table, kept in a folder of that table.
+
+    A load's rows are first claimed, then written by the job under the load's number, and only then marked as finished.
+    Wherever a run stops, the next finds the open claim and completes it. A table has one ledger for each ``feed``.
 
-    A load's batches are first claimed, then written by the job under the load's number, and only then marked as
-    finished. Wherever a run stops, the next finds the open claim and completes it. Batches must be whole once they
-    are visible in the input. A table with several inputs has one ledger for each ``feed``.
+    Only files that the ledger does not know are read. Late rows of a finished batch are taken like any others, and a
+    batch whose files were rewritten is recognised by its number of rows.
     """
 
     def __init__(self, table_folder: Folder, feed: str = "main"):
-        self._claims = AppendTable(table_folder / "_ledger" / feed / "claimed")
+        self._entries = AppendTable(table_folder / "_ledger" / feed / "entries")
         self._finished = table_folder / "_ledger" / feed / "finished"
 
-    def _finished_count(self) -> int:
-        return sum(name.isdigit() for name in self._finished.names())
-
     def process(
         self,
-        rows: DataFrame,
+        source: BatchInput,
         write: Callable[[Load], object],
         skip: DataFrame | None = None,
         only: DataFrame | None = None,
     ) -> None:
-        """Call ``write`` for an interrupted load, if there is one, and then for a load of all new batches, if any.
+        """Call ``write`` for an interrupted load, if there is one, and then for a load of all new rows, if any.
 
-        A new load takes no batch id that ``skip`` holds, and with ``only`` no others than it holds.
+        A new load takes no batch whose id is among the distinct ones of ``skip``, and with ``only`` none but those.
         """
         number = self._finished_count()
-        if self._claims.has_load(number):
-            self._complete(self._claims.read_load(number), number, rows, write)
+        if self._entries.has_load(number):
+            self._resume(number, source, write)
             number += 1
-        pending = everything = rows.groupBy("batch_id").agg(F.count("*").alias("row_count"))
-        if number:
-            pending = pending.join(self._claims.read(), "batch_id", "left_anti")
-        if skip is not None:
-            pending = pending.join(skip, "batch_id", "left_anti")
-        if only is not None:
-            pending = pending.join(only, "batch_id", "left_semi")
-        with persisted(pending):
-            self._complete(pending, number, rows, write, takes_all=pending is everything)
-
-    def _complete(
-        self, claim: DataFrame, number: int, rows: DataFrame, write: Callable[[Load], object], takes_all: bool = False
-    ) -> None:
-        batch_count, row_count = claim.agg(F.count("*"), F.sum("row_count")).first()
-        if not batch_count:
-            return
-        self._claims.append(claim.hint("rebalance"), number)
-        if not takes_all:
-            rows = _of_batches(rows, self._claims.read_load(number).select("batch_id"), batch_count)
-        write(Load(rows, number, row_count))
-        self._finished.write_text(str(number), datetime.now(UTC).isoformat())
 
+        entries = self._open_entries(source) if number else _census(source.rows)
+        for batches, is_listed in ((skip, False), (only, True)):
+            if batches is not None:
+                entries = entries.join(batches.withColumn("is_listed", F.lit(True)), "batch_id", "left")
+                must_wait = (F.col("state") == _TAKEN) & (F.col("is_listed").isNotNull() != is_listed)
+                entries = entries.withColumn("state", F.when(must_wait, _WAITING).otherwise(F.col("state")))
+                entries = entries.drop("is_listed")
+        with persisted(entries.where(F.col("is_new") | (F.col("state") == _TAKEN))) as claim:
+            self._complete(claim, number, source, write)
+
+    def finished_batches(self) -> DataFrame:
+        """``batch_id`` and ``record_count`` of all that finished loads have taken."""
+        if not (count := self._finished_count()):
+            return self._finished.spark.createDataFrame([], "batch_id string, record_count long")
+        taken = self._entries.read(range(count)).where(F.col("state") == _TAKEN)
+        return taken.groupBy("batch_id").agg(F.sum("row_count").alias("record_count"))
 
-def _of_batches(rows: DataFrame, batches: DataFrame, batch_count: int) -> DataFrame:
-    if batch_count > _MAX_LISTED_BATCHES:
-        return lookup_join(rows, batches, "batch_id", "left_semi")
-    return rows.where(F.col("batch_id").isin([row.batch_id for row in batches.collect()]))
+    def _finished_count(self) -> int:
+        return sum(name.isdigit() for name in self._finished.names())
+
+    def _open_entries(self, source: BatchInput) -> DataFrame:
+        """The entries of the new files, and those of known files that are still waiting."""
+        known = self._entries.read()
+        seen = {file for (file,) in known.select(FILE).distinct().collect()}
+        is_present = ~F.col(FILE).isin(list(seen - source.files))
+        settled = known.where(F.col("state") != _WAITING)
+        waiting = known.where(is_present & (F.col("state") == _WAITING)).join(settled, _ENTRY, "left_anti")
+        new = _census(source.of_files(source.files - seen))
+        if not seen <= source.files:
+            weight = (F.col("state") == _TAKEN).cast("int") - is_present.cast("int")
+            lost = settled.groupBy("batch_id").agg(F.sum(F.col("row_count") * weight).alias("lost_rows"))
+            new = _with_moves(new, lost.where("lost_rows > 0"))
+            if not source.files:
+                new = new.where(F.col("state") != _MOVED)
+        return new.unionByName(waiting.withColumns({"state": F.lit(_TAKEN), "is_new": F.lit(False)}))
+
+    def _complete(self, claim: DataFrame, number: int, source: BatchInput, write: Callable[[Load], object]) -> None:
+        is_taken = F.col("state") == _TAKEN
+        files, row_count, takes_whole_files = claim.agg(
+            F.collect_set(F.when(is_taken, F.col(FILE))),
+            F.sum(F.when(is_taken, F.col("row_count"))),
+            F.bool_and(is_taken & F.col("is_new")),
+        ).first()
+        if takes_whole_files is None:
+            return
+        self._entries.append(claim.select(*_ENTRY, "row_count", "state").hint("rebalance"), number)
+        rows = source.of_files(files)
+        if not takes_whole_files or (number and not source.files):
+            rows = lookup_join(rows, self._taken(number).select(*_ENTRY), _ENTRY, "left_semi")
+        self._finish(Load(rows.drop(FILE), number, row_count or 0), write)
+
+    def _resume(self, number: int, source: BatchInput, write: Callable[[Load], object]) -> None:
+        taken = self._taken(number)
+        files, row_count = taken.agg(F.collect_set(FILE), F.sum("row_count")).first()
+        if set(files) <= source.files:
+            rows = lookup_join(source.of_files(files), taken.select(*_ENTRY), _ENTRY, "left_semi")
+        else:
+            rows = lookup_join(source.rows, taken.select("batch_id").distinct(), "batch_id", "left_semi")
+            if rows.count() != row_count:
+                raise ChangedBatchError(f"the batches of the interrupted load {number} have changed")
+        self._finish(Load(rows.drop(FILE), number, row_count or 0), write)
+
+    def _taken(self, number: int) -> DataFrame:
+        return self._entries.read_load(number).where(F.col("state") == _TAKEN)
+
+    def _finish(self, load: Load, write: Callable[[Load], object]) -> None:
+        if load.row_count:
+            write(load)
+        self._finished.write_text(str(load.number), datetime.now(UTC).isoformat())
+
+
+def _census(rows: DataFrame) -> DataFrame:
+    entries = rows.groupBy(*_ENTRY).agg(F.count("*").alias("row_count"))
+    return entries.withColumns({"state": F.lit(_TAKEN), "is_new": F.lit(True)})
+
+
+def _with_moves(new: DataFrame, lost: DataFrame) -> DataFrame:
+    """Mark the new entries of the batches that have ``lost_rows``, which were taken from files that are gone."""
+    found = new.groupBy("batch_id").agg(F.sum("row_count").alias("found_rows")).join(lost, "batch_id")
+    if changed := found.where("found_rows != lost_rows").first():
+        raise ChangedBatchError(
+            f"batch {changed.batch_id!r} was rewritten with {changed.found_rows} rows in place of {changed.lost_rows}"
+        )
+    state = F.when(F.col("lost_rows").isNull(), _TAKEN).otherwise(_MOVED)
+    return new.join(lost, "batch_id", "left").withColumn("state", state).drop("lost_rows")

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.functions.avro import AvroType
-from tillhouse.functions.schemas import widen
+from tillhouse.functions.schemas import DEFAULT, Settlement, widen
 from tillhouse.sources.naming import standard_name
 
+log = logging.getLogger(__name__)
+
+
+def _keep_old(old: DataType, new: DataType) -> DataType:
+    return old
+
 
 @dataclass(frozen=True)
 class SchemaVersion:
@@ -20,6 +27,14 @@ class SchemaVersion:
     version_no: int
     record: AvroType
 
+    @property
+    def fields(self) -> StructType:
+        """The record's fields, with their defaults."""
+        defaults = {name: {DEFAULT: value} for name, value in self.record.defaults.items() if value is not None}
+        return StructType(
+            [StructField(name, node.spark_type, True, defaults.get(name)) for name, node in self.record.fields.items()]
+        )
+
 
 @dataclass(frozen=True)
 class Registry:
@@ -29,9 +44,21 @@ class Registry:
 
     @classmethod
     def load(cls, schema_versions: DataFrame) -> Registry:
-        """Read the registry table. It has one row per schema ever released, and plans are built from it."""
-        rows = sorted(schema_versions.select("version_no", "schema_id", "schema_json").collect())
-        return cls(tuple(SchemaVersion(schema_id, number, _read_schema(text)) for number, schema_id, text in rows))
+        """Read the registry table. It has one row per schema ever released, and plans are built from it.
+
+        A schema that cannot be decoded, or whose shape contradicts earlier ones, counts as not registered. Only its own
+        frames are set aside.
+        """
+        versions, rows = (), schema_versions.select("version_no", "schema_id", "schema_json").collect()
+        for number, schema_id, text in sorted(rows):
+            try:
+                extended = (*versions, SchemaVersion(schema_id, number, _read_schema(text)))
+                cls(extended).record_type(StructType())
+            except ValueError as error:
+                log.warning("schema %d is left out: %s", schema_id, error)
+            else:
+                versions = extended
+        return cls(versions)
 
     def version(self, version_no: int | None = None) -> SchemaVersion:
         """The version with the given number, by default the newest."""
@@ -44,9 +71,9 @@ class Registry:
     def writers(self) -> dict[int, AvroType]:
         return {version.schema_id: version.record for version in self.versions}
 
-    def record_type(self, base: StructType) -> StructType:
+    def record_type(self, base: StructType, settle: Settlement = _keep_old) -> StructType:
         """``base``, extended to hold a record of any registered version. The decoder converts values to this type."""
-        return reduce(partial(widen, convertible=True), (version.record.spark_type for version in self.versions), base)
+        return reduce(partial(widen, settle=settle), (version.record.spark_type for version in self.versions), base)
 
 
 def _read_schema(text: str) -> AvroType:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_day
+from tillhouse.functions.values import item_count
 from tillhouse.operators import dimensions
 from tillhouse.operators.enrichment import with_usd
 from tillhouse.operators.orders import current_orders, flatten, with_order_time
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.ledger import FILE, BatchInput
 from tillhouse.sources.naming import with_standard_names
 from tillhouse.sources.registry import Registry
 from tillhouse.sources.streams import CATCH_UP, Pace, parquet_stream
@@ -28,13 +31,20 @@ _IN_CATALOG = "table:"
 # Tables that may gain columns over time.
 EVOLVING_TABLES = ("bronze_orders", "legacy_lines")
 
+# If a source names the table that ``upsert_current_orders`` keeps, jobs take their orders from there.
+CURRENT_ORDERS = "current_orders"
+
+_FRAMES = (
+    "record_key binary, frame binary, topic string, kafka_partition int, kafka_offset bigint, "
+    "kafka_ts timestamp, timestamp_type int"
+)
+
 # Tables whose layout is fixed.
 FIXED_SCHEMAS = {
-    "order_frames": (
-        "record_key binary, frame binary, topic string, kafka_partition int, kafka_offset bigint, "
-        "kafka_ts timestamp, timestamp_type int"
-    ),
+    "order_frames": _FRAMES,
+    "rollout_frames": _FRAMES,
     "schema_versions": "schema_id bigint, version_no int, schema_json string",
+    "schema_registrations": "schema_id bigint, version_no int, schema_json string, registered_at timestamp",
     "processed_batches": "batch_id string, stage_no int, finished_at timestamp",
     "products": "product_no string, product_name string, unit_price double, category string",
     "crypto_rates": "crypto_currency string, usd_rate double",
@@ -58,7 +68,16 @@ def table_paths(folder: str) -> dict[str, str]:
 
 def _known_schema(name: str, location: Folder) -> str | StructType | None:
     """A table's fixed schema or the one recorded beside its files, which spares reading every file's footer."""
-    return FIXED_SCHEMAS.get(name) or AppendTable(location).schema()
+    if name in FIXED_SCHEMAS:
+        return FIXED_SCHEMAS[name]
+    return location.read_schema() if location.has_schema() else AppendTable(location).schema()
+
+
+def _refuse_hidden_rows(location: Folder) -> None:
+    """Spark reads a folder as empty if its files lie in subfolders that are no partitions."""
+    for name in [] if location.is_file() else location.names():
+        if not (name.startswith(("_", ".")) or "=" in name or name.endswith(".parquet") or (location / name).is_file()):
+            raise ValueError(f"{location.path} is no Parquet table: its folder {name} is not a partition")
 
 
 class Shop:
@@ -73,39 +92,60 @@ class Shop:
         self.tables = source if isinstance(source, Mapping) else table_paths(source)
         self._snapshots: dict[str, DataFrame] = {}
 
+    def with_table(self, name: str, location: Folder) -> Shop:
+        """The same shop with one table read from another folder, such as one that an earlier step has written."""
+        return Shop(self.spark, {**self.tables, name: location.path})
+
     def table(self, name: str) -> DataFrame:
         """One of the shop's tables, under the library's column names."""
-        if name in self._snapshots:
-            return self._snapshots[name]
-        given = self._locate(name, self.spark.read)
-        if isinstance(given, Folder):
-            given = self._reader(name, given).parquet(given.path).drop(LOAD_ID)
-        rows = with_standard_names(given)
-        if name in EVOLVING_TABLES:
-            self._snapshots[name] = rows
-        return rows
+        return self._open(name).drop(FILE)
+
+    def batches(self, name: str) -> BatchInput:
+        """``table`` as input for a ledger, which can skip known files if the table is given by its path."""
+        rows = self._open(name)
+        if FILE not in rows.columns:
+            return BatchInput(rows.withColumn(FILE, F.lit("")))
+        # A file's metadata spells a path without an authority with one slash.
+        return BatchInput(rows, frozenset(re.sub(r"^(\w+):///", r"\1:/", file) for file in rows.inputFiles()))
 
     def stream(self, name: str, pace: Pace = CATCH_UP) -> DataFrame:
         """``table`` as a stream."""
         given = self._locate(name, self.spark.readStream)
         if isinstance(given, Folder):
-            schema = _known_schema(name, given) or self._reader(name, given).parquet(given.path).schema
+            schema = _known_schema(name, given) or self._scan(name, given).drop(FILE).schema
             given = parquet_stream(given, schema, pace).drop(LOAD_ID)
         if not given.isStreaming:
             raise ValueError(f"{name} must be a path, a catalog table or a streaming DataFrame")
         return with_standard_names(given)
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self._snapshots:
+            return self._snapshots[name]
+        given = self._locate(name, self.spark.read)
+        rows = with_standard_names(self._scan(name, given) if isinstance(given, Folder) else given)
+        if name in EVOLVING_TABLES:
+            self._snapshots[name] = rows
+        return rows
+
     def _locate(self, name: str, catalog: DataFrameReader | DataStreamReader) -> Folder | DataFrame:
         given = self.tables[name]
         if isinstance(given, DataFrame):
             return given
         if str(given).startswith(_IN_CATALOG):
             return catalog.table(given.removeprefix(_IN_CATALOG))
-        return Folder(self.spark, str(given))
-
-    def _reader(self, name: str, location: Folder) -> DataFrameReader:
+        location = Folder(self.spark, str(given))
+        _refuse_hidden_rows(location)
+        return location
+
+    def _scan(self, name: str, location: Folder) -> DataFrame:
+        """The rows at a path. Those of an evolving table come with the name of their file."""
+        file = [F.col("_metadata.file_path").alias(FILE)] if name in EVOLVING_TABLES else []
+        if name not in FIXED_SCHEMAS and (loads := AppendTable(location)).schema():
+            return loads.read(extra=file)
         schema = _known_schema(name, location)
-        return self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        columns = schema.names if isinstance(schema, StructType) else ["*"]
+        return reader.parquet(location.path).select(*columns, *file).drop(LOAD_ID)
 
     def records(self) -> DataFrame:
         """Every bronze row, repeats included, with the order's fields, ``order_ts`` and ``order_day`` as columns."""
@@ -123,10 +163,13 @@ class Shop:
         """Each order once, in its latest state: ``order_id`` and the named columns.
 
         Besides the order's fields these may be ``order_ts``, ``order_day``, ``total_amount_usd`` and ``line_count``.
-        Only what is named goes through the shuffle.
+        Only what is named goes through the shuffle, and nothing does if the shop has a table of current orders.
         """
         fields = dict.fromkeys(field for column in columns for field in _DERIVED_FROM.get(column, (column,)))
-        orders = current_orders(self.records(), *fields)
+        if CURRENT_ORDERS in self.tables:
+            orders = with_order_time(self.table(CURRENT_ORDERS)).withColumn("line_count", item_count())
+        else:
+            orders = current_orders(self.records(), *fields)
         if "order_day" in columns:
             orders = orders.withColumn("order_day", utc_day("order_ts"))
         if "total_amount_usd" in columns:
@@ -148,8 +191,8 @@ class Shop:
     def verdicts(self) -> DataFrame:
         return dimensions.verdicts(self.table("fraud_reviews"))
 
-    def registry(self) -> Registry:
-        return Registry.load(self.table("schema_versions"))
+    def registry(self, name: str = "schema_versions") -> Registry:
+        return Registry.load(self.table(name))
 
     def finished_batches(self, stage_no: int) -> DataFrame:
         """The distinct batch ids that the log names for an ETL stage."""

@@ -1,40 +1,36 @@
-"""Conventions that make writes to plain Parquet folders safe to repeat.
+"""Parquet tables that grow by named loads.
 
-Every write has a name, lands in a new subfolder of that name, and appears whole or not at all. A write whose name is
-already there is skipped, so a job that is stopped and run again neither loses nor repeats rows. Each table has one
-writer at a time.
+A load lands in a new subfolder of its name, and appears whole or not at all. A load whose name is already there is
+skipped, so a job that is stopped and run again neither loses nor repeats rows. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.schemas import widen
-from tillhouse.sources.folders import Folder, OwnFolder, scratch_folder
+from tillhouse.functions.schemas import Settlement, conformed, reads_as, widen
+from tillhouse.sources.folders import Folder
 
 LOAD_ID = "load_id"
 
-# Boolean column of an upsert: true takes the row's key out of the table.
-REMOVED = "is_removed"
-
 
 class AppendTable:
     """A table that grows by named loads, laid out as ``load_id=<name>/<partition>=<value>/``.
 
     Its schema is recorded beside the data and grows with the loads: earlier rows read null in new fields, and their
-    numbers are widened on reading.
+    numbers are widened on reading. Any other change of type is refused, unless there is a way to ``settle`` it.
     """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), settle: Settlement | None = None):
         self.folder = folder
         self.partition_by = tuple(partition_by)
+        self._settle = settle
         self._schemas = folder / "_schemas"
 
     def _schema_files(self) -> list[str]:
@@ -47,13 +43,8 @@ class AppendTable:
 
     def declare(self, schema: StructType) -> None:
         """Create the table if it is absent, and extend its schema to hold rows of the given one."""
-        stored = StructType(
-            [field for field in schema if field.name not in self.partition_by]
-            + [StructField(LOAD_ID, StringType())]
-            + [schema[name] for name in self.partition_by]
-        )
         known = self.schema() or StructType()
-        merged = widen(known, stored, self.folder.name)
+        merged = widen(known, self._with_load_id(schema), self.folder.name, self._settle)
         if merged != known:
             self._schemas.write_text(f"{len(self._schema_files()):06d}.json", merged.json())
 
@@ -64,6 +55,11 @@ class AppendTable:
     def has_load(self, load: str | int) -> bool:
         return self._load_folder(load).exists()
 
+    def partitions_of(self, loads: Iterable[str | int]) -> list[str]:
+        """The values that some loads have in the first partition column, as their folders spell them."""
+        folders = (name for load in loads for name in self._load_folder(load).names())
+        return sorted({name.partition("=")[2] for name in folders if "=" in name})
+
     def row_count(self, load: str | int) -> int:
         """The number of rows in a load, from the files' footers."""
         reader = self.folder.spark.read.schema(f"{LOAD_ID} string").option("recursiveFileLookup", True)
@@ -80,197 +76,74 @@ class AppendTable:
     def read_load(self, load: str | int) -> DataFrame:
         return self.folder.read_rows(self._load_folder(load).name)
 
-    def read(self, loads: Sequence[str | int] | None = None) -> DataFrame:
-        """The whole table, or only the named loads without listing the files of the others."""
-        spark, schema = self.folder.spark, self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"no table at {self.folder.path}")
-        folders = [self.folder] if loads is None else [self._load_folder(load) for load in loads]
-        if not folders:
-            return spark.createDataFrame([], schema).drop(LOAD_ID)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).drop(LOAD_ID)
-
-    def _load_folder(self, load: str | int) -> Folder:
-        return self.folder / f"{LOAD_ID}={load}"
-
-
-class TimedTable(AppendTable):
-    """An append table that notes each load's latest time, so that looking back touches recent loads only.
-
-    Times are given and returned as microseconds since the epoch.
-    """
-
-    def __init__(self, folder: Folder, time_column: str, partition_by: Sequence[str] = ()):
-        super().__init__(folder, partition_by)
-        self.time_column = time_column
-
-    def _latest_times(self, without: str | int | None = None) -> dict[str, int]:
-        notes = self.folder / "_latest"
-        noted = dict(name.split("@") for name in notes.names() if "@" in name)
-        loads = [load for load in self.loads() if load != str(without)]
-        for load in loads:
-            if load not in noted:
-                latest = self.read_load(load).agg(F.unix_micros(F.max(self.time_column))).first()[0]
-                noted[load] = "" if latest is None else str(latest)
-                notes.write_text(f"{load}@{noted[load]}", "")
-        return {load: int(noted[load]) for load in loads if noted[load]}
-
-    def latest_time(self) -> int | None:
-        return max(self._latest_times().values(), default=None)
-
-    def since(self, start: int | None, without: str | int | None = None) -> DataFrame | None:
-        """The rows from ``start`` on, apart from those of load ``without``. None if no load reaches that time."""
-        if start is None:
-            return None
-        loads = [load for load, latest in self._latest_times(without).items() if latest >= start]
-        return self.read(loads).where(F.col(self.time_column) >= F.timestamp_micros(F.lit(start))) if loads else None
-
+    def read(self, loads: Sequence[str | int] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+        """The whole table, or only the named loads without listing the files of the others.
 
-def earliest_time(rows: DataFrame, column: str) -> int | None:
-    """The least time in a column, in the form that ``TimedTable.since`` takes."""
-    return rows.agg(F.unix_micros(F.min(column))).first()[0]
+        ``extra`` columns are computed right at the scan, where they may use the files' metadata.
+        """
+        schema, parts = self.schema(), []
+        for stored, names in self.readable_groups(loads).items():
+            scan = self._scan(names, stored)
+            parts.append(scan.select(*(["*"] if stored == schema else conformed(scan, stored, schema)), *extra))
+        return reduce(DataFrame.unionByName, parts).drop(LOAD_ID)
 
+    def readable_groups(self, loads: Sequence[str | int] | None = None) -> dict[StructType, Sequence[str | int] | None]:
+        """The loads, None standing for all, by the schema under which their files can be opened.
 
-class Part(NamedTuple):
-    """A folder of a versioned table. It holds the changes of versions ``first`` to ``last``; from 0 on, all rows."""
-
-    last: int
-    first: int
+        That is the table's own schema, except after a change of type that the Parquet reader cannot make.
+        """
+        history = [self._schemas.read_schema(name) for name in self._schema_files()]
+        if not history:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        schema, groups = history[-1], defaultdict(list)
+        if not all(reads_as(earlier, schema) for earlier in history):
+            for load in self.loads() if loads is None else loads:
+                stored = self._with_load_id(self._load_folder(load).read_schema().toNullable())
+                groups[schema if reads_as(stored, schema) else stored].append(load)
+        return groups or {schema: loads}
+
+    def _with_load_id(self, schema: StructType) -> StructType:
+        return StructType(
+            [field for field in schema if field.name not in self.partition_by]
+            + [StructField(LOAD_ID, StringType())]
+            + [schema[name] for name in self.partition_by]
+        )
 
-    @property
-    def name(self) -> str:
-        return f"versions-{self.first}-{self.last}"
+    def _scan(self, loads: Sequence[str | int] | None, schema: StructType) -> DataFrame:
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        folders = [self.folder] if loads is None else map(self._load_folder, loads)
+        return reader.parquet(*(folder.path for folder in folders))
 
+    def _load_folder(self, load: str | int) -> Folder:
+        return self.folder / f"{LOAD_ID}={load}"
 
-class VersionedTable:
-    """A table whose content is replaced, or updated by key, in numbered versions.
 
-    An update writes the changed rows only, and readers lay them over the last full copy. After ``max_parts`` updates
-    they are folded into one, and into a new full copy once they have reached a quarter of its size.
+class TimedTable(AppendTable):
+    """An append table that notes each load's span of time, so that looking back opens only the loads concerned.
 
-    Folders that the last ``keep_versions`` versions no longer need are removed if this object wrote them. Those of
-    earlier runs stay for the storage's retention rules; ``superseded`` lists them.
+    Times are given as microseconds since the epoch.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        max_parts: int = 8,
-        keep_versions: int = 16,
+        self, folder: Folder, time_column: str, partition_by: Sequence[str] = (), settle: Settlement | None = None
     ):
-        self.folder = folder
-        self.keys = tuple(keys)
-        self.partition_by = tuple(partition_by)
-        self.max_parts = max_parts
-        self.keep_versions = keep_versions
-        self._written: dict[Part, OwnFolder] = {}
-
-    def _stored_parts(self) -> list[Part]:
-        matches = (re.fullmatch(r"versions-(\d+)-(\d+)", name) for name in self.folder.names())
-        return sorted(Part(first=int(match[1]), last=int(match[2])) for match in matches if match)
-
-    def parts(self, before: int | None = None) -> list[Part]:
-        """The folders that make up the table, oldest first, as it is now or as it was before a version."""
-        return _chain([part for part in self._stored_parts() if before is None or part.last < before])
-
-    def next_version(self) -> int:
-        stored = self._stored_parts()
-        return stored[-1].last + 1 if stored else 0
-
-    def exists(self) -> bool:
-        return self.next_version() > 0
-
-    def read(self) -> DataFrame:
-        parts = self.parts()
-        if not parts:
-            raise FileNotFoundError(f"no table at {self.folder.path}")
-        return self._read_parts(parts)
-
-    def read_before(self, version: int) -> DataFrame | None:
-        """The table as it was before a version was written, or None if it did not exist."""
-        parts = self.parts(version)
-        return self._read_parts(parts) if parts else None
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Make rows the table's whole content. Returns False, without reading them, if the version is stored."""
-        version = self._claim(version)
-        if version is not None:
-            self._write(Part(first=0, last=version), rows)
-        return version is not None
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Insert, update or remove one row per key. Returns False, without reading them, if the version is stored."""
-        version = self._claim(version)
-        if version is None:
-            return False
-        changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        parts = self.parts()
-        if not parts:
-            self._write(Part(first=0, last=version), _without_removed(changes))
-        elif len(parts) <= self.max_parts:
-            self._write(Part(first=version, last=version), changes)
-        else:
-            with scratch_folder(self.folder.spark) as scratch:
-                self._fold(parts, scratch.stage(changes), version)
-        return True
-
-    def superseded(self) -> list[Part]:
-        """The stored folders that none of the last ``keep_versions`` versions needs."""
-        stored = self._stored_parts()
-        kept_ends = range(max(len(stored) - self.keep_versions, 0), len(stored))
-        needed = {part for end in kept_ends for part in _chain(stored[: end + 1])}
-        return [part for part in stored if part not in needed]
-
-    def _claim(self, version: int | None) -> int | None:
-        free = self.next_version()
-        if version is None:
-            return free
-        return version if version >= free else None
-
-    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        base, *updates = (self.folder.read_rows(part.name) for part in parts)
-        return self._apply(base, self._newest(updates)) if updates else base
-
-    def _newest(self, updates: Sequence[DataFrame]) -> DataFrame:
-        if len(updates) == 1:
-            return updates[0]
-        ranked = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(updates)))
-        values = F.struct(*(name for name in updates[0].columns if name not in self.keys))
-        return ranked.groupBy(*self.keys).agg(F.min_by(values, "_age").alias("_row")).select(*self.keys, "_row.*")
-
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return unchanged.unionByName(_without_removed(changes))
-
-    def _fold(self, parts: Sequence[Part], changes: DataFrame, version: int) -> None:
-        base, *updates = (self.folder.read_rows(part.name) for part in parts)
-        base_size, *update_sizes = ((self.folder / part.name).size_in_bytes() for part in parts)
-        folded = self._newest([*updates, changes])
-        if updates and 4 * sum(update_sizes) < base_size:
-            self._write(Part(first=parts[1].first, last=version), folded)
-        else:
-            self._write(Part(first=0, last=version), self._apply(base, folded))
-
-    def _write(self, part: Part, rows: DataFrame) -> None:
-        own = OwnFolder.reserve(self.folder, part.name)
-        self.folder.write_rows(part.name, rows, self.partition_by)
-        self._written[part] = own
-        if len(self._written) > self.keep_versions:
-            for old in self._written.keys() & self.superseded():
-                self._written.pop(old).remove()
-
-
-def _chain(stored: Sequence[Part]) -> list[Part]:
-    """The newest of the sorted parts and those it builds on, oldest first."""
-    chain: list[Part] = []
-    for part in reversed(stored):
-        if not chain or part.last < chain[0].first:
-            chain.insert(0, part)
-    return chain
-
-
-def _without_removed(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(REMOVED)).drop(REMOVED)
+        super().__init__(folder, partition_by, settle)
+        self.time_column = time_column
+        self._spans: dict[str, list[int]] = {}
+
+    def between(self, first: int, last: int) -> DataFrame | None:
+        """The rows from ``first`` through ``last``, or None if no load reaches into that time."""
+        self._note_spans()
+        loads = [load for load, span in self._spans.items() if span and span[0] <= last and span[1] >= first]
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first, last))
+        return self.read(loads).where(F.col(self.time_column).between(*bounds)) if loads else None
+
+    def _note_spans(self) -> None:
+        notes = self.folder / "_spans"
+        if not self._spans:
+            noted = (name.split("@") for name in notes.names() if not name.startswith("_"))
+            self._spans = {load: list(map(int, span)) for load, *span in noted}
+        for load in set(self.loads()) - self._spans.keys():
+            span = self.read_load(load).agg(*(F.unix_micros(end(self.time_column)) for end in (F.min, F.max))).first()
+            self._spans[load] = [bound for bound in span if bound is not None]
+            notes.write_text("@".join(map(str, (load, *self._spans[load]))), "")

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import HIGH_VALUE_LIMIT, HOURLY_LIMIT
-from tillhouse.functions.times import clock_hour
+from tillhouse.functions.times import clock_hour, utc_day
 from tillhouse.operators.enrichment import with_usd
 from tillhouse.operators.orders import having
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import persisted, work_folder
+from tillhouse.sources.plain_tables import KeyedTable
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import VersionedTable
 from tillhouse.streaming.dedup import first_sightings
-from tillhouse.streaming.runtime import keep_current, wait_for
+from tillhouse.streaming.runtime import drain, for_each_batch, keep_current, wait_for
 
 REQUIRED_FIELDS = ("order_id", "order_date", "customer_id", "shipping_address", "total_amount")
 
@@ -37,7 +37,8 @@ def stream_fraud_alerts(
     """
     records = having(Shop(spark, source).record_stream(pace), "order_id", "order_ts")
     placed = records.select("customer_id", clock_hour("order_ts").alias("window_start"), "order_id")
-    alerts = VersionedTable(work_folder(spark, work_dir) / "live_fraud_alerts", keys=["customer_id", "window_start"])
+    folder = work_folder(spark, work_dir) / "live_fraud_alerts"
+    alerts = KeyedTable(folder, ["customer_id", "window_start"], part=utc_day("window_start"))
     orders = first_sightings(placed, placed.columns, forget_after)
     hours = orders.groupBy(*alerts.keys).agg(F.count("*").alias("order_count"))
     wait_for(keep_current(hours.where(F.col("order_count") > limit), alerts, pace))
@@ -56,31 +57,42 @@ def stream_quality_alerts(
 ) -> DataFrame:
     """Count, per arrival hour, the records with missing fields, repeated order ids and implausible USD amounts.
 
-    ``is_alert`` is true while any of the three is above ``alert_share`` of the hour's records.
+    ``is_alert`` is true while any of the three is above ``alert_share`` of the hour's records. The rates are read anew
+    for every micro-batch.
     """
     shop = Shop(spark, source)
-    records = shop.record_stream(pace).withColumn("hour_start", clock_hour("kafka_ts"))
+    month = F.trunc(utc_day("hour_start"), "month")
+    monitor = KeyedTable(work_folder(spark, work_dir) / "quality_monitor", ["hour_start"], part=month)
     usd = F.col("total_amount_usd")
-    checked = with_usd(records, shop.rates()).select(
+    counts = {
+        "record_count": F.count("has_id"),
+        "missing_count": F.count_if("is_incomplete"),
+        "duplicate_count": F.count_if("has_id") - F.count_if("is_first"),
+        "outlier_count": F.count_if((usd <= 0) | (usd > high_value_limit)),
+    }
+    worst_share = F.greatest("missing_count", "duplicate_count", "outlier_count") / F.col("record_count")
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        if epoch <= monitor.version():
+            drain(batch)
+            return
+        with persisted(batch):
+            by_hour = with_usd(batch, shop.rates()).groupBy("hour_start")
+            added = by_hour.agg(*(count.alias(name) for name, count in counts.items()))
+            both = added.union(monitor.read_around(added).drop("is_alert")) if monitor.exists() else added
+            hours = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
+            monitor.upsert(hours.withColumn("is_alert", worst_share > alert_share), epoch)
+
+    records = shop.record_stream(pace).withColumn("hour_start", clock_hour("kafka_ts"))
+    checked = records.select(
         "hour_start",
+        "total_amount",
+        "payment_method",
         F.greatest(*(F.col(field).isNull() for field in REQUIRED_FIELDS)).alias("is_incomplete"),
-        ((usd <= 0) | (usd > high_value_limit)).alias("is_outlier"),
         F.col("order_id").isNotNull().alias("has_id"),
     )
     identified = having(records, "order_id").select("hour_start", "order_id")
     orders = first_sightings(identified, identified.columns, forget_after)
-    firsts = orders.select("hour_start", F.lit(True).alias("is_first"))
-    hours = (
-        checked.unionByName(firsts, allowMissingColumns=True)
-        .groupBy("hour_start")
-        .agg(
-            F.count("has_id").alias("record_count"),
-            F.count_if("is_incomplete").alias("missing_count"),
-            (F.count_if("has_id") - F.count_if("is_first")).alias("duplicate_count"),
-            F.count_if("is_outlier").alias("outlier_count"),
-        )
-    )
-    worst_share = F.greatest("missing_count", "duplicate_count", "outlier_count") / F.col("record_count")
-    monitor = VersionedTable(work_folder(spark, work_dir) / "quality_monitor", keys=["hour_start"])
-    wait_for(keep_current(hours.withColumn("is_alert", worst_share > alert_share), monitor, pace))
+    events = checked.unionByName(orders.select("hour_start", F.lit(True).alias("is_first")), allowMissingColumns=True)
+    wait_for(for_each_batch(events, write_batch, monitor.home, pace))
     return monitor.read()

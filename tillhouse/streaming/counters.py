@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.domain import HIGH_VALUE_LIMIT
 from tillhouse.operators.orders import with_arrival_day
 from tillhouse.sources.catalog import COUNTER_NAMESPACE
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import Folder, work_folder
+from tillhouse.sources.plain_tables import KeyedTable, PlainTable
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import VersionedTable
 from tillhouse.streaming.runtime import keep_current, wait_for
 
 STREAM_VIEW = "order_stream"
@@ -60,7 +61,7 @@ def live_order_counters(
         "missing_customer": (records, [], F.count_if(F.col("customer_id").isNull())),
         "items_per_customer": (lines, ["customer_id"], F.sum("line_count")),
     }
-    tables = {name: VersionedTable(folder / name, keys) for name, (_, keys, _) in counters.items()}
+    tables = {name: _counter_table(folder / name, keys) for name, (_, keys, _) in counters.items()}
     wait_for(
         *(
             keep_current(rows.groupBy(*keys).agg(value.alias("counter_value")), tables[name], pace, namespace)
@@ -87,14 +88,29 @@ def live_sql_counter(
 
     The view has a row for each bronze record, with the order's fields, ``order_ts``, ``order_day``, ``arrival_day`` and
     ``line_count``. By default the records with a null or blank customer id are counted per day. For a statement with
-    many groups, name its grouping columns as ``keys``: a micro-batch then writes only the groups that it changed.
+    many groups, name its grouping columns as ``keys``: a micro-batch then writes only the groups that it changed. A
+    changed statement counts from the start, and replaces the table and its columns.
     """
     with_arrival_day(Shop(spark, source).record_stream(pace)).createOrReplaceTempView(STREAM_VIEW)
-    table = VersionedTable(work_folder(spark, work_dir) / name, keys)
-    wait_for(keep_current(spark.sql(statement), table, pace, namespace))
+    aggregate, folder = spark.sql(statement), work_folder(spark, work_dir)
+    table = _counter_table(folder / name, keys, _home_of(json.dumps([statement, *keys]), folder / f"_{name}"))
+    wait_for(keep_current(aggregate, table, pace, namespace))
     return table.read()
 
 
+def _counter_table(folder: Folder, keys: Sequence[str], home: Folder | None = None) -> PlainTable:
+    return KeyedTable(folder, keys, home=home) if keys else PlainTable(folder, home=home)
+
+
+def _home_of(definition: str, folder: Folder) -> Folder:
+    """Where a counter keeps its state: the same place as in the last run, unless its definition has changed."""
+    count = sum(name.endswith(".json") for name in folder.names())
+    if not count or folder.read_text(f"{count}.json") != definition:
+        count += 1
+        folder.write_text(f"{count}.json", definition)
+    return folder / str(count)
+
+
 def approx_heavy_hitters(
     spark: SparkSession, source: Source, *, share: float = 0.01, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -121,6 +137,6 @@ def approx_heavy_hitters(
         .select(F.inline("summaries"))
         .select("field_name", F.inline("top").alias("field_value", "estimated_count"), "field_total")
     )
-    table = VersionedTable(work_folder(spark, work_dir) / "heavy_hitters")
+    table = PlainTable(work_folder(spark, work_dir) / "heavy_hitters")
     wait_for(keep_current(estimates.where(F.col("estimated_count") > 0.75 * share * F.col("field_total")), table, pace))
     return table.read()

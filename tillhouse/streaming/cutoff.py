@@ -16,9 +16,10 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having
 from tillhouse.operators.sequences import along_sequence
 from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import AppendTable, VersionedTable
+from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.runtime import for_each_batch, wait_for
 
 # Records are summed up by the minute in which they arrived and the hour in which they were placed.
@@ -39,15 +40,18 @@ def stream_hourly_counts_with_cutoff(
     ``open_hours``, the only state, to ``closed_hours``, and its further records are appended to ``late_records``.
     """
     folder = work_folder(spark, work_dir)
-    open_hours = VersionedTable(folder / "open_hours", keep_versions=2)
+    open_hours = PlainTable(folder / "open_hours")
     closed_hours, late_records = AppendTable(folder / "closed_hours"), AppendTable(folder / "late_records")
 
     def is_closed(clock: Column) -> Column:
         return holds(shifted("window_start", HOUR + cutoff_seconds) <= clock)
 
     def write_batch(records: DataFrame, epoch: int) -> None:
+        if epoch <= open_hours.version():
+            return
         with scratch_folder(spark) as scratch:
-            cells = scratch.stage(_with_clock(scratch.stage(_cells(records, open_hours.read_before(epoch)))))
+            cells = _cells(records, open_hours.read() if open_hours.exists() else None)
+            cells = scratch.stage(_with_clock(scratch.stage(cells)))
             is_late = F.col("is_new") & is_closed(F.col("clock"))
             late = lookup_join(records, cells.where(is_late).select(*_CELL), _CELL, "left_semi")
             late_records.append(late.drop("minute"), epoch)
@@ -59,7 +63,7 @@ def stream_hourly_counts_with_cutoff(
 
     timed = having(Shop(spark, source).record_stream(pace), "order_ts")
     placed = timed.withColumns({"minute": period_number("kafka_ts", MINUTE), "window_start": clock_hour("order_ts")})
-    wait_for(for_each_batch(placed, write_batch, open_hours.folder, pace))
+    wait_for(for_each_batch(placed, write_batch, open_hours.home, pace))
     return _tally(closed_hours.read().unionByName(open_hours.read()), late_records.read())
 
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import COINS, PLACE, ROW_KEY
-from tillhouse.functions.times import HOUR
+from tillhouse.functions.times import HOUR, period_number, shifted, utc_day
 from tillhouse.operators.dimensions import with_quoted_rate
 from tillhouse.operators.enrichment import with_places, with_quote
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.joins import lookup_join, narrowed_to
 from tillhouse.operators.orders import having
 from tillhouse.plans.etl.stages import priced_records, silver_lines
 from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.plain_tables import Journal, KeyedTable, distinct_values
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import AppendTable, TimedTable, VersionedTable
+from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.runtime import for_each_batch, wait_for
 
 
@@ -66,34 +67,36 @@ def stream_live_rate_conversion(
     back unmatched records until a watermark passes them, and drop what comes later.
     """
     shop = Shop(spark, source)
-    converted = VersionedTable(work_folder(spark, work_dir) / "converted_orders", keys=ROW_KEY)
-    seen = TimedTable(converted.folder / "_state" / "events", "event_ts")
-    max_age_micros = max_age_seconds * 1_000_000
+    converted = KeyedTable(work_folder(spark, work_dir) / "converted_orders", ROW_KEY, part=utc_day("kafka_ts"))
+    known_quotes = Journal(converted.home / "quotes", utc_day("fetched_at"))
 
     records = shop.record_stream(pace).where(F.col("payment_method").isin(*COINS))
-    orders = records.select(*ROW_KEY, "order_id", "payment_method", "total_amount", F.col("kafka_ts").alias("event_ts"))
+    orders = records.select(*ROW_KEY, "order_id", "payment_method", "total_amount", "kafka_ts")
     quotes = having(with_quoted_rate(shop.stream("rate_replies", pace)), "quoted_rate")
-    events = orders.unionByName(quotes.withColumn("event_ts", F.col("fetched_at")), allowMissingColumns=True)
-
-    def orders_of(rows: DataFrame) -> DataFrame:
-        return having(rows, "payment_method").select(*orders.columns)
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        seen.append(batch, epoch)
-        new = seen.read_load(epoch)
-        span = (F.min("event_ts"), F.min("fetched_at"), F.max("fetched_at"))
-        first_event, first_quote, last_quote = new.agg(*map(F.unix_micros, span)).first()
-        earlier = None if first_event is None else seen.since(first_event - max_age_micros, without=epoch)
-
-        due, known = orders_of(new), new
-        if earlier is not None:
-            known = new.unionByName(earlier)
-            if first_quote is not None:
-                in_reach = F.unix_micros("event_ts").between(first_quote, last_quote + max_age_micros)
-                due = due.union(orders_of(earlier).where(in_reach))
-        priced = with_quote(due, known.select(*quotes.columns), "event_ts", max_age_seconds)
-        priced = priced.withColumn("order_usd", F.col("total_amount") * F.col("quoted_rate"))
-        converted.upsert(priced.drop("total_amount", "event_ts"), epoch)
-
-    wait_for(for_each_batch(events, write_batch, converted.folder, pace))
-    return converted.read()
+        with scratch_folder(spark) as scratch:
+            events = scratch.stage(batch)
+            due, new_quotes = having(events, "kafka_ts").select(*orders.columns), having(events, "quoted_rate")
+            known_quotes.append(new_quotes.select(*quotes.columns), epoch)
+            if converted.exists():
+                due = due.union(_in_reach(converted, new_quotes, max_age_seconds).select(*orders.columns))
+            days = distinct_values(due, _each_day(shifted("kafka_ts", -max_age_seconds), F.col("kafka_ts")))
+            priced = with_quote(due, known_quotes.read(days), "kafka_ts", max_age_seconds)
+            converted.upsert(priced.withColumn("order_usd", F.col("total_amount") * F.col("quoted_rate")), epoch)
+
+    wait_for(for_each_batch(orders.unionByName(quotes, allowMissingColumns=True), write_batch, converted.home, pace))
+    return converted.read().drop("total_amount", "kafka_ts")
+
+
+def _in_reach(converted: KeyedTable, quotes: DataFrame, max_age_seconds: int) -> DataFrame:
+    """The stored records of the hours in which any of the quotes holds. Only those hours' days are read."""
+    start, end = F.col("fetched_at"), shifted("fetched_at", max_age_seconds)
+    hours = quotes.select(F.explode(F.sequence(period_number(start, HOUR), period_number(end, HOUR))).alias("hour"))
+    stored = converted.read(distinct_values(quotes, _each_day(start, end)))
+    by_hour = stored.withColumn("hour", period_number("kafka_ts", HOUR))
+    return lookup_join(by_hour, hours.distinct(), "hour", "left_semi")
+
+
+def _each_day(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(utc_day(start), utc_day(end)))

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.domain import ENVELOPE, POSITION
-from tillhouse.operators.frames import UNKNOWN_SCHEMA, decode_frames, header_schema_id, split_frames
+from tillhouse.operators.frames import (
+    UNKNOWN_SCHEMA,
+    decode_as_newest,
+    decode_frames,
+    header_schema_id,
+    newest_type,
+    split_frames,
+)
 from tillhouse.operators.orders import gathered_by, with_arrival_day, without_redeliveries
 from tillhouse.sources.folders import persisted, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
@@ -33,48 +40,57 @@ class BadFrameError(ValueError):
 def start_ingestion(
     frames: DataFrame,
     registry: Callable[[], Registry],
-    lake: Lakehouse,
+    bronze: TimedTable,
+    quarantine: TimedTable,
     *,
+    decode: Callable[[DataFrame, Registry], DataFrame] = decode_frames,
     name: str = "orders",
     strict: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Store every topic position of ``frames`` exactly once: decoded in bronze, or else in quarantine.
+    """Store every topic position of ``frames`` exactly once: decoded in ``bronze``, or else in ``quarantine``.
 
     ``registry`` is asked for each micro-batch, so a new schema version needs no restart. ``name`` tells apart the
-    streams that feed one lakehouse. In ``strict`` mode a bad frame fails the stream before its micro-batch is stored.
+    streams that feed one table. In ``strict`` mode a bad frame fails the stream before its micro-batch is stored.
     """
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         load = f"{name}-{epoch:010d}"
-        unseen = _not_stored(without_redeliveries(batch), batch, [lake.bronze, lake.quarantine])
-        with persisted(decode_frames(unseen, registry())) as decoded:
+        unseen = _not_stored(without_redeliveries(batch), batch, [bronze, quarantine])
+        with persisted(decode(unseen, registry())) as decoded:
             bad = _quarantine_rows(decoded)
             if strict and (fault := bad.select(*POSITION, "reason").first()):
                 raise BadFrameError(f"cannot decode {fault.asDict()}")
             # Quarantine goes first: if a schema is registered before a retry, its frames are then not lost between
             # a bronze load that is already stored and a quarantine that no longer wants them.
-            lake.quarantine.append(bad.hint("rebalance"), load)
-            lake.bronze.append(gathered_by(_bronze_rows(decoded, load), "arrival_day"), load)
+            quarantine.append(bad.hint("rebalance"), load)
+            bronze.append(gathered_by(_bronze_rows(decoded, load), "arrival_day"), load)
 
-    layout = decode_frames(frames, registry())
-    lake.bronze.declare(_bronze_rows(layout, name).schema)
-    lake.quarantine.declare(_quarantine_rows(layout).schema)
-    return for_each_batch(frames, write_batch, lake.bronze.folder / "_streams" / name, pace)
+    layout = decode(frames, registry())
+    bronze.declare(_bronze_rows(layout, name).schema)
+    quarantine.declare(_quarantine_rows(layout).schema)
+    return for_each_batch(frames, write_batch, bronze.folder / "_streams" / name, pace)
 
 
-def readmit_frames(lake: Lakehouse, registry: Registry) -> None:
+def readmit_frames(
+    bronze: TimedTable,
+    quarantine: TimedTable,
+    registry: Registry,
+    decode: Callable[[DataFrame, Registry], DataFrame] = decode_frames,
+) -> None:
     """Decode into bronze, each once, the frames that were set aside because their schema was not registered yet."""
     is_known_now = (F.col("reason") == UNKNOWN_SCHEMA) & header_schema_id().isin(list(registry.writers))
-    waiting = lake.quarantine.read().where(is_known_now).drop("reason")
-    load = f"{_RECOVERED}{len(_recovered_loads(lake))}"
-    with persisted(_bronze_rows(decode_frames(_not_stored(waiting, waiting, [lake.bronze]), registry), load)) as rows:
+    waiting = quarantine.read().where(is_known_now).drop("reason")
+    if waiting.isEmpty():
+        return
+    load = f"{_RECOVERED}{len(_recovered_loads(bronze))}"
+    with persisted(_bronze_rows(decode(_not_stored(waiting, waiting, [bronze]), registry), load)) as rows:
         if not rows.isEmpty():
-            lake.bronze.append(gathered_by(rows, "arrival_day"), load)
+            bronze.append(gathered_by(rows, "arrival_day"), load)
 
 
-def _recovered_loads(lake: Lakehouse) -> list[str]:
-    return [load for load in lake.bronze.loads() if load.startswith(_RECOVERED)]
+def _recovered_loads(bronze: TimedTable) -> list[str]:
+    return [load for load in bronze.loads() if load.startswith(_RECOVERED)]
 
 
 def _bronze_rows(decoded: DataFrame, load: str) -> DataFrame:
@@ -95,16 +111,16 @@ def _not_stored(frames: DataFrame, deliveries: DataFrame, tables: Sequence[Timed
     if not any(table.loads() for table in tables):
         return frames
     first, last = deliveries.agg(F.unix_micros(F.min("kafka_ts")), F.unix_micros(F.max("kafka_ts"))).first()
-    in_span = F.col("kafka_ts") <= F.timestamp_micros(F.lit(last).cast("long"))
-    recent = (table.since(first) for table in tables)
-    stored = [rows.where(in_span).select(*POSITION) for rows in recent if rows is not None]
+    in_span = [] if first is None else [table.between(first, last) for table in tables]
+    stored = [rows.select(*POSITION) for rows in in_span if rows is not None]
     return frames.join(reduce(DataFrame.union, stored), list(POSITION), "left_anti") if stored else frames
 
 
 def ingest(shop: Shop, work_dir: str | None = None, strict: bool = False, pace: Pace = CATCH_UP) -> Lakehouse:
     """Run ingestion on the shop's ``order_frames`` and return the lakehouse that it filled."""
     lake = Lakehouse(work_folder(shop.spark, work_dir))
-    wait_for(start_ingestion(shop.stream("order_frames", pace), shop.registry, lake, strict=strict, pace=pace))
+    frames = shop.stream("order_frames", pace)
+    wait_for(start_ingestion(frames, shop.registry, lake.bronze, lake.quarantine, strict=strict, pace=pace))
     return lake
 
 
@@ -128,7 +144,7 @@ def quarantine_bad_frames(
     """Ingest the frames, and return those that could not be decoded, with their bytes and the first fault found."""
     lake = ingest(Shop(spark, source), work_dir, pace=pace)
     bad = lake.quarantine.read().select(*POSITION, "kafka_ts", "reason", "frame")
-    recovered = _recovered_loads(lake)
+    recovered = _recovered_loads(lake.bronze)
     return bad.join(lake.bronze.read(recovered), list(POSITION), "left_anti") if recovered else bad
 
 
@@ -140,8 +156,26 @@ def recover_quarantined_frames(spark: SparkSession, source: Source, *, work_dir:
     """
     shop = Shop(spark, source)
     lake = ingest(shop, work_dir)
-    readmit_frames(lake, shop.registry())
-    return lake.bronze.read(_recovered_loads(lake)).select(*_FLAT_BRONZE)
+    readmit_frames(lake.bronze, lake.quarantine, shop.registry())
+    return lake.bronze.read(_recovered_loads(lake.bronze)).select(*_FLAT_BRONZE)
+
+
+def ingest_across_type_changes(
+    spark: SparkSession, source: Source, *, work_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Stream ``rollout_frames`` into one table under the newest of the ``schema_registrations``, whatever changes.
+
+    A record takes the newest schema's types and defaults, and so do those stored before that schema was registered.
+    Text that is no number where the newest schema wants one is kept in a ``raw_`` column beside the field. Frames that
+    came before their schema are taken in once it is there.
+    """
+    shop, folder = Shop(spark, source), work_folder(spark, work_dir)
+    orders = TimedTable(folder / "rollout_orders", "kafka_ts", ["arrival_day"], settle=lambda old, new: new)
+    quarantine = TimedTable(folder / "rollout_quarantine", "kafka_ts")
+    frames, registry = shop.stream("rollout_frames", pace), partial(shop.registry, "schema_registrations")
+    wait_for(start_ingestion(frames, registry, orders, quarantine, decode=decode_as_newest, pace=pace))
+    readmit_frames(orders, quarantine, latest := registry(), decode_as_newest)
+    return orders.read().select(*POSITION, "schema_id", *(f"parsed_value.{name}" for name in newest_type(latest).names))
 
 
 def split_frame_headers(

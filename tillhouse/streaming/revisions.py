@@ -4,8 +4,9 @@ Spark's streaming aggregates can only add. Here the state store keeps each order
 what each order has put into the totals. When an order changes, its standing entries are booked out and its new ones
 booked in, and only the groups that they touch are written.
 
-A micro-batch reads the journal back to the first arrival of its re-sent orders, not further. The whole journal is read
-only for a group whose change cannot be undone by subtraction.
+The journal is laid out by arrival day, and the state of an order lists the days on which it arrived. A micro-batch
+reads only those days of its re-sent orders. A group whose change cannot be undone by subtraction is summed up again
+from the days on which it has entries.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.domain import RECENCY
+from tillhouse.functions.times import utc_day
 from tillhouse.functions.values import holds
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, null_safe_join
 from tillhouse.operators.orders import having
 from tillhouse.sources.folders import Folder, scratch_folder
+from tillhouse.sources.plain_tables import REMOVED, Journal, KeyedTable, distinct_values
 from tillhouse.sources.streams import Pace
-from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable, earliest_time
 from tillhouse.streaming.runtime import drain, for_each_batch
 
 # A sum is computed anew once this many times its size has been subtracted from it; up to then nine digits are safe.
@@ -41,7 +43,7 @@ class OrderTotals:
     ``entries`` turns orders with the given ``fields`` into any number of rows each; it must keep ``order_id`` and
     ``kafka_ts``. Lookups belong there, since its rows are journaled as they are. ``spread`` may then copy each entry
     into several groups. Each group of ``keys`` gets ``order_count``, its number of entries, and the ``sums`` and
-    ``maxima``, which map a result column to the entry column that it is made of.
+    ``maxima``, which map a result column to the entry column that it is made of. ``part`` lays the table out.
     """
 
     fields: Sequence[str]
@@ -50,6 +52,7 @@ class OrderTotals:
     sums: Mapping[str, str] = field(default_factory=dict)
     maxima: Mapping[str, str] = field(default_factory=dict)
     spread: Callable[[DataFrame], DataFrame] = _unchanged
+    part: Column | None = None
 
 
 class RevisedTotals:
@@ -57,8 +60,8 @@ class RevisedTotals:
 
     def __init__(self, folder: Folder, totals: OrderTotals):
         self.totals = totals
-        self.table = VersionedTable(folder, totals.keys)
-        self.journal = TimedTable(folder / "_state" / "journal", "kafka_ts")
+        self.table = KeyedTable(folder, totals.keys, totals.part)
+        self.journal = Journal(self.table.home / "journal", utc_day("kafka_ts"))
 
     def start(self, records: DataFrame, pace: Pace) -> StreamingQuery:
         record = F.struct("kafka_ts", *self.totals.fields)
@@ -67,11 +70,11 @@ class RevisedTotals:
             .groupBy("order_id")
             .agg(
                 F.max_by(record, F.struct(*RECENCY)).alias("record"),
-                F.when(F.count("*") > 1, F.min("kafka_ts")).alias("repeated_since"),
+                F.when(F.count("*") > 1, F.collect_set(utc_day("kafka_ts"))).alias("repeated_on"),
             )
-            .select("order_id", "record.*", "repeated_since")
+            .select("order_id", "record.*", "repeated_on")
         )
-        return for_each_batch(latest, self._write_batch, self.table.folder, pace, "update")
+        return for_each_batch(latest, self._write_batch, self.table.home, pace, "update")
 
     def read(self) -> DataFrame:
         sums = (F.when(F.col(f"{name}_values") > 0, F.col(name)).alias(name) for name in self.totals.sums)
@@ -79,26 +82,27 @@ class RevisedTotals:
 
     def _write_batch(self, changed: DataFrame, epoch: int) -> None:
         with scratch_folder(self.table.folder.spark) as scratch:
-            if self.journal.has_load(epoch):
+            if epoch <= self.journal.version():
                 drain(changed)
+                bookings = self.journal.read_write(epoch)
             else:
-                self.journal.append(self._bookings(changed, scratch), epoch)
-            if epoch >= self.table.next_version():
-                self.table.upsert(self._new_totals(self.journal.read_load(epoch), scratch), epoch)
+                bookings = scratch.stage(self._bookings(changed, scratch))
+                self.journal.append(bookings, epoch)
+            if epoch > self.table.version():
+                self.table.upsert(self._new_totals(bookings, scratch), epoch)
 
     def _booked_in(self, orders: DataFrame) -> DataFrame:
         return self.totals.entries(orders).withColumn("weight", F.lit(1).cast("long"))
 
     def _bookings(self, changed: DataFrame, scratch: Folder) -> DataFrame:
         """The changed orders' entries with ``weight`` 1, and their standing ones with -1. Equal ones cancel out."""
-        if not self.journal.loads():
+        if not self.journal.exists():
             return self._booked_in(changed)
         changed = scratch.stage(changed)
-        entries, repeated = self._booked_in(changed), having(changed, "repeated_since")
-        earlier = self.journal.since(earliest_time(repeated, "repeated_since"))
-        if earlier is None:
+        entries, repeated = self._booked_in(changed), having(changed, "repeated_on")
+        if not (days := distinct_values(repeated, F.explode("repeated_on"))):
             return entries
-        standing = lookup_join(earlier, repeated.select("order_id"), "order_id", "left_semi")
+        standing = lookup_join(self.journal.read(days), repeated.select("order_id"), "order_id", "left_semi")
         return (
             entries.unionByName(standing.withColumn("weight", -F.col("weight")))
             .groupBy(*entries.drop("kafka_ts", "weight").columns)
@@ -108,22 +112,23 @@ class RevisedTotals:
 
     def _new_totals(self, bookings: DataFrame, scratch: Folder) -> DataFrame:
         """The new rows of the groups that the bookings touch."""
-        entries = self.totals.spread(bookings)
+        changes = self._sum_up(self.totals.spread(bookings), F.collect_set(utc_day("kafka_ts")).alias("journal_days"))
         if not self.table.exists():
-            return self._sum_up(entries)
-        keys = list(self.totals.keys)
-        changes = scratch.stage(self._sum_up(entries))
-        stored = lookup_join(self.table.read(), changes.select(*keys), keys, "left_semi", nulls_match=True)
+            return changes
+        keys, changes = list(self.totals.keys), scratch.stage(changes)
+        nearby = self.table.read_around(changes)
+        stored = lookup_join(nearby, changes.select(*keys), keys, "left_semi", nulls_match=True)
         groups = scratch.stage(self._merge(changes.unionByName(stored)))
         doubtful = groups.where(self._is_doubtful())
-        if not doubtful.isEmpty():
-            groups = groups.where(~self._is_doubtful()).unionByName(self._recompute(doubtful.select(*keys)))
+        if days := distinct_values(doubtful, F.explode("journal_days")):
+            recomputed = self._recompute(doubtful, self.journal.read(days))
+            groups = groups.where(~self._is_doubtful()).unionByName(recomputed)
         return groups.withColumn(REMOVED, F.col("order_count") == 0)
 
-    def _sum_up(self, entries: DataFrame) -> DataFrame:
+    def _sum_up(self, entries: DataFrame, *more: Column) -> DataFrame:
         """Totals of weighted entries. Each sum has its number of values, and each measure what has left it."""
         weight = F.col("weight")
-        measures = [F.sum(weight).alias("order_count")]
+        measures = [F.sum(weight).alias("order_count"), *more]
         for name, column in self.totals.sums.items():
             value = F.col(column)
             measures += [
@@ -145,9 +150,10 @@ class RevisedTotals:
 
     def _merge(self, partial: DataFrame) -> DataFrame:
         greatest = {f"{name}{suffix}" for name in self.totals.maxima for suffix in ("", "_left")}
-        measures = (name for name in partial.columns if name not in self.totals.keys)
+        measures = partial.drop(*self.totals.keys, "journal_days").columns
         return partial.groupBy(*self.totals.keys).agg(
-            *((F.max if name in greatest else F.sum)(name).alias(name) for name in measures)
+            *((F.max if name in greatest else F.sum)(name).alias(name) for name in measures),
+            F.array_distinct(F.flatten(F.collect_list("journal_days"))).alias("journal_days"),
         )
 
     def _is_doubtful(self) -> Column:
@@ -160,8 +166,10 @@ class RevisedTotals:
             doubtful |= F.col(f"{name}_left") >= F.col(name)
         return holds(doubtful) & (F.col("order_count") > 0)
 
-    def _recompute(self, groups: DataFrame) -> DataFrame:
-        booked = self.totals.spread(self.journal.read()).drop("kafka_ts")
-        booked = lookup_join(booked, groups, self.totals.keys, "left_semi", nulls_match=True)
-        standing = booked.groupBy(*booked.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-        return self._sum_up(standing.where(F.col("weight") != 0))
+    def _recompute(self, groups: DataFrame, journal: DataFrame) -> DataFrame:
+        """Sum groups up from their entries that still stand. They keep their ``journal_days``."""
+        keys = self.totals.keys
+        booked = lookup_join(self.totals.spread(journal), groups.select(*keys), keys, "left_semi", nulls_match=True)
+        net = booked.groupBy(*booked.drop("kafka_ts", "weight").columns).agg(F.sum("weight").alias("weight"))
+        totals = self._sum_up(net.where(F.col("weight") != 0))
+        return null_safe_join(totals, groups.select(*keys, "journal_days"), keys)

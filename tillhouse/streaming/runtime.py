@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.catalog import publish
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.plain_tables import KeyedTable, PlainTable
 from tillhouse.sources.streams import Pace
-from tillhouse.sources.tables import VersionedTable
 
 # State with one entry per order outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -40,7 +40,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def _start(writer: DataStreamWriter, home: Folder, pace: Pace) -> StreamingQuery:
-    # The checkpoint lies inside the output, so that micro-batch numbers and table versions cannot drift apart.
+    # The checkpoint lies with the output, so that micro-batch numbers and table versions cannot drift apart.
     writer = writer.option("checkpointLocation", (home / "_checkpoint").path)
     writer = writer.queryName(f"{home.name}-{zlib.crc32(home.path.encode()):08x}")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
@@ -60,14 +60,12 @@ def append_files(stream: DataFrame, folder: Folder, pace: Pace) -> StreamingQuer
     return _start(stream.writeStream.format("parquet").option("path", folder.path), folder, pace)
 
 
-def keep_current(
-    aggregate: DataFrame, table: VersionedTable, pace: Pace, namespace: str | None = None
-) -> StreamingQuery:
+def keep_current(aggregate: DataFrame, table: PlainTable, pace: Pace, namespace: str | None = None) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate, and its catalog name up to date if a ``namespace`` is given.
 
     A table with keys gets only the groups that a micro-batch changed. One without is replaced whole.
     """
-    write, mode = (table.upsert, "update") if table.keys else (table.replace, "complete")
+    write, mode = (table.upsert, "update") if isinstance(table, KeyedTable) else (table.replace, "complete")
 
     def write_batch(rows: DataFrame, epoch: int) -> None:
         if not write(rows, epoch):
@@ -75,7 +73,7 @@ def keep_current(
         if namespace:
             publish(table, namespace)
 
-    return for_each_batch(aggregate, write_batch, table.folder, pace, mode)
+    return for_each_batch(aggregate, write_batch, table.home, pace, mode)
 
 
 def drain(rows: DataFrame) -> None:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import MINUTE, period_number, shifted
+from tillhouse.functions.times import MINUTE, period_number, shifted, utc_day
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having
 from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.plain_tables import REMOVED, Journal, KeyedTable, distinct_values
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable, earliest_time
 from tillhouse.streaming.dedup import first_sightings
 from tillhouse.streaming.runtime import drain, for_each_batch, wait_for
 
@@ -35,23 +35,26 @@ def stream_customer_sessions(
 
     A pause of more than ``gap_seconds`` between order times starts a new session. A late record can join two.
     """
-    sessions = VersionedTable(work_folder(spark, work_dir) / "sessions", keys=["customer_id", "session_start"])
-    sightings = TimedTable(sessions.folder / "_state" / "sightings", "order_ts")
+    folder = work_folder(spark, work_dir) / "sessions"
+    sessions = KeyedTable(folder, ["customer_id", "session_start"], part=utc_day("session_end"))
+    sightings = Journal(sessions.home / "sightings", utc_day("order_ts"))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        if not sightings.append(batch, epoch):
+        if epoch <= sessions.version():
             drain(batch)
-        spans = _spans(sightings.read_load(epoch), gap_seconds)
-        if (stored := sessions.read_before(epoch)) is not None:
-            spans = spans.unionByName(_within_reach(stored, spans, gap_seconds))
+            return
         with scratch_folder(spark) as scratch:
+            news = scratch.stage(batch)
+            sightings.append(news, epoch)
+            spans = _spans(news, gap_seconds)
+            if sessions.exists():
+                spans = spans.unionByName(_within_reach(sessions, spans, gap_seconds))
             numbered = scratch.stage(_with_session_start(spans, gap_seconds))
-            absorbed = numbered.where(F.col("is_stored") & (F.col("start") != F.col("session_start")))
-            removals = absorbed.select("customer_id", F.col("start").alias("session_start"), F.lit(True).alias(REMOVED))
+            absorbed = numbered.where("is_stored").select("customer_id", "start", "end", "order_count").toDF(*_SESSION)
             merged = _merge(numbered, sightings, gap_seconds).withColumn(REMOVED, F.lit(False))
-            sessions.upsert(merged.unionByName(removals, allowMissingColumns=True), epoch)
+            sessions.upsert(merged.union(absorbed.withColumn(REMOVED, F.lit(True))), epoch)
 
-    wait_for(for_each_batch(_news(Shop(spark, source).record_stream(pace)), write_batch, sessions.folder, pace))
+    wait_for(for_each_batch(_news(Shop(spark, source).record_stream(pace)), write_batch, sessions.home, pace))
     return sessions.read()
 
 
@@ -75,13 +78,18 @@ def _spans(news: DataFrame, gap_seconds: int) -> DataFrame:
     return slots.drop("slot").withColumn("is_stored", F.lit(False))
 
 
-def _within_reach(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored sessions that the new spans may extend, as spans."""
+def _within_reach(sessions: KeyedTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions that the new spans may extend, as spans.
+
+    Earlier days of the table are not listed, and the statistics of their files rule out later ones.
+    """
     reach = spans.groupBy("customer_id").agg(
         shifted(F.min("start"), -gap_seconds).alias("earliest"), shifted(F.max("end"), gap_seconds).alias("latest")
     )
     overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    recent = stored.where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
+    first_day, last = reach.agg(utc_day(F.min("earliest")).cast("string"), F.unix_micros(F.max("latest"))).first()
+    days = [day for day in sessions.partitions() if first_day and day >= first_day]
+    recent = sessions.read(days).where(F.col("session_start") <= F.timestamp_micros(F.lit(last).cast("long")))
     return (
         lookup_join(recent, reach, "customer_id", "left_semi", condition=overlaps)
         .withColumnsRenamed({"session_start": "start", "session_end": "end"})
@@ -98,7 +106,7 @@ def _with_session_start(spans: DataFrame, gap_seconds: int) -> DataFrame:
     return marked.withColumn("session_start", F.max("session_start").over(in_time))
 
 
-def _merge(spans: DataFrame, sightings: TimedTable, gap_seconds: int) -> DataFrame:
+def _merge(spans: DataFrame, sightings: Journal, gap_seconds: int) -> DataFrame:
     """One row per session.
 
     The spans' counts simply add up, unless an order may lie in two of them or was first seen elsewhere: when stored
@@ -110,12 +118,11 @@ def _merge(spans: DataFrame, sightings: TimedTable, gap_seconds: int) -> DataFra
         (F.bool_or("has_redated_order") | (F.count_if("is_stored") > 1)).alias("needs_recount"),
     )
     unsure = sessions.where("needs_recount").drop("order_count")
-    seen = sightings.since(earliest_time(unsure, "session_start"))
-    if seen is None:
+    if not (days := distinct_values(unsure, F.explode(F.sequence(utc_day("session_start"), utc_day("session_end"))))):
         return sessions.select(*_SESSION)
     slots = F.sequence(period_number("session_start", gap_seconds), period_number("session_end", gap_seconds))
     placed = lookup_join(
-        seen.withColumn("slot", period_number("order_ts", gap_seconds)),
+        sightings.read(days).withColumn("slot", period_number("order_ts", gap_seconds)),
         unsure.withColumn("slot", F.explode(slots)),
         ["customer_id", "slot"],
         "inner",

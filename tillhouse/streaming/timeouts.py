@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import RECENCY
-from tillhouse.functions.times import DAY, shifted
+from tillhouse.functions.times import DAY, day_start, shifted, utc_day
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.orders import having
-from tillhouse.sources.folders import persisted, work_folder
+from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.plain_tables import REMOVED, Journal, KeyedTable, PlainTable, distinct_values
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.streams import CATCH_UP, Pace
-from tillhouse.sources.tables import REMOVED, TimedTable, VersionedTable, earliest_time
 from tillhouse.streaming.runtime import drain, for_each_batch, wait_for
 
 SETTLED_STATUSES = ("PAID", "FAILED")
@@ -33,34 +33,42 @@ def stream_pending_payment_timeouts(
     are reported when the clock passes it even if they send nothing more. A record read late corrects or withdraws a
     report.
     """
-    timeouts = VersionedTable(work_folder(spark, work_dir) / "payment_timeouts", keys=["order_id"])
-    watch_list = VersionedTable(timeouts.folder / "_state" / "watch_list", keep_versions=2)
-    events = TimedTable(timeouts.folder / "_state" / "events", "kafka_ts")
+    timeouts = KeyedTable(work_folder(spark, work_dir) / "payment_timeouts", ["order_id"], utc_day("pending_since"))
+    watch_list, clock = PlainTable(timeouts.home / "watch_list"), PlainTable(timeouts.home / "clock")
+    settlements = Journal(timeouts.home / "settlements", utc_day("kafka_ts"))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        if not events.append(batch, epoch):
+        if epoch <= watch_list.version():
             drain(batch)
-        touched = having(events.read_load(epoch), "pending_since").select("order_id", "customer_id", "pending_since")
-        orders = _with_settlement(touched.withColumn("deadline", shifted("pending_since", timeout_seconds)), events)
-        if (waiting := watch_list.read_before(epoch)) is not None:
-            orders = orders.unionByName(waiting.join(touched, "order_id", "left_anti"))
+            return
+        with scratch_folder(spark) as scratch:
+            events = scratch.stage(batch)
+            settlements.append(having(events, "order_id", "kafka_ts").select("order_id", "kafka_ts"), epoch)
+            ticks = events.select("kafka_ts").union(clock.read()) if clock.exists() else events
+            clock.replace(ticks.agg(F.max("kafka_ts").alias("kafka_ts")), epoch)
 
-        is_due = F.col("deadline") < F.timestamp_micros(F.lit(events.latest_time()).cast("long"))
-        in_time = holds(F.col("settled_at") <= F.col("deadline"))
-        with persisted(orders):
-            timeouts.upsert(orders.where(is_due).withColumn(REMOVED, in_time), epoch)
-            watch_list.replace(orders.where(~is_due & ~in_time), epoch)
+            touched = having(events, "pending_since").withColumn("deadline", shifted("pending_since", timeout_seconds))
+            orders = _with_settlement(touched, settlements)
+            if watch_list.exists():
+                orders = orders.unionByName(watch_list.read().join(touched, "order_id", "left_anti"))
+            orders = scratch.stage(orders)
+
+            is_due = F.col("deadline") < clock.read().scalar()
+            unsettled = orders.where(~holds(F.col("settled_at") <= F.col("deadline")))
+            reports = unsettled.where(is_due).withColumn(REMOVED, F.lit(False))
+            timeouts.upsert(reports.unionByName(_withdrawals(touched), allowMissingColumns=True), epoch)
+            watch_list.replace(unsettled.where(~is_due), epoch)
 
     changes = _payment_events(Shop(spark, source).record_stream(pace))
-    wait_for(for_each_batch(changes, write_batch, timeouts.folder, pace, "update"))
+    wait_for(for_each_batch(changes, write_batch, timeouts.home, pace, "update"))
     return timeouts.read()
 
 
 def _payment_events(records: DataFrame) -> DataFrame:
     """Two kinds of rows in one stream.
 
-    A row with ``pending_since`` is an order that was ever pending and has news about its payment. A row with
-    ``kafka_ts`` is any record, which moves the clock; it names its order if it settles the payment.
+    A row with ``pending_since`` is an order that was ever pending and has news about its payment, with all ``days`` on
+    which it had any. A row with ``kafka_ts`` is any record, which moves the clock; it names its order if it settles it.
     """
     status = F.col("payment_status")
     first_pending = F.min(F.when(status == "PENDING", F.struct(*RECENCY, "customer_id")))
@@ -68,22 +76,30 @@ def _payment_events(records: DataFrame) -> DataFrame:
         having(records, "order_id")
         .where(status.isin("PENDING", *SETTLED_STATUSES))
         .groupBy("order_id")
-        .agg(first_pending["customer_id"].alias("customer_id"), first_pending["kafka_ts"].alias("pending_since"))
+        .agg(
+            first_pending["customer_id"].alias("customer_id"),
+            first_pending["kafka_ts"].alias("pending_since"),
+            F.collect_set(utc_day("kafka_ts")).alias("days"),
+        )
     )
     ticks = records.select("kafka_ts", F.when(status.isin(*SETTLED_STATUSES), F.col("order_id")).alias("order_id"))
     return having(payments, "pending_since").unionByName(ticks, allowMissingColumns=True)
 
 
-def _with_settlement(pending: DataFrame, events: TimedTable) -> DataFrame:
-    """Add ``settled_at``, each order's first settlement since it was pending, looking back no further than that."""
-    recent = events.since(earliest_time(pending, "pending_since"))
-    if recent is None:
-        return pending.withColumn("settled_at", F.lit(None).cast("timestamp"))
-    settlements = lookup_join(
-        having(recent, "order_id").select("order_id", "kafka_ts"),
+def _with_settlement(pending: DataFrame, settlements: Journal) -> DataFrame:
+    """The orders with ``settled_at``, their first settlement since they were pending. Only their own days are read."""
+    since = lookup_join(
+        settlements.read(distinct_values(pending, F.explode("days"))),
         pending.select("order_id", "pending_since"),
         "order_id",
         "left_semi",
         condition=F.col("kafka_ts") >= F.col("pending_since"),
     )
-    return pending.join(settlements.groupBy("order_id").agg(F.min("kafka_ts").alias("settled_at")), "order_id", "left")
+    first = since.groupBy("order_id").agg(F.min("kafka_ts").alias("settled_at"))
+    return pending.select("order_id", "customer_id", "pending_since", "deadline").join(first, "order_id", "left")
+
+
+def _withdrawals(pending: DataFrame) -> DataFrame:
+    """Removals of the orders' earlier reports, from each day on which one could lie."""
+    days = pending.select("order_id", F.explode("days").alias("day"))
+    return days.select("order_id", day_start("day").alias("pending_since"), F.lit(True).alias(REMOVED))

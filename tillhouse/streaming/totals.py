@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import utc_day, week_start
 from tillhouse.operators.enrichment import with_category, with_usd
 from tillhouse.operators.orders import explode_items, having
 from tillhouse.sources.folders import work_folder
@@ -91,6 +92,7 @@ def stream_sales_windows(
         entries=entries,
         spread=in_windows,
         keys=["window_start", "window_end"],
+        part=week_start(utc_day("window_start")),
         sums={"total_usd": "total_amount_usd"},
     )
     return _keep(shop, "sales_windows", totals, work_dir, pace)
