@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import line_filters
@@ -26,9 +26,9 @@ from tillhouse.llm.line_filters import POSTING, Candidates, PostingLists
 from tillhouse.llm.tasks import Batches, Columns, counted_over, map_batches, map_groups, share_count, stored, workspace
 from tillhouse.llm.words import Words, text_slices
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.folders import Folder
 
 _LINE = ["doc_id", "line"]
+_PARTNER = ["partner_doc", "partner_line"]
 _POSTING_SCHEMA = ", ".join(f"{name} {'long' if POSTING[name].itemsize == 8 else 'int'}" for name in POSTING.names)
 _PROPOSAL_SCHEMA = "partner_doc long, partner_line int, distance int, has_more boolean"
 
@@ -91,16 +91,16 @@ def repeated_lines(
         texts = scratch.stage(_line_texts(docs, contested))
 
         found = [sifted.where("is_copy").select(*_LINE)]
-        proposals, reach = contested.where("partner_doc IS NOT NULL OR has_more"), 1
+        pairs, reach = _closest_candidates(contested), 1
         while True:
-            verdicts = _verdicts(proposals, texts, ratio, reach, scratch)
+            verdicts = scratch.stage(_verdicts(scratch.stage(pairs), texts, ratio))
             found.append(verdicts.where("is_match").select(*_LINE))
             undecided = verdicts.where("has_more AND NOT is_match").select(*_LINE)
             if undecided.isEmpty():
                 return stored(reduce(DataFrame.union, found).distinct())
             reach *= _REACH_GROWTH
             contested = scratch.stage(_lists_of(undecided, contested))
-            proposals = _proposals(contested, ratio, reach, list_size)
+            pairs = _proposals(contested, ratio, reach, list_size).groupBy(*_LINE, *_PARTNER).agg(_any("has_more"))
 
 
 def _word_counts(docs: DataFrame, cells: int) -> np.ndarray:
@@ -200,8 +200,16 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(docs.join(numbers.hint("shuffle_hash"), "doc_id"), pick, "doc_id long, line int, words binary")
 
 
-def _verdicts(proposals: DataFrame, texts: DataFrame, threshold: Fraction, reach: int, scratch: Folder) -> DataFrame:
-    """For each line, whether one of its ``reach`` closest candidates ``is_match``, and whether it ``has_more``."""
+def _closest_candidates(proposals: DataFrame) -> DataFrame:
+    """For each line that may have an earlier match, the candidate with the closest bitmap, and if it ``has_more``."""
+    candidate = F.when(F.col("partner_doc").isNotNull(), F.struct("distance", *_PARTNER))
+    has_more = F.bool_or("has_more") | ~F.min(candidate).eqNullSafe(F.max(candidate))
+    lines = proposals.where("partner_doc IS NOT NULL OR has_more").groupBy(*_LINE)
+    return lines.agg(*(F.min(candidate)[name].alias(name) for name in _PARTNER), has_more.alias("has_more"))
+
+
+def _verdicts(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each line, whether any of its candidates ``is_match``, and whether it ``has_more`` than these."""
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -210,17 +218,13 @@ def _verdicts(proposals: DataFrame, texts: DataFrame, threshold: Fraction, reach
                 columns = {name: batch[name][rows] for name in (*_LINE, "has_more")}
                 yield columns | {"is_match": [_are_similar(ours, theirs, threshold) for ours, theirs in pairs]}
 
-    candidate = F.when(F.col("partner_doc").isNotNull(), F.struct("distance", "partner_doc", "partner_line"))
-    ranked = proposals.groupBy(*_LINE).agg(
-        F.sort_array(F.collect_set(candidate)).alias("candidates"), F.bool_or("has_more").alias("has_more")
-    )
-    has_more = (F.col("has_more") | (F.size("candidates") > reach)).alias("has_more")
-    closest = F.explode_outer(F.slice("candidates", 1, F.least(F.size("candidates"), F.lit(reach)).cast("int")))
-    pairs = scratch.stage(ranked.select(*_LINE, has_more, closest.alias("best")).select(*_LINE, "has_more", "best.*"))
-    partners = texts.toDF("partner_doc", "partner_line", "partner_words")
-    both = lookup_join(pairs, partners, ["partner_doc", "partner_line"]).join(texts, _LINE)
+    both = lookup_join(pairs, texts.toDF(*_PARTNER, "partner_words"), _PARTNER).join(texts, _LINE)
     verified = map_batches(both, verify, "doc_id long, line int, has_more boolean, is_match boolean")
-    return scratch.stage(verified.groupBy(*_LINE, "has_more").agg(F.bool_or("is_match").alias("is_match")))
+    return verified.groupBy(*_LINE).agg(_any("is_match"), _any("has_more"))
+
+
+def _any(flag: str) -> Column:
+    return F.bool_or(flag).alias(flag)
 
 
 def _are_similar(left: bytes, right: bytes, threshold: Fraction) -> bool:
