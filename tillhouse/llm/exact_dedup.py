@@ -136,7 +136,9 @@ def _requests(docs: DataFrame, layout: IndexLayout) -> DataFrame:
                     copies.setdefault(text, []).append(doc_id)
             yield from as_rows(copies)
 
-    requests = map_batches(docs, combine, "doc_id long, leader_id long, owner long, key long, copies long, text binary")
+    # Sorted, the batches and with them the leaders come out the same when a lost task is run again.
+    schema = "doc_id long, leader_id long, owner long, key long, copies long, text binary"
+    requests = map_batches(docs.sortWithinPartitions("doc_id"), combine, schema)
     any_owner = F.pmod(F.xxhash64("doc_id"), F.lit(1 << layout.range_bits))
     return requests.withColumn("owner", F.coalesce("owner", any_owner))
 
