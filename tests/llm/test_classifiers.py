@@ -30,6 +30,8 @@ DISGUISES = {
     "!mb3c!l3": "imbecile",
     "n*twit": "nitwit",
     "dooooolt": "dolt",
+    "niitwit": "nitwit",
+    "do\u200blt": "dolt",
     "buffffooooon": "buffoon",
     "d o l t": "dolt",
     "b.u.f.f.o.o.n": "buffoon",
@@ -43,6 +45,8 @@ DISGUISES = {
 def toxicity(spark) -> ToxicityModel:
     rng = random.Random(12)
     docs = [(n, insulting(rng, prose(rng, 80), rng.sample(INSULTS, n % 4 == 0))) for n in range(600)]
+    # The character model takes a double letter that its corpus never has for a disguise.
+    docs += [(600 + n, "call me") for n in range(20)]
     return ToxicityModel.fit(table(spark, docs), table(spark, [(n, 1, int(n % 4 == 0)) for n in range(600)], LABELS))
 
 

@@ -44,14 +44,15 @@ LEETSPEAK = {
 # Those of them that are ordinary punctuation at the end of a word.
 _CLOSING_SIGNS = "!|+*"
 
-# What is put between the letters of a word to spell it out.
-SEPARATORS = " .-_*"
+# What is put between the letters of a word to spell it out; the last two are a soft hyphen and a zero-width space.
+SEPARATORS = " .-_*\u00ad\u200b"
 
-# The channel: the logarithm of the chance that a writer puts a sign for a letter, a separator into a word, or more
-# copies of a letter than it has; and that a sign which touches a word just stands for itself.
+# The channel: the logarithm of the chance that a writer puts a sign for a letter or a separator into a word, draws a
+# letter out or merely doubles it; and that a sign which touches a word just stands for itself.
 _SUBSTITUTION = math.log(0.2)
 _INSERTION = math.log(0.2)
 _REPETITION = math.log(0.05)
+_DOUBLING = math.log(0.002)
 _LITERAL_SIGN = math.log(0.001)
 
 # The model's symbols: the gap between words, the letters a to z, and classes that all other letters share.
@@ -107,7 +108,7 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> list[str]:
         """The texts in lower case, with each suspicious stretch replaced by its likeliest reading."""
         characters = Characters(texts)
-        string, spans = characters.string, _suspicious_spans(characters.codes)
+        string, spans = characters.string, _suspicious_spans(characters.codes, self.log_probabilities)
         span_ranges = pairwise(np.searchsorted(spans[:, 0], characters.starts).tolist())
         restored = []
         for (done, next_text), (first, last) in zip(pairwise(characters.starts.tolist()), span_ranges):
@@ -163,8 +164,9 @@ def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:
             readings, letters, disguise = [(run, literal)], LEETSPEAK[character], _SUBSTITUTION
         else:
             readings, letters, disguise = [(run, 0.0)], character * (character.isalpha() and len(run) > 1), 0.0
+        repetition = _DOUBLING if len(run) == 2 else _REPETITION
         for count in range(1, min(len(run), 2) + 1):
-            readings += [(letter * count, disguise + _REPETITION * (count < len(run))) for letter in letters]
+            readings += [(letter * count, disguise + repetition * (count < len(run))) for letter in letters]
         if character in SEPARATORS:
             readings.append(("", _INSERTION))
         yield readings
@@ -178,8 +180,8 @@ def letters_only(texts: list[str]) -> pa.Array:
     return pa.array([blanked[start:end] for start, end in pairwise(bounds)], pa.large_string())
 
 
-def _suspicious_spans(codes: np.ndarray) -> np.ndarray:
-    """Start and end of each word that has a sign next to a letter, a letter three times, or separators within it.
+def _suspicious_spans(codes: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+    """Start and end of each word that has a sign next to a letter, an unlikely repetition, or separators within it.
 
     A blank counts as a separator only among at least three single characters in a row.
     """
@@ -200,6 +202,12 @@ def _suspicious_spans(codes: np.ndarray) -> np.ndarray:
     doubled = codes == before(codes)
     marks = ((sign | joint) & before(letter)) | ((sign | closing | joint) & after(letter))
     marks |= letter & doubled & before(doubled)
+
+    doubles = np.flatnonzero(letter & doubled)
+    previous, twice, following = (_symbol_table().take(codes[doubles + distance]) for distance in (-2, 0, 1))
+    as_written = log_probabilities[previous, twice, twice] + log_probabilities[twice, twice, following]
+    marks[doubles[log_probabilities[previous, twice, following] + _DOUBLING > as_written]] = True
+
     spans = np.flatnonzero(np.diff(glyph | joint)).reshape(-1, 2) + 1
     return spans[np.unique(np.searchsorted(spans[:, 1], np.flatnonzero(marks), "right"))]
 
