@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, period_number
 
+_STRETCH = 10_000
+
 
 def top_ranked(rows: DataFrame, count: int, rank: str, *order: Column) -> DataFrame:
     """The first ``count`` rows by ``order``, numbered from 1. Each task passes on only its own first ``count``."""
@@ -15,15 +17,22 @@ def top_ranked(rows: DataFrame, count: int, rank: str, *order: Column) -> DataFr
 
 def fill_days(series: DataFrame, day: str) -> DataFrame:
     """Add a row of zeros for every date between the series' first and last that it lacks."""
-    dates = series.agg(F.sequence(F.min(day), F.max(day)).alias(day)).select(F.explode(day).alias(day))
+    dates = _every_number(series, F.unix_date(day)).select(F.date_from_unix_date("number").alias(day))
     return dates.join(series, day, "left").fillna(0)
 
 
 def fill_hours(series: DataFrame, hour: str) -> DataFrame:
     """Add a row of zeros for every clock hour between the series' first and last that it lacks."""
-    number = period_number(hour, HOUR)
-    numbers = series.agg(F.sequence(F.min(number), F.max(number)).alias(hour)).select(F.explode(hour).alias(hour))
-    return numbers.withColumn(hour, F.timestamp_seconds(F.col(hour) * HOUR)).join(series, hour, "left").fillna(0)
+    hours = _every_number(series, period_number(hour, HOUR)).select(F.timestamp_seconds(F.col("number") * HOUR))
+    return hours.toDF(hour).join(series, hour, "left").fillna(0)
+
+
+def _every_number(series: DataFrame, number: Column) -> DataFrame:
+    """Each ``number`` from the series' least to its greatest. A stray date cannot make one array span centuries."""
+    ends = series.agg(F.min(number).alias("least"), F.max(number).alias("greatest"))
+    stretches = ends.select(F.explode(F.sequence("least", "greatest", F.lit(_STRETCH))).alias("start"), "greatest")
+    numbers = F.sequence("start", F.least(F.col("start") + (_STRETCH - 1), "greatest"))
+    return stretches.select(F.explode(numbers).alias("number"))
 
 
 def with_lags(series: DataFrame, most: int) -> DataFrame:
