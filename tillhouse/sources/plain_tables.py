@@ -99,11 +99,11 @@ class PlainTable:
             self._put(whole, self.folder)
         else:
             for name in parts.names():
-                self._put(parts / name, self._place_of(name, version))
+                self._put_entry(parts / name, version)
             self._displace(parts)
 
-    def _place_of(self, name: str, version: int) -> Folder:
-        return self.folder / name
+    def _put_entry(self, entry: Folder, version: int) -> None:
+        self._put(entry, self.folder / entry.name)
 
     def _put(self, new: Folder, place: Folder) -> None:
         if place.exists():
@@ -172,12 +172,15 @@ class Journal(PlainTable):
 
     def read_write(self, version: int) -> DataFrame:
         """The rows that one write added. This looks into the folder of every day, so it is meant for restarts."""
-        folders = (self._place_of(name, version) for name in self._names(self.partitions()))
+        folders = (self.folder / name / f"{_WRITE_NO}={version}" for name in self._names(self.partitions()))
         reader = self.folder.spark.read.schema(self.folder.read_schema())
         return reader.parquet(*(folder.path for folder in folders if folder.exists())).drop(PART)
 
-    def _place_of(self, name: str, version: int) -> Folder:
-        return self.folder / name / f"{_WRITE_NO}={version}" if name.startswith(f"{PART}=") else self.folder / name
+    def _put_entry(self, entry: Folder, version: int) -> None:
+        if entry.name.startswith(f"{PART}="):
+            entry.move_to(self.folder / entry.name / f"{_WRITE_NO}={version}")
+        else:
+            super()._put_entry(entry, version)
 
 
 def hash_part(keys: Sequence[str], count: int = 16) -> Column:

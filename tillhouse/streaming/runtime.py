@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.session import default_settings
 from tillhouse.sources.catalog import publish
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.plain_tables import KeyedTable, PlainTable
@@ -26,25 +26,13 @@ STATE_DEFAULTS = {
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults while a query starts. The query keeps its own copy of the settings."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _start(writer: DataStreamWriter, home: Folder, pace: Pace) -> StreamingQuery:
     # The checkpoint lies with the output, so that micro-batch numbers and table versions cannot drift apart.
     writer = writer.option("checkpointLocation", (home / "_checkpoint").path)
     writer = writer.queryName(f"{home.name}-{zlib.crc32(home.path.encode()):08x}")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_defaults(home.spark):
+    # The query keeps its own copy of the settings.
+    with default_settings(home.spark, STATE_DEFAULTS):
         return writer.start()
 
 
