@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tests.conftest import NO_BROADCAST
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns, words_of
-from tillhouse.llm.mixing import capped_targets, mix_sources, source_schedule
+from tillhouse.llm.mixing import mix_sources, source_schedule, with_targets
 from tillhouse.llm.queries import production_mix
 
 SCHEMA = "doc_id long, text string, source string"
@@ -18,6 +19,13 @@ SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["", "B", "a", "～", "\U0001f600", None]
 
 
+def shared_out(weights: dict, caps: dict, total: float) -> dict:
+    shares = {name: total * weight / sum(weights.values()) for name, weight in weights.items()}
+    full = {name: caps[name] for name in weights if shares[name] > caps[name]}
+    rest = {name: weight for name, weight in weights.items() if name not in full}
+    return full | shared_out(rest, caps, total - sum(full.values())) if full else shares
+
+
 @pytest.fixture(scope="module")
 def docs() -> list[tuple]:
     rng = random.Random(11)
@@ -28,13 +36,15 @@ def docs() -> list[tuple]:
 @pytest.mark.parametrize(
     ("total", "expected"), [(6, [3, 1, 2, 0]), (13, [4, 3, 6, 0]), (31, [4, 20, 7, 0]), (500, [4, 100, 7, 0])]
 )
-def test_what_lies_above_a_cap_is_shared_again(total, expected):
-    assert capped_targets(np.array([3.0, 1, 2, 0]), np.array([4, 100, 7, 9]), total).tolist() == expected
+def test_what_lies_above_a_cap_is_shared_again(spark, total, expected):
+    sources = table(spark, [(0, 3, 4), (1, 1, 100), (2, 2, 7), (3, 0, 9)], "number int, weight double, cap double")
+    assert [row.target for row in sorted(with_targets(sources, total).collect())] == expected
 
 
-def test_negative_weights_are_refused():
+@pytest.mark.parametrize("weight", [-1, np.inf, np.nan])
+def test_impossible_weights_are_refused(spark, weight):
     with pytest.raises(ValueError, match="weights"):
-        capped_targets(np.array([1.0, -1]), np.array([1, 1]), 1)
+        with_targets(table(spark, [(weight, 1)], "weight double, cap double"), 1)
 
 
 def test_the_schedule_follows_the_points_and_every_prefix_has_nearly_the_weights(spark):
@@ -42,22 +52,24 @@ def test_the_schedule_follows_the_points_and_every_prefix_has_nearly_the_weights
     points = (int(f"{number:010b}"[::-1], 2) for number in range(1024))
     sources = [int(np.searchsorted(counts.cumsum(), point, "right")) for point in points if point < 1000]
 
-    rows = sorted(source_schedule(spark, counts).collect())
+    rows = sorted(source_schedule(table(spark, list(enumerate(counts)), "source_no long, blocks long")).collect())
 
     assert rows == [(slot, source, sources[:slot].count(source)) for slot, source in enumerate(sources)]
     assert np.abs(np.eye(5)[sources].cumsum(axis=0) - np.outer(np.arange(1, 1001), counts / 1000)).max() < 4
 
 
-def test_each_source_gives_its_target(spark, docs):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+def test_each_source_gives_its_target(session_with, settings, docs):
+    spark = session_with(settings)
     rows = production_mix(with_clashing_columns(table(spark, [*docs, *docs[:9], (None, "x", "a")], SCHEMA))).taken()
 
     sizes, taken = Counter(), Counter()
     for _, text, source in docs:
         sizes[source] += len(words_of(text))
-    caps = np.array([2 * sizes[source] for source in SOURCES])
-    targets = dict(zip(SOURCES, capped_targets(np.array([3.0, 1, 2] * 2), caps, 1.5 * sizes.total())))
+    caps = {source: 2 * size for source, size in sizes.items()}
+    targets = shared_out(dict(zip(SOURCES, [3, 1, 2] * 2)), caps, 1.5 * sizes.total())
     for row, (doc_id, text, source) in zip(sorted(rows.collect()), docs, strict=True):
-        assert row[:5] == (doc_id, source, len(words_of(text)), sizes[source], targets[source])
+        assert row[:5] == (doc_id, source, len(words_of(text)), sizes[source], pytest.approx(targets[source]))
         epochs = targets[source] / sizes[source]
         assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size
         taken[source] += row.taken

@@ -8,26 +8,18 @@ gets its n-th block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.corpus import one_row_per_id, texts_of
-from tillhouse.llm.tasks import Batches, Columns, map_batches, stored, text_function
+from tillhouse.llm.tasks import stored, text_function, workspace
 from tillhouse.llm.words import Words
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import along_sequence
 
-# A weight for each source's name, or a function from the sorted names to their weights.
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
-
-# Bounds the table of sources, which is collected and broadcast.
-MAX_SOURCES = 200_000
-
 _POINTS_PER_TASK = 1 << 22
 
 
@@ -50,7 +42,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Mapping[str | None, float] | Column,
     *,
     budget: float = 1.0,
     max_epochs: float = 1.0,
@@ -59,32 +51,28 @@ def mix_sources(
 ) -> Mix:
     """Mix documents by ``source`` into ``budget`` times their number of words, taking none over ``max_epochs`` times.
 
-    Every source gives its target to the word; only its last block may be short. The result depends on the rows and
-    the seed alone. Sources are sorted by code point, and null is a source of its own, the last. A source without a
-    weight and a document without words give nothing.
+    ``weights`` are given by name, or as a column over ``source``, ``source_size`` and ``source_no``, which counts from
+    0 by code point; null is a source of its own, the last. A source without a weight gives nothing. Every other gives
+    its target to the word, so only its last block may be short. The result depends on the rows and the seed alone.
 
-    Rows without an id are left out, and of rows that share one the largest counts. Other columns are ignored, and an
-    empty table gives an empty mix.
+    Rows without an id are left out, and of rows that share one the largest counts. A null text has no words. Other
+    columns are ignored, and an empty table gives an empty mix.
     """
-    spark = docs.sparkSession
-    word_count = text_function(spark, lambda texts: Words(texts).counts, "long")
+    word_count = text_function(docs.sparkSession, lambda texts: Words(texts).counts, "long")
     texts = texts_of(docs, F.col("source").cast("string"))
     sized = one_row_per_id(stored(texts.select("doc_id", word_count("text").alias("size"), "source")))
 
-    totals = sized.groupBy("source").sum("size").orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources")
-    names, sizes = [name for name, _ in totals], np.array([size for _, size in totals], np.int64)
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_targets(np.array(shares, float), max_epochs * sizes, budget * sizes.sum())
-    quotas = np.minimum(np.rint(targets), np.floor(max_epochs * sizes)).astype(np.int64)
-
-    sources = spark.createDataFrame(
-        list(zip(names, range(len(names)), sizes.tolist(), targets.tolist(), quotas.tolist())),
-        "source string, source_no long, source_size long, target double, quota long",
-    )
-    documents = null_safe_join(sized, F.broadcast(stored(sources.coalesce(1))), ["source"], "inner")
-    slots = source_schedule(spark, -(-quotas // block_size))
+    with workspace(docs.sparkSession) as scratch:
+        sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.isnull("source").alias("is_last"))
+        numbered = along_sequence(scratch.stage(sizes), [], ["is_last", "source"], totals={"source_no": F.lit(1)})
+        shares = {"weight": _as_column(weights).cast("double"), "cap": F.col("source_size") * float(max_epochs)}
+        weighted = scratch.stage(numbered.withColumn("source_no", F.col("source_no") - 1).withColumns(shares))
+        total = budget * (weighted.agg(F.sum("source_size")).first()[0] or 0)
+        quota = F.least(F.rint("target"), F.floor("cap")).cast("long")
+        sources = stored(with_targets(weighted.fillna(0, ["weight"]), total).withColumn("quota", quota))
+
+    documents = lookup_join(sized, sources, "source", "inner", nulls_match=True)
+    slots = source_schedule(sources.select("source_no", F.ceil(F.col("quota") / block_size).alias("blocks")))
     spans = _blocks(documents, block_size, seed).join(slots, ["source_no", "block"])
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
@@ -92,55 +80,63 @@ def mix_sources(
     )
 
 
-def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
-    """Share a total by weight. What a share has above its cap is shared among the others, until none is above."""
-    if not (np.isfinite(weights) & (weights >= 0)).all():
+def with_targets(sources: DataFrame, total: float) -> DataFrame:
+    """Add each row's ``target``: its share of the total by ``weight``, where what exceeds a ``cap`` is shared again."""
+    weight, cap = F.col("weight"), F.col("cap")
+    if not sources.where((weight < 0) | (weight >= math.inf)).isEmpty():
         raise ValueError("weights must be finite and not negative")
-    targets, is_open = np.zeros(len(weights)), weights > 0
-    while is_open.any():
-        targets[is_open] = (total - targets[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
-        is_over = is_open & (targets > caps)
-        if not is_over.any():
-            break
-        targets[is_over] = caps[is_over]
-        is_open &= ~is_over
-    return targets
-
-
-def source_schedule(spark: SparkSession, block_counts: np.ndarray) -> DataFrame:
-    """For each ``slot`` from 0, its ``source_no`` and its rank among that source's slots, ``block``.
-
-    The first ``2^k`` van der Corput points are the ``k``-bit numbers read backwards. Each source owns as many of these
-    as it has blocks, and points beyond all sources are skipped. Ranks follow from the points' bits, so the schedule
-    needs neither a sort nor a shuffle, however large one source is.
+    per_weight = 0.0
+    while True:
+        is_open = weight * per_weight < cap
+        shares = sources.agg(F.sum(F.when(is_open, 0).otherwise(cap)), F.sum(F.when(is_open, weight)))
+        given, open_weight = shares.first()
+        if not open_weight or (total - given) / open_weight <= per_weight:
+            return sources.withColumn("target", F.least(weight * per_weight, cap))
+        per_weight = (total - given) / open_weight
+
+
+def source_schedule(sources: DataFrame) -> DataFrame:
+    """From each ``source_no``'s number of ``blocks``: every ``slot`` from 0, its source, and its rank there, ``block``.
+
+    The first ``2^k`` van der Corput points are the ``k``-bit numbers read backwards. Each source owns a stretch of as
+    many of them as it has blocks, and points beyond all sources are skipped. Ranks follow from a point's bits, so
+    nothing is sorted by source, however large one source is.
     """
-    edges = offsets_of(block_counts)
-    bits = int(edges[-1]).bit_length()
-
-    def place(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            numbers = batch["id"].to_numpy()
-            points = sum((((numbers >> bit) & 1) << (bits - 1 - bit) for bit in range(bits)), np.zeros_like(numbers))
-            points = points[points < edges[-1]]
-            sources = np.searchsorted(edges, points, "right") - 1
-            before_end, before_start = (_earlier_below(points, edges[at], bits) for at in (sources + 1, sources))
-            slots = _earlier_below(points, edges[-1], bits)
-            yield {"slot": slots, "source_no": sources, "block": before_end - before_start}
-
-    numbers = spark.range(0, 1 << bits, numPartitions=math.ceil((1 << bits) / _POINTS_PER_TASK))
-    return map_batches(numbers, place, "slot long, source_no long, block long")
+    source_count, total = sources.agg(F.count("*"), F.coalesce(F.sum("blocks"), F.lit(0))).first()
+    bits, cell_width = max(total.bit_length(), 1), 1 + total // max(source_count, 1)
+    numbers = sources.sparkSession.range(0, 1 << bits, numPartitions=math.ceil((1 << bits) / _POINTS_PER_TASK))
+    backwards = " + ".join(f"(id >> {bit} & 1) * {1 << (bits - 1 - bit)}" for bit in range(bits))
+    points = numbers.selectExpr(f"{backwards} AS point").where(F.col("point") < total)
+
+    # Points find their stretch through a grid with as many cells as there are sources.
+    stretches = (
+        along_sequence(sources.where("blocks > 0"), [], ["source_no"], totals={"end": F.col("blocks")})
+        .withColumn("begin", F.col("end") - F.col("blocks"))
+        .withColumn("cell", F.expr(f"explode(sequence(begin div {cell_width}, (end - 1) div {cell_width}))"))
+    )
+    in_cells = points.selectExpr("*", f"point div {cell_width} AS cell")
+    is_inside = (F.col("begin") <= F.col("point")) & (F.col("point") < F.col("end"))
+    return lookup_join(in_cells, stored(stretches), "cell", "inner", condition=is_inside).select(
+        _earlier_points_below(str(total), bits).alias("slot"),
+        "source_no",
+        (_earlier_points_below("end", bits) - _earlier_points_below("begin", bits)).alias("block"),
+    )
 
 
-def _earlier_below(points: np.ndarray, limits: np.ndarray, bits: int) -> np.ndarray:
-    """How many van der Corput points come before each given one and lie below its limit.
+def _earlier_points_below(limit: str, bits: int) -> Column:
+    """How many van der Corput points come before a row's ``point`` and lie below the limit.
 
     For each set bit of a point, those that agree in the lower bits and lack that one come before it, evenly spaced.
     """
-    counts = np.zeros_like(points)
-    for bit in range(bits):
-        least, step = points % (1 << bit), 2 << bit
-        counts += ((points >> bit) & 1) * ((limits - least + step - 1) // step)
-    return counts
+    counts = (f"({limit} - point % {1 << bit} + {(2 << bit) - 1}) div {2 << bit}" for bit in range(bits))
+    return F.expr(" + ".join(f"(point >> {bit} & 1) * ({count})" for bit, count in enumerate(counts)))
+
+
+def _as_column(weights: Mapping[str | None, float] | Column) -> Column:
+    if isinstance(weights, Column):
+        return weights
+    cases = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+    return F.coalesce(*cases, F.lit(0.0))
 
 
 def _blocks(documents: DataFrame, block_size: int, seed: int) -> DataFrame:

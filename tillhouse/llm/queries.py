@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from importlib.resources import files
-from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,11 +113,7 @@ def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
 
 def production_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn and none taken more than twice."""
-
-    def weights(sources: Sequence[str | None]) -> list[int]:
-        return list(islice(cycle((3, 1, 2)), len(sources)))
-
-    return mix_sources(docs, weights, budget=1.5, max_epochs=2)
+    return mix_sources(docs, F.lit([3, 1, 2])[F.col("source_no") % 3], budget=1.5, max_epochs=2)
 
 
 def packing_report(docs: DataFrame) -> DataFrame:
