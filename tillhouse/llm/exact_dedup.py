@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import binary_rows, flat_bytes
 from tillhouse.llm.corpus import one_row_per_id, texts_of
 from tillhouse.llm.extendible_hash import owned_range
-from tillhouse.llm.tasks import Batches, Columns, map_batches, share_count, workspace
+from tillhouse.llm.tasks import Batches, Columns, map_batches, share_count, shuffle_partitions, workspace
 from tillhouse.llm.words import is_space, text_slices
 from tillhouse.sources.folders import Folder, work_folder
 
@@ -169,5 +169,7 @@ def _answers(requests: DataFrame, layout: IndexLayout, folders: Sequence[str]) -
                 "text_sha256": digests,
             }
 
-    dealt = requests.repartition("owner").sortWithinPartitions("owner", "key", "doc_id")
+    # Dealt by their number, not by a hash of it, all tasks own equally many ranges.
+    tasks = shuffle_partitions(requests.sparkSession)
+    dealt = requests.repartitionById(tasks, F.col("owner").cast("int")).sortWithinPartitions("owner", "key", "doc_id")
     return map_batches(dealt, own, "doc_id long, leader_id long, keep_id long, group_size long, text_sha256 string")
