@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import GOLD_STAGE, PLACE, ROW_KEY, SILVER_STAGE
@@ -98,9 +98,8 @@ def append_new_batches(
     def write(load: Load) -> None:
         name = f"{feed}-{load.number}"
         if not target.has_load(name):
-            target.append(refine(load.rows), name)
+            report.rows_written += _append(refine(load.rows), target, name)
             report.rows_read += load.row_count
-            report.rows_written += target.row_count(name)
 
     BatchLedger(target.folder, feed).process(source, write, skip)
     return _conclude(report, source.rows.drop(FILE), refine, target)
@@ -110,12 +109,18 @@ def append_new_loads(origin: AppendTable, refine: Refinement, target: AppendTabl
     """Refine each load of ``origin`` that ``target`` lacks into a load of the same name. No other load is read."""
     report = RunReport()
     for name in sorted(set(origin.loads()) - set(target.loads())):
-        target.append(refine(origin.read([name])), name)
+        report.rows_written += _append(refine(origin.read([name])), target, name)
         report.rows_read += origin.row_count(name)
-        report.rows_written += target.row_count(name)
     return _conclude(report, origin.read([]), refine, target)
 
 
+def _append(rows: DataFrame, target: AppendTable, load: str) -> int:
+    """Store a load that the table lacks, and return its number of rows as counted on their way."""
+    written = Observation()
+    target.append(rows.observe(written, F.count("*").alias("rows")), load)
+    return written.get["rows"]
+
+
 def _conclude(report: RunReport, rows: DataFrame, refine: Refinement, target: AppendTable) -> RunReport:
     """Log a run. One that had nothing to write still declares its columns, so that readers find them."""
     if not report.rows_read:
