@@ -78,14 +78,15 @@ def repeated_lines(
     """``doc_id`` and ``line``, counted from 0, of each line that an earlier line matches, be that one removed or not.
 
     Lines end at line feeds and are ordered by document id, then by their place. Two match if the Jaccard similarity of
-    their sets of words is at least ``threshold``. Case counts, and lines without words match nothing.
+    their sets of words is at least ``threshold``. Case counts, and lines without words match nothing. The filters and
+    the search for copies know words by their hashes; all other matches are verified on the words themselves.
 
     Words are counted in ``2 ** counter_bits`` shared counters, and posting lists are cut into pieces of about
     ``list_size``. Both only affect speed: any order of words gives the same result, and every piece is searched.
     """
     ratio, docs = as_ratio(threshold), one_row_per_id(texts_of(docs))
     with workspace(docs.sparkSession) as scratch:
-        levels = docs.sparkSession.sparkContext.broadcast(_level_of(_word_counts(docs, 1 << counter_bits)))
+        levels = docs.sparkSession.sparkContext.broadcast(_word_levels(docs, 1 << counter_bits))
         sifted = scratch.stage(_sifted_postings(docs, levels, ratio, int(_level_of(np.array(list_size)))))
         contested = sifted.where("NOT is_copy")
         texts = scratch.stage(_line_texts(docs, contested))
@@ -103,11 +104,11 @@ def repeated_lines(
             pairs = _proposals(contested, ratio, reach, list_size).groupBy(*_LINE, *_PARTNER).agg(_any("has_more"))
 
 
-def _word_counts(docs: DataFrame, cells: int) -> np.ndarray:
+def _word_levels(docs: DataFrame, cells: int) -> np.ndarray:
     def count(texts: pa.Array, table: np.ndarray) -> None:
         np.add.at(table, line_filters.cell_of(Words(texts).hashes, cells), 1)
 
-    return counted_over(docs, count, cells)
+    return counted_over(docs, count, cells, _level_of)
 
 
 def _level_of(counts: np.ndarray) -> np.ndarray:

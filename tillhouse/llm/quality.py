@@ -65,7 +65,7 @@ class WordVectors:
                 np.add.at(table, cells[:-1] + dimension[1:], sign[1:] * are_neighbours)
                 np.add.at(table, cells[1:] + dimension[:-1], sign[:-1] * are_neighbours)
 
-        sums = counted_over(texts_of(docs), count, rows * dimensions).reshape(rows, dimensions).astype(np.float32)
+        sums = counted_over(texts_of(docs), count, rows * dimensions, np.float32).reshape(rows, dimensions)
         forms = np.random.default_rng(seed).choice([-1, 0, 0, 0, 0, 0, 0, 1], (_FORM_TRAITS, _FORM_DIMENSIONS))
         return cls(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1), forms.astype(np.float32))
 

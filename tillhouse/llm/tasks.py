@@ -19,17 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillhouse.llm.arrays import binary_rows, flat_bytes, starts_run
+from tillhouse.llm.arrays import binary_rows, matrix_of, starts_run
 from tillhouse.llm.files import new_file
 from tillhouse.llm.words import SLICE_BYTES, text_slices
 from tillhouse.operators.joins import input_bytes
+from tillhouse.session import default_settings
 from tillhouse.sources.folders import Folder, scratch_folder, work_folder
 
 # Rows that a task returns, column by column. Columns left out are null.
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 Batches = Iterator[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings for the steps that an operator runs itself.
+_STEP_SETTINGS = {
+    # Each step ends in a written table, so its shuffle files can go as soon as it is done.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 # Spark reports at least this size for input whose size it does not know.
 _UNKNOWN_BYTES = 1 << 60
@@ -43,22 +50,15 @@ _shipped_to = weakref.WeakSet()
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Folder]:
-    """A shared folder for the tables between an operator's steps, removed when the block ends.
-
-    Each step ends in a written table, so within the block Spark frees a step's shuffle files as soon as it is done.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_folder(spark) as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    """A shared folder for the tables between an operator's steps, removed when the block ends."""
+    with default_settings(spark, _STEP_SETTINGS), scratch_folder(spark) as scratch:
+        yield scratch
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a result to the shared folder, where it outlasts the workspace, and read it back."""
-    return work_folder(rows.sparkSession).stage(rows)
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
+        return work_folder(rows.sparkSession).stage(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -128,11 +128,16 @@ def text_function(
     return F.arrow_udf(run, result_type)
 
 
-def counted_over(texts: DataFrame, count: Callable[[pa.Array, np.ndarray], None], cells: int) -> np.ndarray:
+def counted_over(
+    texts: DataFrame,
+    count: Callable[[pa.Array, np.ndarray], None],
+    cells: int,
+    shrink: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
     """A table of a fixed number of counters, summed over all of a ``text`` column.
 
     ``count`` adds a slice of texts to the table of its task. The tasks' tables are summed segment by segment in other
-    tasks, so only one table is ever collected.
+    tasks, which may ``shrink`` each sum to a smaller type, so only one small table is ever collected.
     """
     segments = math.ceil(cells / _SEGMENT_CELLS)
     schema = "segment int, counts binary"
@@ -149,15 +154,15 @@ def counted_over(texts: DataFrame, count: Callable[[pa.Array, np.ndarray], None]
     def add_up(batches: Batches) -> Iterator[Columns]:
         sums = {}
         for batch in batches:
-            for segment, counts in zip(batch["segment"].to_pylist(), _segments_of(batch)):
+            for segment, counts in zip(batch["segment"].to_pylist(), matrix_of(batch["counts"], np.int64)):
                 sums[segment] = sums.get(segment, 0) + counts
-        yield {"segment": list(sums), "counts": [counts.tobytes() for counts in sums.values()]}
+        yield {"segment": list(sums), "counts": [shrink(counts).tobytes() for counts in sums.values()]}
 
     inputs = texts.select("text").coalesce(share_count(texts, _BYTES_PER_COUNTING_TASK))
-    summed = map_batches(map_batches(inputs, count_partition, schema).repartition("segment"), add_up, schema).toArrow()
-    table = np.zeros((segments, _SEGMENT_CELLS), np.int64)
-    for batch in summed.to_batches():
-        table[batch["segment"].to_numpy()] = _segments_of(batch)
+    summed = map_batches(map_batches(inputs, count_partition, schema).repartition("segment"), add_up, schema)
+    table = np.tile(shrink(np.zeros(_SEGMENT_CELLS, np.int64)), (segments, 1))
+    for segment, counts in summed.collect():
+        table[segment] = np.frombuffer(counts, table.dtype)
     return table.reshape(-1)[:cells]
 
 

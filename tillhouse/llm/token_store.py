@@ -52,7 +52,7 @@ def write_token_store(
     A null or empty text is stored as the end id. Rows without an id are left out, and of rows that share one the
     greatest text is stored. An empty table gives an empty store.
     """
-    spark, id_type = docs.sparkSession, "<u2" if encoder.largest_id < 1 << 16 else "<u4"
+    spark, id_type = docs.sparkSession, "<u2" if encoder.largest_id() < 1 << 16 else "<u4"
     target = Folder(spark, str(path)).absolute()
     with workspace(spark) as scratch, target.parent.adding(target.name) as draft:
         ordered = one_row_per_id(texts_of(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")

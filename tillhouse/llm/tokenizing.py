@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 from collections.abc import Callable
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -23,7 +23,7 @@ from tillhouse.llm.words import text_slices
 ID_TYPE = np.dtype("<u4")
 
 # Every slice is matched against all remembered words, so slices are larger here than elsewhere.
-ENCODING_SLICE_BYTES = 6 << 20
+ENCODING_SLICE_BYTES = 8 << 20
 
 _MAX_REMEMBERED_BYTES = 48 << 20
 _REQUEST_BYTES = 1 << 13
@@ -41,29 +41,25 @@ _LOCAL_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 )
 
-# The encoder of the job that this process last worked for, kept from task to task.
-_current: dict[str, WordEncoder] = {}
-
 
 class DocumentEncoder:
     """Encodes whole texts on the executors, without special tokens, and appends ``end_id`` to each.
 
-    The tokenizer's file is read where the job is started and broadcast, so executors need no copy of it.
+    The tokenizer's file is read where the job is started and broadcast, so executors need no copy of it. A Python
+    worker keeps a broadcast, and with it the remembered words, for just as long as its tasks use it.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
-        definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._job = uuid.uuid4().hex
+        self._tokenizer_file = str(tokenizer_file)
+        self._words = spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+
+    def largest_id(self) -> int:
+        return max(self.end_id, *Tokenizer.from_file(self._tokenizer_file).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one text after the other, and the offsets of the texts among them."""
-        if self._job not in _current:
-            _current.clear()
-            _current[self._job] = WordEncoder(self._definition.value)
-        ids, offsets = _current[self._job].encode(texts)
+        ids, offsets = self._words.value.encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def as_function(self, spark: SparkSession) -> Callable[[Column | str], Column]:
@@ -78,15 +74,23 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.cuts_words = _splits_at_words(json.loads(definition))
+        self._definition = definition
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
+    @cached_property
+    def cuts_words(self) -> bool:
+        return _splits_at_words(json.loads(self._definition))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = flat_bytes(texts)
         is_cut = _word_cuts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
