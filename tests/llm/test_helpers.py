@@ -12,6 +12,7 @@ from tests.llm.corpora import table, words_of
 from tillhouse.llm.arrays import least_connected
 from tillhouse.llm.corpus import as_ratio, labelled_sample, one_row_per_id
 from tillhouse.llm.files import new_file, open_file, read_ranges
+from tillhouse.llm.key_filter import KeyFilter
 from tillhouse.llm.tasks import counted_over, map_groups
 from tillhouse.llm.words import Words, text_slices
 
@@ -71,6 +72,12 @@ def test_counters_are_summed_over_all_partitions(spark):
     assert counters[::1000].tolist() == [10] * 10 and counters.sum() == 100
 
 
+def test_the_bit_table_keeps_all_wanted_keys_and_few_others(spark):
+    rows = KeyFilter(spark.range(-51200, 51200, 1024)).thin_out(spark.range(-51200, 51200, 8), "id")
+    kept = {row.id for row in rows.collect()}
+    assert kept >= set(range(-51200, 51200, 1024)) and len(kept) < 400
+
+
 def test_the_greatest_row_of_an_id_stays(spark):
     rows = table(spark, [(1, "a"), (1, "b"), (1, None), (2, "c"), (2, "c"), (3, None), (None, "d")])
     assert sorted(one_row_per_id(rows).collect()) == [(1, "b"), (2, "c"), (3, None)]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_rows, least_connected, matrix_of, starts_run
 from tillhouse.llm.corpus import as_ratio, one_row_per_id, texts_of
+from tillhouse.llm.key_filter import KeyFilter
 from tillhouse.llm.minhash import PruningTest, band_keys, min_hashes, shingle_hashes
 from tillhouse.llm.tasks import Batches, Columns, map_batches, map_groups, stored, workspace
 from tillhouse.llm.words import text_slices
@@ -89,23 +90,21 @@ class JaccardJoin:
         """Each document's ``text_id`` and ``copies``, and the texts to be verified, dealt into tiles."""
         docs = one_row_per_id(texts_of(docs))
         signed = scratch.stage(self._signed(docs))
-        groups = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
-        members = lookup_join(signed.select("doc_id", "digest", "n_shingles"), groups, "digest")
-        members = scratch.stage(members.drop("digest"))
-        texts = members.where("doc_id = text_id").drop("doc_id")
-
-        signed = signed.withColumnRenamed("doc_id", "text_id")
-        bands = signed.join(texts, "text_id", "left_semi").select("text_id", F.explode("buckets").alias("bucket"))
-        shared = bands.groupBy("bucket").count().where("count > 1")
-        shared = scratch.stage(shared.select("bucket", F.ceil(F.col("count") / self.block_size).alias("blocks")))
-        candidates = scratch.stage(lookup_join(bands, shared, "bucket", "inner"))
-
-        survivors = self._survivors(candidates.join(signed.select("text_id", "signature"), "text_id"))
-        spokes = connected_components(survivors, scratch).toDF("text_id", "hood")
-        hoods = spokes.union(spokes.select("hood", "hood").distinct()).join(texts, "text_id")
-        placed = self._placed(scratch.stage(hoods), candidates, scratch)
-        with_texts = docs.withColumnRenamed("doc_id", "text_id").join(placed.hint("shuffle_hash"), "text_id")
-        return members, _into_tiles(with_texts, F.col("others")).drop("others")
+        texts = scratch.stage(
+            signed.groupBy("digest", "n_shingles", "signature").agg(
+                F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
+            )
+        )
+        members = lookup_join(signed.select("doc_id", "digest"), texts.select("digest", "text_id", "copies"), "digest")
+
+        candidates = scratch.stage(self._candidates(texts.select("text_id", "signature"), scratch))
+        spokes = connected_components(self._survivors(candidates), scratch).toDF("text_id", "hood")
+        hoods = spokes.union(spokes.select("hood", "hood").distinct())
+        hoods = scratch.stage(hoods.join(texts.select("text_id", "copies", "n_shingles"), "text_id"))
+
+        needed = KeyFilter(hoods.select("text_id")).thin_out(docs.withColumnRenamed("doc_id", "text_id"), "text_id")
+        placed = self._placed(hoods, candidates.select("text_id", "bucket"), scratch)
+        return members, _into_tiles(needed.join(placed.hint("shuffle_hash"), "text_id"), F.col("others")).drop("others")
 
     def _signed(self, docs: DataFrame) -> DataFrame:
         def sign(batches: Batches) -> Iterator[Columns]:
@@ -113,17 +112,34 @@ class JaccardJoin:
                 for rows, texts in text_slices(batch["text"]):
                     shingles, offsets = shingle_hashes(texts, self.words_per_shingle)
                     minima = min_hashes(shingles, offsets, self.bands * self.values_per_band)
-                    buckets = band_keys(minima, self.bands)
                     yield {
                         "doc_id": batch["doc_id"][rows],
                         "digest": [xxhash.xxh3_128_digest(shingles[first:end]) for first, end in pairwise(offsets)],
                         "n_shingles": np.diff(offsets),
                         "signature": binary_rows(minima.astype(np.uint8)),
-                        "buckets": pa.FixedSizeListArray.from_arrays(buckets.ravel(), self.bands),
                     }
 
-        schema = "doc_id long, digest binary, n_shingles long, signature binary, buckets array<long>"
-        return map_batches(docs, sign, schema)
+        return map_batches(docs, sign, "doc_id long, digest binary, n_shingles long, signature binary")
+
+    def _candidates(self, texts: DataFrame, scratch: Folder) -> DataFrame:
+        """The texts once for each ``bucket`` that they may share with another, and its number of ``blocks``."""
+
+        def all_buckets(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                yield {"bucket": band_keys(matrix_of(batch["signature"], np.uint8), self.bands).ravel()}
+
+        sizes = map_batches(texts, all_buckets, "bucket long").groupBy("bucket").count().where("count > 1")
+        shared = scratch.stage(sizes.select("bucket", F.ceil(F.col("count") / self.block_size).alias("blocks")))
+        shared_buckets = KeyFilter(shared.select("bucket"))
+
+        def likely_shared(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                buckets = band_keys(matrix_of(batch["signature"], np.uint8), self.bands)
+                rows, bands = np.nonzero(shared_buckets.may_contain(buckets))
+                yield {"bucket": buckets[rows, bands]} | {name: batch[name].take(rows) for name in batch.column_names}
+
+        likely = map_batches(texts, likely_shared, "bucket long, text_id long, signature binary")
+        return lookup_join(likely, scratch.stage(shared.where("blocks > 1")), "bucket").fillna(1, ["blocks"])
 
     def _survivors(self, candidates: DataFrame) -> DataFrame:
         """Enough of the candidate pairs that survive the test to connect all that these pairs connect."""
@@ -148,7 +164,7 @@ class JaccardJoin:
         blocks = F.ceil(F.greatest(F.count("*") / self.block_size, F.sum("n_shingles") / _SHINGLES_PER_BLOCK))
         sized = lookup_join(hoods, hoods.groupBy("hood").agg(blocks.alias("blocks")), "hood", "inner")
         placed = scratch.stage(sized.withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks")))
-        visits = scratch.stage(candidates.drop("blocks").join(placed.where("blocks > 1"), "text_id"))
+        visits = scratch.stage(candidates.join(placed.where("blocks > 1"), "text_id"))
         met = visits.groupBy("bucket", "hood").agg(F.collect_set("block").alias("others"))
         all_met = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
         others = lookup_join(visits, met, ["bucket", "hood"], "inner").groupBy("text_id").agg(all_met)

@@ -49,10 +49,10 @@ def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndar
     return np.stack(minima, axis=1)
 
 
-def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
+def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """A key for each band of each signature. Texts that share any key are candidates."""
-    numbered = minima.astype(np.uint64) | np.arange(minima.shape[1], dtype=np.uint64) << 32
-    return mix(numbered).reshape(len(minima), bands, -1).sum(axis=2).view(np.int64)
+    numbered = signatures.astype(np.uint64) | np.arange(signatures.shape[1], dtype=np.uint64) << 8
+    return mix(numbered).reshape(len(signatures), bands, -1).sum(axis=2).view(np.int64)
 
 
 @dataclass(frozen=True)
