@@ -14,8 +14,8 @@ from tillhouse.domain import ROW_KEY
 from tillhouse.plans.customers.activity import approx_active_customers
 from tillhouse.plans.sales.revenue import QUANTILES, approx_order_value_quantiles
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.plain_tables import PlainTable
 from tillhouse.sources.streams import Pace
-from tillhouse.sources.tables import VersionedTable
 from tillhouse.streaming.counters import approx_heavy_hitters
 from tillhouse.streaming.cutoff import stream_hourly_counts_with_cutoff
 from tillhouse.streaming.dedup import stream_dedup_orders
@@ -131,4 +131,4 @@ def test_closed_hours_leave_the_state_and_refuse_later_records(spark, tmp_path):
     stream_hourly_counts_with_cutoff(spark, shop, work_dir=work_dir)
 
     assert spark.read.parquet(f"{work_dir}/late_records").select("order_id").collect() == [("too late",)]
-    assert VersionedTable(Folder(spark, work_dir) / "open_hours").read().count() == 3
+    assert PlainTable(Folder(spark, work_dir) / "open_hours").read().count() == 3

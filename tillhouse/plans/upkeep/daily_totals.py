@@ -44,9 +44,9 @@ def refresh_daily_totals_for_late_rows(
         with persisted(day_totals(load.rows)) as added:
             totals.upsert(_add_to_stored(added, totals.read_around(added)) if totals.exists() else added, load.number)
 
-    ledger = BatchLedger(totals.home)
-    ledger.process(shop.batches("bronze_orders"), add, only=old_batches)
-    ledger.process(shop.batches("bronze_orders"), add)
+    ledger, bronze = BatchLedger(totals.home), shop.batches("bronze_orders")
+    ledger.process(bronze, add, only=old_batches)
+    ledger.process(bronze, add)
 
     change_kind = F.when(F.col("new_lines") == 0, "kept").when(F.col("old_lines") == 0, "added").otherwise("updated")
     stored = totals.read() if totals.exists() else day_totals(shop.table("bronze_orders"))

@@ -53,9 +53,9 @@ def upsert_current_orders(spark: SparkSession, source: Source, *, work_dir: str
     def merge(load: Load) -> None:
         merge_records(table, flatten(load.rows), load.number + 1)
 
-    ledger = BatchLedger(table.home)
-    ledger.process(shop.batches("bronze_orders"), merge, only=shop.finished_batches(SILVER_STAGE))
-    ledger.process(shop.batches("bronze_orders"), merge)
+    ledger, bronze = BatchLedger(table.home), shop.batches("bronze_orders")
+    ledger.process(bronze, merge, only=shop.finished_batches(SILVER_STAGE))
+    ledger.process(bronze, merge)
     if not table.exists():
         merge_records(table, shop.records().limit(0))
     return table.read().select(*ORDER_FIELDS, "first_seen", F.col("kafka_ts").alias("last_seen"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -98,13 +98,20 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """One of the shop's tables, under the library's column names."""
-        return self._open(name).drop(FILE)
+        if name in self._snapshots:
+            return self._snapshots[name]
+        given = self._locate(name, self.spark.read)
+        rows = with_standard_names(self._scan(name, given) if isinstance(given, Folder) else given)
+        if name in EVOLVING_TABLES:
+            self._snapshots[name] = rows
+        return rows
 
     def batches(self, name: str) -> BatchInput:
-        """``table`` as input for a ledger, which can skip known files if the table is given by its path."""
-        rows = self._open(name)
-        if FILE not in rows.columns:
-            return BatchInput(rows.withColumn(FILE, F.lit("")))
+        """A table as input for a ledger, which can skip known files if the table is given by its path."""
+        given = self._locate(name, self.spark.read)
+        if not isinstance(given, Folder):
+            return BatchInput(self.table(name).withColumn(FILE, F.lit("")))
+        rows = with_standard_names(self._scan(name, given, F.col("_metadata.file_path").alias(FILE)))
         # A file's metadata spells a path without an authority with one slash.
         return BatchInput(rows, frozenset(re.sub(r"^(\w+):///", r"\1:/", file) for file in rows.inputFiles()))
 
@@ -112,21 +119,12 @@ class Shop:
         """``table`` as a stream."""
         given = self._locate(name, self.spark.readStream)
         if isinstance(given, Folder):
-            schema = _known_schema(name, given) or self._scan(name, given).drop(FILE).schema
+            schema = _known_schema(name, given) or self._scan(name, given).schema
             given = parquet_stream(given, schema, pace).drop(LOAD_ID)
         if not given.isStreaming:
             raise ValueError(f"{name} must be a path, a catalog table or a streaming DataFrame")
         return with_standard_names(given)
 
-    def _open(self, name: str) -> DataFrame:
-        if name in self._snapshots:
-            return self._snapshots[name]
-        given = self._locate(name, self.spark.read)
-        rows = with_standard_names(self._scan(name, given) if isinstance(given, Folder) else given)
-        if name in EVOLVING_TABLES:
-            self._snapshots[name] = rows
-        return rows
-
     def _locate(self, name: str, catalog: DataFrameReader | DataStreamReader) -> Folder | DataFrame:
         given = self.tables[name]
         if isinstance(given, DataFrame):
@@ -137,15 +135,13 @@ class Shop:
         _refuse_hidden_rows(location)
         return location
 
-    def _scan(self, name: str, location: Folder) -> DataFrame:
-        """The rows at a path. Those of an evolving table come with the name of their file."""
-        file = [F.col("_metadata.file_path").alias(FILE)] if name in EVOLVING_TABLES else []
-        if name not in FIXED_SCHEMAS and (loads := AppendTable(location)).schema():
-            return loads.read(extra=file)
+    def _scan(self, name: str, location: Folder, *extra: Column) -> DataFrame:
         schema = _known_schema(name, location)
+        if isinstance(schema, StructType) and not location.has_schema():
+            return AppendTable(location).read(extra=extra)
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         columns = schema.names if isinstance(schema, StructType) else ["*"]
-        return reader.parquet(location.path).select(*columns, *file).drop(LOAD_ID)
+        return reader.parquet(location.path).select(*columns, *extra).drop(LOAD_ID)
 
     def records(self) -> DataFrame:
         """Every bronze row, repeats included, with the order's fields, ``order_ts`` and ``order_day`` as columns."""
