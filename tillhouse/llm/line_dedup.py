@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import line_filters
 from tillhouse.llm.arrays import binary_rows, flat_bytes, mix, ranges, starts_run
 from tillhouse.llm.corpus import as_ratio, one_row_per_id, texts_of
+from tillhouse.llm.key_filter import KeyFilter
 from tillhouse.llm.line_filters import POSTING, Candidates, PostingLists
 from tillhouse.llm.tasks import Batches, Columns, counted_over, map_batches, map_groups, share_count, stored, workspace
 from tillhouse.llm.words import Words, text_slices
@@ -160,7 +161,8 @@ def _sifted_postings(docs: DataFrame, levels: Broadcast, threshold: Fraction, ho
             yield {name: postings[name][rows] for name in POSTING.names} | proposed | {"is_copy": ~is_contested[rows]}
 
     parcels = map_batches(docs, post, "bucket long, parcel binary")
-    return map_groups(parcels, ["bucket"], sift, f"{_POSTING_SCHEMA}, is_copy boolean, {_PROPOSAL_SCHEMA}")
+    schema = f"{_POSTING_SCHEMA}, is_copy boolean, {_PROPOSAL_SCHEMA}"
+    return map_groups(parcels, ["bucket"], sift, schema, numbered=buckets)
 
 
 def _lines_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -198,7 +200,8 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield {"doc_id": doc_ids, "line": numbers.flatten(), "words": lines.values.take(places)}
 
     numbers = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    return map_batches(docs.join(numbers.hint("shuffle_hash"), "doc_id"), pick, "doc_id long, line int, words binary")
+    marked = KeyFilter(numbers.select("doc_id")).thin_out(docs, "doc_id").join(numbers.hint("shuffle_hash"), "doc_id")
+    return map_batches(marked, pick, "doc_id long, line int, words binary")
 
 
 def _closest_candidates(proposals: DataFrame) -> DataFrame:

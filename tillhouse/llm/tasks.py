@@ -94,11 +94,13 @@ def map_groups(
     *,
     order: Sequence[str | Column] = (),
     several: bool = False,
+    numbered: int | None = None,
 ) -> DataFrame:
     """Run ``work`` over the sorted rows of each group, or with ``several`` over as many whole groups as are at hand.
 
     The caller bounds the size of a group, and its keys are never null. Few bytes may stand for much work here, so the
-    groups are dealt over a fixed number of tasks, which adaptive execution leaves alone.
+    groups are dealt over a fixed number of tasks, which adaptive execution leaves alone. If the one key counts from 0
+    up to ``numbered``, each group gets a task of its own.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
@@ -107,7 +109,10 @@ def map_groups(
             for first, end in pairwise([*bounds, len(groups)]):
                 yield from work(groups[first:end])
 
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    if numbered:
+        dealt = rows.repartitionById(numbered, F.col(*keys).cast("int"))
+    else:
+        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return map_batches(dealt.sortWithinPartitions(*keys, *order), run, schema)
 
 
