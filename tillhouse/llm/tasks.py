@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -214,5 +215,5 @@ def _ship_package(spark: SparkSession) -> None:
         path = (folder / f"{package.name}-{folder.name}.zip").path
         with new_file(path) as file:
             file.write(content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(quote(path, safe=":/@"))
         _shipped_to.add(context)
