@@ -83,6 +83,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
             if count := len(next(iter(columns.values()))):
                 arrays = [_as_array(columns.get(field.name), field.type, count) for field in fields]
                 yield pa.record_batch(arrays, schema=fields)
+        _return_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -129,6 +130,7 @@ def text_function(
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [_as_array(work(part), kind, len(part)) for _, part in text_slices(texts, slice_bytes)]
+        _return_memory()
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return F.arrow_udf(run, result_type)
@@ -172,8 +174,9 @@ def counted_over(
     return table.reshape(-1)[:cells]
 
 
-def _segments_of(batch: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(batch["counts"])[0].view(np.int64).reshape(-1, _SEGMENT_CELLS)
+def _return_memory() -> None:
+    """Python workers outlive their tasks, and Arrow would keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
 
 
 def _as_array(values: np.ndarray | pa.Array | Sequence | None, kind: pa.DataType, count: int) -> pa.Array:
