@@ -27,6 +27,7 @@ from tillhouse.llm.line_filters import POSTING, Candidates, PostingLists
 from tillhouse.llm.tasks import Batches, Columns, counted_over, map_batches, map_groups, share_count, stored, workspace
 from tillhouse.llm.words import Words, text_slices
 from tillhouse.operators.joins import lookup_join
+from tillhouse.sources.folders import Folder
 
 _LINE = ["doc_id", "line"]
 _PARTNER = ["partner_doc", "partner_line"]
@@ -101,8 +102,8 @@ def repeated_lines(
             if undecided.isEmpty():
                 return stored(reduce(DataFrame.union, found).distinct())
             reach *= _REACH_GROWTH
-            contested = scratch.stage(_lists_of(undecided, contested))
-            pairs = _proposals(contested, ratio, reach, list_size).groupBy(*_LINE, *_PARTNER).agg(_any("has_more"))
+            contested = scratch.stage(_lists_of(undecided, contested, list_size, scratch))
+            pairs = _proposals(contested, ratio, reach).groupBy(*_LINE, *_PARTNER).agg(_any("has_more"))
 
 
 def _word_levels(docs: DataFrame, cells: int) -> np.ndarray:
@@ -237,15 +238,15 @@ def _are_similar(left: bytes, right: bytes, threshold: Fraction) -> bool:
     return shared * threshold.denominator >= (len(ours) + len(theirs) - shared) * threshold.numerator
 
 
-def _lists_of(undecided: DataFrame, contested: DataFrame) -> DataFrame:
-    """The posting lists in which undecided lines stand; ``is_probe`` marks their postings."""
-    postings = contested.select(*POSTING.names)
-    tokens = postings.join(undecided, _LINE, "left_semi").select("token").distinct()
-    lists = lookup_join(postings, tokens, "token", "left_semi")
-    return lists.join(undecided.withColumn("is_probe", F.lit(True)), _LINE, "left").fillna(False, ["is_probe"])
+def _lists_of(undecided: DataFrame, contested: DataFrame, list_size: int, scratch: Folder) -> DataFrame:
+    """The posting lists that hold undecided lines, with their numbers of ``pieces``; ``is_probe`` marks these."""
+    marked = contested.select(*POSTING.names).join(undecided.withColumn("is_probe", F.lit(True)), _LINE, "left")
+    lists = marked.groupBy("token").agg(_any("is_probe"), F.ceil(F.count("*") / list_size).alias("pieces"))
+    needed = scratch.stage(lists.where("is_probe").drop("is_probe"))
+    return lookup_join(marked.fillna(False, ["is_probe"]), needed, "token", "inner", skewed_like=contested)
 
 
-def _proposals(lists: DataFrame, threshold: Fraction, reach: int, list_size: int) -> DataFrame:
+def _proposals(lists: DataFrame, threshold: Fraction, reach: int) -> DataFrame:
     """Up to ``reach`` earlier candidates for each probe from each of up to ``reach`` pieces of its list."""
 
     def propose(rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -258,11 +259,7 @@ def _proposals(lists: DataFrame, threshold: Fraction, reach: int, list_size: int
         for probes, proposed in _as_proposals(postings, candidates, is_probe, rows["pieces"].to_numpy() > reach):
             yield {name: postings[name][probes] for name in _LINE} | proposed
 
-    sizes = lists.groupBy("token").agg(F.ceil(F.count("*") / list_size).alias("pieces"))
     visits = F.when(F.col("is_probe"), F.least("pieces", F.lit(reach))).otherwise(1)
-    dealt = (
-        lookup_join(lists, sizes, "token", "inner")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), visits - 1)))
-        .withColumn("piece", (F.pmod(F.xxhash64(*_LINE), "pieces") + F.col("piece")) % F.col("pieces"))
-    )
+    steps = lists.withColumn("step", F.explode(F.sequence(F.lit(0), visits - 1)))
+    dealt = steps.withColumn("piece", (F.pmod(F.xxhash64(*_LINE), "pieces") + F.col("step")) % F.col("pieces"))
     return map_groups(dealt, ["token", "piece"], propose, f"doc_id long, line int, {_PROPOSAL_SCHEMA}", several=True)
