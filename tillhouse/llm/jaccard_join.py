@@ -65,16 +65,16 @@ class JaccardJoin:
         threshold with this one, copies included.
         """
         with workspace(docs.sparkSession) as scratch:
-            members, tiles = self._tiles(docs, scratch)
+            signed, texts, tiles = self._tiles(docs, scratch)
             linked = scratch.stage(self._verified(tiles, _link_summary, "text_id long, root long, n_links long"))
             roots = connected_components(linked.select("text_id", "root"), scratch).toDF("text_id", "root")
-            texts = linked.groupBy("text_id").agg(F.sum("n_links").alias("n_links")).join(roots, "text_id", "left")
-            classes = lookup_join(members, texts, "text_id").select(
-                "doc_id",
+            counts = linked.groupBy("text_id").agg(F.sum("n_links").alias("n_links")).join(roots, "text_id", "left")
+            by_text = texts.join(counts, "text_id", "left").select(
+                "digest",
                 F.coalesce("root", "text_id").alias("class_id"),
                 (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             )
-            return stored(classes.withColumn("kept", F.col("class_id") == F.col("doc_id")))
+            return stored(_for_each_copy(by_text, signed).withColumn("kept", F.col("class_id") == F.col("doc_id")))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between texts as ``left_id``, ``right_id`` and ``jaccard``, and each ``doc_id``'s ``text_id``.
@@ -82,12 +82,12 @@ class JaccardJoin:
         Texts go by the least id among their copies. A group of near copies has as many links as it has pairs.
         """
         with workspace(docs.sparkSession) as scratch:
-            members, tiles = self._tiles(docs, scratch)
+            signed, texts, tiles = self._tiles(docs, scratch)
             links = self._verified(tiles, _link_list, "left_id long, right_id long, jaccard double")
-            return stored(links), stored(members.select("doc_id", "text_id"))
+            return stored(links), stored(_for_each_copy(texts.select("digest", "text_id"), signed))
 
-    def _tiles(self, docs: DataFrame, scratch: Folder) -> tuple[DataFrame, DataFrame]:
-        """Each document's ``text_id`` and ``copies``, and the texts to be verified, dealt into tiles."""
+    def _tiles(self, docs: DataFrame, scratch: Folder) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The signed documents, the distinct texts among them, and the texts to be verified, dealt into tiles."""
         docs = one_row_per_id(texts_of(docs))
         signed = scratch.stage(self._signed(docs))
         texts = scratch.stage(
@@ -95,7 +95,6 @@ class JaccardJoin:
                 F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
             )
         )
-        members = lookup_join(signed.select("doc_id", "digest"), texts.select("digest", "text_id", "copies"), "digest")
 
         candidates = scratch.stage(self._candidates(texts.select("text_id", "signature"), scratch))
         spokes = connected_components(self._survivors(candidates), scratch).toDF("text_id", "hood")
@@ -104,7 +103,8 @@ class JaccardJoin:
 
         needed = KeyFilter(hoods.select("text_id")).thin_out(docs.withColumnRenamed("doc_id", "text_id"), "text_id")
         placed = self._placed(hoods, candidates.select("text_id", "bucket"), scratch)
-        return members, _into_tiles(needed.join(placed.hint("shuffle_hash"), "text_id"), F.col("others")).drop("others")
+        tiles = _into_tiles(needed.join(placed.hint("shuffle_hash"), "text_id"), F.col("others"))
+        return signed, texts, tiles.drop("others")
 
     def _signed(self, docs: DataFrame) -> DataFrame:
         def sign(batches: Batches) -> Iterator[Columns]:
@@ -184,6 +184,10 @@ class JaccardJoin:
         return map_groups(tiles, ["hood", *_TILE], verify, schema, order=["text_id"])
 
 
+def _for_each_copy(by_text: DataFrame, signed: DataFrame) -> DataFrame:
+    return lookup_join(signed.select("doc_id", "digest"), by_text, "digest", "inner").drop("digest")
+
+
 def _into_tiles(rows: DataFrame, other_blocks: Column) -> DataFrame:
     """Copy each row into the tile in which its ``block`` meets each of the other blocks."""
     tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
