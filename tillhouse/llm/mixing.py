@@ -20,7 +20,7 @@ from tillhouse.llm.words import Words
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import along_sequence
 
-_POINTS_PER_TASK = 1 << 22
+_POINTS_PER_TASK = 1 << 16
 
 
 @dataclass(frozen=True)
