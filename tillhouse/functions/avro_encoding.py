@@ -72,8 +72,8 @@ def _varint(number: Column) -> Column:
 
 def _little_endian(number: Column, java_class: str, method: str, size: int) -> Column:
     bits = F.reflect(F.lit(java_class), F.lit(method), number).cast("long")
-    swapped = F.reflect(F.lit("java.lang.Long"), F.lit("reverseBytes"), bits).cast("long")
-    return F.substring(_bytes(swapped, 8), 1, 2 * size)
+    backwards = "".join(f"${byte}" for byte in range(size, 0, -1))
+    return F.regexp_replace(F.right(_bytes(bits, 8), F.lit(2 * size)), "(..)" * size, backwards)
 
 
 def _bytes(number: Column, size: int) -> Column:
