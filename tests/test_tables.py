@@ -70,9 +70,9 @@ def test_looking_back_opens_the_loads_of_that_time_only(spark, folder):
         rows = spark.range(first, end, 1, 1).select(F.timestamp_micros("id").alias("time"))
         TimedTable(folder, "time").append(rows, load)
 
-    assert TimedTable(folder, "time").between(30, 40) is None
+    assert TimedTable(folder, "time").during([(30, 40)]) is None
     for first, last, count in [(24, 29, 7), (3, 6, 6)]:
-        rows = TimedTable(folder, "time").between(first, last)
+        rows = TimedTable(folder, "time").during([(first, last)])
         assert (rows.count(), len(rows.inputFiles())) == (count, 2)
 
 

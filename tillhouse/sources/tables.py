@@ -131,12 +131,15 @@ class TimedTable(AppendTable):
         self.time_column = time_column
         self._spans: dict[str, list[int]] = {}
 
-    def between(self, first: int, last: int) -> DataFrame | None:
-        """The rows from ``first`` through ``last``, or None if no load reaches into that time."""
+    def during(self, periods: Sequence[tuple[int, int]]) -> DataFrame | None:
+        """The rows that lie in any of the periods, ends included, or None if no load reaches into one."""
         self._note_spans()
-        loads = [load for load, span in self._spans.items() if span and span[0] <= last and span[1] >= first]
-        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first, last))
-        return self.read(loads).where(F.col(self.time_column).between(*bounds)) if loads else None
+        loads = [
+            load
+            for load, span in self._spans.items()
+            if span and any(span[0] <= last and span[1] >= first for first, last in periods)
+        ]
+        return self.read(loads).where(_lies_in(F.col(self.time_column), periods)) if loads else None
 
     def _note_spans(self) -> None:
         notes = self.folder / "_spans"
@@ -147,3 +150,10 @@ class TimedTable(AppendTable):
             span = self.read_load(load).agg(*(F.unix_micros(end(self.time_column)) for end in (F.min, F.max))).first()
             self._spans[load] = [bound for bound in span if bound is not None]
             notes.write_text("@".join(map(str, (load, *self._spans[load]))), "")
+
+
+def _lies_in(time: Column, periods: Sequence[tuple[int, int]]) -> Column:
+    """A filter that Parquet statistics can answer, as a balanced tree, so that it stays shallow for years of days."""
+    if half := len(periods) // 2:
+        return _lies_in(time, periods[:half]) | _lies_in(time, periods[half:])
+    return time.between(*(F.timestamp_micros(F.lit(bound)) for bound in periods[0]))

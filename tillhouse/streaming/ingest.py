@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.domain import ENVELOPE, POSITION
+from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import (
     UNKNOWN_SCHEMA,
     decode_as_newest,
@@ -18,7 +19,7 @@ from tillhouse.operators.frames import (
     newest_type,
     split_frames,
 )
-from tillhouse.operators.orders import gathered_by, with_arrival_day, without_redeliveries
+from tillhouse.operators.orders import gathered_by, having, with_arrival_day, without_redeliveries
 from tillhouse.sources.folders import persisted, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.registry import Registry
@@ -105,14 +106,15 @@ def _quarantine_rows(decoded: DataFrame) -> DataFrame:
 def _not_stored(frames: DataFrame, deliveries: DataFrame, tables: Sequence[TimedTable]) -> DataFrame:
     """The ``frames``, taken from ``deliveries``, whose position is in none of the tables.
 
-    A redelivered frame keeps its timestamp, so only rows stored for the deliveries' own time span can match. That
-    catches copies however late they come, without state that grows with the topic.
+    A redelivered frame keeps its timestamp, so only rows stored for the deliveries' own times can match. That catches
+    copies however late they come, without state that grows with the topic. The times are taken day by day, so one old
+    copy among new frames does not bring in all that was stored since.
     """
     if not any(table.loads() for table in tables):
         return frames
-    first, last = deliveries.agg(F.unix_micros(F.min("kafka_ts")), F.unix_micros(F.max("kafka_ts"))).first()
-    in_span = [] if first is None else [table.between(first, last) for table in tables]
-    stored = [rows.select(*POSITION) for rows in in_span if rows is not None]
+    days, time = having(deliveries, "kafka_ts").groupBy(utc_day("kafka_ts")), F.unix_micros("kafka_ts")
+    periods = [(first, last) for _, first, last in days.agg(F.min(time), F.max(time)).collect()]
+    stored = [rows.select(*POSITION) for table in tables if (rows := table.during(periods)) is not None]
     return frames.join(reduce(DataFrame.union, stored), list(POSITION), "left_anti") if stored else frames
 
 
