@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from tillhouse.plans.etl.workflow import topic_to_fraud_alerts
 from tillhouse.sources.shop import FIXED_SCHEMAS
 from tillhouse.sources.streams import Pace, as_frames, kafka_options
 from tillhouse.streaming.counters import live_order_counters
+from tillhouse.streaming.dedup import stream_dedup_orders
 from tillhouse.streaming.ingest import ingest_orders_to_bronze, quarantine_bad_frames, recover_quarantined_frames
 
 DECODED_FIELDS = (*ORDER_FIELDS, "sales_channel")
@@ -114,6 +116,46 @@ def test_a_field_that_changes_its_type_is_converted_or_its_frame_set_aside(spark
     assert [row["frame"] for row in rows_of(quarantine_bad_frames(spark, shop, **lake))] == [changed("ten", 1)]
 
 
+def test_a_new_stream_reads_loads_from_before_and_after_a_widening(spark, tmp_path):
+    fractional = order_schema(2)
+    fields = {field["name"]: field for field in fractional["fields"]}
+    fields["order_items"]["type"]["items"]["fields"][1]["type"] = "double"
+
+    def later(order_id: str, quantity: float) -> dict:
+        items = [{"product_id": "P001", "quantity": quantity}]
+        return delivery(frame(14, encode(fractional, order(order_id, order_items=items))))
+
+    shop, lake = write_shop(tmp_path / "shop", order_frames=[delivery(order_frame(order("old")))]), tmp_path / "lake"
+    ingest_orders_to_bronze(spark, shop, work_dir=str(lake))
+    add_rows(shop, "schema_versions", [(14, 4, json.dumps(fractional))])
+
+    expected = [("old", 1.0)]
+    for sent in (("new", 2.5), ("newer", 0.5)):
+        add_rows(shop, "order_frames", [later(*sent)])
+        ingest_orders_to_bronze(spark, shop, work_dir=str(lake))
+        unique = stream_dedup_orders(spark, {"bronze_orders": f"widened:{lake / 'bronze'}"}, work_dir=str(lake))
+        expected.append(sent)
+        assert sorted(unique.selectExpr("order_id", "order_items[0].quantity").collect()) == sorted(expected)
+
+
+def test_an_old_redelivery_opens_no_load_of_the_days_since(spark, tmp_path):
+    first, between, new = (
+        delivery(order_frame(order(f"day {day}")), datetime(2024, 4, day, tzinfo=UTC)) for day in (1, 2, 3)
+    )
+    shop, lake = write_shop(tmp_path / "shop", order_frames=[first]), tmp_path / "lake"
+    for frames in ([between], [between], [first, new]):
+        ingest_orders_to_bronze(spark, shop, work_dir=str(lake))
+        add_rows(shop, "order_frames", frames)
+
+    # While the file of the day between is damaged on purpose, opening it would fail the run.
+    (unneeded,) = lake.glob("bronze/*/arrival_day=2024-04-02/*.parquet")
+    content = unneeded.read_bytes()
+    unneeded.write_bytes(bytes(len(content)))
+    bronze = ingest_orders_to_bronze(spark, shop, work_dir=str(lake))
+    unneeded.write_bytes(content)
+    assert sorted(bronze.select("order_id").collect()) == [("day 1",), ("day 2",), ("day 3",)]
+
+
 @pytest.mark.parametrize("unsupported", [["string", "long"], {"type": "fixed", "name": "Hash", "size": 4}])
 def test_an_unsupported_schema_affects_its_own_frames_only(spark, tmp_path, unsupported):
     shop = write_shop(tmp_path / "shop", order_frames=[delivery(order_frame(order())), delivery(frame(14, b"\0\0"))])

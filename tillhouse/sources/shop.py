@@ -19,14 +19,16 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.ledger import FILE, BatchInput
 from tillhouse.sources.naming import with_standard_names
 from tillhouse.sources.registry import Registry
-from tillhouse.sources.streams import CATCH_UP, Pace, parquet_stream
+from tillhouse.sources.streams import CATCH_UP, Pace, converting_stream, parquet_stream
 from tillhouse.sources.tables import LOAD_ID, AppendTable
 
 # A folder that holds each table as ``<name>.parquet``, or a mapping that gives each table as a Parquet path, as
-# ``table:<name in Spark's catalog>`` or as a DataFrame.
+# ``table:<name in Spark's catalog>`` or as a DataFrame. A stream that starts after a table's whole numbers have become
+# fractional takes it as ``widened:<path>``.
 Source = str | Mapping[str, str | DataFrame]
 
 _IN_CATALOG = "table:"
+_WIDENED = "widened:"
 
 # Tables that may gain columns over time.
 EVOLVING_TABLES = ("bronze_orders", "legacy_lines")
@@ -118,7 +120,9 @@ class Shop:
     def stream(self, name: str, pace: Pace = CATCH_UP) -> DataFrame:
         """``table`` as a stream."""
         given = self._locate(name, self.spark.readStream)
-        if isinstance(given, Folder):
+        if isinstance(given, Folder) and str(self.tables[name]).startswith(_WIDENED):
+            given = converting_stream(AppendTable(given), pace)
+        elif isinstance(given, Folder):
             schema = _known_schema(name, given) or self._scan(name, given).schema
             given = parquet_stream(given, schema, pace).drop(LOAD_ID)
         if not given.isStreaming:
@@ -131,7 +135,7 @@ class Shop:
             return given
         if str(given).startswith(_IN_CATALOG):
             return catalog.table(given.removeprefix(_IN_CATALOG))
-        location = Folder(self.spark, str(given))
+        location = Folder(self.spark, str(given).removeprefix(_WIDENED))
         _refuse_hidden_rows(location)
         return location
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.schemas import conformed
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import LOAD_ID, AppendTable
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -45,6 +47,22 @@ def parquet_stream(location: Folder, schema: StructType, pace: Pace = CATCH_UP)
     return reader.parquet((location.parent / f"{{{location.name}}}").path if location.is_file() else location.path)
 
 
+def converting_stream(table: AppendTable, pace: Pace = CATCH_UP) -> DataFrame:
+    """Stream a table whose early loads have types that Parquet cannot open as the present ones, and convert those.
+
+    Each such layout is a source of its own. Spark cannot add sources to a checkpoint, so this is for streams that start
+    after the change of type; one that had read the early loads before it goes on with ``parquet_stream``.
+    """
+    schema, load = table.schema(), F.col(LOAD_ID)
+    early = {stored: loads for stored, loads in table.readable_groups().items() if stored != schema}
+    is_early = load.isin([name for loads in early.values() for name in loads])
+    rows = parquet_stream(table.folder, schema, pace).where(~is_early)
+    for stored, loads in early.items():
+        part = parquet_stream(table.folder, stored, pace).where(load.isin(loads))
+        rows = rows.unionByName(part.select(*conformed(part, stored, schema)))
+    return rows.drop(LOAD_ID)
+
+
 def kafka_options(servers: str, topic: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
     """Source options that start at the newest record and go on after the brokers have dropped unread ones.
 
