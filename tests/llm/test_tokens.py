@@ -19,12 +19,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
-from tillhouse.llm import tokenizing
+from tillhouse.llm import token_store, tokenizing
 from tillhouse.llm.packing import assemble_sequences, best_fit, cut_into_pieces, pack
 from tillhouse.llm.perfect_hash import PerfectHash
 from tillhouse.llm.queries import packed_pieces, stored_token_ids, tokenizer_file
 from tillhouse.llm.token_store import TokenStore, write_token_store
 from tillhouse.llm.tokenizing import DocumentEncoder, WordEncoder
+from tillhouse.operators.joins import input_bytes
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"aZé1'.,!Σİ中😀 \n\t\r\x1c\x85\xa0́ 　", "'s", "'ll", "  ", "the", "<|endoftext|>"]
@@ -170,3 +171,19 @@ def test_shards_are_raw_ids_in_order_and_only_stored_keys_are_found(session_with
     assert sorted(row.doc_id for row in found) == [doc_id for doc_id in ids if 0 <= doc_id < 100]
     for row in found:
         assert np.frombuffer(row.ids, "<u4").tolist() == everything[row.start :][: row.n_tokens] == ids[row.doc_id]
+
+
+def test_shards_multiply_with_the_input_and_are_read_in_stretches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "_IDS_PER_STRETCH", 64)
+    rng = random.Random(11)
+    texts = [prose(rng, rng.randrange(1, 100)) for _ in range(200)]
+    docs, encoder = table(spark, list(enumerate(texts))), DocumentEncoder(spark, tokenizer_file(WORD_BPE), 2)
+    wanted = spark.sparkContext.defaultParallelism + 12
+
+    store = write_token_store(docs, encoder, tmp_path / "store", bytes_per_shard=input_bytes(docs) // wanted)
+
+    assert len(list(tmp_path.glob("store/shards/*.bin"))) >= wanted
+    found = sorted(store.lookup(store.keys(spark)).collect())
+    ids = [[*library_ids(WORD_BPE, text), 2] for text in texts]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == ids
+    assert [row.start for row in found] == list(accumulate(map(len, ids[:-1]), initial=0))

@@ -24,11 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_rows, offsets_of, spans_within
+from tillhouse.llm.arrays import binary_rows, offsets_of
 from tillhouse.llm.corpus import one_row_per_id, texts_of
 from tillhouse.llm.files import new_file, open_file, read_ranges
 from tillhouse.llm.perfect_hash import PerfectHash
-from tillhouse.llm.tasks import Batches, Columns, map_batches, map_groups, workspace
+from tillhouse.llm.tasks import Batches, Columns, map_batches, map_groups, share_count, workspace
 from tillhouse.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, DocumentEncoder
 from tillhouse.llm.words import text_slices
 from tillhouse.sources.folders import Folder
@@ -38,16 +38,19 @@ SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("offset", "<i8"), ("
 
 # The seed of Spark's xxhash64.
 _FINGERPRINT_SEED = 42
-_IDS_PER_BATCH = 1 << 20
+
+# Documents that start in the same stretch of this many ids of a shard are read together.
+_IDS_PER_STRETCH = 1 << 20
 
 
 def write_token_store(
-    docs: DataFrame, encoder: DocumentEncoder, path: str, keys_per_part: int = 1 << 16
+    docs: DataFrame, encoder: DocumentEncoder, path: str, keys_per_part: int = 1 << 16, bytes_per_shard: int = 64 << 20
 ) -> TokenStore:
     """Encode documents into a new store at ``path``, which appears whole or not at all.
 
-    The texts are shuffled once, into ranges of ids; each range's task encodes it and streams it into a shard. Only
-    locations are shuffled for the index, of which each task builds parts of about ``keys_per_part`` keys.
+    The texts are shuffled once, into a range of ids for about every ``bytes_per_shard`` of input; each range's task
+    encodes it and streams it into a shard. Only locations are shuffled for the index, of which each task builds parts
+    of about ``keys_per_part`` keys.
 
     A null or empty text is stored as the end id. Rows without an id are left out, and of rows that share one the
     greatest text is stored. An empty table gives an empty store.
@@ -55,8 +58,8 @@ def write_token_store(
     spark, id_type = docs.sparkSession, "<u2" if encoder.largest_id() < 1 << 16 else "<u4"
     target = Folder(spark, str(path)).absolute()
     with workspace(spark) as scratch, target.parent.adding(target.name) as draft:
-        ordered = one_row_per_id(texts_of(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        locations = scratch.stage(_write_shards(ordered, encoder, id_type, draft.path))
+        ranges = one_row_per_id(texts_of(docs)).repartitionByRange(share_count(docs, bytes_per_shard), "doc_id")
+        locations = scratch.stage(_write_shards(ranges.sortWithinPartitions("doc_id"), encoder, id_type, draft.path))
         sizes = dict(locations.groupBy("shard").sum("n_tokens").collect())
         part_count = max(1, math.ceil(locations.count() / keys_per_part))
         written = _write_index(_with_parts(locations, part_count), draft.path).collect()
@@ -96,7 +99,8 @@ class TokenStore:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """For each distinct ``doc_id`` that is stored: ``start``, ``n_tokens`` and ``ids`` as 32-bit binary.
 
-        ``start`` is the number of ids before the document in the whole store. Null and unknown ids give no row.
+        ``start`` is the number of ids before the document in the whole store. Null and unknown ids give no row. Shards
+        are read in stretches of bounded size, dealt over all tasks, so none has to hold or read a whole shard.
         """
 
         def locate(rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -105,19 +109,19 @@ class TokenStore:
 
         def fetch(rows: pa.RecordBatch) -> Iterator[Columns]:
             shard = rows["shard"][0].as_py()
-            for first, end in spans_within(offsets_of(rows["n_tokens"].to_numpy()), _IDS_PER_BATCH):
-                offsets, lengths = (rows[name][first:end].to_numpy() for name in ("offset", "n_tokens"))
-                yield {
-                    "doc_id": rows["doc_id"][first:end],
-                    "start": self._shard_starts[shard] + offsets,
-                    "n_tokens": lengths,
-                    "ids": binary_rows(self._read_ids(shard, offsets, lengths).astype(ID_TYPE), offsets_of(lengths)),
-                }
+            offsets, lengths = rows["offset"].to_numpy(), rows["n_tokens"].to_numpy()
+            yield {
+                "doc_id": rows["doc_id"],
+                "start": self._shard_starts[shard] + offsets,
+                "n_tokens": lengths,
+                "ids": binary_rows(self._read_ids(shard, offsets, lengths).astype(ID_TYPE), offsets_of(lengths)),
+            }
 
         wanted = _with_parts(keys.select(F.col("doc_id").cast("long")).dropna().distinct(), self._part_count)
         located = map_groups(wanted, ["part"], locate, "doc_id long, shard int, offset long, n_tokens long")
+        stretches = located.withColumn("stretch", F.expr(f"offset div {_IDS_PER_STRETCH}"))
         schema = "doc_id long, start long, n_tokens long, ids binary"
-        return map_groups(located, ["shard"], fetch, schema, order=["offset"])
+        return map_groups(stretches, ["shard", "stretch"], fetch, schema, order=["offset"])
 
     def _find(self, part: int, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of a part's fingerprints are stored, and their slots."""
