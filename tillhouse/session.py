@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # With the default of 100, a job or micro-batch of many steps compiles the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A few months of day folders are listed sooner than a job to list them is run, as by default it is from 33 on.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
