@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import INSULTS, ODD_TEXTS, insulting, prose, table, with_clashing_columns, write_table
 from tillhouse.llm.deobfuscation import SYMBOLS, count_trigrams, lattice
+from tillhouse.llm.model_files import load_model, save_model
 from tillhouse.llm.network import Network, best_temperature, sigmoid
 from tillhouse.llm.quality import QualityModel, WordVectors
 from tillhouse.llm.queries import quality_scores, toxicity_scores
@@ -87,6 +88,22 @@ def test_odd_rows_each_get_a_score_even_without_labels(spark, model, marks):
     assert all(0 <= score <= 1 and (model is QualityModel or score < 0.5) for _, score in rows)
 
 
+@pytest.mark.parametrize("kind", [QualityModel, ToxicityModel])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, kind):
+    rng, path = random.Random(16), tmp_path / "model.npz"
+    docs = table(spark, [(n, insulting(rng, prose(rng, 30), rng.sample(INSULTS, n % 2))) for n in range(300)])
+    model = kind.fit(docs, table(spark, [(n, n % 2, n % 2) for n in range(300)], LABELS))
+    save_model(model, path)
+
+    scores = docs.select(*(each.scorer(spark)("text") for each in (model, load_model(kind, path)))).collect()
+
+    assert all(before == after for before, after in scores) and len(set(scores)) > 1
+    with pytest.raises(FileExistsError):
+        save_model(model, path)
+    with pytest.raises(ValueError, match="holds no Network"):
+        load_model(Network, path)
+
+
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     rng = random.Random(13)
     frames = {"cat": "fed {} purrs", "dog": "fed {} purrs", "tax": "pay {} rises"}

@@ -45,6 +45,17 @@ def test_recall_over_many_shards_with_uneven_lengths_a_far_centre_and_copies(spa
     assert recall_of(found.collect(), ids, vectors, ids[:50], 10) >= 0.99
 
 
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_saved_index_finds_the_same_in_another_session(spark, tmp_path, count):
+    vectors = list(enumerate(np.random.default_rng(8).standard_normal((count, 16)).tolist()))
+    built, later = OneBitIndex.build(table(spark, vectors, SCHEMA)), spark.newSession()
+    built.save(tmp_path / "index")
+
+    found = OneBitIndex.load(later, tmp_path / "index").search(table(later, vectors, SCHEMA), 3).collect()
+
+    assert len(found) == 3 * count and sorted(found) == sorted(built.search(table(spark, vectors, SCHEMA), 3).collect())
+
+
 def test_estimates_are_unbiased_keep_their_bounds_and_spare_most_reranking():
     rng = np.random.default_rng(7)
     vectors, queries = rng.standard_normal((5000, 64)) + 1, rng.standard_normal((40, 64)) + 1

@@ -14,15 +14,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillhouse.llm.arrays import binary_rows, matrix_of, ranges
 from tillhouse.llm.corpus import one_row_per_id
+from tillhouse.llm.model_files import load_model, save_model
 from tillhouse.llm.tasks import Batches, Columns, map_batches, map_groups, stored
+from tillhouse.sources.folders import Folder
 
 _INDEX_SCHEMA = "vec_id long, embedding array<double>, code binary, scale double, shift double, spread double"
+_QUANTIZER_FILE = "quantizer.npz"
 
 # Estimates, or components of vectors being reranked, that a task holds at once.
 _CELLS_PER_STEP = 1 << 20
@@ -96,6 +99,20 @@ class OneBitIndex:
 
         return cls(stored(map_batches(vectors, encode, _INDEX_SCHEMA)), quantizer)
 
+    def save(self, path: str) -> None:
+        """Copy the index to a new folder, which appears whole or not at all."""
+        target = Folder(self.rows.sparkSession, str(path)).absolute()
+        with target.parent.adding(target.name) as draft:
+            draft.write_rows("rows", self.rows)
+            save_model(self.quantizer.value, (draft / _QUANTIZER_FILE).path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> OneBitIndex:
+        """The index that ``save`` wrote, ready to be searched."""
+        folder = Folder(spark, str(path)).absolute()
+        quantizer = load_model(Quantizer, (folder / _QUANTIZER_FILE).path)
+        return cls(folder.read_rows("rows"), spark.sparkContext.broadcast(quantizer))
+
     def search(
         self,
         queries: DataFrame,
