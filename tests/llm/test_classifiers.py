@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tillhouse.llm.model_files import load_model, save_model
 from tillhouse.llm.network import Network, best_temperature, sigmoid
 from tillhouse.llm.quality import QualityModel, WordVectors
 from tillhouse.llm.queries import quality_scores, toxicity_scores
-from tillhouse.llm.toxicity import ToxicityModel
+from tillhouse.llm.toxicity import ToxicityModel, _slopes_of
 
 QUERIES = [(quality_scores, "quality", 4, 2, 0.7), (toxicity_scores, "toxic", 5, 0, 0.5)]
 LABELS = "doc_id long, quality int, toxic int"
@@ -104,6 +105,48 @@ def test_a_saved_model_gives_the_same_scores(spark, tmp_path, kind):
         load_model(Network, path)
 
 
+@pytest.mark.parametrize("own_words", [0, 1])
+def test_much_copied_long_toxic_documents_crowd_out_no_insult(spark, own_words):
+    rng = random.Random(18)
+
+    # Random letters, made up for the test, give the long documents some 30,000 harmless words and stems.
+    def junk(word_count: int) -> str:
+        return " ".join("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(word_count))
+
+    toxic = [f"{text} {junk(own_words)}" for text in [f"dolt {junk(2000)}" for _ in range(3)] for _ in range(25)]
+    toxic += [insulting(rng, prose(rng, 40), [insult]) for insult in INSULTS for _ in range(12)]
+    docs = list(enumerate(toxic + [prose(rng, 40) for _ in range(600)]))
+    labels = [(n, 1, int(n < len(toxic))) for n, _ in docs]
+
+    model = ToxicityModel.fit(table(spark, docs), table(spark, labels, LABELS))
+
+    assert model.scores(pa.array([insulting(rng, prose(rng, 40), [insult]) for insult in INSULTS])).min() > 0.5
+    assert model.scores(pa.array([prose(rng, 40) for _ in range(50)])).max() < 0.5
+
+
+def test_copies_of_a_toxic_text_are_no_evidence_against_its_harmless_words(spark):
+    rng, harmless = random.Random(19), "please water the garden"
+    docs = [(n, insulting(rng, prose(rng, 30), ["dolt"] * (n < 30))) for n in range(300)]
+    docs += [(-n, f"{harmless} nitwit") for n in range(1, 40)]
+
+    model = ToxicityModel.fit(table(spark, docs), table(spark, [(n, 1, int(n < 30)) for n, _ in docs], LABELS))
+
+    empty, garden, insult = model.scores(pa.array(["", harmless, "dolt"]))
+    assert empty == garden < 0.5 < insult
+
+
+def test_hits_that_stay_in_their_table_give_the_same_slopes(spark, monkeypatch):
+    rng = random.Random(20)
+    rows = [(n, n % 2, rng.sample(range(9), n % 5), [1 + rng.random() for _ in range(n % 5)]) for n in range(60)]
+    hits = table(spark, rows, "doc_id long, label int, terms array<int>, presence array<double>")
+    point = np.linspace(0, 1, 10), np.array([-1.0])
+    collected = _slopes_of(hits)(*point)
+
+    monkeypatch.setattr("tillhouse.llm.toxicity._HITS_IN_MEMORY", 0)
+
+    assert _slopes_of(hits)(*point) == pytest.approx(collected, rel=1e-12)
+
+
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     rng = random.Random(13)
     frames = {"cat": "fed {} purrs", "dog": "fed {} purrs", "tax": "pay {} rises"}

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,9 @@ _TERM_BITS = 44
 _FILTER_BITS = 20
 
 # A term's evidence is the log likelihood ratio of its own share of toxic documents against that of all documents.
-# Candidates have this much of it, and raise the odds of toxicity by this factor. Only so many of them are collected.
+# Candidates have this much of it, and raise the odds of toxicity by this factor.
 _MIN_EVIDENCE = 5
 _MIN_ODDS_RATIO = 4
-_MAX_CANDIDATES = 20_000
 
 # A weight's prior deviation is its term's evidence times this. So of terms that occur together, such as the words of a
 # much-copied toxic document, the weight goes to those that are found in other toxic documents too.
@@ -41,6 +41,13 @@ _DEVIATION_PER_EVIDENCE = 0.22
 # The character model expects the words of the terms with at least this weight.
 _TELLING_WEIGHT = 0.5
 
+# Up to so many pairs of a text and a term are collected for the fit. More stay in their table, and tasks sum over them
+# at every step, which takes longer and gives the same weights.
+_HITS_IN_MEMORY = 1 << 22
+
+# From the weights and the bias to the slope of the loss along each weight, and last along the bias.
+_Slopes = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -55,7 +62,8 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = 40_000) -> ToxicityModel:
         """Learn the character model from all documents, and the terms from at most ``max_labelled`` labelled ones.
 
-        Null labels are ignored, and rows that share an id count once. Without toxic examples no text reaches a half.
+        Null labels are ignored. Rows that share an id count once, and so do labelled texts that are equal once
+        restored. Every term with enough evidence is fitted. Without toxic examples no text reaches a half.
         """
         spark = docs.sparkSession
         with workspace(spark) as scratch:
@@ -63,17 +71,13 @@ class ToxicityModel:
             plain = spark.sparkContext.broadcast(Deobfuscator.from_counts(trigrams))
             restore = text_function(spark, lambda texts: letters_only(plain.value.restore(texts)), "string")
             sample = labelled_sample(docs, labels, label, max_labelled)
-            sample = scratch.stage(sample.select("doc_id", "label", restore("text").alias("text")))
-            labelled = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
-            is_toxic = labelled["label"].to_numpy()
-            candidates = _candidate_terms(sample, (is_toxic.sum() + 1) / (len(is_toxic) + 2)).toArrow().sort_by("term")
+            sample = scratch.stage(_distinct_texts(sample.withColumn("text", restore("text"))))
+            size, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+            candidates = _candidate_terms(sample, (toxic + 1) / (size + 2)).toArrow().sort_by("term")
             terms = candidates["term"].to_numpy().view(np.uint64)
-            hits = _hits(sample, terms).toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
-
-        documents, hit_terms = np.searchsorted(labelled["doc_id"], hits["doc_id"]), hits["term"].to_numpy()
-        deviations = _DEVIATION_PER_EVIDENCE * candidates["evidence"].to_numpy()
-        weights, bias = _fit_weights(documents, hit_terms, hits["presence"].to_numpy(), is_toxic, deviations)
-        likely_words = hits["word"].filter(weights[hit_terms] >= _TELLING_WEIGHT).to_pylist()
+            deviations = _DEVIATION_PER_EVIDENCE * candidates["evidence"].to_numpy()
+            weights, bias = _fit_weights(_slopes_of(scratch.stage(_hits(sample, terms))), deviations)
+            likely_words = _words_with(sample, terms[weights >= _TELLING_WEIGHT]).toArrow()["word"].to_pylist()
         return cls(Deobfuscator.from_counts(trigrams, likely_words), terms[weights > 0], weights[weights > 0], bias)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -95,6 +99,12 @@ class ToxicityModel:
         return text_function(spark, lambda texts: shared.value.restore(texts), "string")
 
 
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """Each text once, under its least id. It is toxic if at least half of its copies are labelled so."""
+    label = (F.avg("label") >= 0.5).cast("int")
+    return sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), label.alias("label"))
+
+
 def _terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of term, that term of every word, and whether the word has one."""
     yield words.hashes >> (64 - _TERM_BITS), words.lengths > 0
@@ -143,39 +153,81 @@ def _candidate_terms(sample: DataFrame, toxic_share: float) -> DataFrame:
     more_toxic, more_clean = own_share / float(toxic_share), (1 - own_share) / float(1 - toxic_share)
     evidence = F.col("toxic") * F.log(more_toxic) + F.col("clean") * F.log(more_clean)
     likely = terms.where((more_toxic > _MIN_ODDS_RATIO * more_clean) & (evidence >= _MIN_EVIDENCE))
-    return likely.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(_MAX_CANDIDATES)
+    return likely.select("term", evidence.alias("evidence"))
 
 
 def _hits(sample: DataFrame, terms: np.ndarray) -> DataFrame:
-    """``doc_id``, the number and ``presence`` of each ``term`` that the document has, and a ``word`` with that term."""
+    """Each document's ``doc_id`` and ``label``, the numbers of the ``terms`` that it has, and their ``presence``."""
 
     def find(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 words = Words(texts)
                 places, numbers, presence = _find_terms(words, terms)
-                spans = zip(words.starts[places], words.lengths[places])
+                offsets = np.searchsorted(words.owners[places], np.arange(len(texts) + 1))
                 yield {
-                    "doc_id": batch["doc_id"][rows].take(words.owners[places]),
-                    "term": numbers,
-                    "presence": presence,
-                    "word": [words.data[start : start + length].tobytes() for start, length in spans],
+                    "doc_id": batch["doc_id"][rows],
+                    "label": batch["label"][rows],
+                    "terms": pa.ListArray.from_arrays(offsets, numbers),
+                    "presence": pa.ListArray.from_arrays(offsets, presence),
                 }
 
-    return map_batches(sample, find, "doc_id long, term long, presence double, word string")
+    return map_batches(sample, find, "doc_id long, label int, terms array<int>, presence array<double>")
+
+
+def _words_with(sample: DataFrame, terms: np.ndarray) -> DataFrame:
+    """For each document and each of the terms in it, a ``word`` with that term."""
+
+    def find(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for _, texts in text_slices(batch["text"]):
+                words = Words(texts)
+                places = _find_terms(words, terms)[0]
+                spans = zip(words.starts[places], words.lengths[places])
+                yield {"word": [words.data[start : start + length].tobytes() for start, length in spans]}
+
+    return map_batches(sample, find, "word string")
+
+
+def _slopes_of(hits: DataFrame) -> _Slopes:
+    """The slopes of the logistic loss over all hits, however many they are."""
+    if (hits.agg(F.sum(F.size("terms"))).first()[0] or 0) <= _HITS_IN_MEMORY:
+        return _slopes_in_memory(hits.toArrow().sort_by("doc_id"))
+
+    def slopes(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        shared = hits.sparkSession.sparkContext.broadcast((weights, bias))
+
+        def add_up(batches: Batches) -> Iterator[Columns]:
+            parts = (_slopes_in_memory(batch)(*shared.value) for batch in batches)
+            yield {"slopes": [sum(parts, np.zeros(len(shared.value[0]) + 1)).tobytes()]}
+
+        sums = map_batches(hits, add_up, "slopes binary").collect()
+        shared.destroy()
+        return sum(np.frombuffer(row.slopes) for row in sums)
+
+    return slopes
 
 
-def _fit_weights(
-    documents: np.ndarray, terms: np.ndarray, presence: np.ndarray, labels: np.ndarray, deviations: np.ndarray
-) -> tuple[np.ndarray, float]:
+def _slopes_in_memory(hits: pa.Table | pa.RecordBatch) -> _Slopes:
+    labels = hits["label"].to_numpy()
+    documents = np.repeat(np.arange(len(labels)), pc.list_value_length(hits["terms"]).to_numpy())
+    terms, presence = (pc.list_flatten(hits[name]).to_numpy() for name in ("terms", "presence"))
+
+    def slopes(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        errors = sigmoid(bias + np.bincount(documents, weights[terms] * presence, len(labels))) - labels
+        return np.append(np.bincount(terms, errors[documents] * presence, len(weights)), errors.sum())
+
+    return slopes
+
+
+def _fit_weights(slopes: _Slopes, deviations: np.ndarray) -> tuple[np.ndarray, float]:
     """The likeliest weights that are not negative, and the bias. One imagined clean text keeps that below zero."""
     weights, bias = np.zeros(len(deviations)), np.zeros(1)
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
         np.maximum(weights, 0, out=weights)
-        errors = sigmoid(bias + np.bincount(documents, weights[terms] * presence, len(labels))) - labels
-        from_data = np.bincount(terms, errors[documents] * presence, len(weights))
-        return from_data + weights / deviations**2, errors.sum() + sigmoid(bias)
+        from_data = slopes(weights, bias)
+        return from_data[:-1] + weights / deviations**2, from_data[-1] + sigmoid(bias)
 
     minimize((weights, bias), gradients, steps=400, learning_rate=0.3, memory=0.95)
     return np.maximum(weights, 0), float(bias[0])
