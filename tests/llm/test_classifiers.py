@@ -179,6 +179,41 @@ def test_disguised_insults_are_restored_and_scored(spark, toxicity):
     assert toxicity.scores(pa.array(texts)).min() > 0.5
 
 
+@pytest.mark.parametrize(
+    ("disguise", "meant"),
+    # These disguises are made up for the test.
+    [
+        ("d  o  l  t", "dolt"),
+        ("d. o. l. t", "dolt"),
+        ("d--o--l--t", "dolt"),
+        ("n - 1 - t - w - i - t", "nitwit"),
+        ("imbe--cile", "imbecile"),
+        ("nit wit", "nitwit"),
+        ("im be cile!", "imbecile!"),
+        ("buf f00000n", "buffoon"),
+        ("imbec1l e", "imbecile"),
+    ],
+)
+def test_insults_are_restored_across_blanks_and_runs_of_separators(toxicity, disguise, meant):
+    texts = pa.array([f"bake {disguise} mino"])
+
+    assert toxicity.deobfuscator.restore(texts) == [f"bake {meant} mino"]
+    assert toxicity.scores(texts)[0] > 0.5
+
+
+def test_words_are_not_joined_for_a_part_of_an_insult(toxicity):
+    texts = ["unit witba", "nit witba", "imbe ba", "nit\nwit", "nit", "wit", "ba dolt ke", "dolt nitwit", "dolt t"]
+    assert toxicity.deobfuscator.restore(pa.array(texts)) == texts
+
+
+def test_a_model_saved_without_likely_words_still_loads(toxicity, tmp_path):
+    save_model(toxicity, tmp_path / "whole.npz")
+    with np.load(tmp_path / "whole.npz") as entries:
+        np.savez(tmp_path / "older.npz", **{name: entries[name] for name in entries if "likely_trie" not in name})
+
+    assert load_model(ToxicityModel, tmp_path / "older.npz").scores(pa.array(["d. o. l. t"]))[0] > 0.5
+
+
 def test_harmless_text_is_left_alone(toxicity):
     texts = [prose(random.Random(17), 20_000), "call 555-0100 at 10.30, pay $20! 1 2 3 | a b", "", "bake\nmino"]
     restored = toxicity.deobfuscator.restore(pa.array(texts))

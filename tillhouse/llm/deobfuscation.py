@@ -8,9 +8,10 @@ channel together make likeliest. Everywhere else the lattice has a single path,
 from __future__ import annotations
 
 import math
+import re
 import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, cached_property, lru_cache
 from itertools import groupby, pairwise
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.arrays import offsets_of, ranges, starts_run
 
 # Signs of leetspeak and the letters that they stand for.
 LEETSPEAK = {
@@ -86,14 +87,18 @@ def count_trigrams(texts: pa.Array, table: np.ndarray) -> None:
 
 @dataclass(frozen=True, eq=False)
 class Deobfuscator:
-    """``log_probabilities[a, b, c]`` is the language model: that symbol ``c`` follows ``a`` and ``b``."""
+    """``log_probabilities[a, b, c]`` is the language model: that symbol ``c`` follows ``a`` and ``b``.
+
+    ``likely_trie`` holds the words that writers tend to hide, so that their fragments are found among other words.
+    """
 
     log_probabilities: np.ndarray
+    likely_trie: np.ndarray = field(default_factory=lambda: _trie_of([]))
 
     @classmethod
     def from_counts(cls, corpus: np.ndarray, likely_words: Iterable[str] = ()) -> Deobfuscator:
         """A model of the corpus's trigrams, with half its weight on the ``likely_words`` that writers tend to hide."""
-        likely = np.zeros_like(corpus)
+        likely, likely_words = np.zeros_like(corpus), list(likely_words)
         count_trigrams(pa.array(likely_words, pa.string()), likely)
         likely[0] = 0
         counts = (corpus + likely * max(1.0, corpus.sum() / max(likely.sum(), 1))).reshape((SYMBOLS,) * 3)
@@ -103,12 +108,12 @@ class Deobfuscator:
             probabilities = 0.99 * smoothed + 0.01 * probabilities
         # Several gaps in a row are one gap.
         probabilities[:, _GAP, _GAP] = 1
-        return cls(np.log(probabilities))
+        return cls(np.log(probabilities), _trie_of(likely_words))
 
     def restore(self, texts: pa.Array) -> list[str]:
         """The texts in lower case, with each suspicious stretch replaced by its likeliest reading."""
         characters = Characters(texts)
-        string, spans = characters.string, _suspicious_spans(characters.codes, self.log_probabilities)
+        string, spans = characters.string, _suspicious_spans(characters.codes, self.log_probabilities, self.likely_trie)
         span_ranges = pairwise(np.searchsorted(spans[:, 0], characters.starts).tolist())
         restored = []
         for (done, next_text), (first, last) in zip(pairwise(characters.starts.tolist()), span_ranges):
@@ -151,16 +156,20 @@ class Deobfuscator:
         return lru_cache(maxsize=1 << 16)(self.decode)
 
     def __getstate__(self) -> dict:
-        return {"log_probabilities": self.log_probabilities}
+        return {"log_probabilities": self.log_probabilities, "likely_trie": self.likely_trie}
 
 
 def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character, what it may stand for and the channel's log probability of writing that so."""
-    runs = ["".join(copies) for _, copies in groupby(observed)]
+    """For each run of one character, what it may stand for and the channel's log probability of writing that so.
+
+    Separators that cannot stand for a letter make one run, however they are mixed.
+    """
+    alike = groupby(observed, lambda each: " " if each in SEPARATORS and each not in LEETSPEAK else each)
+    runs = ["".join(copies) for _, copies in alike]
     for before, run, after in zip([" ", *runs], runs, [*runs[1:], " "]):
         character = run[0]
         if character in LEETSPEAK:
-            literal = 0.0 if before == after == " " else _LITERAL_SIGN
+            literal = 0.0 if before[-1] == after[0] == " " else _LITERAL_SIGN
             readings, letters, disguise = [(run, literal)], LEETSPEAK[character], _SUBSTITUTION
         else:
             readings, letters, disguise = [(run, 0.0)], character * (character.isalpha() and len(run) > 1), 0.0
@@ -180,10 +189,11 @@ def letters_only(texts: list[str]) -> pa.Array:
     return pa.array([blanked[start:end] for start, end in pairwise(bounds)], pa.large_string())
 
 
-def _suspicious_spans(codes: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+def _suspicious_spans(codes: np.ndarray, log_probabilities: np.ndarray, likely_trie: np.ndarray) -> np.ndarray:
     """Start and end of each word that has a sign next to a letter, an unlikely repetition, or separators within it.
 
-    A blank counts as a separator only among at least three single characters in a row.
+    Separators may come in runs of any length. A run with a blank in it is what parts ordinary words too, so it counts
+    only among at least three single characters in a row, or among fragments that together spell a likely word.
     """
 
     def before(flags: np.ndarray, distance: int = 1) -> np.ndarray:
@@ -196,9 +206,21 @@ def _suspicious_spans(codes: np.ndarray, log_probabilities: np.ndarray) -> np.nd
     letter, sign, closing, separator = (kinds & kind != 0 for kind in (_LETTER, _SIGN, _CLOSING_SIGN, _SEPARATOR))
     glyph = letter | sign | closing
     single = glyph & ~before(glyph) & ~after(glyph)
-    spelled = separator & before(single) & after(single)
-    joint = spelled & (before(spelled, 2) | after(spelled, 2))
-    joint |= separator & (codes != ord(" ")) & before(glyph) & after(glyph)
+    joint = separator & glyph & before(glyph) & after(glyph)
+
+    starts, ends = np.flatnonzero(np.diff(separator & ~glyph)).reshape(-1, 2).T + 1
+    spelled = single[starts - 1] & single[ends]
+    goes_on = spelled & after(spelled) & (ends + 1 == after(starts))
+    has_blank = codes[starts] == ord(" ")
+    later_blanks = np.flatnonzero((codes == ord(" ")) & before(separator))
+    has_blank[np.searchsorted(ends, later_blanks, "right")] = True
+    joins = goes_on | before(goes_on) | (~has_blank & glyph[starts - 1] & glyph[ends])
+    joint[ranges(starts[joins], ends[joins] - starts[joins])] = True
+
+    firsts, lasts = (np.flatnonzero(glyph & ~separator & ~beside(letter | sign)) for beside in (before, after))
+    for places in _likely_word_places(codes, separator, firsts, lasts, likely_trie):
+        joint[places] |= separator[places]
+
     doubled = codes == before(codes)
     marks = ((sign | joint) & before(letter)) | ((sign | closing | joint) & after(letter))
     marks |= letter & doubled & before(doubled)
@@ -212,6 +234,46 @@ def _suspicious_spans(codes: np.ndarray, log_probabilities: np.ndarray) -> np.nd
     return spans[np.unique(np.searchsorted(spans[:, 1], np.flatnonzero(marks), "right"))]
 
 
+def _trie_of(words: Iterable[str]) -> np.ndarray:
+    """The sorted edges of a trie of the words' shapes. A drawn-out letter counts as double, and a gap ends each word.
+
+    An edge is ``node * SYMBOLS + shape``. The root is node 0, and edge ``i`` leads to node ``i + 1``.
+    """
+    spellings = {re.sub(r"(.)\1+", r"\1\1", word) + " " for word in set(words)}
+    edges, paths = [], [(0, iter(_shape_table().take(list(map(ord, word))).tolist())) for word in spellings]
+    while steps := [(node * SYMBOLS + shape, rest) for node, rest in paths if (shape := next(rest, None)) is not None]:
+        nodes = {edge: node for node, edge in enumerate(sorted({edge for edge, _ in steps}), len(edges) + 1)}
+        edges += nodes
+        paths = [(nodes[edge], rest) for edge, rest in steps]
+    return np.array(edges, np.int64)
+
+
+def _likely_word_places(
+    codes: np.ndarray, separator: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, trie: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The places from one of ``firsts`` to one of ``lasts`` that are in the trie but for separators and repetitions."""
+    if not len(trie):
+        return
+    shapes = _shape_table().take(codes)
+    is_new = starts_run(shapes, separator) & ~separator
+    run_starts, run_of = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+    is_last, is_word = np.zeros(len(run_starts), bool), np.zeros(len(trie) + 1, bool)
+    is_last[run_of[lasts]] = is_word[trie[trie % SYMBOLS == _GAP] // SYMBOLS] = True
+
+    places, nodes = firsts, np.zeros(len(firsts), np.int64)
+    while len(places):
+        edges = nodes * SYMBOLS + shapes[places]
+        found = np.minimum(np.searchsorted(trie, edges), len(trie) - 1)
+        alive = np.flatnonzero((trie[found] == edges) & (shapes[places] != _GAP))
+        firsts, places, nodes = firsts[alive], places[alive], found[alive] + 1
+        whole = is_word[nodes] & is_last[run_of[places]]
+        yield ranges(firsts[whole], places[whole] - firsts[whole])
+        # The rest of a run may be mere repetition, or begin with the word's next letter.
+        doubled = np.flatnonzero(shapes[places + 1] == shapes[places])
+        firsts, nodes = np.append(firsts, firsts[doubled]), np.append(nodes, nodes[doubled])
+        places = np.append(run_starts[run_of[places] + 1], places[doubled] + 1)
+
+
 @cache
 def _is_letter() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("<U1"))
@@ -230,6 +292,17 @@ def _symbol_table() -> np.ndarray:
     return symbols
 
 
+@cache
+def _shape_table() -> np.ndarray:
+    """The symbols, but a sign and all letters that it may stand for share one. Separators are gaps."""
+    shapes = _symbol_table().copy()
+    for sign, letters in LEETSPEAK.items():
+        if sign not in SEPARATORS:
+            alike = shapes[[ord(letter) for letter in letters]]
+            shapes[np.isin(shapes, alike)] = shapes[ord(sign)] = alike[0]
+    return shapes
+
+
 @lru_cache(maxsize=4096)
 def _symbols_of(reading: str) -> list[int]:
     return [int(_symbol_table()[ord(character)]) for character in reading]

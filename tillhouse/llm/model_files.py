@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Mapping
-from dataclasses import is_dataclass
+from dataclasses import MISSING, fields, is_dataclass
 from typing import TypeVar, get_args, get_origin, get_type_hints
 
 import numpy as np
@@ -52,5 +52,8 @@ def _entries(value: object, kind: type, name: str) -> Iterator[tuple[str, np.nda
 def _rebuilt(entries: Mapping[str, np.ndarray], kind: type, name: str) -> object:
     if kind in (np.ndarray, float):
         return float(entries[name]) if kind is float else entries[name]
-    parts = {key: _rebuilt(entries, part, f"{name}.{key}") for key, part in _parts(kind).items()}
+    # A file may be older than a field that has a default.
+    optional = [each.name for each in fields(kind) if each.default_factory is not MISSING] if is_dataclass(kind) else []
+    absent = [key for key in optional if not any(f"{entry}.".startswith(f"{name}.{key}.") for entry in entries)]
+    parts = {key: _rebuilt(entries, part, f"{name}.{key}") for key, part in _parts(kind).items() if key not in absent}
     return kind(**parts) if is_dataclass(kind) else tuple(parts.values())
