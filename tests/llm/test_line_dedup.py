@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import NO_BROADCAST
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, edited, prose, table, with_clashing_columns, words_of
 from tillhouse.llm.line_dedup import deduplicate_lines, repeated_lines
+from tillhouse.llm.line_filters import HASH_BITS
+from tillhouse.llm.words import Words
 
 
 def brute_force(docs: list[tuple], threshold: float) -> list[tuple]:
@@ -48,6 +51,16 @@ def test_exactly_the_lines_with_an_earlier_match_go(threshold, options, side_by_
     side_by_side(check)
 
 
+def test_words_that_share_a_token_are_told_apart(spark):
+    one, other = "11730407", "15263126"
+    assert len(set(Words(pa.array([one, other])).hashes >> (64 - HASH_BITS))) == 1
+    # Both words are equally frequent, so they share their level too.
+    lines = [one, other, f"see {one}", f"see {other}", f"{one} {other} {one}", f"{other} {one} {other}", one, other]
+    docs = list(enumerate([*lines, f"{one} {other} a b", f"{one} {other} a b c"]))
+
+    assert sorted(repeated_lines(table(spark, docs)).collect()) == brute_force(docs, 0.8)
+
+
 def test_texts_are_rewritten_and_other_columns_carried(spark):
     docs = [
         (1, "a b c d e\n\nfirst only\nd c b a e e"),

@@ -81,7 +81,7 @@ def repeated_lines(
 
     Lines end at line feeds and are ordered by document id, then by their place. Two match if the Jaccard similarity of
     their sets of words is at least ``threshold``. Case counts, and lines without words match nothing. The filters and
-    the search for copies know words by their hashes; all other matches are verified on the words themselves.
+    the search for copies know words by 64-bit hashes; all other matches are verified on the words themselves.
 
     Words are counted in ``2 ** counter_bits`` shared counters, and posting lists are cut into pieces of about
     ``list_size``. Both only affect speed: any order of words gives the same result, and every piece is searched.

@@ -17,7 +17,7 @@ from tillhouse.llm.arrays import mix, offsets_of, ranges, starts_run
 from tillhouse.llm.words import Words
 
 # One of a line's rarest words. ``size`` is the line's number of distinct words and ``position`` the word's place among
-# them, rarest first. ``digest`` is a hash of the whole set, and each word of it flips one of the 128 bitmap bits.
+# them, rarest first. ``digest`` is made of the whole 64-bit hashes of them all, and each flips one of 128 bitmap bits.
 POSTING = np.dtype(
     [
         ("token", "<i8"),
@@ -49,13 +49,12 @@ def prefix_postings(
     words = Words(lines)
     hashes = words.hashes
     tokens = levels[cell_of(hashes, len(levels))].astype(np.uint64) << HASH_BITS | hashes >> (64 - HASH_BITS)
-    keys = np.sort(words.owners.view(np.uint64) << _TOKEN_BITS | tokens)
-    keys = keys[starts_run(keys)]
+    keys, hashes = _distinct_words(words.owners.view(np.uint64) << _TOKEN_BITS | tokens, hashes)
     tokens, owners = keys & ((1 << _TOKEN_BITS) - 1), (keys >> _TOKEN_BITS).view(np.int64)
     firsts = np.flatnonzero(starts_run(owners))
     sizes = np.diff(firsts, append=len(keys))
 
-    described, scrambled = np.zeros(len(firsts), POSTING), mix(tokens)
+    described, scrambled = np.zeros(len(firsts), POSTING), mix(hashes)
     described["doc_id"], described["line"] = doc_ids[owners[firsts]], line_numbers[owners[firsts]]
     described["size"], described["digest"] = sizes, np.add.reduceat(scrambled, firsts)
     in_high_half = scrambled >> 63
@@ -68,6 +67,18 @@ def prefix_postings(
     return postings
 
 
+def _distinct_words(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a sort key and a hash, in order. Words that share a token stay apart by their hashes."""
+    order = np.argsort(keys)
+    keys, hashes = keys[order], hashes[order]
+    is_new = starts_run(keys, hashes)
+    # Sorting by both is several times slower, and only needed if two words of one line share a token.
+    if not np.array_equal(is_new, starts_run(keys)):
+        hashes = hashes[np.lexsort((hashes, keys))]
+        is_new = starts_run(keys, hashes)
+    return keys[is_new], hashes[is_new]
+
+
 def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
     """The counter of each word in a table whose size is a power of two."""
     return (hashes & (cells - 1)).view(np.int64)
@@ -75,13 +86,14 @@ def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
 
 def is_later_copy(postings: np.ndarray) -> np.ndarray:
     """Whether an earlier line in the same list has the very same words."""
-    identity = postings["digest"] + mix(postings["token"]).view(np.int64)
+    # The position keeps a line with two words of the same token from being taken for a copy of itself.
+    identity = postings["digest"] + mix(postings["token"]).view(np.int64) + postings["position"]
     order = np.argsort(identity)
     is_new = starts_run(identity[order])
     shared = order[~is_new | ~np.roll(is_new, -1)]
     shared = shared[np.lexsort((postings["line"][shared], postings["doc_id"][shared], identity[shared]))]
     is_copy = np.zeros(len(postings), bool)
-    is_copy[shared] = ~starts_run(identity[shared], postings["token"][shared])
+    is_copy[shared] = ~starts_run(identity[shared], postings["token"][shared], postings["position"][shared])
     return is_copy
 
 
