@@ -10,6 +10,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, exact, rows_of
@@ -74,6 +75,24 @@ def test_classifier_scores_awkward_orders(spark, awkward_shop):
     assert all(0 <= score <= 1 for score in scores) and len(set(scores)) > 1
 
 
+def test_classifier_works_in_a_session_that_has_observed_metrics(session_with, tmp_path):
+    spark = session_with({})
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    amounts = {"a": 10.0, "b": 9000.0, "c": 20.0, "d": 8000.0}
+    verdicts = [("a", at(), False), ("b", at(), True), ("c", at(days=20), False), ("d", at(days=20), True)]
+    shop = write_shop(
+        tmp_path / "shop",
+        bronze_orders=[record(order(name, total_amount=amount)) for name, amount in amounts.items()],
+        fraud_reviews=[(number, *verdict) for number, verdict in enumerate(verdicts)],
+    )
+
+    scored = fraud_classifier_scores(spark, shop, work_dir=str(tmp_path))
+
+    assert [row.order_id for row in scored.orderBy("fraud_score").collect()] == ["a", "c", "d", "b"]
+    reported = json.loads((tmp_path / "fraud_models" / "000000" / "quality.json").read_text())
+    assert reported == {"test_orders": 2, "test_frauds": 1, "roc_area": 1.0}
+
+
 def test_classifier_without_both_train_outcomes_scores_all_alike(spark, tmp_path):
     shop = write_shop(
         tmp_path,

@@ -66,7 +66,18 @@ def fit(train: DataFrame) -> PipelineModel:
     with persisted(assembler.transform(train).select("features", "label")) as examples:
         if examples.select("label").distinct().count() < 2:
             return PipelineModel([assembler])
-        return PipelineModel([assembler, LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)])
+        regression = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)
+    return PipelineModel([assembler, _without_summary(regression, train.sparkSession)])
+
+
+def _without_summary(regression: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as it reads back from storage, which leaves out its training summary.
+
+    The summary holds the session, and a session in which an ``Observation`` was ever used cannot be sent to tasks.
+    """
+    with scratch_folder(spark) as scratch:
+        regression.save(scratch.path)
+        return LogisticRegressionModel.read().session(spark).load(scratch.path)
 
 
 def with_scores(features: DataFrame, model: PipelineModel) -> DataFrame:
