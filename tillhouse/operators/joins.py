@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
@@ -66,20 +66,19 @@ def join_per_file(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a table's ``rows`` to a large lookup with one row per key, keeping the rows of each file together.
 
     A join on the key would scatter the rows, and writing them in their old layout would take a second shuffle. Here
-    each file is sent the lookup rows that it needs. A hot key stays spread over as many tasks as it has files.
+    each file gets a task of its own, which holds only the lookup rows that the file needs. A hot key stays spread over
+    as many tasks as it has files.
     """
-    rows = rows.withColumns({"_file": F.xxhash64(F.input_file_name()), "_is_row": F.lit(True)})
-    needed = rows.select("_file", key).distinct().join(lookup, key)
-    # The hash comes first because Spark sorts fastest when the first column tells rows apart.
-    lookup_first = Window.partitionBy(F.xxhash64("_file", key), "_file", key).orderBy(F.asc_nulls_first("_is_row"))
-    so_far = lookup_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.unionByName(needed, allowMissingColumns=True)
-        .repartition("_file")
-        .withColumns({name: F.first(name).over(so_far) for name in lookup.columns if name != key})
-        .where("_is_row")
-        .drop("_file", "_is_row")
-    )
+    files = sorted(rows.inputFiles())
+    if not files:
+        return rows.join(lookup, key, "left")
+    numbers = rows.sparkSession.createDataFrame(list(enumerate(files)), "_task int, _file string")
+    rows = rows.withColumn("_file", F.input_file_name()).join(F.broadcast(numbers), "_file", "left")
+    # The hash stands in if a file system spells a path differently in its listing.
+    rows = rows.withColumn("_task", F.coalesce("_task", F.hash("_file"))).drop("_file")
+    needed = rows.select("_task", key).distinct().join(lookup, key)
+    rows, needed = (side.repartitionById(len(files), "_task") for side in (rows, needed))
+    return _join(rows, needed.hint("shuffle_hash"), ["_task", key], "left", nulls_match=False).drop("_task")
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

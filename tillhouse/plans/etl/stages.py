@@ -17,6 +17,7 @@ from tillhouse.domain import GOLD_STAGE, PLACE, ROW_KEY, SILVER_STAGE
 from tillhouse.operators.enrichment import with_places, with_products, with_usd
 from tillhouse.operators.joins import fits_broadcast, join_per_file, lookup_join, narrowed_to
 from tillhouse.operators.orders import explode_items, gathered_by, with_order_time
+from tillhouse.session import tasks_by_rows
 from tillhouse.sources.catalog import publish_loads
 from tillhouse.sources.folders import scratch_folder, work_folder
 from tillhouse.sources.lakehouse import Lakehouse
@@ -98,7 +99,8 @@ def append_new_batches(
     def write(load: Load) -> None:
         name = f"{feed}-{load.number}"
         if not target.has_load(name):
-            report.rows_written += _append(refine(load.rows), target, name)
+            with tasks_by_rows(target.folder.spark, load.row_count):
+                report.rows_written += _append(refine(load.rows), target, name)
             report.rows_read += load.row_count
 
     BatchLedger(target.folder, feed).process(source, write, skip)
@@ -109,8 +111,10 @@ def append_new_loads(origin: AppendTable, refine: Refinement, target: AppendTabl
     """Refine each load of ``origin`` that ``target`` lacks into a load of the same name. No other load is read."""
     report = RunReport()
     for name in sorted(set(origin.loads()) - set(target.loads())):
-        report.rows_written += _append(refine(origin.read([name])), target, name)
-        report.rows_read += origin.row_count(name)
+        row_count = origin.row_count(name)
+        with tasks_by_rows(target.folder.spark, row_count):
+            report.rows_written += _append(refine(origin.read([name])), target, name)
+        report.rows_read += row_count
     return _conclude(report, origin.read([]), refine, target)
 
 

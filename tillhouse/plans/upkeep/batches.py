@@ -9,6 +9,7 @@ from tillhouse.domain import GOLD_STAGE, ORDER_FIELDS, PLACE, POSITION, SILVER_S
 from tillhouse.operators.enrichment import with_places, with_usd
 from tillhouse.operators.joins import lookup_join, narrowed_to, with_membership
 from tillhouse.operators.orders import explode_items, flatten, with_arrival_day, without_replays
+from tillhouse.session import tasks_by_rows
 from tillhouse.sources.folders import Folder, work_folder
 from tillhouse.sources.ledger import FILE, BatchInput, BatchLedger, Load
 from tillhouse.sources.order_lines import OrderLines
@@ -99,7 +100,9 @@ class WorkingCopy:
 
         def add(load: Load) -> None:
             if not (self.table.exists() and (self.table.folder / f"{LOAD_ID}={load.number}").exists()):
-                self.table.replace(load.rows.withColumn(LOAD_ID, F.lit(load.number)), partitions=[str(load.number)])
+                rows = load.rows.withColumn(LOAD_ID, F.lit(load.number))
+                with tasks_by_rows(rows.sparkSession, load.row_count):
+                    self.table.replace(rows, partitions=[str(load.number)])
 
         BatchLedger(self.table.home).process(bronze, add, only=only)
         if not self.table.exists():

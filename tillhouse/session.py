@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Session setting: about how many rows of a load one task of an ETL stage reads, and the most that a file of it holds.
+ROWS_PER_TASK = "spark.tillhouse.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 400_000
+
 
 def build_session(
     app_name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,3 +49,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def tasks_by_rows(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Within a block, cut the scan of a load into tasks by its number of rows, and write files of one task's size.
+
+    A partitioned write sorts all rows of its task, and order lines compress so well that a split by bytes holds
+    millions of them. A scan cannot be cut within a row group, hence the limit on the files for the next stage.
+    """
+    limit = int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    tasks = max(math.ceil(row_count / limit), spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.files.minPartitionNum": str(tasks), "spark.sql.files.maxRecordsPerFile": str(limit)}
+    return default_settings(spark, settings)
