@@ -22,6 +22,9 @@ _MAX_SHARE = 1 / 4096
 MIN_SALTED_BYTES = "spark.tillhouse.minSaltedBytes"
 _DEFAULT_MIN_SALTED_BYTES = 16 << 20
 
+# A bitmap of repeated keys has one 64-bit word for every two of them, up to this many words, which is 8 MB.
+_MAX_BITMAP_WORDS = 1 << 20
+
 
 def lookup_join(
     rows: DataFrame,
@@ -92,6 +95,28 @@ def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def may_repeat(rows: DataFrame, key: str, folder: Folder) -> Column:
+    """A condition that holds for every key that occurs more than once in ``rows``, and by chance for some others.
+
+    It looks into a bitmap of the repeated keys' hashes, so rows can be split by it without being shuffled. It holds for
+    about 3% of the other keys, and for more of them once the bitmap has reached its greatest size.
+    """
+    code = F.xxhash64(key)
+    repeated = folder.stage(rows.groupBy(code.alias("code")).count().where("count > 1").select("code"))
+    size = min(repeated.count() // 2 + 1, _MAX_BITMAP_WORDS)
+
+    def word_and_bit(code: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(code, 6), F.lit(size)).cast("int"), bit
+
+    blank = rows.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    marks = blank.union(repeated.select(*word_and_bit(F.col("code"))))
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    word, bit = word_and_bit(code)
+    return bitmap[word].bitwiseAND(bit) != 0
+
+
 def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str, folder: Folder) -> DataFrame:
     """Cut a lookup that is too large to broadcast down to the keys that ``rows`` hold, looking each up once.
 

@@ -7,37 +7,46 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import ORDER_FIELDS, RECENCY, SILVER_STAGE
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.joins import may_repeat
 from tillhouse.operators.orders import flatten, having
 from tillhouse.operators.sequences import along_sequence
-from tillhouse.sources.folders import scratch_folder, work_folder
+from tillhouse.sources.folders import Folder, scratch_folder, work_folder
 from tillhouse.sources.ledger import BatchLedger, Load
-from tillhouse.sources.plain_tables import REMOVED, KeyedTable
+from tillhouse.sources.plain_tables import PART, KeyedTable, Partitions, distinct_values
 from tillhouse.sources.shop import CURRENT_ORDERS, Shop, Source
 
-# The stored table keeps the winning record's place in the topic, to compare later loads with it.
+# The stored table keeps the winning record's place in the topic, to compare later loads with it. It comes first, so
+# that the greatest state is the newest.
 _STATE_COLUMNS = (*RECENCY, *(field for field in ORDER_FIELDS if field != "order_id"))
 
 
 def merge_records(table: KeyedTable, records: DataFrame, version: int | None = None) -> None:
     """Merge flattened records into a table with one row per order, rewriting the days on which they were first seen.
 
-    The newest record wins wherever it comes from, so loads may overlap, repeat and come in any order.
+    The newest record wins wherever it comes from, so loads may overlap, repeat and come in any order. Most orders have
+    one row and nothing to compare it with. They are shuffled only once, on the way to their day.
     """
-    changed = _latest(having(records, "order_id").withColumn("first_seen", F.col("kafka_ts")))
-    if not table.exists():
-        table.upsert(changed, version)
-        return
+    rows = having(records, "order_id").select("order_id", *_STATE_COLUMNS, F.col("kafka_ts").alias("first_seen"))
     with scratch_folder(records.sparkSession) as scratch:
-        changed = scratch.stage(changed)
-        # Finding the days reads two columns of the table; whole orders are read of those days only.
-        days = table.read().select("order_id", "first_seen").join(changed, "order_id", "left_semi")
-        known = table.read_around(days).join(changed, "order_id", "left_semi")
-        merged = _latest(changed.unionByName(known)).withColumn(REMOVED, F.lit(False))
-        table.upsert(merged.unionByName(known.withColumn(REMOVED, F.lit(True))), version)
+        days = None
+        if table.exists():
+            days = _touched_days(table, rows, scratch)
+            rows = rows.unionByName(table.read(days))
+        contested = may_repeat(rows, "order_id", scratch)
+        orders = _latest(rows.where(contested)).unionByName(rows.where(~contested))
+        table.replace(orders.withColumn(PART, table.part), version, days)
+
+
+def _touched_days(table: KeyedTable, rows: DataFrame, folder: Folder) -> Partitions:
+    """The days of the rows and of their stored orders. Ids are matched by hash; a collision only adds a day."""
+    columns = (F.xxhash64("order_id").alias("id_hash"), table.part.alias(PART))
+    arrived = folder.stage(rows.select(*columns))
+    known = table.read().select(*columns).join(arrived, "id_hash", "left_semi")
+    return distinct_values(arrived.union(known), F.col(PART))
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*_STATE_COLUMNS), F.struct(*RECENCY)).alias("newest")
+    newest = F.max(F.struct(*_STATE_COLUMNS)).alias("newest")
     orders = rows.groupBy("order_id").agg(newest, F.min("first_seen").alias("first_seen"))
     return orders.select("order_id", "newest.*", "first_seen")
 
