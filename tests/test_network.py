@@ -12,7 +12,7 @@ from tests.conftest import NO_BROADCAST
 from tests.shops import at, order, record, write_shop
 from tillhouse.operators.graph import nearest_sources
 from tillhouse.plans.fraud.network import fraud_link_distance, fraud_risk_propagation, shared_address_rings
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import Folder, work_folder
 
 
 class Town:
@@ -118,3 +118,21 @@ def test_chains_of_different_lengths_are_searched_to_their_ends(spark):
     found = nearest_sources(uses, sources, folder)
 
     assert sorted(found.collect()) == sorted((f"{name} {at}", at, f"{name} 0") for name, at in members)
+
+
+def test_a_search_broadcasts_thin_layers_and_never_the_uses(session_with, capsys):
+    class ExplainingFolder(Folder):
+        def stage(self, rows):
+            rows.explain()
+            return super().stage(rows)
+
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    folder = ExplainingFolder(spark, work_folder(spark).path)
+    pairs = [(str(at), f"flat {at + step}") for at in range(4) for step in (0, 1)]
+    uses = folder.stage(spark.createDataFrame(pairs, "customer_id string, address string").coalesce(1))
+
+    found = nearest_sources(uses, uses.where("address = 'flat 0'"), folder)
+
+    assert sorted(found.collect()) == [(str(at), at, "0") for at in range(4)]
+    plans = capsys.readouterr().out
+    assert "BuildRight" in plans and "BuildLeft" not in plans

@@ -91,3 +91,11 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(session_with, capsys):
     for size, is_broadcast in ((100, True), (1000, False)):
         lookup_join(spark.range(10_000), spark.range(size), "id", "left_semi").explain()
         assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
+def test_neither_side_is_broadcast_above_a_broadcast_limit(spark, capsys):
+    for size, is_broadcast in ((100, True), (1000, False)):
+        joined = lookup_join(spark.range(10), spark.range(size), "id", "inner", broadcast_limit=1000)
+        assert len(joined.collect()) == 10
+        joined.explain()
+        assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast

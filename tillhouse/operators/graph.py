@@ -19,6 +19,9 @@ from tillhouse.sources.folders import Folder
 
 _STEPS_PER_TABLE = 4
 
+# The broadcasts of a search add up over all its steps, so only layers of up to this many bytes are broadcast.
+_THIN_LAYER_BYTES = 1 << 20
+
 
 def connected_rings(uses: DataFrame, folder: Folder) -> DataFrame:
     """``customer_id`` and ``ring_id``, the least id among all customers reachable through shared addresses."""
@@ -72,16 +75,18 @@ def nearest_sources(uses: DataFrame, sources: DataFrame, folder: Folder) -> Data
     A breadth-first search from all sources at once, for as many steps as it takes; of equally near sources the least id
     wins. A layer's neighbours lie in the layer before it, in itself or in the next. So the uses of all earlier layers
     are shed each time the depth has doubled, and the late steps along thin chains read only what is still unreached.
+
+    A layer's addresses are staged too. Not knowing how few they are, Spark would broadcast the uses at every step.
     """
     start = sources.select("customer_id", F.lit(0).alias("link_count"), F.col("customer_id").alias("nearest"))
     layers, shed = [folder.stage(start)], 0
     while not layers[-1].isEmpty():
         if len(layers) > 2 * shed + 1:
             settled, shed = _read_together(layers[shed:-1]), len(layers) - 1
-            uses = folder.stage(lookup_join(uses, settled.select("customer_id"), "customer_id", "left_anti"))
-        reached = _spread_nearest(uses, layers[-1], "customer_id", "address")
+            uses = folder.stage(_join_layer(uses, settled.select("customer_id"), "customer_id", "left_anti"))
+        reached = folder.stage(_spread_nearest(uses, layers[-1], "customer_id", "address"))
         reached = _spread_nearest(uses, reached, "address", "customer_id")
-        new = reached.join(_read_together(layers[-2:]), "customer_id", "left_anti")
+        new = reached.join(_read_together(layers[-2:]).hint("merge"), "customer_id", "left_anti")
         layers.append(folder.stage(new.withColumn("link_count", F.col("link_count") + 1)))
     return _read_together(layers)
 
@@ -92,8 +97,12 @@ def _read_together(tables: Sequence[DataFrame]) -> DataFrame:
     return _read_together(tables[:half]).union(_read_together(tables[half:])) if half else tables[0]
 
 
+def _join_layer(uses: DataFrame, layer: DataFrame, key: str, how: str) -> DataFrame:
+    return lookup_join(uses, layer, key, how, broadcast_limit=_THIN_LAYER_BYTES)
+
+
 def _spread_nearest(uses: DataFrame, reached: DataFrame, origin: str, target: str) -> DataFrame:
-    joined = lookup_join(uses, reached, origin, "inner")
+    joined = _join_layer(uses, reached, origin, "inner")
     return joined.groupBy(target).agg(F.min("link_count").alias("link_count"), F.min("nearest").alias("nearest"))
 
 

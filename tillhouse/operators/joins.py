@@ -35,6 +35,7 @@ def lookup_join(
     nulls_match: bool = False,
     condition: Column | None = None,
     skewed_like: DataFrame | None = None,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one or a few rows per key. The keys appear once, from ``rows``.
 
@@ -46,17 +47,21 @@ def lookup_join(
 
     Hot keys are found by a counting pass over ``rows``, or over ``skewed_like`` if that has the same keys for less.
     In a chain of joins, pass the rows from before the chain or stage them, or each count nests all joins before it.
+
+    With a ``broadcast_limit`` in bytes, no larger lookup is broadcast, and Spark may not broadcast ``rows`` instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif not rows.isStreaming and not _fits_one_task(rows):
+    if fits_broadcast(lookup, broadcast_limit):
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match, condition)
+    if not rows.isStreaming and not _fits_one_task(rows):
         pieces = _pieces_per_key(rows if skewed_like is None else skewed_like, keys)
         # The partition number, unlike a random salt, is the same when a lost task is run again.
         rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
         lookup = lookup.withColumn("_salt", pieces)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
         keys.append("_salt")
+    if broadcast_limit is not None:
+        lookup = lookup.hint("merge")
     return _join(rows, lookup, keys, how, nulls_match, condition).drop("_salt")
 
 
@@ -127,10 +132,11 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str, folder: Folder) ->
     return folder.stage(lookup.join(folder.stage(rows.select(key).distinct()), key, "left_semi"))
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark's estimate of a lookup's size is within the session's broadcast threshold."""
+def fits_broadcast(lookup: DataFrame, limit: int | None = None) -> bool:
+    """Whether Spark's estimate of a lookup's size is within the session's broadcast threshold, and any ``limit``."""
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(estimate) <= (threshold if limit is None else min(threshold, limit))
 
 
 def input_bytes(rows: DataFrame) -> int:
