@@ -37,10 +37,20 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], forget_after: str |
     thinned = stream.mapInArrow(thin, stream.schema)
     if forget_after is None:
         return thinned.dropDuplicates(keys)
-    timed = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", forget_after)
+    # The delay counts twice: a key expires that long after it was read, by a watermark that is as far behind.
+    delay = _half_of(forget_after, stream.sparkSession)
+    timed = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
     return timed.dropDuplicatesWithinWatermark(keys).drop("_read_at")
 
 
+def _half_of(duration: str, spark: SparkSession) -> str:
+    end = F.timestamp_micros(F.lit(0)) + F.lit(duration).cast("interval")
+    (micros,) = spark.range(1).select(F.unix_micros(end)).first()
+    if micros is None:
+        raise ValueError(f"{duration!r} is not a duration such as '30 days'")
+    return f"{micros // 2} microseconds"
+
+
 def stream_dedup_orders(
     spark: SparkSession,
     source: Source,
